@@ -1,0 +1,142 @@
+"""The list of Parquet folders that currently make up a store.
+
+Overwriting Parquet in place loses data if the job fails, or if it reads the folder it writes. So
+Spark always writes to a new folder, and a write takes effect by adding one numbered JSON file that
+lists the current folders. Readers use the file with the highest number.
+"""
+
+from __future__ import annotations
+
+import json
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from docsheaf.errors import ConcurrentWriteError
+from docsheaf.resources import Resource
+from docsheaf.sources.locations import Location
+
+
+class Part(NamedTuple):
+    """One folder of documents of one resource.
+
+    Attributes:
+        schema: The Spark schema of its files, as JSON.
+        folder: Relative to the store. None marks a resource that exists but is empty.
+        shard: Set if the index has shards.
+        is_recent: Its documents take the place of those with the same id in the other parts.
+    """
+
+    index: str
+    type: str
+    schema: str
+    folder: str | None = None
+    shard: int | None = None
+    is_recent: bool = False
+
+    @property
+    def resource(self) -> Resource:
+        return Resource(self.index, self.type)
+
+
+@dataclass
+class Catalog:
+    """Everything there is to know about a store, short of its documents.
+
+    Attributes:
+        parts: The folders of documents.
+        rejects: The folders of quarantined rows.
+        shards: The number of shards of each index that has any.
+        aliases: The member indices of each alias.
+        progress: The last batch that each stream has written.
+    """
+
+    parts: list[Part] = field(default_factory=list)
+    rejects: list[Part] = field(default_factory=list)
+    shards: dict[str, int] = field(default_factory=dict)
+    aliases: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+    def exchange(self, old: Iterable[Part], new: Iterable[Part]) -> None:
+        """Replace some parts by others. A resource that loses all of them stays, empty."""
+        old = dict.fromkeys(old)
+        if not old.keys() <= set(self.parts):
+            raise ConcurrentWriteError("another writer has changed the same resources")
+        parts = [*(part for part in self.parts if part not in old), *new]
+        filled = {part.resource for part in parts if part.folder}
+        empty = {
+            part.resource: Part(part.index, part.type, part.schema)
+            for part in [*old, *parts]
+            if part.resource not in filled
+        }
+        self.parts = [*(part for part in parts if part.folder), *empty.values()]
+
+    def add_rejects(self, *parts: Part) -> None:
+        self.rejects = list(dict.fromkeys([*self.rejects, *parts]))
+
+    def forget(self, resources: Iterable[Resource]) -> None:
+        resources = set(resources)
+        self.parts = [part for part in self.parts if part.resource not in resources]
+
+    def to_json(self) -> str:
+        """Parts share a few long schemas, so they name theirs by its place in one list."""
+        schemas = list(dict.fromkeys(part.schema for part in self.parts + self.rejects))
+        content = {**vars(self), "schemas": [json.loads(schema) for schema in schemas]}
+        for name in ("parts", "rejects"):
+            content[name] = [
+                {**part._asdict(), "schema": schemas.index(part.schema)} for part in content[name]
+            ]
+        return json.dumps(content)
+
+    @classmethod
+    def from_json(cls, text: str) -> Catalog:
+        content = json.loads(text)
+        schemas = [json.dumps(schema, separators=(",", ":")) for schema in content.pop("schemas")]
+        for name in ("parts", "rejects"):
+            content[name] = [
+                Part(**{**part, "schema": schemas[part["schema"]]}) for part in content[name]
+            ]
+        return cls(**content)
+
+
+class CatalogFolder:
+    """The numbered versions of a catalog. Threads may share it; processes should take turns."""
+
+    def __init__(self, location: Location):
+        self._location = location
+        self._lock = threading.RLock()
+        numbers = [name.removesuffix(".json") for name in location.names()]
+        self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        self._catalog = self._load() if self._version else Catalog()
+
+    def latest(self) -> Catalog:
+        with self._lock:
+            known = self._version
+            while self._file(self._version + 1).exists():
+                self._version += 1
+            if self._version != known:
+                self._catalog = self._load()
+            return self._catalog
+
+    @contextmanager
+    def edit(self) -> Iterator[Catalog]:
+        """Change a copy of the catalog, and publish all changes at once if the block succeeds."""
+        with self._lock:
+            catalog = deepcopy(self.latest())
+            yield catalog
+            if catalog == self._catalog:
+                return
+            try:
+                self._file(self._version + 1).publish_text(catalog.to_json())
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"another writer has published {error}") from error
+            self._version, self._catalog = self._version + 1, catalog
+
+    def _load(self) -> Catalog:
+        return Catalog.from_json(self._file(self._version).read_text())
+
+    def _file(self, version: int) -> Location:
+        return self._location / f"{version:010d}.json"
