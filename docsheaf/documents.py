@@ -17,9 +17,8 @@ schemaless document keeps its JSON text in the body column ``_source``.
 ``_timestamp``     timestamp  start of the lifetime
 =================  =========  ==========================================================
 
-Rows on their way into a store ("writes") may also carry ``_reason``, which is null unless the row
-is rejected, ``_found_version``, the version that a checked write met, and ``_params``, the
-parameters of an update script.
+Rows on their way into a store ("writes") may also carry ``_params``, the parameters of an update
+script, and the columns of a rejection; see :mod:`docsheaf.operators.rejects`.
 """
 
 from __future__ import annotations
@@ -30,7 +29,12 @@ from pyspark.sql import types as T
 
 KEY = ["_index", "_type", "_id"]
 OPTIONAL_METADATA = ["_version_type", "_parent", "_routing", "_shard", "_ttl", "_timestamp"]
-RESERVED = [*KEY, "_version", "_seq", *OPTIONAL_METADATA, "_reason", "_found_version", "_params"]
+REJECTION = ["_reason", "_record", "_found_version"]
+RESERVED = [*KEY, "_version", "_seq", *OPTIONAL_METADATA, *REJECTION, "_params"]
+
+# Spark sorts on the first eight bytes of the first key column and compares whole rows on ties.
+# Names and ids share long prefixes, so keys that are sorted lead with their hash.
+HASHED_KEY = ["_hash", *KEY]
 
 OPERATIONS = ("index", "create", "update", "upsert")
 
@@ -45,6 +49,11 @@ def reserved_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name in RESERVED]
 
 
+def with_key_hash(documents: DataFrame) -> DataFrame:
+    """Add the first column of ``HASHED_KEY``."""
+    return documents.withColumn("_hash", F.xxhash64(*KEY))
+
+
 def no_documents(spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
     """No rows, with the metadata that every document has and the columns of a schema.
 

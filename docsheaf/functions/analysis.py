@@ -1,7 +1,7 @@
 """Analyzers: how a text becomes the terms that a search can find.
 
-A search never builds the list of all terms of a text. It scans the text with one regular
-expression that begins with the wanted letters and stops at the first hit.
+A search for a few terms does not split the text into words. It scans the text for each term and
+stops at the first hit.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docsheaf.errors import check_choice
+from docsheaf.functions.columns import any_of
 from docsheaf.functions.languages import LANGUAGES, Language
 
 # U+20000 is a letter anyway. Naming it makes Java's look-behind step over whole code points
 # instead of stopping in the middle of a surrogate pair.
 _WORD = "[\\p{L}\\p{N}_\U00020000]"
 _WILDCARD_PIECE = re.compile(r"\\(.)|(.)", re.DOTALL)
+_MAX_SCANS = 8
 
 
 class Analyzer(Protocol):
@@ -66,11 +68,11 @@ class Standard:
         return ["".join(run) for is_word, run in groupby(text.lower(), _is_word) if is_word]
 
     def has_term(self, value: Column, terms: Sequence[str]) -> Column:
-        words = [re.escape(term) for term in terms if term and all(map(_is_word, term))]
-        if not words:
-            return F.lit(False)
-        starts = "|".join(map(_at_word_start, words))
-        return F.lower(value).rlike(f"(?:{starts})(?!{_WORD})")
+        words = [term for term in terms if term and all(map(_is_word, term))]
+        if len(words) <= _MAX_SCANS:
+            return any_of(self.has_wildcard(value, word) for word in words)
+        all_words = F.regexp_extract_all(F.lower(value), F.lit(f"{_WORD}+"), 0)
+        return F.exists(all_words, lambda word: word.isin(words))
 
     def has_wildcard(self, value: Column, pattern: str) -> Column:
         pieces = _wildcard_pieces(pattern)
@@ -82,7 +84,9 @@ class Standard:
         regex = head if plain.startswith("*") else _at_word_start(head)
         regex += tail.replace("?", _WORD).replace("*", f"{_WORD}*")
         regex += "" if plain.endswith("*") else f"(?!{_WORD})"
-        return F.lower(value).rlike(regex)
+        # Looking for plain bytes first spares most texts the far slower regular expression.
+        lowered = F.lower(value)
+        return lowered.contains(max(re.split("[*?]", plain), key=len)) & lowered.rlike(regex)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,15 @@ from docsheaf.functions import dates
 from docsheaf.functions.columns import column
 from docsheaf.functions.nested import CONTAINER_TYPES, rewrite_values
 
+# Options under which typed rows come back from JSON as they went in.
+LOSSLESS_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+    "mode": "FAILFAST",
+}
+
 _NATIVE_TYPES = (T.StringType, T.NumericType, T.BooleanType, T.NullType, T.VariantType)
 
 

@@ -7,13 +7,13 @@ every conversion in the library is a deliberate one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.functions.columns import column, computed_once
+from docsheaf.functions.columns import column, computed_once, quoted
 from docsheaf.functions.dates import from_millis, iso_to_millis
 
 PARSED = "_parsed"
@@ -30,14 +30,32 @@ def parse_objects(rows: DataFrame, text: str | Column = "_source") -> tuple[Data
     text = column(text).cast("string")
     # The parser ignores whatever follows the first value, so two records run together would pass
     # as one. Inside an array that must end with a known mark, nothing can follow unnoticed.
-    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
     parsed = Json(F.col(PARSED))
-    is_one_object = parsed.item(0).is_object & (parsed.item(1).string == _END_MARK)
+    is_one_object = parsed.item(0).is_object & parsed.item(1)[_END_MARK].is_present
     rows = rows.withColumn(PARSED, envelope)
     rows = computed_once(rows, PARSED, F.when(is_one_object, F.col(PARSED)))
     return rows, _Document(F.col(PARSED), base="$[0]", source=text)
 
 
+def unpack_members(
+    rows: DataFrame, document: Json, names: Iterable[str]
+) -> tuple[DataFrame, dict[str, Json]]:
+    """Take many members out of a parsed document in one pass, in place of the document.
+
+    Every lookup by path searches through the member names, which adds up over a wide schema.
+    """
+    names = list(dict.fromkeys(names))
+
+    def struct_of(labels: Iterable[str]) -> str:
+        return f"struct<{','.join(f'{quoted(label)}:variant' for label in labels)}>"
+
+    # Members are renamed by place, since Spark cannot tell names apart that differ only in case.
+    places = [str(place) for place in range(len(names))]
+    rows = computed_once(rows, PARSED, document.cast(struct_of(names)).cast(struct_of(places)))
+    return rows, {name: Json(F.col(PARSED)[place]) for name, place in zip(names, places)}
+
+
 class Json:
     """One JSON value in each row: a VARIANT column and a path within it."""
 
@@ -59,9 +77,9 @@ class Json:
         """The element at a position from 0; absent if this value is not an array."""
         return self._step(f"[{position}]")
 
-    def at(self, path: str) -> Json:
-        """Follow a dotted path through objects. Arrays are not entered."""
-        return reduce(Json.__getitem__, path.split("."), self)
+    def at(self, path: str | Iterable[str]) -> Json:
+        """Follow a dotted path, or a list of names, through objects. Arrays are not entered."""
+        return reduce(Json.__getitem__, path.split(".") if isinstance(path, str) else path, self)
 
     def _step(self, step: str) -> Json:
         return Json(self._root, self._steps + step, base=self._base, source=self._source)

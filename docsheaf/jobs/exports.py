@@ -25,7 +25,8 @@ def write_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store, trips = open_store(spark, out_dir), read_table(spark, data_dir, "trips")
 
     def to_collection(rows: DataFrame) -> DataFrame:
-        return save(store, rows, "travel/trips", WriteOptions(id="trip_id", unique_ids=True)).read()
+        by_id = WriteOptions(id="trip_id", unique_ids=True, on_reject="warn")
+        return save(store, rows, "travel/trips", by_id).read()
 
     def to_json(rows: DataFrame) -> DataFrame:
         write_json_lines(rows, store.root / "export")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsheaf.jobs.tables import log_documents, metadata, open_store, read_table
 from docsheaf.operators.mappings import first_value_mapping, with_fields, with_misfits
+from docsheaf.operators.rejects import original_rows
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.resources import resource_name
@@ -107,4 +108,5 @@ def load_json_auto_mapping(
     def verdicts(rows: DataFrame, accepted: bool) -> DataFrame:
         return rows.select("line_id", F.lit(accepted).alias("accepted"), "misfits")
 
-    return verdicts(saved.read(), True).union(verdicts(saved.rejected(), False))
+    rejected = original_rows(saved.rejected(), "line_id bigint, misfits array<string>")
+    return verdicts(saved.read(), True).union(verdicts(rejected, False))

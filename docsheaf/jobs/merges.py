@@ -15,19 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsheaf.documents import KEY
+from docsheaf.functions.coercion import Coercion
 from docsheaf.functions.json_trees import value_paths
 from docsheaf.functions.json_values import parse_objects
-from docsheaf.jobs.tables import as_documents, metadata, open_store, read_table, stored_documents
+from docsheaf.jobs.tables import (
+    ARTISTS,
+    artist_documents,
+    as_documents,
+    metadata,
+    open_store,
+    read_table,
+    stored_documents,
+)
+from docsheaf.operators.json_reads import read_typed
 from docsheaf.operators.relations import union_collections
 from docsheaf.operators.routing import Route
-from docsheaf.operators.scripts import Script, add, assign, union
+from docsheaf.operators.scripts import Script, add, assign, greatest, union
 from docsheaf.plans.saving import Saved, save
 from docsheaf.plans.write_options import WriteOptions
-from docsheaf.resources import ALL_INDICES, Resource
+from docsheaf.resources import ALL_INDICES
 from docsheaf.runtime import run_together
-from docsheaf.sources.store import Store
 
-ARTISTS = Resource("radio", "artists")
 ARTIST_WRITES = WriteOptions(
     id="artist_id",
     order="seq",
@@ -37,18 +45,6 @@ ARTIST_WRITES = WriteOptions(
 )
 
 
-def store_artists(store: Store, data_dir: str) -> None:
-    """Make the table ``artists``, with its versions, the content of radio/artists."""
-    artists = as_documents(read_table(store.spark, data_dir, "artists"))
-    key = {
-        "_index": F.lit(ARTISTS.index),
-        "_type": F.lit(ARTISTS.type),
-        "_id": F.col("artist_id").cast("string"),
-    }
-    store.replace(ARTISTS, artists.withColumns(key))
-    store.create(ARTISTS, artists.schema)
-
-
 def merge_replace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, on_reject: str = "warn"
 ) -> DataFrame:
@@ -151,6 +147,28 @@ def script_upsert_counter(
     return saved.read().fillna(0, ["touches"]).select(*columns, "touches", *metadata("_version"))
 
 
+def script_upsert_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a JSON document per user: their first log event, updated by a script for each later one.
+
+    The script gathers all tags and keeps the longest ``took``. Lines that name no user are
+    quarantined.
+    """
+    types = "tags array<string>, took double"
+    script = Script(
+        {"tags": union("tags"), "took": greatest("took")},
+        {"tags": "tags", "took": "took"},
+        json_types=types,
+    )
+    options = WriteOptions(
+        "upsert", json="payload", id="user.id", order="line_id", script=script, on_reject="warn"
+    )
+    lines = read_table(spark, data_dir, "log_feed", spread=True).select("line_id", "payload")
+    users = save(open_store(spark, out_dir), lines, "logs/user", options).read()
+    return read_typed(users, types, coercion=Coercion(blank_as_null=False)).select(
+        *metadata("_id", "_version"), F.col("line_id").alias("first_line_id"), "tags", "took"
+    )
+
+
 def version_guarded_writes(
     spark: SparkSession,
     data_dir: str,
@@ -191,7 +209,7 @@ def version_guarded_writes(
 def version_internal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept a write only if it names the current version, and tell what became of each write."""
     saved = _apply_writes(spark, data_dir, out_dir, version="doc_version", version_type="internal")
-    refusals = saved.rejected().select("seq", "_reason", "_found_version").distinct()
+    refusals = saved.rejected().select(F.col("_seq").alias("seq"), "_reason", "_found_version")
     writes = read_table(spark, data_dir, "artist_updates").select("seq", "artist_id", "doc_version")
     reason = F.col("_reason")
     outcome = (
@@ -202,17 +220,17 @@ def version_internal(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     version = F.when(reason.isNull(), F.col("doc_version") + 1).otherwise(F.col("_found_version"))
     return (
-        writes.distinct()
-        .join(refusals, "seq", "left")
+        writes.dropDuplicates(["seq"])
+        .join(refusals.dropDuplicates(["seq"]), "seq", "left")
         .select("seq", "artist_id", outcome.alias("outcome"), version.alias("version_after"))
     )
 
 
 def _apply_writes(spark: SparkSession, data_dir: str, out_dir: object, **options: object) -> Saved:
     write_options = replace(ARTIST_WRITES, **options)
-    store = open_store(spark, out_dir)
-    store_artists(store, data_dir)
-    return save(store, read_table(spark, data_dir, "artist_updates"), ARTISTS, write_options)
+    store, artists = open_store(spark, out_dir), artist_documents(spark, data_dir)
+    writes = read_table(spark, data_dir, "artist_updates")
+    return save(store, writes, ARTISTS, write_options, mode="overwrite", base=artists)
 
 
 def _flat(artists: DataFrame) -> DataFrame:
@@ -224,4 +242,5 @@ def _flat(artists: DataFrame) -> DataFrame:
 
 def _conflicts(saved: Saved) -> DataFrame:
     conflicts = saved.rejected().where(F.col("_reason") == "conflict")
-    return conflicts.groupBy("artist_id").agg(F.count("*").alias("n_conflicts"))
+    artist_id = F.col("_id").cast("long").alias("artist_id")
+    return conflicts.groupBy(artist_id).agg(F.count("*").alias("n_conflicts"))

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from docsheaf.documents import KEY
 from docsheaf.functions.coercion import Coercion
 from docsheaf.functions.columns import any_of
-from docsheaf.jobs.tables import alias_members, metadata, read_table, stored_documents
+from docsheaf.jobs.tables import (
+    alias_members,
+    artist_documents,
+    metadata,
+    read_table,
+    stored_documents,
+)
 from docsheaf.operators import hits, relations
 from docsheaf.operators.discovery import Discovery
+from docsheaf.operators.fields import FieldNames
 from docsheaf.operators.json_reads import read_typed, top_level_fields
 from docsheaf.operators.search import SearchFields, multi_search
+from docsheaf.plans.loading import ReadOptions
 from docsheaf.resources import ALL_INDICES, ResourcePattern
 
 MEDIA_SCHEMA = """title string, year bigint, price double, in_stock boolean, state string,
@@ -75,6 +83,25 @@ def read_keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_level_fields(documents.select(*metadata(*KEY), "_source"))
 
 
+def read_projected_fields(spark: SparkSession, data_dir: str, tag: str = "live") -> DataFrame:
+    """Read a few flat columns of the artists with a tag; no other field is fetched from disk."""
+    options = ReadOptions(
+        query=lambda fields: fields["tags"].term(tag),
+        keywords=["tags"],
+        fields=["name", "picture", "plays"],
+        names=FieldNames({"name": "artist_name", "picture": "links.picture"}),
+        blank_as_null=False,
+    )
+    found = options.apply(artist_documents(spark, data_dir))
+    return found.select(*metadata("_id"), *options.fields)
+
+
+def read_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the typed artists as pairs of an id and JSON text, with their metadata embedded."""
+    pairs = hits.as_json(artist_documents(spark, data_dir), "_metadata", version=True)
+    return pairs.select(*metadata("_id", "_source"))
+
+
 def read_index_patterns(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = READ_PATTERNS
 ) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsheaf.jobs.merges import ARTISTS, store_artists
-from docsheaf.jobs.tables import metadata, open_store, read_table
-from docsheaf.operators.relations import cogroup, nest
+from docsheaf.jobs.tables import ARTISTS, artist_documents, metadata, open_store, read_table
+from docsheaf.operators.relations import cogroup, cogroup_in_pages, nest
 from docsheaf.plans.loading import ReadOptions
 from docsheaf.plans.saving import save
 from docsheaf.plans.sql import SqlTables
@@ -57,6 +56,11 @@ def cogroup_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(_artists_and_albums(spark, data_dir), "artist_id")
 
 
+def cogroup_paged(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Group artists and albums by artist, with a prolific artist spread over several rows."""
+    return cogroup_in_pages(_artists_and_albums(spark, data_dir), "artist_id", page_size)
+
+
 def nest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each order as one document that holds its lines."""
     header = ["o_orderkey", "o_custkey", "o_orderstatus"]
@@ -69,7 +73,7 @@ def nest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "l_extendedprice",
     )
     nested = nest(orders, lines, "o_orderkey", "lines")
-    options = WriteOptions(id="o_orderkey", unique_ids=True)
+    options = WriteOptions(id="o_orderkey", unique_ids=True, on_reject="warn")
     stored = save(open_store(spark, out_dir), nested, "shop/order", options).read()
     n_lines = F.array_size("lines").cast("long")
     return stored.select(*header, n_lines.alias("n_lines"), "lines")
@@ -90,11 +94,10 @@ def rollup_into_parents(
             F.max_by("title", F.struct("release_year", "album_id")).alias("latest_title"),
         )
     )
-    store = open_store(spark, out_dir)
-    store_artists(store, data_dir)
+    store, artists = open_store(spark, out_dir), artist_documents(spark, data_dir)
     options = WriteOptions("update", id="artist_id", unique_ids=True, on_reject=on_reject)
     with cached(summaries):
-        stored = save(store, summaries, ARTISTS, options).read()
+        stored = save(store, summaries, ARTISTS, options, mode="overwrite", base=artists).read()
     figures = summaries.drop("artist_id").columns
     return stored.select("artist_id", "artist_name", "genre", *figures, *metadata("_version"))
 

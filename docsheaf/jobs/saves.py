@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docsheaf.documents import body_fields
 from docsheaf.errors import ResourceExistsError
 from docsheaf.jobs.tables import metadata, open_store, read_table
+from docsheaf.operators.relations import union_all
 from docsheaf.operators.routing import Route
 from docsheaf.operators.search import SearchFields
 from docsheaf.plans.configured import ConfiguredJob
@@ -92,7 +93,13 @@ def save_side_metadata(spark: SparkSession, data_dir: str, out_dir: str | None =
     side = F.col("meta").withField("version", F.col("meta.doc_version")).dropFields("doc_version")
     albums = read_table(spark, data_dir, "albums").withColumn("meta", side)
     options = WriteOptions(
-        id="album_id", routing="category", ttl="<1d>", side_metadata="meta", order="album_id"
+        id="album_id",
+        routing="category",
+        ttl="<1d>",
+        side_metadata="meta",
+        order="album_id",
+        redelivered=True,
+        on_reject="warn",
     )
     stored = save(open_store(spark, out_dir), albums, "music/album", options).read()
     return stored.select(
@@ -111,19 +118,21 @@ def save_parent_child(
     store = open_store(spark, out_dir)
     store.set_shards("music", shards)
     artists = read_table(spark, data_dir, "artists")
-    save(store, artists, "music/artist", WriteOptions(id="artist_id", unique_ids=True))
+    parent_options = WriteOptions(id="artist_id", unique_ids=True, on_reject="warn")
     albums = read_table(spark, data_dir, "albums").withColumn(
         "_reason", F.when(F.isnull("artist_id"), "missing_parent")
     )
-    options = WriteOptions(
+    child_options = WriteOptions(
         id="album_id",
         parent="artist_id",
         routing=F.col("meta.routing"),
         exclude=["meta"],
         on_reject="warn",
     )
-    stored = save(store, albums, "music/album", options).read("music")
-    return stored.select(
+    save_parents = partial(save, store, artists, "music/artist", parent_options)
+    save_children = partial(save, store, albums, "music/album", child_options)
+    saves = run_together(spark, [save_parents, save_children])
+    return union_all([saved.read() for saved in saves]).select(
         *metadata("_type", "_id", "_parent"),
         F.coalesce("_routing", "_parent", "_id").alias("routing"),
         *metadata("_shard"),
@@ -196,7 +205,8 @@ def run_configured_job(
     """
     job = ConfiguredJob.from_settings(settings)
     store, trips = open_store(spark, out_dir), read_table(spark, data_dir, "trips")
-    by_id = WriteOptions(id="trip_id", unique_ids=True)
+    by_id = WriteOptions(id="trip_id", unique_ids=True, on_reject="warn")
+    store.create("travel/trips", trips.schema)
     save(store, trips, "travel/trips", by_id, mode="overwrite")
     stored = job.run(store).saved.read()
     return stored.select(

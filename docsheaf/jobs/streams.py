@@ -9,9 +9,16 @@ from docsheaf.documents import KEY
 from docsheaf.functions.columns import as_schema
 from docsheaf.functions.json_values import parse_objects
 from docsheaf.functions.text import empty_to_null
-from docsheaf.jobs.merges import ARTISTS, store_artists
-from docsheaf.jobs.tables import as_documents, metadata, open_store, stream_table
+from docsheaf.jobs.tables import (
+    ARTISTS,
+    artist_documents,
+    as_documents,
+    metadata,
+    open_store,
+    stream_table,
+)
 from docsheaf.operators.hits import in_pattern
+from docsheaf.operators.rejects import original_rows
 from docsheaf.operators.relations import union_collections
 from docsheaf.operators.routing import Route
 from docsheaf.operators.scripts import Script, add, greatest
@@ -64,9 +71,10 @@ def stream_json_routed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the names and tags of artists current from writes that arrive late or twice."""
-    store = open_store(spark, out_dir)
+    store, artists = open_store(spark, out_dir), artist_documents(spark, data_dir)
     if not store.resources(ARTISTS):
-        store_artists(store, data_dir)
+        store.replace(ARTISTS, artists)
+        store.create(ARTISTS, artists.schema)
     options = WriteOptions(
         "upsert",
         id="artist_id",
@@ -128,8 +136,12 @@ def stream_dead_letters(
     missing_id = F.when(empty_to_null(F.col("doc_id")).isNull(), "missing_id")
     options = WriteOptions(json="patch_json", on_reject=on_reject)
     StoreSink(store, "patches/passed", options).drain(patches.withColumn("_reason", missing_id))
-    passed = store.read("patches/passed", expect="seq bigint, doc_id string, _source string")
-    return union_collections({"output": passed, "dead_letters": store.rejected()}, "sink").select(
+    schema = "seq bigint, doc_id string, _source string"
+    sinks = {
+        "output": store.read("patches/passed", expect=schema),
+        "dead_letters": original_rows(store.rejected(), schema),
+    }
+    return union_collections(sinks, "sink").select(
         "seq",
         "sink",
         F.col("_reason").alias("reason"),
@@ -146,7 +158,9 @@ def stream_copy_versioned(
     documents = as_documents(stream_table(spark, data_dir, "doc_store")).select(
         "_type", "_id", "_version", "doc_no", F.col("_index").alias("from_index"), "_source"
     )
-    options = WriteOptions(id="_id", version="_version", order="doc_no", late=True)
+    options = WriteOptions(
+        id="_id", version="_version", order="doc_no", late=True, on_reject="warn"
+    )
     StoreSink(store, Route(F.lit("merged"), F.col("_type")), options).drain(documents)
     return store.read("merged", expect=documents.schema).select(
         *metadata("_type", "_id", "_version"), "from_index", *metadata("_source")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsheaf.resources import Resource
 from docsheaf.runtime import new_work_folder
 from docsheaf.sources.locations import Location
 from docsheaf.sources.store import Store
@@ -54,6 +55,8 @@ TABLE_NAMES = {
     "_source": "doc_json",
 }
 
+ARTISTS = Resource("radio", "artists")
+
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_TASK_BYTES = 64 * 2**10
 
@@ -88,6 +91,12 @@ def stored_documents(spark: SparkSession, data_dir: str, spread: bool = False) -
     return as_documents(read_table(spark, data_dir, "doc_store", spread))
 
 
+def artist_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``artists``, with its versions, as the documents of radio/artists."""
+    artists = as_documents(read_table(spark, data_dir, "artists"))
+    return artists.withColumns({**ARTISTS.columns(), "_id": F.col("artist_id").cast("string")})
+
+
 def log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``log_feed`` with its payloads in ``_source``, ready to be parsed."""
     lines = read_table(spark, data_dir, "log_feed", spread=True)
@@ -113,4 +122,4 @@ def _spread(rows: DataFrame, location: Location) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, location.size()
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     leaves_cores_idle = size < cores * _SMALLEST_SPLIT_BYTES / 2
-    return rows.repartition(tasks) if leaves_cores_idle and tasks > 1 else rows
+    return rows.repartition(tasks, rows.columns[0]) if leaves_cores_idle and tasks > 1 else rows

@@ -20,7 +20,7 @@ from docsheaf.operators.routing import Route
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.resources import ALL_INDICES, Resource
-from docsheaf.runtime import cached, run_together
+from docsheaf.runtime import run_together
 from docsheaf.sources.store import Store
 
 RESOURCE = ["_index", "_type"]
@@ -40,9 +40,8 @@ def reindex_collections(
         "_type", "_id", "doc_no", F.col("_index").alias("from_index"), "_source"
     )
     target = Route(F.lit(target_index), F.col("_type"))
-    with cached(in_stock):
-        options = WriteOptions(id="_id", order="doc_no")
-        stored = save(open_store(spark, out_dir), in_stock, target, options).read()
+    options = WriteOptions(id="_id", order="doc_no", on_reject="warn")
+    stored = save(open_store(spark, out_dir), in_stock, target, options).read()
     return stored.select(*metadata("_type", "_id"), "from_index", *metadata("_source", "_version"))
 
 

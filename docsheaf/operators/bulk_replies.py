@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docsheaf.documents import KEY
 from docsheaf.functions.columns import all_of, computed_once
 from docsheaf.functions.json_values import PARSED, Json, parse_objects
+from docsheaf.operators.rejects import reject
 
 # The signs that a document was refused only because the receiver was busy.
 RETRYABLE_STATUSES = [429, 503]
@@ -25,10 +26,10 @@ DEFAULT_RETRIES = 3
 
 
 def broken_replies(replies: DataFrame) -> DataFrame:
-    """The replies that are not JSON objects, with a ``_reason``."""
+    """The replies that are not JSON objects, as rejected rows."""
     parsed, reply = parse_objects(replies, "reply_json")
     broken = parsed.where(~reply.is_object).drop(PARSED).dropDuplicates(["reply_id"])
-    return broken.withColumn("_reason", F.lit("bad_json"))
+    return reject(broken, F.lit("bad_json"))
 
 
 def triage(replies: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Deciding which writes may apply, as if they came one by one in ``_seq`` order.
 
-A guard gives every write a ``_reason``, null if it is accepted, and ``_found_version``, the
+A guard rejects the writes that may not apply, and gives every write its ``_found_version``, the
 version that its document had at that moment. To find that version, the stored version is put in
 front of the document's writes as a *seed* row, and the history is scanned in order. For a hot
 document the history is scanned in slices, each seeded from summaries of the slices before it.
+
+With ``copies``, only one delivery of a write with the same key and ``_seq`` comes out.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY
+from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import check_choice
 from docsheaf.operators.hot_keys import plan_slices
+from docsheaf.operators.merges import without_copies
+from docsheaf.operators.rejects import reject
 
 # The code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,9 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VERSION_TYPES = ("internal", "external", "external_gt", "external_gte", "force")
 
 Scan = Callable[[DataFrame, list[str]], DataFrame]
+Summarize = Callable[[DataFrame], DataFrame]
 
 
-def check_versions(stored: DataFrame, writes: DataFrame, version_type: str) -> DataFrame:
+def check_versions(
+    stored: DataFrame, writes: DataFrame, version_type: str, *, copies: bool = False
+) -> DataFrame:
     """Compare the ``_version`` of each write with the one its document has by then.
 
     ``external`` and ``external_gt`` need a higher version, ``external_gte`` at least an equal one,
@@ -39,50 +46,58 @@ def check_versions(stored: DataFrame, writes: DataFrame, version_type: str) -> D
     check_choice("version type", version_type, VERSION_TYPES)
     version, found = F.col("_version"), F.col("_found_version")
     if version_type == "force":
-        return writes.withColumn("_reason", F.lit(None).cast("string"))
+        return reject(without_copies(writes) if copies else writes, F.lit(None).cast("string"))
     if version_type == "internal":
-        judged = _with_found_versions(stored, writes, _scan_increments, _increment_runs)
+        judged = _with_found_versions(stored, writes, copies, _scan_increments, _increment_runs)
         reason = F.when(found.isNull(), "missing_document").when(version != found, "conflict")
         next_version = F.when(version == found, version + 1).otherwise(version)
-        return judged.withColumns({"_reason": reason, "_version": next_version})
-    judged = _with_found_versions(stored, writes, _scan_maximum, _slice_maximum)
+        return reject(judged, reason).withColumn("_version", next_version)
+    judged = _with_found_versions(stored, writes, copies, _scan_maximum, _slice_maximum)
     is_stale = version < found if version_type == "external_gte" else version <= found
-    return judged.withColumn("_reason", F.when(is_stale, "conflict"))
+    return reject(judged, F.when(is_stale, "conflict"))
 
 
-def check_new(stored: DataFrame, writes: DataFrame) -> DataFrame:
+def check_new(stored: DataFrame, writes: DataFrame, *, copies: bool = False) -> DataFrame:
     """Accept only the first write to an id that is not stored."""
     given = [F.col("_version")] if "_version" in writes.columns else []
     writes = writes.withColumn("_version", F.coalesce(*given, F.lit(1).cast("long")))
-    judged = _with_found_versions(stored, writes, _scan_maximum, _slice_maximum)
-    return judged.withColumn("_reason", F.when(F.col("_found_version").isNotNull(), "conflict"))
+    judged = _with_found_versions(stored, writes, copies, _scan_first, _slice_first)
+    return reject(judged, F.when(F.col("_found_version").isNotNull(), "conflict"))
 
 
 def writes_without_document(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The writes that an update rejects because their id is not stored."""
     orphans = writes.join(stored.select(*KEY), KEY, "left_anti")
-    return orphans.withColumn("_reason", F.lit("missing_document"))
+    return reject(orphans, F.lit("missing_document"))
 
 
 def _with_found_versions(
-    stored: DataFrame, writes: DataFrame, scan: Scan, summarize: Callable[[DataFrame], DataFrame]
+    stored: DataFrame, writes: DataFrame, copies: bool, scan: Scan, summarize: Summarize
 ) -> DataFrame:
     """Seeds are the rows with a null ``_seq``, which sorts first."""
     slicing = plan_slices(writes)
     sliced = writes.withColumn("_slice", slicing.slice)
     seeds = stored.select(*KEY, F.lit(0).alias("_slice"), "_version")
     if slicing.is_hot is not None:
-        summaries = summarize(sliced.where(slicing.is_hot))
-        chain = summaries.unionByName(seeds.where(slicing.is_hot), allowMissingColumns=True)
+        hot = sliced.where(slicing.is_hot)
+        if copies:
+            # No cut can part the copies of one write, however many they are.
+            hot = without_copies(hot)
+            sliced = sliced.where(~slicing.is_hot).unionByName(hot)
+        chain = summarize(hot).unionByName(seeds.where(slicing.is_hot), allowMissingColumns=True)
         seeds = seeds.unionByName(
             scan(chain, KEY)
             .where(F.col("_slice") > 0)
             .groupBy(*KEY, "_slice")
             .agg(F.min("_found_version").alias("_version"))
         )
-    histories = sliced.unionByName(seeds, allowMissingColumns=True)
-    scanned = scan(histories, [*KEY, "_slice"]).where(F.col("_seq").isNotNull())
-    return scanned.drop("_slice")
+    history = [*HASHED_KEY, "_slice"]
+    rows = with_key_hash(sliced.unionByName(seeds, allowMissingColumns=True))
+    is_write = F.isnotnull("_seq")
+    if copies:
+        is_write &= ~F.col("_seq").eqNullSafe(F.lag("_seq").over(_in_order(history)))
+    scanned = scan(rows.withColumn("_is_write", is_write), history)
+    return scanned.where("_is_write").drop("_hash", "_slice", "_is_write")
 
 
 def _in_order(history: list[str]) -> WindowSpec:
@@ -90,10 +105,25 @@ def _in_order(history: list[str]) -> WindowSpec:
     return Window.partitionBy(*history).orderBy(*order)
 
 
+def _earlier(history: list[str]) -> WindowSpec:
+    return _in_order(history).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _scan_first(rows: DataFrame, history: list[str]) -> DataFrame:
+    """Nothing follows the first version of a document if all later writes are refused."""
+    first = F.first("_version", ignorenulls=True)
+    return rows.withColumn("_found_version", first.over(_earlier(history)))
+
+
+def _slice_first(writes: DataFrame) -> DataFrame:
+    return writes.groupBy(*KEY, "_slice").agg(
+        F.min_by("_version", "_seq").alias("_version"), F.min("_seq").alias("_seq")
+    )
+
+
 def _scan_maximum(rows: DataFrame, history: list[str]) -> DataFrame:
     """A refused version is never above the current one, so the current one is the highest yet."""
-    earlier = _in_order(history).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_found_version", F.max("_version").over(earlier))
+    return rows.withColumn("_found_version", F.max("_version").over(_earlier(history)))
 
 
 def _slice_maximum(writes: DataFrame) -> DataFrame:
@@ -109,25 +139,31 @@ def _scan_increments(rows: DataFrame, history: list[str]) -> DataFrame:
     which no window function can express, so the sorted rows stream through a loop.
     """
     through = F.col("_through" if "_through" in rows.columns else "_version")
-    steps = rows.withColumns(
-        {"_through": through, "_is_first": F.row_number().over(_in_order(history)) == 1}
-    ).sortWithinPartitions(*KEY, "_slice", "_seq")
-    schema = T.StructType([*steps.schema, T.StructField("_found_version", T.LongType())])
-    return steps.mapInArrow(_take_steps, schema).drop("_through", "_is_first")
+    step = F.struct(
+        (F.row_number().over(_in_order(history)) == 1).alias("is_first"),
+        F.isnotnull("_seq").alias("is_step"),
+        F.col("_version"),
+        through.alias("through"),
+    )
+    in_order = dict.fromkeys([*history, "_slice", "_seq"])
+    steps = rows.where(F.isnotnull("_version")).withColumn("_step", step)
+    schema = T.StructType([*rows.schema, T.StructField("_found_version", T.LongType())])
+    return steps.sortWithinPartitions(*in_order).mapInArrow(_take_steps, schema)
 
 
 def _take_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = None
     for batch in batches:
         found = []
-        values = (batch[name].to_pylist() for name in ("_is_first", "_seq", "_version", "_through"))
-        for is_first, seq, version, through in zip(*values):
+        fields = [field.to_numpy(zero_copy_only=False) for field in batch["_step"].flatten()]
+        for is_first, is_step, version, through in zip(*(field.tolist() for field in fields)):
             if is_first:
-                current = version if seq is None else None
+                current = None if is_step else version
             found.append(current)
-            if seq is not None and current is not None and version <= current <= through:
+            if is_step and current is not None and version <= current <= through:
                 current = through + 1
-        yield batch.append_column("_found_version", pa.array(found, pa.int64()))
+        rows = batch.drop_columns(["_step"])
+        yield rows.append_column("_found_version", pa.array(found, pa.int64()))
 
 
 def _increment_runs(writes: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.functions.coercion import MEMBER, Coercion, member_name, member_of
+from docsheaf.functions.coercion import MEMBER, Coercion, member_name
 from docsheaf.functions.columns import all_labels, as_schema, column, or_empty
-from docsheaf.functions.json_values import PARSED, Json, parse_objects
+from docsheaf.functions.json_values import PARSED, Json, parse_objects, unpack_members
 from docsheaf.operators.fields import FieldNames
 
 
@@ -37,12 +37,15 @@ def read_typed(
     parsed, document = parse_objects(documents)
     if objects_only:
         parsed = parsed.where(document.is_object)
-    sources = [
-        (field, member_name(field), member_of(document, field))
-        if MEMBER in field.metadata
-        else (field, names.path_of(field.name), document.at(names.path_of(field.name)))
+    steps = [
+        [member_name(field)] if MEMBER in field.metadata else names.path_of(field.name).split(".")
         for field in schema
     ]
+    parsed, members = unpack_members(parsed, document, [first for first, *_ in steps])
+    sources = [
+        (field, ".".join([first, *rest]), members[first].at(rest))
+        for field, (first, *rest) in zip(schema, steps)
+    ]
     others = [column(name) for name in parsed.columns if name not in ("_source", *schema.names)]
     typed = parsed.select(*others, *(coercion.read_field(value, to) for to, _, value in sources))
     if not (strict or bad_fields_as):

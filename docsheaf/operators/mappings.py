@@ -63,8 +63,10 @@ def mapping_conflicts(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     per_index = (
         covered.select("_index", F.inline(sightings))
+        .groupBy("_index", "path", "kind")
+        .count()
         .groupBy("_index", "path")
-        .agg(F.collect_set("kind").alias("kinds"), F.count_if(F.isnull("kind")).alias("n_docs"))
+        .agg(F.collect_set("kind").alias("kinds"), F.max("count").alias("n_docs"))
     )
     return (
         per_index.join(members, "_index")
@@ -95,14 +97,15 @@ def first_value_mapping(
         known: The mapping of earlier loads, whose types stay as they are.
     """
     fields = scanned.select(order, F.posexplode_outer("_fields").alias("position", "field"))
-    kind = F.col("field.kind")
-    first_kind = F.min_by(kind, F.struct(order, "position"))
+    first_kind = F.min_by("kind", F.struct("first_seen", "position"))
     mapping = (
-        fields.where(kind.isNotNull())
-        .groupBy(F.col("field.path").alias("path"))
+        fields.where(F.isnotnull("field.kind"))
+        .groupBy("field.path", "field.kind")
+        .agg(F.min(order).alias("first_seen"), F.min_by("position", order).alias("position"))
+        .groupBy("path")
         .agg(
             F.when(first_kind.endswith("_text"), "string").otherwise(first_kind).alias("type"),
-            F.sort_array(F.collect_set(kind)).alias("kinds"),
+            F.sort_array(F.collect_set("kind")).alias("kinds"),
         )
     )
     if known is None:

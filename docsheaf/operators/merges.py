@@ -3,6 +3,8 @@
 No write is really applied on its own. All writes to a document are aggregated into one summary,
 mostly before the shuffle, so a document with a third of all writes costs no more than any other.
 Incoming fields that the stored documents lack widen the schema.
+
+With ``copies``, writes that have the same key and ``_seq`` are deliveries of one write.
 """
 
 from __future__ import annotations
@@ -13,44 +15,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY, OPTIONAL_METADATA, body_fields
+from docsheaf.documents import HASHED_KEY, KEY, OPTIONAL_METADATA, body_fields, with_key_hash
 from docsheaf.errors import SettingsError
 from docsheaf.functions.columns import column
 from docsheaf.functions.json_trees import apply_patches, squash_patch_runs
 from docsheaf.operators.hot_keys import plan_slices
+from docsheaf.operators.rejects import accepted_only
+from docsheaf.operators.relations import union_all
+
+
+def without_copies(writes: DataFrame) -> DataFrame:
+    """One delivery of each write."""
+    return writes.dropDuplicates(["_seq", *KEY])
+
+
+def _counted(writes: DataFrame, copies: bool) -> DataFrame:
+    """Add ``_count``, whose sum over a document is its number of writes.
+
+    Where the last value wins, copies spoil nothing but that number. So they stay, and rows with a
+    null ``_seq`` do the counting, which shuffles only keys instead of every body once more.
+    """
+    if not copies:
+        return writes.withColumn("_count", F.isnotnull("_seq").cast("int"))
+    accepted = accepted_only(writes) if "_reason" in writes.columns else writes
+    counts = without_copies(accepted).groupBy(*KEY).agg(F.count("*").alias("_count"))
+    return union_all([writes, counts])
 
 
 def replace_documents(
-    stored: DataFrame, writes: DataFrame, rank: Column | None = None
+    stored: DataFrame, writes: DataFrame, *, rank: Column | None = None, copies: bool = False
 ) -> DataFrame:
     """Insert each write or replace the whole document with it.
 
-    A write that has no ``_version`` of its own adds 1 to the document's.
+    A write that has no ``_version`` of its own adds 1 to the document's. Rejected writes pass
+    through, each as a group of its own.
 
     Args:
         rank: Lets the stored document compete with the writes: the highest rank wins. By
             default the last write does.
     """
-    rows = stored.withColumns({"_is_write": F.lit(False), "_count": F.col("_version")}).unionByName(
-        writes.withColumns({"_is_write": F.lit(True), "_count": F.lit(1)}), allowMissingColumns=True
-    )
-    content = [column(name) for name in rows.columns if name not in (*KEY, "_is_write", "_count")]
-    winner = F.max_by(F.struct(*content), F.struct("_is_write", "_seq") if rank is None else rank)
+    stored = stored.withColumns({"_is_write": F.lit(False), "_count": F.col("_version")})
+    rows = union_all([stored, _counted(writes.withColumn("_is_write", F.lit(True)), copies)])
+    group = list(HASHED_KEY)
+    if "_reason" in rows.columns:
+        rows = rows.withColumn("_apart", F.when(F.isnotnull("_reason"), F.col("_seq")))
+        group += ["_apart", "_reason", "_record"]
+    content = [column(name) for name in rows.drop(*group, "_is_write", "_count").columns]
+    rank = F.struct("_is_write", "_seq") if rank is None else rank
+    winner = F.max_by(F.struct(*content), F.when(F.isnotnull("_is_write"), rank))
     return (
-        rows.groupBy(*KEY)
+        with_key_hash(rows)
+        .groupBy(*group)
         .agg(winner.alias("_winner"), F.sum("_count").alias("_count"))
-        .select(*KEY, "_winner.*", "_count")
+        .select(*group, "_winner.*", "_count")
         .withColumn("_version", F.coalesce("_version", "_count"))
-        .drop("_count")
+        .drop("_hash", "_apart", "_count")
     )
 
 
 class Update:
     """A partial update under construction: aggregates over writes, and values made from them."""
 
-    def __init__(self, stored: DataFrame, writes: DataFrame, newer_only: bool = False):
+    def __init__(
+        self, stored: DataFrame, writes: DataFrame, newer_only: bool = False, copies: bool = False
+    ):
         self.stored = stored
-        self.writes = writes
+        self.writes = _counted(writes, copies)
         self._aggregates: list[Column] = []
         self.last_seq = self.aggregate(F.max("_seq"))
         self.applies = self.last_seq.isNotNull()
@@ -79,14 +109,15 @@ class Update:
         for name in OPTIONAL_METADATA:
             if name in self.writes.columns:
                 values[name] = F.coalesce(self.last_non_null(F.col(name)), self.old(name))
-        version = F.coalesce("_version", F.lit(0)) + self.aggregate(F.count("_seq"))
+        version = F.coalesce("_version", F.lit(0)) + self.aggregate(F.sum("_count"))
         if "_version" in self.writes.columns:
             version = F.coalesce(self.last_value(F.col("_version")), version)
         values["_version"] = F.when(self.applies, version).otherwise(F.col("_version"))
         values["_seq"] = F.when(self.applies, self.last_seq).otherwise(self.old("_seq"))
-        summaries = self.writes.groupBy(*KEY).agg(*self._aggregates)
-        joined = self.stored.join(summaries, KEY, "full" if upsert else "left")
-        return joined.withColumns(values).drop(*summaries.columns[len(KEY) :])
+        summaries = with_key_hash(self.writes).groupBy(*HASHED_KEY).agg(*self._aggregates)
+        stored = with_key_hash(self.stored)
+        joined = stored.join(summaries, HASHED_KEY, "full" if upsert else "left")
+        return joined.withColumns(values).drop(*summaries.drop(*KEY).columns)
 
 
 def update_documents(
@@ -96,6 +127,7 @@ def update_documents(
     upsert: bool = False,
     skip_nulls: bool = False,
     newer_only: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
     """Merge typed partial documents into the stored ones.
 
@@ -107,7 +139,7 @@ def update_documents(
         skip_nulls: A null means "not supplied", so each field keeps its latest known value.
         newer_only: Leave a document alone unless a write has a higher ``_seq`` than its own.
     """
-    update = Update(stored, writes, newer_only)
+    update = Update(stored, writes, newer_only, copies)
 
     def merged(new: Column, new_type: T.DataType, old: Column, old_type: T.DataType) -> Column:
         if not isinstance(new_type, T.StructType):
@@ -145,32 +177,34 @@ def _field_types(data_type: T.DataType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in data_type}
 
 
-def patch_documents(stored: DataFrame, writes: DataFrame, *, upsert: bool = False) -> DataFrame:
+def patch_documents(
+    stored: DataFrame, writes: DataFrame, *, upsert: bool = False, copies: bool = False
+) -> DataFrame:
     """Merge the JSON objects in the writes' ``_source`` into stored JSON, at any depth.
 
     Each slice of a document's patches is squashed to at most two patches. Only those meet the
     stored document, and a document without patches is neither parsed nor rewritten.
     """
-    run = [*KEY, "_slice"]
-    in_order = (
-        writes.select(*KEY, plan_slices(writes).slice.alias("_slice"), "_seq", "_source")
-        .repartition(*run)
-        .sortWithinPartitions(*run, "_seq")
-        .drop("_seq")
-    )
+    slicing, run = plan_slices(writes), [*HASHED_KEY, "_slice"]
     squashed_schema = "_index string, _type string, _id string, _slice int, _patches array<string>"
-    slices = F.sort_array(F.collect_list(F.struct("_slice", "_patches")))
     patches = (
-        in_order.mapInArrow(squash_patch_runs, squashed_schema)
-        .groupBy(*KEY)
-        .agg(F.flatten(slices["_patches"]).alias("_patches"))
-    )
-    if "_source" not in stored.columns:
-        stored = stored.withColumn("_source", F.lit(None).cast("string"))
-    updated = update_documents(stored, writes.drop("_source"), upsert=upsert)
-    to_patch = F.when(F.col("_patches").isNotNull(), F.col("_source"))
-    return (
-        updated.join(patches, KEY, "left")
-        .withColumn("_source", F.coalesce(apply_patches(to_patch, F.col("_patches")), "_source"))
-        .drop("_patches")
+        with_key_hash(without_copies(writes) if copies else writes)
+        .withColumn("_slice", slicing.slice)
+        .repartition(*run)
+        .sortWithinPartitions(*run, "_seq")
+        .select(*KEY, "_slice", "_source")
+        .mapInArrow(squash_patch_runs, squashed_schema)
     )
+    if slicing.is_hot is not None:
+        slices = F.sort_array(F.collect_list(F.struct("_slice", "_patches")))
+        patches = patches.groupBy(*KEY).agg(F.flatten(slices["_patches"]).alias("_patches"))
+    updated = update_documents(stored, writes.drop("_source"), upsert=upsert, copies=copies)
+    with_patches = with_key_hash(updated).join(with_key_hash(patches), HASHED_KEY, "left")
+    return with_patches_applied(with_patches.drop("_hash", "_slice"))
+
+
+def with_patches_applied(documents: DataFrame) -> DataFrame:
+    """Merge the array ``_patches`` into ``_source``, in the rows where it is not null."""
+    source = F.col("_source") if "_source" in documents.columns else F.lit(None).cast("string")
+    patched = apply_patches(F.when(F.isnotnull("_patches"), source), F.col("_patches"))
+    return documents.withColumn("_source", F.coalesce(patched, source)).drop("_patches")

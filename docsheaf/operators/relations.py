@@ -15,8 +15,8 @@ _BYTES_PER_ROW = 64
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark rows of strings for broadcasting if they measure small; otherwise joins shuffle."""
-    row_size = sum(F.octet_length(column(name)) for name in keys.columns) + _BYTES_PER_ROW
+    """Mark rows of scalars for broadcasting if they measure small; otherwise joins shuffle."""
+    row_size = F.octet_length(F.concat_ws("", *map(column, keys.columns))) + _BYTES_PER_ROW
     size = keys.agg(F.sum(row_size)).first()[0] or 0
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
@@ -40,6 +40,23 @@ def cogroup(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
     return _tagged(sides, key).groupBy(key).agg(*map(_bag, sides))
 
 
+def cogroup_in_pages(sides: Mapping[str, DataFrame], key: str, page_size: int) -> DataFrame:
+    """Like :func:`cogroup`, but a large key is spread over rows of about ``page_size`` documents.
+
+    Its documents are dealt out by their hash to a ``page`` from 0, so no task sees all of them.
+    """
+    rows = _tagged(sides, key)
+    large = (
+        rows.groupBy(column(key).alias("_large_key"))
+        .agg(F.ceil(F.count("*") / page_size).alias("_pages"))
+        .where(F.col("_pages") > 1)
+    )
+    page = F.pmod(F.xxhash64(*sides), F.coalesce("_pages", F.lit(1))).alias("page")
+    is_large = column(key).eqNullSafe(F.col("_large_key"))
+    paged = rows.join(broadcast_if_small(large), is_large, "left")
+    return paged.groupBy(key, page).agg(*map(_bag, sides))
+
+
 def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
     """Give each parent the sorted, possibly empty array of its children. Orphans are left out.
 

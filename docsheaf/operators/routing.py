@@ -6,6 +6,7 @@ Wherever a value is taken from a row, the caller may give a dotted path, a const
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -108,7 +109,8 @@ class RowValues:
         if isinstance(spec, Column):
             return TypedValue(spec, self._rows.select(spec).schema[0].dataType, F.lit(True))
         if spec.startswith("<") and spec.endswith(">"):
-            return TypedValue(F.lit(spec[1:-1]), T.StringType(), F.lit(True))
+            is_integer = re.fullmatch(r"<(0|-?[1-9][0-9]{0,17})>", spec)
+            return self[F.lit(int(spec[1:-1]) if is_integer else spec[1:-1])]
         if self._document is None or (spec in RESERVED and spec in self._rows.columns):
             return self.column(spec)
         return self._document.at(spec)
@@ -138,7 +140,7 @@ def route_rows(values: RowValues, target: Target, numeric_names: bool = True) ->
         numeric_names: A JSON integer may fill a placeholder; otherwise only a string may.
     """
     if resource := fixed_resource(target):
-        return Addressing({"_index": F.lit(resource.index), "_type": F.lit(resource.type)})
+        return Addressing(resource.columns())
     addressing = Addressing()
     if isinstance(target, Route):
         for name, value in (("_index", target.index), ("_type", target.type)):

@@ -13,11 +13,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from docsheaf.documents import KEY
+from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import SettingsError
-from docsheaf.functions.columns import column, or_empty
-from docsheaf.operators.merges import Update
+from docsheaf.functions.coercion import Coercion
+from docsheaf.functions.columns import as_schema, column, let, or_empty
+from docsheaf.functions.encoding import LOSSLESS_JSON
+from docsheaf.functions.json_values import Json
+from docsheaf.functions.nested import fields_along
+from docsheaf.operators.merges import Update, with_patches_applied, without_copies
 from docsheaf.operators.routing import FieldSpec, RowValues
 
 
@@ -83,11 +88,14 @@ class Script:
     Attributes:
         params: Each parameter as a path into the incoming row or as a Column, such as ``lit(1)``.
         literal_params: One fixed set of values that overrides all of ``params``.
+        json_types: For JSON documents, a schema of the fields that the rules change. A parameter
+            that comes from the incoming JSON is read as the type of its rule's field.
     """
 
     rules: Mapping[str, Rule]
     params: Mapping[str, FieldSpec] = field(default_factory=dict)
     literal_params: Mapping[str, object] | None = None
+    json_types: T.StructType | str | None = None
 
     def __post_init__(self) -> None:
         bound = self.literal_params or self.params
@@ -97,42 +105,68 @@ class Script:
 
     def bind(self, values: RowValues) -> Column:
         """The parameters of each write, as the struct that goes into ``_params``."""
-        if self.literal_params:
-            bound = {name: F.lit(value) for name, value in self.literal_params.items()}
-        else:
-            bound = {
-                name: spec if isinstance(spec, Column) else values.column(spec).value
-                for name, spec in self.params.items()
-            }
-        return F.struct(*(value.alias(name) for name, value in bound.items()))
+
+        def bound(name: str, rule: Rule) -> Column:
+            if self.literal_params:
+                return F.lit(self.literal_params[rule.param])
+            found = values[self.params[rule.param]]
+            return self.read_json(found, name) if isinstance(found, Json) else found.value
+
+        params = {rule.param: bound(name, rule) for name, rule in self.rules.items()}
+        return F.struct(*(value.alias(name) for name, value in params.items()))
+
+    def read_json(self, value: Json, name: str) -> Column:
+        """A JSON value as the type of one of the fields that the rules change."""
+        [declared] = fields_along(as_schema(self.json_types), name)
+        return Coercion(blank_as_null=False).read(value, declared.dataType)
 
 
 def run_script(
-    stored: DataFrame, writes: DataFrame, rules: Mapping[str, Rule], *, upsert: bool = False
+    stored: DataFrame,
+    writes: DataFrame,
+    script: Script,
+    *,
+    upsert: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
     """Run the rules for every write, with its ``_params``. The incoming body is ignored.
 
     With ``upsert``, the first write to an unknown id inserts its body instead of running them.
+    With ``copies``, a write that is delivered more than once runs once.
     """
+    deliveries, writes = writes, without_copies(writes) if copies else writes
     if upsert:
-        inserted = _first_writes(writes.drop("_params")).join(stored, KEY, "left_anti")
-        writes = writes.join(inserted, [*KEY, "_seq"], "left_anti")
+        inserted = _first_writes(deliveries.drop("_params")).join(stored, KEY, "left_anti")
+        writes = writes.join(inserted, ["_seq", *KEY], "left_anti")
         stored = stored.unionByName(inserted, allowMissingColumns=True)
 
-    listed = sorted({rule.param for rule in rules.values() if rule.per_element})
+    listed = sorted({rule.param for rule in script.rules.values() if rule.per_element})
     update = Update(stored, _row_per_element(writes, listed) if listed else writes)
-    values = {}
-    for name, rule in rules.items():
+    summaries = {}
+    for name, rule in script.rules.items():
         param = F.col("_elements" if rule.per_element else "_params")[rule.param]
-        summary = update.aggregate(rule.summarize(param, F.col("_seq")))
-        old = update.old(name)
-        values[name] = F.when(update.applies, rule.apply(old, summary)).otherwise(old)
-    return update.result(values, upsert=False)
+        summaries[name] = update.aggregate(rule.summarize(param, F.col("_seq")))
+
+    def new_value(name: str, old: Column) -> Column:
+        return F.when(update.applies, script.rules[name].apply(old, summaries[name])).otherwise(old)
+
+    if script.json_types is None:
+        values = {name: new_value(name, update.old(name)) for name in script.rules}
+        return update.result(values, upsert=False)
+
+    def patch(document: Column) -> Column:
+        old = {name: script.read_json(Json(document)[name], name) for name in script.rules}
+        members = (new_value(name, value).alias(name) for name, value in old.items())
+        return F.array(F.to_json(F.struct(*members), LOSSLESS_JSON))
+
+    patches = F.when(update.applies, let(F.try_parse_json(update.old("_source")), patch))
+    return with_patches_applied(update.result({"_patches": patches}, upsert=False))
 
 
 def _first_writes(writes: DataFrame) -> DataFrame:
     content = F.struct(*(column(name) for name in writes.columns if name not in KEY))
-    firsts = writes.groupBy(*KEY).agg(F.min_by(content, "_seq").alias("_first"))
+    by_document = with_key_hash(writes).groupBy(*HASHED_KEY)
+    firsts = by_document.agg(F.min_by(content, "_seq").alias("_first"))
     return firsts.select(*KEY, "_first.*").withColumn("_version", F.lit(1).cast("long"))
 
 

@@ -242,7 +242,10 @@ def matched_names(queries: Mapping[str, Column]) -> Column:
 def multi_search(documents: DataFrame, queries: Mapping[str, Column], name: str) -> DataFrame:
     """Run several searches in one scan: a row per hit and search, whose name goes in ``name``."""
     names = F.array(*(F.when(query, label) for label, query in queries.items()))
-    return documents.withColumn(name, F.explode(names)).where(column(name).isNotNull())
+    # In a projection of their own the conditions share common work, such as lower-casing a text.
+    # A plain explode would make Catalyst compute them once more, to filter out empty arrays.
+    tested = documents.withColumn(name, names)
+    return tested.withColumn(name, F.explode_outer(column(name))).where(column(name).isNotNull())
 
 
 def nested_hits(objects: Column, condition: Callable[[Column], Column]) -> Column:

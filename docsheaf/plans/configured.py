@@ -17,6 +17,7 @@ and a save ``mode``. A top-level ``resource`` is the default for both.
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -34,6 +35,8 @@ from docsheaf.resources import ResourcePattern, ResourceTemplate
 from docsheaf.runtime import cached
 from docsheaf.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _BOUNDS = ("gt", "gte", "lt", "lte")
 _FIELD_TESTS = {
     "term": Field.term,
@@ -49,11 +52,16 @@ _FIELD_TESTS = {
 
 
 class JobReport(NamedTuple):
+    """How many hits a job read, what became of them, and where to read the result."""
+
     docs_read: int
     docs_accepted: int
     docs_rejected: int
     saved: Saved
 
+    def counts(self) -> dict[str, int]:
+        return {name: value for name, value in self._asdict().items() if name != "saved"}
+
 
 @dataclass(frozen=True)
 class ConfiguredJob:
@@ -96,8 +104,11 @@ class ConfiguredJob:
         with cached(load(store, self.source, self.read)) as found:
             saved = save(store, found, self.target, self.write, mode=self.mode)
             docs_read = found.count()
-        docs_rejected = saved.rejected().count() if any(p.folder for p in saved.rejects) else 0
-        return JobReport(docs_read, docs_read - docs_rejected, docs_rejected, saved)
+        docs_rejected = saved.rejected().count() if saved.rejects else 0
+        docs_accepted = docs_read - docs_rejected if saved.outcome == "written" else 0
+        report = JobReport(docs_read, docs_accepted, docs_rejected, saved)
+        log.info("%s to %s: %s", self.source, self.target, report.counts())
+        return report
 
 
 def condition_from(settings: Mapping[str, Any]) -> Query:

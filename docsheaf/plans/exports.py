@@ -12,8 +12,8 @@ from docsheaf.errors import check_choice
 from docsheaf.functions.columns import first_label
 from docsheaf.functions.json_values import PARSED, parse_objects
 from docsheaf.operators.hits import as_json
-from docsheaf.plans.saving import set_aside
-from docsheaf.plans.write_options import REJECT_POLICIES
+from docsheaf.operators.rejects import REJECT_POLICIES, accepted_only, fail_on_rejected, reject
+from docsheaf.plans.saving import report_rejects
 from docsheaf.runtime import Result, cached, run_together
 from docsheaf.sources.bulk_files import BulkFormat
 from docsheaf.sources.store import Store
@@ -35,7 +35,7 @@ def export_json(
 def export_bulk(
     documents: DataFrame,
     path: object,
-    quarantine: Store,
+    store: Store,
     bulk_format: BulkFormat = BulkFormat(),
     *,
     in_order: bool = False,
@@ -46,7 +46,7 @@ def export_bulk(
     Documents that are no JSON object are rejected, and so are updates without an id.
 
     Args:
-        quarantine: The store that keeps rejected documents.
+        store: Keeps the rejected documents in its quarantine.
         in_order: A replay of the files has to follow the unique column ``_seq``.
     """
     check_choice("reject policy", on_reject, REJECT_POLICIES)
@@ -56,9 +56,11 @@ def export_bulk(
         checks.append(("bad_json", ~document.is_object))
     else:
         documents = as_json(documents)
-    is_valid = F.col("_reason").isNull()
-    with cached(documents.withColumn("_reason", first_label(checks)).drop(PARSED)) as checked:
-        rejects = set_aside(quarantine, checked.where(~is_valid), on_reject)
-        bulk_format.write(checked.where(is_valid), path, in_order)
-    with quarantine.catalog.edit() as catalog:
-        catalog.add_rejects(*rejects)
+    checked = documents.withColumn("_reason", first_label(checks)).drop(PARSED)
+    checked = reject(checked, F.col("_reason"))
+    if on_reject == "abort":
+        fail_on_rejected(checked)
+    actions = [lambda: bulk_format.write(accepted_only(checked), path, in_order)]
+    if on_reject != "abort":
+        actions.append(lambda: report_rejects(store, store.quarantine(checked), on_reject))
+    run_together(store.spark, actions)

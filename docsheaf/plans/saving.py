@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY
-from docsheaf.errors import RejectedRowError, ResourceExistsError, check_choice
-from docsheaf.operators import guards, merges
+from docsheaf.documents import KEY, no_documents
+from docsheaf.errors import ResourceExistsError, SettingsError, check_choice
+from docsheaf.operators.rejects import accepted_only, fail_on_rejected, reject
 from docsheaf.operators.relations import broadcast_if_small, union_all
 from docsheaf.operators.routing import Target, fixed_resource
-from docsheaf.operators.scripts import run_script
+from docsheaf.plans.merging import apply_writes
 from docsheaf.plans.write_options import WriteOptions
-from docsheaf.resources import in_resources
+from docsheaf.resources import Resource, in_resources
 from docsheaf.runtime import cached, checkpointed
 from docsheaf.sources.catalog import Part
 from docsheaf.sources.store import Selection, Store
@@ -39,18 +40,17 @@ class Saved:
 
     store: Store
     outcome: str
-    parts: list[Part] = field(default_factory=list)
-    rejects: list[Part] = field(default_factory=list)
+    resources: list[Resource] = field(default_factory=list)
+    rejects: list[str] = field(default_factory=list)
     schema: T.StructType | None = None
 
     def read(self, selection: Selection | None = None) -> DataFrame:
         """Read a selection, by default the resources just written. It may be empty or missing."""
-        selection = selection or {part.resource for part in self.parts}
-        return self.store.read(selection, expect=self.schema)
+        return self.store.read(selection or self.resources, expect=self.schema)
 
     def rejected(self) -> DataFrame:
         """The rows that this save has quarantined."""
-        return self.store.read_parts(self.rejects)
+        return self.store.rejected(self.rejects)
 
 
 def save(
@@ -60,72 +60,69 @@ def save(
     options: WriteOptions = WriteOptions(),
     *,
     mode: str = "append",
+    base: DataFrame | None = None,
     progress: dict[str, int] | None = None,
 ) -> Saved:
     """Write rows to the resources that a target names.
 
     The save takes effect whole or not at all, and ``rows`` may be read from the target itself.
-    Resources that get no rows are not touched. Typed rows are read more than once, so persist
-    them if they are costly to compute.
+    Resources that get no rows are not touched. Appends and replacements write documents and
+    quarantine in one pass; updates, version checks and the ``abort`` policy read the rows more
+    than once, so persist them if they are costly to compute.
 
     Args:
         target: ``index/type``, possibly with ``{field}`` placeholders, or a ``Route``.
         mode: What to do with a target that already holds documents: ``append`` to it by the
             operation, ``overwrite`` it, raise an ``error``, or ``ignore`` the save.
+        base: With ``overwrite``, documents from outside the store for the target to start from.
+            Moving a table into the store and applying writes to it then takes one pass.
         progress: Batch numbers by stream, recorded together with the documents.
     """
     check_choice("save mode", mode, SAVE_MODES)
+    if base is not None and mode != "overwrite":
+        raise SettingsError("a base takes the place of the target's content, so it needs overwrite")
     writes = options.address(rows, target)
     if not options.auto_create:
         writes = _refuse_new_resources(store, target, writes)
-    may_reject = options.may_reject or "_reason" in rows.columns or not fixed_resource(target)
-    with ExitStack() as caches:
-        if options.reads_history and not (options.order or options.unique_ids):
-            # Row positions stand in for the order, and must not change if a task is run again.
-            writes = checkpointed(writes)
-        elif options.json:
-            writes = caches.enter_context(cached(writes))
+    needs_cache = options.json and options.reads_history
+    if options.reads_history and not (options.order or options.unique_ids):
+        # Row positions stand in for the order, and must not change if a task is run again.
+        writes, needs_cache = checkpointed(writes), False
 
+    with cached(writes) if needs_cache else nullcontext():
         meets_stored = options.is_keyed or mode != "append"
         old = _target_parts(store, target, writes) if meets_stored else []
-        filled = sorted({str(part.resource) for part in old if part.folder})
+        filled = sorted({part.resource for part in old if part.folder})
         if filled and mode == "error":
-            raise ResourceExistsError(f"{', '.join(filled)} already holds documents")
+            raise ResourceExistsError(f"{', '.join(map(str, filled))} already holds documents")
         if filled and mode == "ignore":
-            return Saved(store, "skipped", old)
-
-        change = _plan_change(store, [] if mode == "overwrite" else old, writes, options, caches)
-        rejects = set_aside(store, change.rejected, options.on_reject) if may_reject else []
-        staged = store.stage(
-            change.documents, fixed_resource(target) is None, options.max_docs_per_file
-        )
-    new = [part._replace(is_recent=change.is_recent) for part in staged]
-    with store.catalog.edit() as catalog:
-        catalog.exchange(old if mode == "overwrite" else change.replaces, new)
-        catalog.add_rejects(*rejects)
-        catalog.progress.update(progress or {})
-    return Saved(store, "written", [*old, *new], rejects, change.documents.schema)
-
-
-def set_aside(store: Store, rejected: DataFrame, policy: str) -> list[Part]:
-    """Apply a reject policy: fail on the first rejected row, or stage them all for quarantine."""
-    if policy == "abort":
-        for row in rejected.take(1):
-            raise RejectedRowError(f"{row['_reason']}: {str(row.asDict())[:500]}")
-        return []
-    part = store.stage_rejects(rejected)
-    if part.folder and policy == "warn":
-        log.warning("rejected rows are quarantined in %s", store.root / part.folder)
-    return [part]
+            return Saved(store, "skipped", filled)
 
+        if mode == "overwrite":
+            change = _Change(_rows_from(store, base, writes, options), old)
+        else:
+            change = _plan_change(store, old, writes, options)
+        if options.on_reject == "abort":
+            fail_on_rejected(change.rows)
+        staged = store.stage(change.rows, fixed_resource(target), options.max_docs_per_file)
 
-@dataclass(frozen=True)
-class _Change:
-    """Documents to write, the parts whose place they take, and the writes that were refused."""
+    parts = [part._replace(is_recent=change.is_recent) for part in staged.parts]
+    store.publish(staged._replace(parts=parts), change.replaces, progress)
+    report_rejects(store, staged.rejects, options.on_reject)
+    resources = sorted({part.resource for part in old + parts})
+    return Saved(store, "written", resources, staged.rejects, staged.schema)
+
+
+def report_rejects(store: Store, folders: list[str], policy: str) -> None:
+    for folder in folders if policy == "warn" else []:
+        log.warning("rejected rows are quarantined in %s", store.root / folder)
+
+
+class _Change(NamedTuple):
+    """Documents and rejected rows to write, and the parts whose place the documents take."""
 
-    documents: DataFrame
-    rejected: DataFrame
-    replaces: list[Part] = field(default_factory=list)
+    rows: DataFrame
+    replaces: list[Part]
     is_recent: bool = False
 
 
@@ -133,8 +130,7 @@ def _refuse_new_resources(store: Store, target: Target, writes: DataFrame) -> Da
     if resource := fixed_resource(target):
         store.parts(resource, must_exist=True)
         return writes
-    refusal = F.when(~in_resources(store.resources()), "missing_resource")
-    return writes.withColumn("_reason", F.coalesce("_reason", refusal))
+    return reject(writes, F.when(~in_resources(store.resources()), "missing_resource"))
 
 
 def _target_parts(store: Store, target: Target, writes: DataFrame) -> list[Part]:
@@ -144,98 +140,42 @@ def _target_parts(store: Store, target: Target, writes: DataFrame) -> list[Part]
     if not store.parts():
         return []
     # One row per resource, all of which the catalog is about to list anyway.
-    names = _split(writes)[0].select("_index", "_type").distinct().collect()
-    return store.parts(map(tuple, names))
+    names = accepted_only(writes).select("_index", "_type").distinct().collect()
+    return store.parts(Resource(*name) for name in names)
+
+
+def _rows_from(
+    store: Store, base: DataFrame | None, writes: DataFrame, options: WriteOptions
+) -> DataFrame:
+    """The whole content of a target that starts from a base, or from nothing."""
+    if base is None and options.unique_ids and not options.reads_history:
+        return options.shape(writes)
+    start = union_all([no_documents(store.spark), *([] if base is None else [base])])
+    rows = apply_writes(start, writes, options)
+    return union_all([start, rows]) if options.only_adds else rows
 
 
 def _plan_change(
-    store: Store, old: list[Part], writes: DataFrame, options: WriteOptions, caches: ExitStack
+    store: Store, old: list[Part], writes: DataFrame, options: WriteOptions
 ) -> _Change:
-    valid, invalid = _split(writes)
+    if not old:
+        return _Change(_rows_from(store, None, writes, options), [])
     stored = store.read_parts(old)
-    old = [part for part in old if part.folder]
-    is_first_load = options.unique_ids and not old and not options.reads_history
-    if not options.is_keyed or is_first_load:
-        return _Change(options.shape(valid), invalid)
-
-    unchanged = []
-    if options.id is None and not options.is_update:
-        unchanged.append(options.shape(valid.where(F.col("_id").isNull())))
-        valid = valid.where(F.col("_id").isNotNull())
-    only_adds = options.operation == "create" and not options.late
-    is_recent = options.incremental and not only_adds and _is_worth_keeping(store, old)
-    if is_recent:
-        keys = broadcast_if_small(valid.select(*KEY).distinct())
-        stored = stored.join(keys, KEY, "left_semi")
-        old = [part for part in old if part.is_recent]
-        unchanged.append(store.read_parts(old).join(keys, KEY, "left_anti"))
-    if options.redelivered:
-        valid = valid.dropDuplicates([*KEY, "_seq"])
-
-    accepted, refused = _judge(stored, valid, options, caches)
-    accepted = options.shape(accepted)
-    changed = accepted if only_adds else _merge(stored, accepted, options)
-    documents, rejected = union_all([changed, *unchanged]), union_all([invalid, *refused])
-    return _Change(documents, rejected, [] if only_adds else old, is_recent)
-
-
-def _split(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_valid = F.col("_reason").isNull()
-    return writes.where(is_valid).drop("_reason", "_found_version"), writes.where(~is_valid)
+    if options.only_adds:
+        return _Change(apply_writes(stored, writes, options), [])
+    if not (options.incremental and _is_worth_keeping(store, old)):
+        return _Change(apply_writes(stored, writes, options), old)
+    keys = broadcast_if_small(accepted_only(writes).select(*KEY).distinct())
+    recent = [part for part in old if part.is_recent]
+    changed = apply_writes(stored.join(keys, KEY, "left_semi"), writes, options)
+    still_recent = store.read_parts(recent).join(keys, KEY, "left_anti")
+    return _Change(union_all([changed, still_recent]), recent, is_recent=True)
 
 
 def _is_worth_keeping(store: Store, parts: list[Part]) -> bool:
     """Whether rewriting these parts would cost more than laying recent changes over them."""
-    sizes = {part: (store.root / part.folder).size() for part in parts}
+    sizes = {part: (store.root / part.folder).size() for part in parts if part.folder}
     recent = sum(size for part, size in sizes.items() if part.is_recent)
     settled = sum(sizes.values()) - recent
     minimum = int(store.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
     return settled > minimum and recent <= MAX_RECENT_SHARE * settled
-
-
-def _judge(
-    stored: DataFrame, writes: DataFrame, options: WriteOptions, caches: ExitStack
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The writes to apply, and those that the state of their document rules out."""
-    refused = []
-    if options.operation == "update":
-        refused.append(guards.writes_without_document(stored, writes))
-    if options.late or not (options.operation == "create" or options.is_versioned):
-        return writes, refused
-    if options.operation == "create":
-        judged = guards.check_new(stored, writes)
-    elif options.version_type == "force":
-        return writes, refused
-    else:
-        if options.operation == "update":
-            writes = writes.join(stored.select(*KEY), KEY, "left_semi")
-        judged = guards.check_versions(stored, writes, options.version_type)
-    accepted, conflicts = _split(caches.enter_context(cached(judged)))
-    return accepted, [*refused, conflicts]
-
-
-def _merge(stored: DataFrame, writes: DataFrame, options: WriteOptions) -> DataFrame:
-    upsert = options.operation == "upsert"
-    if not options.is_update:
-        return merges.replace_documents(stored, writes, _rank(options) if options.late else None)
-    if options.script:
-        return run_script(stored, writes, options.script.rules, upsert=upsert)
-    if options.json:
-        return merges.patch_documents(stored, writes, upsert=upsert)
-    return merges.update_documents(
-        stored, writes, upsert=upsert, skip_nulls=options.skip_nulls, newer_only=options.late
-    )
-
-
-def _rank(options: WriteOptions) -> Column:
-    """Ranks highest the write that would hold had all arrived in order.
-
-    A stored document without a ``_seq`` counts as the earliest.
-    """
-    latest = F.coalesce("_seq", F.lit(-(2**63)))
-    earliest = F.bitwise_not(latest)
-    if options.operation == "create":
-        return earliest
-    if not options.is_versioned or options.version_type == "force":
-        return latest
-    return F.struct("_version", latest if options.version_type == "external_gte" else earliest)

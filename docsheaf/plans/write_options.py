@@ -15,6 +15,7 @@ from docsheaf.functions.json_values import parse_objects
 from docsheaf.functions.patterns import FieldFilter
 from docsheaf.operators import fields
 from docsheaf.operators.guards import VERSION_TYPES
+from docsheaf.operators.rejects import REJECT_POLICIES, reject
 from docsheaf.operators.routing import (
     METADATA_FORMS,
     Addressing,
@@ -26,8 +27,6 @@ from docsheaf.operators.routing import (
 )
 from docsheaf.operators.scripts import Script
 
-REJECT_POLICIES = ("abort", "warn", "ignore")
-
 
 @dataclass(frozen=True, eq=False)
 class WriteOptions:
@@ -100,7 +99,8 @@ class WriteOptions:
             "a version needs an id mapping": self.is_versioned and not self.is_keyed,
             "create cannot name a stored version": self.operation == "create" and is_internal,
             "a script needs the operation update or upsert": self.script and not self.is_update,
-            "a script needs typed rows": self.script and self.json,
+            "a script needs json_types exactly if the rows are JSON": self.script
+            and bool(self.json) != bool(self.script.json_types),
             "skip_nulls needs typed rows": self.skip_nulls and self.json,
             "redelivered and late need an id mapping and an order": (self.redelivered or self.late)
             and not (self.is_keyed and self.order),
@@ -123,15 +123,21 @@ class WriteOptions:
     def is_update(self) -> bool:
         return self.operation in ("update", "upsert")
 
+    @property
+    def is_guarded(self) -> bool:
+        """Whether a write can conflict with the writes before it."""
+        compares_versions = self.is_versioned and self.version_type != "force"
+        return (self.operation == "create" or compares_versions) and not self.late
+
     @property
     def reads_history(self) -> bool:
-        """Whether a write's effect depends on what came before it, beyond replacing it."""
-        return self.operation != "index" or self.is_versioned
+        """Whether a write does more than replace what came before it."""
+        return self.is_keyed and (self.is_update or self.is_guarded)
 
     @property
-    def may_reject(self) -> bool:
-        """Whether these options put any demand on a row."""
-        return bool(self._mapping or self.side_metadata or self.json or self.order)
+    def only_adds(self) -> bool:
+        """Whether no write can change a stored document."""
+        return not self.is_keyed or (self.operation == "create" and not self.late)
 
     @property
     def _mapping(self) -> dict[str, FieldSpec]:
@@ -163,10 +169,15 @@ class WriteOptions:
             )
         )
         reason = F.coalesce(*reasons).alias("_reason")
-        return rows.withColumn("_address", address).select("_address.*", reason, *body)
+        writes = rows.withColumn("_address", address).select("_address.*", reason, *body)
+        return reject(writes, F.col("_reason"))
 
     def shape(self, writes: DataFrame) -> DataFrame:
         """The writes with their bodies converted, renamed and pruned for storing."""
+        if "_reason" in writes.columns:
+            names = [field.name for field in body_fields(writes)]
+            is_accepted = F.isnull("_reason")
+            writes = writes.withColumns({name: F.when(is_accepted, column(name)) for name in names})
         converted = fields.convert_values(writes, self.converters)
         renamed = fields.to_document_names(converted, self.names)
         return fields.prune_fields(renamed, FieldFilter(self.include, self.exclude))

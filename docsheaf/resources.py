@@ -36,6 +36,10 @@ class Resource(NamedTuple):
             raise SettingsError(f"resource {text!r} may not hold field placeholders here")
         return resource
 
+    def columns(self) -> dict[str, Column]:
+        """The metadata of a document of this resource."""
+        return {"_index": F.lit(self.index), "_type": F.lit(self.type)}
+
     def condition(self) -> Column:
         """True for the documents of this resource."""
         return (F.col("_index") == self.index) & (F.col("_type") == self.type)
@@ -71,9 +75,6 @@ class ResourcePattern:
             raise SettingsError(f"malformed read resource {text!r}; expected indices[/types]")
         return cls(Globs(indices), Globs(types))
 
-    def matches(self, resource: Resource) -> bool:
-        return self.indices.matches(resource.index) and self.types.matches(resource.type)
-
     def condition(self) -> Column:
         """True for the documents that the pattern selects."""
         return self.indices.condition(F.col("_index")) & self.types.condition(F.col("_type"))

@@ -24,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed documents take far more work per byte than plain columns, so let small shuffles
+    # keep every core busy. Large ones are sized by the advisory partition size either way.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A read lists one folder per resource and write; a few hundred need no Spark job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every Column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -55,7 +55,7 @@ class Catalog:
     """
 
     parts: list[Part] = field(default_factory=list)
-    rejects: list[Part] = field(default_factory=list)
+    rejects: list[str] = field(default_factory=list)
     shards: dict[str, int] = field(default_factory=dict)
     aliases: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
@@ -74,32 +74,22 @@ class Catalog:
         }
         self.parts = [*(part for part in parts if part.folder), *empty.values()]
 
-    def add_rejects(self, *parts: Part) -> None:
-        self.rejects = list(dict.fromkeys([*self.rejects, *parts]))
-
     def forget(self, resources: Iterable[Resource]) -> None:
         resources = set(resources)
         self.parts = [part for part in self.parts if part.resource not in resources]
 
     def to_json(self) -> str:
         """Parts share a few long schemas, so they name theirs by its place in one list."""
-        schemas = list(dict.fromkeys(part.schema for part in self.parts + self.rejects))
-        content = {**vars(self), "schemas": [json.loads(schema) for schema in schemas]}
-        for name in ("parts", "rejects"):
-            content[name] = [
-                {**part._asdict(), "schema": schemas.index(part.schema)} for part in content[name]
-            ]
-        return json.dumps(content)
+        schemas = list(dict.fromkeys(part.schema for part in self.parts))
+        parts = [{**part._asdict(), "schema": schemas.index(part.schema)} for part in self.parts]
+        return json.dumps({**vars(self), "parts": parts, "schemas": schemas})
 
     @classmethod
     def from_json(cls, text: str) -> Catalog:
         content = json.loads(text)
-        schemas = [json.dumps(schema, separators=(",", ":")) for schema in content.pop("schemas")]
-        for name in ("parts", "rejects"):
-            content[name] = [
-                Part(**{**part, "schema": schemas[part["schema"]]}) for part in content[name]
-            ]
-        return cls(**content)
+        schemas = content.pop("schemas")
+        parts = [Part(**{**part, "schema": schemas[part["schema"]]}) for part in content["parts"]]
+        return cls(**{**content, "parts": parts})
 
 
 class CatalogFolder:

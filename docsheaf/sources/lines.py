@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options under which typed rows come back from JSON as they went in.
-_LOSSLESS_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreNullFields": "false",
-    "mode": "FAILFAST",
-}
+from docsheaf.functions.encoding import LOSSLESS_JSON
+
 _BITS_PER_FILE = 38
 
 
@@ -49,9 +43,9 @@ def read_lines(spark: SparkSession, path: object, numbered: bool = False) -> Dat
 
 def write_json_lines(rows: DataFrame, path: object) -> None:
     """Write typed rows to a new folder, keeping nulls and microseconds."""
-    rows.write.options(**_LOSSLESS_JSON).json(str(path))
+    rows.write.options(**LOSSLESS_JSON).json(str(path))
 
 
 def read_json_lines(spark: SparkSession, path: object, schema: T.StructType | str) -> DataFrame:
     """Read what :func:`write_json_lines` wrote. A malformed line fails the job."""
-    return spark.read.options(**_LOSSLESS_JSON).schema(schema).json(str(path))
+    return spark.read.options(**LOSSLESS_JSON).schema(schema).json(str(path))

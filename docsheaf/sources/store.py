@@ -1,8 +1,8 @@
 """A store: named collections of documents, kept as ordinary Parquet folders.
 
-    root/catalog/0000000007.json                       which folders are current
-    root/data/<write>/_folder=<index>@<type>/*.parquet  one resource, readable on its own
-    root/rejects/<write>/...                            quarantined rows
+    root/catalog/0000000007.json                        which folders are current
+    root/data/<write>/_folder=<index>@<type>/*.parquet  documents of one resource
+    root/data/<write>/_folder=rejected/*.parquet        quarantined rows
 
 Folders never change once written, and the store never deletes one. Removing documents means
 taking their folder off the catalog; :meth:`Store.unused_folders` tells what can then be cleaned up.
@@ -14,16 +14,18 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY, no_documents
+from docsheaf.documents import KEY, REJECTION, no_documents
 from docsheaf.errors import MissingResourceError, SettingsError
 from docsheaf.functions.columns import as_schema
 from docsheaf.functions.patterns import Globs
+from docsheaf.operators.rejects import QUARANTINE_SCHEMA, rejected_only
 from docsheaf.operators.relations import union_all
 from docsheaf.resources import ALL_INDICES, Resource, ResourcePattern
 from docsheaf.sources.catalog import CatalogFolder, Part
@@ -32,6 +34,15 @@ from docsheaf.sources.locations import Location
 Selection = str | Resource | Iterable[Resource]
 
 _MAX_FOLDER_NAME = 200
+_REJECTED = "rejected"
+
+
+class Staged(NamedTuple):
+    """Folders that are written but not yet in the catalog."""
+
+    parts: list[Part]
+    rejects: list[str]
+    schema: T.StructType | None = None
 
 
 class Store:
@@ -90,7 +101,7 @@ class Store:
         if shard is not None:
             parts = [p if (p.shard or 0) == shard else p._replace(folder=None) for p in parts]
         if not parts:
-            return no_documents(self.spark, as_schema(expect))
+            parts = [Part("", "", no_documents(self.spark, as_schema(expect)).schema.json())]
         return self.read_parts(parts, file_column)
 
     def read_parts(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
@@ -105,10 +116,11 @@ class Store:
         parts = [part for part in self.parts(selection) if part.folder]
         return not parts or (query is not None and self.read_parts(parts).where(query).isEmpty())
 
-    def rejected(self) -> DataFrame:
-        """All quarantined rows, each with its ``_reason``."""
-        parts = self.catalog.latest().rejects
-        return self._scan(parts) if parts else no_documents(self.spark, as_schema("_reason string"))
+    def rejected(self, folders: list[str] | None = None) -> DataFrame:
+        """The quarantine, or some folders of it: each row's key, ``_reason`` and ``_record``."""
+        folders = self.catalog.latest().rejects if folders is None else folders
+        paths = [str(self.root / folder) for folder in folders]
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
     def append(self, documents: DataFrame) -> None:
         """Add documents that carry their own metadata, as they are. Ids are not checked."""
@@ -117,15 +129,14 @@ class Store:
     def replace(self, selection: Selection, documents: DataFrame) -> None:
         """Swap all documents of a selection for others, which may be computed from them."""
         old = self.parts(selection)
-        new = self.stage(documents, routed=not isinstance(selection, Resource))
-        with self.catalog.edit() as catalog:
-            catalog.exchange(old, new)
+        only = selection if isinstance(selection, Resource) else None
+        self.publish(self.stage(documents, only), old)
 
-    def quarantine(self, rows: DataFrame) -> None:
-        """Set rows aside that have a ``_reason``."""
-        rejects = self.stage_rejects(rows)
-        with self.catalog.edit() as catalog:
-            catalog.add_rejects(rejects)
+    def quarantine(self, rows: DataFrame) -> list[str]:
+        """Set aside those of the rows that are rejected, and return the folders that hold them."""
+        folders = self._write(rejected_only(rows), F.lit(_REJECTED))
+        self.publish(Staged([], folders))
+        return folders
 
     def create(self, resource: str | Resource, schema: T.StructType | str) -> None:
         """Make an empty resource with these body columns, unless the resource exists."""
@@ -146,9 +157,7 @@ class Store:
     def compact(self, selection: Selection = ALL_INDICES) -> None:
         """Rewrite resources that many small writes have built, so that they read faster."""
         old = self.parts(selection)
-        new = self.stage_copy(self, old)
-        with self.catalog.edit() as catalog:
-            catalog.exchange(old, new)
+        self.publish(Staged(self.stage_copy(self, old), []), old)
 
     def set_shards(self, index: str, shards: int) -> None:
         """Split each resource of a new index into folders by routing key."""
@@ -171,7 +180,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced documents and of writes that failed or are still running."""
-        current = {part.folder for part in self.parts()}
+        current = {*(part.folder for part in self.parts()), *self.catalog.latest().rejects}
         return [
             str(self.root / folder)
             for write in (self.root / "data").names()
@@ -182,28 +191,37 @@ class Store:
     def stage(
         self,
         documents: DataFrame,
-        routed: bool = True,
+        resource: Resource | None = None,
         max_docs_per_file: int = 0,
         shards: dict[str, int] | None = None,
-    ) -> list[Part]:
-        """Write documents to new folders. No reader sees them until the catalog lists them.
+    ) -> Staged:
+        """Write documents, and any rejected rows among them, to folders that no reader sees yet.
 
         Args:
-            routed: The documents go to many resources. They are then regrouped first, so that
-                each task writes few files while a large resource still gets many tasks.
+            resource: Where all documents go. Otherwise each goes to its own, and they are first
+                regrouped so that a task writes few files while a large resource gets many tasks.
             shards: The number of shards by index, if not the store's own.
         """
-        if routed:
+        if resource:
+            documents = documents.withColumns(resource.columns())
+        else:
             documents = documents.hint("rebalance", "_index", "_type")
-        documents = _completed(documents, self.catalog.latest().shards if shards is None else shards)
-        schema = documents.schema.toNullable().json()
-        folders = self._write("data", documents, _folder_name(documents), max_docs_per_file)
-        return [self._part_in(folder, schema) for folder in folders]
-
-    def stage_rejects(self, rows: DataFrame) -> Part:
-        """Like :meth:`stage` for rejected rows. The part has no folder if there are none."""
-        folders = self._write("rejects", rows, F.lit("rejected"))
-        return Part("", "", rows.schema.toNullable().json(), *folders)
+        shards = self.catalog.latest().shards if shards is None else shards
+        documents = _completed(documents, shards)
+        schema = documents.drop(*REJECTION).schema.toNullable()
+        folders = self._write(documents, _folder_name(documents), max_docs_per_file)
+        rejects = [folder for folder in folders if folder.endswith(f"={_REJECTED}")]
+        accepted = [folder for folder in folders if folder not in rejects]
+        return Staged([self._part_in(one, schema.json()) for one in accepted], rejects, schema)
+
+    def publish(
+        self, staged: Staged, replacing: Iterable[Part] = (), progress: dict[str, int] | None = None
+    ) -> None:
+        """In one step, make staged folders current and record the progress of streams."""
+        with self.catalog.edit() as catalog:
+            catalog.exchange(replacing, staged.parts)
+            catalog.rejects += staged.rejects
+            catalog.progress |= progress or {}
 
     def stage_copy(self, source: Store, parts: list[Part]) -> list[Part]:
         """Like :meth:`stage` for whole resources of some store. Each keeps its own schema."""
@@ -214,12 +232,13 @@ class Store:
         for own in by_resource.values():
             alike[frozenset(part.schema for part in own)] += [part for part in own if part.folder]
         copies = [part for part in parts if not part.folder]
+        shards = source.catalog.latest().shards
         for group in filter(None, alike.values()):
-            copies += self.stage(source.read_parts(group), shards=source.catalog.latest().shards)
+            copies += self.stage(source.read_parts(group), shards=shards).parts
         return copies
 
-    def _write(self, area: str, rows: DataFrame, folder: Column, max_rows: int = 0) -> list[str]:
-        write = f"{area}/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: Column, max_rows: int = 0) -> list[str]:
+        write = f"data/{uuid.uuid4().hex}"
         writer = rows.withColumn("_folder", folder).write.partitionBy("_folder")
         if max_rows:
             writer = writer.option("maxRecordsPerFile", max_rows)
@@ -298,4 +317,8 @@ def _folder_name(documents: DataFrame) -> Column:
     name = F.concat(encoded("_index"), F.lit("@"), encoded("_type"))
     digest = F.concat(F.lit("~@"), F.sha2(name, 256))
     name = F.when(F.length(name) > _MAX_FOLDER_NAME, digest).otherwise(name)
-    return F.concat_ws("@", name, "_shard") if "_shard" in documents.columns else name
+    if "_shard" in documents.columns:
+        name = F.concat_ws("@", name, "_shard")
+    if "_reason" in documents.columns:
+        name = F.when(F.isnull("_reason"), name).otherwise(_REJECTED)
+    return name
