@@ -225,6 +225,30 @@ def merge_json_patches(table):
         yield *key, version, canonical(body), sorted(paths(body, "")), *strings
 
 
+@model()
+def script_upsert_json(table):
+    users = {}
+    for row, event in events(table):
+        user, took = identifier(at(event, "user.id")), to_double(event.get("took"))
+        tags = wrapped(event.get("tags"), 1, lambda value: isinstance(value, str))
+        if user in users:
+            _, version, first_line, old_tags, old_took = users[user]
+            tags = sorted({*(old_tags or []), *(tags or [])} - {None})
+            took = max({old_took, took} - {None}, default=None)
+            users[user] = (user, version + 1, first_line, tags, took)
+        elif user:
+            users[user] = (user, 1, row["line_id"], tags, took)
+    return users.values()
+
+
+@model()
+def read_as_json(table):
+    for row in table("artists"):
+        body, doc_id = dict(row), str(row["artist_id"])
+        key = {"_index": "radio", "_type": "artists", "_id": doc_id}
+        yield doc_id, compact({"_metadata": key | {"_version": body.pop("doc_version")}} | body)
+
+
 @model()
 def version_internal(table):
     current = {row["artist_id"]: row["doc_version"] for row in table("artists")}
@@ -403,20 +427,22 @@ def rename_fields(table):
         yield row["doc_no"], added, shelf, city, sku, canonical(flat)
 
 
+def fits(value, depth, test):
+    if value is None or depth == 0:
+        return value is None or test(value)
+    return isinstance(value, list) and all(fits(item, depth - 1, test) for item in value)
+
+
+def wrapped(value, depth, test):
+    for _ in range(depth + 1):
+        if fits(value, depth, test):
+            return value
+        value = [value]
+    return None
+
+
 @model()
 def read_as_arrays(table):
-    def fits(value, depth, test):
-        if value is None or depth == 0:
-            return value is None or test(value)
-        return isinstance(value, list) and all(fits(item, depth - 1, test) for item in value)
-
-    def wrapped(value, depth, test):
-        for _ in range(depth + 1):
-            if fits(value, depth, test):
-                return value
-            value = [value]
-        return None
-
     def integer(value):
         return to_integer(value) if type(value) is int else None
 

@@ -2,10 +2,12 @@
 
 import json
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import cache
 from importlib.resources import files
 
+import pyarrow.parquet as pq
 import pytest
 
 from docsheaf.functions.languages import LANGUAGES
@@ -18,6 +20,7 @@ from tests.job_models import MODELS, documents, events, key_of
 JOBS = all_jobs()
 SQL_FILES = {file.stem: file for file in (files("docsheaf.jobs") / "sql").iterdir()}
 CHECKED_BY_PROPERTIES = {
+    "cogroup_paged",
     "estimate_field_shares",
     "geo_format_estimate",
     "read_discovered_schema",
@@ -26,8 +29,14 @@ CHECKED_BY_PROPERTIES = {
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
-    return cache(lambda name: records(JOBS[name](spark, data_dir)))
+def result(request, spark, data_dir):
+    """The rows of a job by its name. The jobs of the selected tests run ahead, several at once."""
+    with ThreadPoolExecutor(6) as pool:
+        run = cache(lambda name: pool.submit(lambda: records(JOBS[name](spark, data_dir))))
+        for item in request.session.items:
+            if item.name.startswith("test_job_matches"):
+                run(item.callspec.params["name"])
+        yield lambda name: run(name).result()
 
 
 @pytest.fixture(scope="module")
@@ -119,10 +128,29 @@ def test_point_format_shares_are_within_the_margin(result, table):
         assert all(abs(shares[name] - counts[name] / counts.total()) <= 0.05 for name in shares)
 
 
-def test_discovered_schema_reads_every_document_and_names_what_it_drops(result, table):
+def test_pages_of_a_cogroup_add_up_to_its_bags(spark, data_dir, result):
+    def members(rows):
+        sides = ("parents", "children")
+        return [(row["artist_id"], one) for row in rows for side in sides for one in row[side]]
+
+    pages = records(JOBS["cogroup_paged"](spark, data_dir, page_size=2))
+    assert len(pages) > len(result("cogroup_collections"))
+    assert_same_rows(members(pages), members(result("cogroup_collections")))
+
+
+def test_a_discovered_schema_drops_no_value_silently(result, table):
     rows = {key_of(row): row for row in result("read_discovered_schema")}
     assert len(rows) == len(table("doc_store"))
     for stored, body in documents(table):
+        row = rows[key_of(stored)]
+        for name in ("title", "year", "price", "in_stock", "released", "tags", "location", "area"):
+            if body.get(name) is not None and str(body[name]).strip():
+                assert (row[name] is None) == (name in row["bad_fields"])
+
+
+def test_a_discovered_schema_types_the_sample_despite_its_dirt(spark, sample_dir):
+    rows = {key_of(row): row for row in records(JOBS["read_discovered_schema"](spark, sample_dir))}
+    for stored, body in documents(lambda name: table_rows(sample_dir, name)):
         row, price = rows[key_of(stored)], body.get("price")
         assert row["price"] == plain_rules.to_double(price)
         assert row["in_stock"] == plain_rules.to_boolean(body.get("in_stock"))
@@ -149,3 +177,21 @@ def test_language_search_finds_what_stemming_every_word_finds(result, table):
             expected.append((row["doc_id"], row["lang"], name, query, forms, n_matches))
     assert any(len(forms) > 1 for *_, forms, _ in expected)
     assert_same_rows([list(row.values()) for row in result("search_language_analyzer")], expected)
+
+
+def test_every_job_copes_with_empty_tables(spark, sample_dir, tmp_path):
+    for path in sample_dir.glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+
+    def size(name):
+        return len(JOBS[name](spark, str(tmp_path)).collect())
+
+    with ThreadPoolExecutor(6) as pool:
+        sizes = {name: pool.submit(size, name) for name in JOBS}
+    outcomes = {name: run.exception() or run.result() for name, run in sizes.items()}
+    assert {name: outcome for name, outcome in outcomes.items() if outcome} == {
+        "count_field_presence": 8,
+        "filter_modes": 24,
+        "read_missing_resources": 6,
+        "save_modes": 12,
+    }
