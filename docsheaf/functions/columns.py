@@ -26,6 +26,11 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
+def column_or(rows: DataFrame, name: str, default: Column) -> Column:
+    """A column's value, or the default where it is null or the rows have no such column."""
+    return F.coalesce(column(name), default) if name in rows.columns else default
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Conjunction; true if there are no conditions."""
     conditions = list(conditions)

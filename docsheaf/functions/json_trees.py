@@ -11,7 +11,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -53,8 +53,7 @@ def document_fields(text: Column, text_forms: bool = False) -> Column:
         if document is None:
             return None
         found: dict[tuple, tuple] = {}
-        for name, value in document.items():
-            _visit(value, name, 0, text_forms, found)
+        _visit(document.items(), "", 0, text_forms, found)
         return list(found.values())
 
     entry = "struct<path:string,kind:string,n_values:bigint,array_depth:int>"
@@ -130,7 +129,7 @@ def apply_patches(text: Column, patches: Column) -> Column:
                 _merge(document, load(change) or {})
             return _dump(document)
 
-        pairs = zip(texts.to_pylist(), patch_lists.to_pylist())
+        pairs = zip(_as_list(texts), patch_lists.to_pylist())
         results = [None if changes is None else patched(text, changes) for text, changes in pairs]
         return pa.array(results, pa.string())
 
@@ -149,7 +148,7 @@ def squash_patch_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         return
     schema = pa.schema([*list(first.schema)[:-1], pa.field("_patches", pa.list_(pa.string()))])
     rows = chain.from_iterable(
-        zip(*(values.to_pylist() for values in batch.columns)) for batch in chain([first], batches)
+        zip(*map(_as_list, batch.columns)) for batch in chain([first], batches)
     )
     load = _object_loader()
     squashed = (
@@ -196,24 +195,26 @@ class _Fraction(str):
     """A number with a fraction or exponent, kept as spelled so that no digit is lost."""
 
 
-_KINDS = {dict: "object", bool: "boolean", int: "long", _Fraction: "double"}
+_KINDS = {dict: "object", bool: "boolean", int: "long", _Fraction: "double", str: "string"}
 
 
-def _visit(value: object, path: str, depth: int, text_forms: bool, found: dict) -> None:
-    value_type = type(value)
-    if value_type is list and value:
-        for element in value:
-            _visit(element, path, depth + 1, text_forms, found)
-        return
-    kind = _string_kind(value, text_forms) if value_type is str else _KINDS.get(value_type)
-    seen = found.get((path, kind))
-    if seen is None:
-        found[path, kind] = (_storable(path), kind, 1, depth)
-    else:
-        found[path, kind] = (seen[0], kind, seen[2] + 1, max(seen[3], depth))
-    if value_type is dict:
-        for name, member in value.items():
-            _visit(member, f"{path}.{name}", 0, text_forms, found)
+def _visit(members: Iterable, prefix: str, depth: int, text_forms: bool, found: dict) -> None:
+    """Tally pairs of a name and a value. The elements of an array count as nameless members."""
+    for name, value in members:
+        path, value_type = prefix + name, type(value)
+        if value_type is list and value:
+            _visit(zip(repeat(""), value), path, depth + 1, text_forms, found)
+            continue
+        kind = _KINDS.get(value_type)
+        if value_type is str and (text_forms or "-" in value):
+            kind = _string_kind(value, text_forms)
+        seen = found.get((path, kind))
+        if seen is None:
+            found[path, kind] = (path if path.isascii() else _storable(path), kind, 1, depth)
+        else:
+            found[path, kind] = (seen[0], kind, seen[2] + 1, max(seen[3], depth))
+        if value_type is dict:
+            _visit(value.items(), path + ".", 0, text_forms, found)
 
 
 def _string_kind(text: str, text_forms: bool) -> str:
@@ -233,9 +234,14 @@ def _is_real_instant(iso_text: str) -> bool:
     return True
 
 
+def _as_list(values: pa.Array) -> list:
+    """Strings, or integers without nulls; several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _storable(path: str) -> str:
     """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return path if path.isascii() else path.encode(errors="replace").decode()
+    return path.encode(errors="replace").decode()
 
 
 def _dump(value: object) -> str:
@@ -282,6 +288,6 @@ def _per_document(function: Callable[[dict | None], Iterable | None], ddl_type:
     @F.arrow_udf(spark_type)
     def walk_documents(texts: pa.Array) -> pa.Array:
         load = _object_loader()
-        return pa.array([function(load(text)) for text in texts.to_pylist()], arrow_type)
+        return pa.array([function(load(text)) for text in _as_list(texts)], arrow_type)
 
     return walk_documents

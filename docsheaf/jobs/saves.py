@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,10 +185,8 @@ def save_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     cases = list(product(("absent", "empty", "filled"), SAVE_MODES))
     outcomes = run_together(spark, [partial(attempt, *case) for case in cases])
-    report = spark.createDataFrame(
-        [(*case, outcome) for case, outcome in zip(cases, outcomes)],
-        "start_state string, save_mode string, outcome string",
-    )
+    table = pa.table([*zip(*cases), outcomes], ["start_state", "save_mode", "outcome"])
+    report = spark.createDataFrame(table)
     counts = (
         store.read()
         .groupBy(F.col("_index").alias("start_state"), F.col("_type").alias("save_mode"))

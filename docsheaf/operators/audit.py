@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docsheaf.errors import MissingFieldError, check_choice
 from docsheaf.functions.columns import or_empty
 from docsheaf.functions.json_trees import document_fields
+from docsheaf.operators.hits import skip_other_indices
 from docsheaf.runtime import checkpointed
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ def audit_fields(documents: DataFrame, requests: DataFrame, policy: str = "warn"
         return requests.withColumns({"status": F.lit("unchecked"), "suggestions": nothing})
 
     known = (
-        documents.join(requests, "_index", "left_semi")
+        skip_other_indices(documents, requests)
         .select("_index", F.inline(document_fields(F.col("_source"))))
         .select("_index", "path")
         .distinct()

@@ -89,7 +89,7 @@ def _sampled_counts(
         label = F.explode(F.concat(F.array(F.lit(None)), "labels")).alias("label")
         counts = checkpointed(labelled.select("group", label).groupBy("group", "label").count())
         totals = counts.where(F.col("label").isNull() & F.col("group").isin(list(rates)))
-        drawn = {row["group"]: row["count"] for row in totals.collect()}
+        drawn = {row["group"]: row["count"] for row in totals.collect()} if rates else {}
         short = [name for name in rates if drawn.get(name, 0) < needed]
         if not short:
             return counts

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import check_choice
+from docsheaf.functions.columns import column_or
 from docsheaf.operators.hot_keys import plan_slices
 from docsheaf.operators.merges import without_copies
 from docsheaf.operators.rejects import reject
@@ -59,8 +60,7 @@ def check_versions(
 
 def check_new(stored: DataFrame, writes: DataFrame, *, copies: bool = False) -> DataFrame:
     """Accept only the first write to an id that is not stored."""
-    given = [F.col("_version")] if "_version" in writes.columns else []
-    writes = writes.withColumn("_version", F.coalesce(*given, F.lit(1).cast("long")))
+    writes = writes.withColumn("_version", column_or(writes, "_version", F.lit(1).cast("long")))
     judged = _with_found_versions(stored, writes, copies, _scan_first, _slice_first)
     return reject(judged, F.when(F.col("_found_version").isNotNull(), "conflict"))
 

@@ -14,11 +14,13 @@ from docsheaf.functions.columns import any_of
 from docsheaf.functions.encoding import Encoding
 from docsheaf.functions.json_values import parse_objects
 from docsheaf.functions.text import on_one_line
+from docsheaf.operators.relations import fits_broadcast
 from docsheaf.resources import Resource, ResourcePattern
 from docsheaf.runtime import shuffle_partitions
 
 # Line breaks that JSON allows inside strings but some line readers split at.
 _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+_MAX_LISTED_INDICES = 1_000
 
 
 def in_pattern(documents: DataFrame, pattern: str) -> DataFrame:
@@ -27,11 +29,18 @@ def in_pattern(documents: DataFrame, pattern: str) -> DataFrame:
 
 
 def through_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each document once under every ``alias`` of which its ``_index`` is a member.
-
-    Spark broadcasts the aliases if their size allows it, and otherwise splits large indices.
-    """
-    return documents.join(aliases.select("alias", "_index").distinct(), "_index")
+    """Each document once under every ``alias`` of which its ``_index`` is a member."""
+    members = aliases.select("alias", "_index")
+    distinct = members.distinct()
+    return documents.join(F.broadcast(distinct) if fits_broadcast(members) else distinct, "_index")
+
+
+def skip_other_indices(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Let the scan skip the indices that ``wanted`` lacks, if it names few enough to list them."""
+    names = wanted.select("_index").distinct().orderBy("_index").take(_MAX_LISTED_INDICES + 1)
+    if len(names) > _MAX_LISTED_INDICES:
+        return documents
+    return documents.where(F.col("_index").isin([name for (name,) in names]))
 
 
 def resource_counts(

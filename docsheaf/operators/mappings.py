@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docsheaf.functions.columns import any_of, or_empty
 from docsheaf.functions.json_trees import document_fields
+from docsheaf.operators.hits import skip_other_indices
 
 _TEXT_KINDS = ["string", "date", "long_text", "double_text", "boolean_text", "blank_text"]
 _NUMBER_KINDS = ["long", "double", "long_text", "double_text"]
@@ -51,7 +52,7 @@ def mapping_conflicts(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     members = aliases.select("alias", "_index").distinct()
     values = F.filter(document_fields(F.col("_source")), lambda field: field.kind.isNotNull())
-    covered = documents.join(members, "_index", "left_semi").select("_index", values.alias("found"))
+    covered = skip_other_indices(documents, aliases).select("_index", values.alias("found"))
 
     def sighting(path: Column, kind: Column) -> Column:
         return F.struct(path.alias("path"), kind.cast("string").alias("kind"))
@@ -65,16 +66,14 @@ def mapping_conflicts(documents: DataFrame, aliases: DataFrame) -> DataFrame:
         covered.select("_index", F.inline(sightings))
         .groupBy("_index", "path", "kind")
         .count()
-        .groupBy("_index", "path")
-        .agg(F.collect_set("kind").alias("kinds"), F.max("count").alias("n_docs"))
     )
     return (
         per_index.join(members, "_index")
         .groupBy("alias", "path")
         .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
+            F.sort_array(F.collect_set("kind")).alias("kinds"),
             F.sort_array(F.collect_set("_index")).alias("indices"),
-            F.sum("n_docs").alias("n_docs"),
+            F.sum(F.when(F.isnull("kind"), F.col("count"))).alias("n_docs"),
         )
         .where(F.array_size("kinds") > 1)
     )

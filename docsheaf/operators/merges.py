@@ -103,8 +103,14 @@ class Update:
         """A stored column, or null if the stored documents have none of that name."""
         return column(name) if name in self.stored.columns else F.lit(None)
 
-    def result(self, values: Mapping[str, Column], upsert: bool) -> DataFrame:
-        """The documents with these values set, and with their metadata and version updated."""
+    def result(
+        self, values: Mapping[str, Column], upsert: bool, extras: DataFrame | None = None
+    ) -> DataFrame:
+        """The documents with these values set, and with their metadata and version updated.
+
+        Args:
+            extras: Further columns for the documents that have writes, by key.
+        """
         values = dict(values)
         for name in OPTIONAL_METADATA:
             if name in self.writes.columns:
@@ -115,9 +121,12 @@ class Update:
         values["_version"] = F.when(self.applies, version).otherwise(F.col("_version"))
         values["_seq"] = F.when(self.applies, self.last_seq).otherwise(self.old("_seq"))
         summaries = with_key_hash(self.writes).groupBy(*HASHED_KEY).agg(*self._aggregates)
+        working = summaries.drop(*KEY).columns
+        if extras is not None:
+            summaries = summaries.join(with_key_hash(extras), HASHED_KEY)
         stored = with_key_hash(self.stored)
         joined = stored.join(summaries, HASHED_KEY, "full" if upsert else "left")
-        return joined.withColumns(values).drop(*summaries.drop(*KEY).columns)
+        return joined.withColumns(values).drop(*working)
 
 
 def update_documents(
@@ -140,6 +149,11 @@ def update_documents(
         newer_only: Leave a document alone unless a write has a higher ``_seq`` than its own.
     """
     update = Update(stored, writes, newer_only, copies)
+    return update.result(_merged_fields(update, body_fields(writes), skip_nulls), upsert)
+
+
+def _merged_fields(update: Update, supplied: list[T.StructField], skip_nulls: bool) -> dict:
+    """The new value of each supplied column."""
 
     def merged(new: Column, new_type: T.DataType, old: Column, old_type: T.DataType) -> Column:
         if not isinstance(new_type, T.StructType):
@@ -161,12 +175,12 @@ def update_documents(
             fields[name] = merged(new[name], inner_type, before, old_types.get(name, T.NullType()))
         return F.when(exists, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    stored_types = _field_types(stored.schema)
+    stored_types = _field_types(update.stored.schema)
     values = {}
-    for body in body_fields(writes):
+    for body in supplied:
         old, old_type = update.old(body.name), stored_types.get(body.name, T.NullType())
         values[body.name] = merged(column(body.name), body.dataType, old, old_type)
-    return update.result(values, upsert)
+    return values
 
 
 def _field_types(data_type: T.DataType) -> dict[str, T.DataType]:
@@ -198,9 +212,9 @@ def patch_documents(
     if slicing.is_hot is not None:
         slices = F.sort_array(F.collect_list(F.struct("_slice", "_patches")))
         patches = patches.groupBy(*KEY).agg(F.flatten(slices["_patches"]).alias("_patches"))
-    updated = update_documents(stored, writes.drop("_source"), upsert=upsert, copies=copies)
-    with_patches = with_key_hash(updated).join(with_key_hash(patches), HASHED_KEY, "left")
-    return with_patches_applied(with_patches.drop("_hash", "_slice"))
+    update = Update(stored, writes, copies=copies)
+    typed_values = _merged_fields(update, body_fields(writes.drop("_source")), skip_nulls=False)
+    return with_patches_applied(update.result(typed_values, upsert, patches.drop("_slice")))
 
 
 def with_patches_applied(documents: DataFrame) -> DataFrame:

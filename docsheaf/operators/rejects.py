@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import KEY, REJECTION, body_fields
 from docsheaf.errors import RejectedRowError
-from docsheaf.functions.columns import column
+from docsheaf.functions.columns import column, column_or
 from docsheaf.functions.encoding import LOSSLESS_JSON
 
 REJECT_POLICIES = ("abort", "warn", "ignore")
@@ -22,14 +22,10 @@ QUARANTINE_SCHEMA = """_index string, _type string, _id string, _seq bigint,
 
 def reject(rows: DataFrame, reason: Column) -> DataFrame:
     """Reject the rows for which the reason is not null. An earlier rejection stands."""
-
-    def unless_set(name: str, value: Column) -> Column:
-        return F.coalesce(name, value) if name in rows.columns else value
-
     body = F.struct(*(column(field.name) for field in body_fields(rows)))
     record = F.when(F.isnotnull("_reason"), F.to_json(body, LOSSLESS_JSON))
-    with_reason = rows.withColumn("_reason", unless_set("_reason", reason))
-    return with_reason.withColumn("_record", unless_set("_record", record))
+    with_reason = rows.withColumn("_reason", column_or(rows, "_reason", reason))
+    return with_reason.withColumn("_record", column_or(rows, "_record", record))
 
 
 def accepted_only(rows: DataFrame) -> DataFrame:

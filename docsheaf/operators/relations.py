@@ -8,17 +8,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.functions.columns import column
+from docsheaf.functions.columns import column, or_empty
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark rows of scalars for broadcasting if they measure small; otherwise joins shuffle."""
-    row_size = F.octet_length(F.concat_ws("", *map(column, keys.columns))) + _BYTES_PER_ROW
-    size = keys.agg(F.sum(row_size)).first()[0] or 0
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows of scalars, whose size the optimizer could only guess."""
+    row_size = F.octet_length(F.concat_ws("", *map(column, rows.columns))) + _BYTES_PER_ROW
+    return (rows.agg(F.sum(row_size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcasting if they fit. Otherwise joins shuffle and split hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -58,13 +62,10 @@ def cogroup_in_pages(sides: Mapping[str, DataFrame], key: str, page_size: int) -
 
 
 def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each parent the sorted, possibly empty array of its children. Orphans are left out.
-
-    Orphans go before any array is built, so a hot key without a parent costs no memory.
-    """
-    joined = parents.join(_tagged({name: children}, key), key, "left")
-    own = [F.first(column(other)).alias(other) for other in parents.columns if other != key]
-    return joined.groupBy(key).agg(*own, _bag(name))
+    """Give each parent the sorted, possibly empty array of its children. Orphans are left out."""
+    # The bags are already partitioned by key, and may be far larger than the optimizer expects.
+    bags = cogroup({name: children}, key).hint("merge")
+    return parents.join(bags, key, "left").withColumn(name, or_empty(name))
 
 
 def _tagged(sides: Mapping[str, DataFrame], key: str) -> DataFrame:

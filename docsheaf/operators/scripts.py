@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import SettingsError
 from docsheaf.functions.coercion import Coercion
-from docsheaf.functions.columns import as_schema, column, let, or_empty
+from docsheaf.functions.columns import as_schema, column, column_or, let, or_empty
 from docsheaf.functions.encoding import LOSSLESS_JSON
 from docsheaf.functions.json_values import Json
 from docsheaf.functions.nested import fields_along
@@ -136,8 +136,9 @@ def run_script(
     """
     deliveries, writes = writes, without_copies(writes) if copies else writes
     if upsert:
-        inserted = _first_writes(deliveries.drop("_params")).join(stored, KEY, "left_anti")
-        writes = writes.join(inserted, ["_seq", *KEY], "left_anti")
+        inserted = _inserts(stored, deliveries.drop("_params"))
+        spent = _inserts(stored, deliveries.select(*KEY, "_seq"))
+        writes = writes.join(spent, ["_seq", *KEY], "left_anti")
         stored = stored.unionByName(inserted, allowMissingColumns=True)
 
     listed = sorted({rule.param for rule in script.rules.values() if rule.per_element})
@@ -163,11 +164,12 @@ def run_script(
     return with_patches_applied(update.result({"_patches": patches}, upsert=False))
 
 
-def _first_writes(writes: DataFrame) -> DataFrame:
-    content = F.struct(*(column(name) for name in writes.columns if name not in KEY))
-    by_document = with_key_hash(writes).groupBy(*HASHED_KEY)
-    firsts = by_document.agg(F.min_by(content, "_seq").alias("_first"))
-    return firsts.select(*KEY, "_first.*").withColumn("_version", F.lit(1).cast("long"))
+def _inserts(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The first write to each id that is not stored."""
+    firsts = [F.min_by(column(name), "_seq").alias(name) for name in writes.drop(*KEY).columns]
+    new = with_key_hash(writes).groupBy(*HASHED_KEY).agg(*firsts)
+    new = new.join(with_key_hash(stored), HASHED_KEY, "left_anti")
+    return new.withColumn("_version", column_or(new, "_version", F.lit(1).cast("long")))
 
 
 def _row_per_element(writes: DataFrame, array_params: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from docsheaf.documents import KEY, no_documents
 from docsheaf.errors import ResourceExistsError, SettingsError, check_choice
 from docsheaf.operators.rejects import accepted_only, fail_on_rejected, reject
-from docsheaf.operators.relations import broadcast_if_small, union_all
+from docsheaf.operators.relations import fits_broadcast, union_all
 from docsheaf.operators.routing import Target, fixed_resource
 from docsheaf.plans.merging import apply_writes
 from docsheaf.plans.write_options import WriteOptions
@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = ("append", "overwrite", "error", "ignore")
 
-# An incremental write still rewrites resources that are smaller than this many bytes, and those
-# whose recent changes have outgrown this share of the rest.
-REWRITE_BYTES_SETTING = "spark.docsheaf.rewriteBelowBytes"
-DEFAULT_REWRITE_BYTES = 128 * 2**20
+# Targets of up to this many bytes are simply merged and rewritten whole.
+LARGE_BYTES_SETTING = "spark.docsheaf.largeTargetBytes"
+DEFAULT_LARGE_BYTES = 128 * 2**20
+# An incremental write rewrites its target once recent changes make up this share of it.
 MAX_RECENT_SHARE = 0.1
 
 
@@ -163,19 +163,20 @@ def _plan_change(
     stored = store.read_parts(old)
     if options.only_adds:
         return _Change(apply_writes(stored, writes, options), [])
-    if not (options.incremental and _is_worth_keeping(store, old)):
-        return _Change(apply_writes(stored, writes, options), old)
-    keys = broadcast_if_small(accepted_only(writes).select(*KEY).distinct())
     recent = [part for part in old if part.is_recent]
-    changed = apply_writes(stored.join(keys, KEY, "left_semi"), writes, options)
-    still_recent = store.read_parts(recent).join(keys, KEY, "left_anti")
-    return _Change(union_all([changed, still_recent]), recent, is_recent=True)
-
-
-def _is_worth_keeping(store: Store, parts: list[Part]) -> bool:
-    """Whether rewriting these parts would cost more than laying recent changes over them."""
-    sizes = {part: (store.root / part.folder).size() for part in parts if part.folder}
-    recent = sum(size for part, size in sizes.items() if part.is_recent)
-    settled = sum(sizes.values()) - recent
-    minimum = int(store.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-    return settled > minimum and recent <= MAX_RECENT_SHARE * settled
+    total_bytes = _size(store, old)
+    if total_bytes > int(store.spark.conf.get(LARGE_BYTES_SETTING, str(DEFAULT_LARGE_BYTES))):
+        keys = accepted_only(writes).select(*KEY).distinct()
+        are_few = fits_broadcast(keys)
+        is_recent = options.incremental and _size(store, recent) <= MAX_RECENT_SHARE * total_bytes
+        if are_few or is_recent:
+            # Documents without writes bypass the merge, and with it the shuffle.
+            keys, rewritten = F.broadcast(keys) if are_few else keys, recent if is_recent else old
+            changed = apply_writes(stored.join(keys, KEY, "left_semi"), writes, options)
+            unchanged = store.read_parts(rewritten).join(keys, KEY, "left_anti")
+            return _Change(union_all([changed, unchanged]), rewritten, is_recent)
+    return _Change(apply_writes(stored, writes, options), old)
+
+
+def _size(store: Store, parts: list[Part]) -> int:
+    return sum((store.root / part.folder).size() for part in parts if part.folder)

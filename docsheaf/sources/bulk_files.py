@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docsheaf.documents import KEY, OPERATIONS
 from docsheaf.errors import SettingsError, check_choice
+from docsheaf.functions.columns import column_or
 from docsheaf.functions.text import on_one_line
 from docsheaf.operators.hot_keys import order_ranges
 from docsheaf.runtime import cached, shuffle_partitions
@@ -92,8 +93,8 @@ class BulkFormat:
         if "_timestamp" in documents.columns:
             members.append(F.unix_millis("_timestamp").alias("_timestamp"))
         if "_version" in documents.columns:
-            given = [F.col("_version_type")] if "_version_type" in documents.columns else []
-            version_type = F.when(F.isnotnull("_version"), F.coalesce(*given, F.lit("external")))
+            named = column_or(documents, "_version_type", F.lit("external"))
+            version_type = F.when(F.isnotnull("_version"), named)
             members += [F.col("_version"), version_type.alias("_version_type")]
         if self.is_update and self.retry_on_conflict:
             members.append(F.lit(self.retry_on_conflict).alias("_retry_on_conflict"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import KEY, REJECTION, no_documents
 from docsheaf.errors import MissingResourceError, SettingsError
-from docsheaf.functions.columns import as_schema
+from docsheaf.functions.columns import as_schema, column_or
 from docsheaf.functions.patterns import Globs
 from docsheaf.operators.rejects import QUARANTINE_SCHEMA, rejected_only
 from docsheaf.operators.relations import union_all
@@ -285,21 +285,14 @@ def _completed(documents: DataFrame, shards: dict[str, int]) -> DataFrame:
     Random ids are drawn after the last shuffle. A task that is run again then redraws only the
     ids of its own files, and cannot collide with rows that another task has written.
     """
-
-    def given(*names: str) -> list[Column]:
-        return [F.col(name) for name in names if name in documents.columns]
-
+    defaults = {"_id": F.uuid(), "_version": F.lit(1).cast("long"), "_seq": F.expr("bigint(NULL)")}
     completed = documents.drop("_shard").withColumns(
-        {
-            "_id": F.coalesce(*given("_id"), F.uuid()),
-            "_version": F.coalesce(*given("_version"), F.lit(1).cast("long")),
-            "_seq": F.coalesce(*given("_seq"), F.lit(None).cast("long")),
-        }
+        {name: column_or(documents, name, default) for name, default in defaults.items()}
     )
     if not shards:
         return completed
     by_index = F.map_from_arrays(F.lit(list(shards)), F.lit(list(shards.values())))
-    routing = F.coalesce(*given("_routing", "_parent"), "_id")
+    routing = column_or(documents, "_routing", column_or(documents, "_parent", F.col("_id")))
     shard = F.pmod(F.xxhash64(routing), F.try_element_at(by_index, F.col("_index")))
     return completed.withColumn("_shard", shard.cast("int"))
 

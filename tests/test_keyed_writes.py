@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from docsheaf import Script, WriteOptions, save
 from docsheaf.documents import KEY
+from docsheaf.operators import relations
 from docsheaf.operators.hot_keys import HOT_ROWS_SETTING, plan_slices
 from docsheaf.operators.scripts import add, assign, greatest, least, union
-from docsheaf.plans.saving import REWRITE_BYTES_SETTING
+from docsheaf.plans.saving import LARGE_BYTES_SETTING
 from tests.helpers import assert_same_rows, frame, records, tuples
 from tests.plain_rules import merge_patch
 
@@ -232,7 +233,7 @@ def test_a_partial_update_can_be_guarded_by_a_version(spark, store):
 
 
 def test_incremental_writes_leave_the_bulk_of_a_resource_in_place(spark, store, set_conf):
-    set_conf(REWRITE_BYTES_SETTING, 0)
+    set_conf(LARGE_BYTES_SETTING, 0)
     bulk = spark.range(20_000).selectExpr("0L AS seq", "int(id)", "sha2(string(id), 256) AS name")
     save(store, bulk, "i/t", WriteOptions(**KEYED))
     [settled] = store.parts()
@@ -251,3 +252,18 @@ def test_incremental_writes_leave_the_bulk_of_a_resource_in_place(spark, store,
     store.compact()
     assert [part.is_recent for part in store.parts()] == [False]
     assert_content()
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_every_way_to_merge_into_a_large_target_gives_the_same_state(
+    spark, store, set_conf, monkeypatch, broadcast_bytes, incremental
+):
+    set_conf(LARGE_BYTES_SETTING, 0)
+    monkeypatch.setattr(relations, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    state = store_at_version_3(spark, store)
+    for writes in ([(1, 0, 9, "a"), (2, 1, 2, "stale"), (3, 7, 1, "b")], [(4, 7, 2, "c")]):
+        options = guard_options("external", incremental=incremental)
+        save(store, frame(spark, WRITES, *writes), "i/t", options)
+        judge_one_by_one(state, writes, "external")
+        assert_state(store, state)
