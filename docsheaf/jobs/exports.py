@@ -97,13 +97,12 @@ def bulk_export_upsert(
 ) -> DataFrame:
     """Export JSON patches as bulk files that, replayed by name, apply them in their order."""
     store = open_store(spark, out_dir)
-    patches = as_documents(read_table(spark, data_dir, "doc_patches", spread=True))
+    patches = as_documents(read_table(spark, data_dir, "doc_patches"))
     export_bulk(
         patches.withColumnsRenamed({"patch_json": "_source", "seq": "_seq"}),
         store.root / "export",
         store,
-        BulkFormat(operation, retry_on_conflict=3),
-        in_order=True,
+        BulkFormat(operation, retry_on_conflict=3, in_order=True),
         on_reject="warn",
     )
     pairs = read_bulk_files(spark, store.root / "export", with_seq=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ BUILT_IN_FIELDS = [
     "_uid",
 ]
 MAX_EDITS = 2
+MISSING_FIELD_POLICIES = ("ignore", "warn", "strict")
 
 _SIGNATURE_LENGTH = 16
 _FIELDS_IN_MESSAGE = 20
@@ -47,7 +49,7 @@ def audit_fields(documents: DataFrame, requests: DataFrame, policy: str = "warn"
         policy: ``warn`` logs missing fields and ``strict`` fails on them. ``ignore`` reads no
             documents and gives the status ``unchecked``.
     """
-    check_choice("audit policy", policy, ("ignore", "warn", "strict"))
+    check_choice("audit policy", policy, MISSING_FIELD_POLICIES)
     path = F.col("field_path")
     requests = requests.select("_index", "field_path").where(path.isNotNull()).distinct()
     if policy == "ignore":
@@ -71,10 +73,29 @@ def audit_fields(documents: DataFrame, requests: DataFrame, policy: str = "warn"
         .withColumn("suggestions", or_empty(F.when(F.col("status") == "missing", F.col("nearest"))))
         .drop("nearest")
     )
-    _report_missing(audit, policy)
+    missing = audit.where(F.col("status") == "missing").orderBy("_index", "field_path")
+    examples = missing.take(_FIELDS_IN_MESSAGE + 1)
+    report_missing_fields(
+        {f"{row.field_path!r} in {row['_index']}": row.suggestions for row in examples}, policy
+    )
     return audit
 
 
+def report_missing_fields(suggestions: Mapping[str, list[str]], policy: str) -> None:
+    """Log or fail, as the policy says, if there are missing fields."""
+    if not suggestions or policy == "ignore":
+        return
+    notes = [
+        f"{field} (perhaps {' or '.join(paths[:3])})" if paths else field
+        for field, paths in suggestions.items()
+    ]
+    more = " and more" if len(notes) > _FIELDS_IN_MESSAGE else ""
+    message = f"no document has {', '.join(notes[:_FIELDS_IN_MESSAGE])}{more}"
+    if policy == "strict":
+        raise MissingFieldError(message)
+    log.warning(message)
+
+
 def _nearest_paths(requests: DataFrame, known: DataFrame) -> DataFrame:
     """Pair requests with paths through shared signatures, so that not all pairs are compared."""
     spellings = F.array_distinct(F.array("path", F.substring_index("path", ".", -1)))
@@ -112,20 +133,3 @@ def _signatures(text: Column) -> Column:
     for _ in range(MAX_EDITS):
         variants = F.array_distinct(F.flatten(F.transform(variants, with_one_deletion)))
     return variants
-
-
-def _report_missing(audit: DataFrame, policy: str) -> None:
-    missing = audit.where(F.col("status") == "missing").orderBy("_index", "field_path")
-    rows = missing.take(_FIELDS_IN_MESSAGE + 1)
-    if not rows:
-        return
-    notes = [
-        f"{row.field_path!r} in {row['_index']}"
-        + (f" (perhaps {' or '.join(row.suggestions[:3])})" if row.suggestions else "")
-        for row in rows[:_FIELDS_IN_MESSAGE]
-    ]
-    more = " and more" if len(rows) > len(notes) else ""
-    message = f"no document has {', '.join(notes)}{more}"
-    if policy == "strict":
-        raise MissingFieldError(message)
-    log.warning(message)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from difflib import get_close_matches
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsheaf.documents import body_fields, reserved_columns
-from docsheaf.errors import SettingsError
+from docsheaf.errors import SettingsError, check_choice
 from docsheaf.functions import nested, text
 from docsheaf.functions.columns import column
 from docsheaf.functions.json_trees import prune_json
 from docsheaf.functions.patterns import FieldFilter
+from docsheaf.operators.audit import MISSING_FIELD_POLICIES, report_missing_fields
 
 Converter = Callable[[Column], Column]
 
@@ -71,15 +74,28 @@ def _members(tree: dict) -> list[Column]:
 
 
 def select_fields(
-    documents: DataFrame, columns: Iterable[str], names: FieldNames = FieldNames()
+    documents: DataFrame,
+    columns: Iterable[str],
+    names: FieldNames = FieldNames(),
+    on_missing: str = "warn",
 ) -> DataFrame:
-    """Only the requested columns, in order, each read from its path in a typed document."""
+    """Only the requested columns, in order, each read from its path in a typed document.
+
+    Args:
+        on_missing: A path that the documents lack reads as null under ``ignore`` and, with a log
+            message, under ``warn``. Under ``strict`` it is an error.
+    """
+    check_choice("policy for missing fields", on_missing, MISSING_FIELD_POLICIES)
     selected = []
     for name in columns:
-        top, *below = nested.fields_along(documents.schema, names.path_of(name))
-        value = column(top.name)
-        for step in below:
-            value = value[step.name]
+        path = names.path_of(name)
+        try:
+            top, *below = nested.fields_along(documents.schema, path)
+            value = reduce(lambda parent, step: parent[step.name], below, column(top.name))
+        except SettingsError:
+            known = [leaf for leaf, _ in nested.leaf_types(documents.schema)]
+            report_missing_fields({repr(path): get_close_matches(path, known)}, on_missing)
+            value = F.lit(None).cast("string")
         selected.append(value.alias(name))
     return documents.select(*reserved_columns(documents), *selected)
 

@@ -95,7 +95,7 @@ def limit_per_shard(
         return rows.withColumn(position, number).where(F.col(position) <= limit)
 
     # Up to this threshold each task cuts its own rows before the shuffle. Beyond it, a salted
-    # round does the same, so that a large shard is never sorted by one task.
+    # pass does the same, so that a large shard is never sorted by one task.
     spark = documents.sparkSession
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salt = F.pmod(F.xxhash64(*KEY), F.lit(shuffle_partitions(spark)))

@@ -37,8 +37,6 @@ def export_bulk(
     path: object,
     store: Store,
     bulk_format: BulkFormat = BulkFormat(),
-    *,
-    in_order: bool = False,
     on_reject: str = "abort",
 ) -> None:
     """Write documents, typed or JSON, as bulk files with all the metadata columns they have.
@@ -47,10 +45,10 @@ def export_bulk(
 
     Args:
         store: Keeps the rejected documents in its quarantine.
-        in_order: A replay of the files has to follow the unique column ``_seq``.
     """
     check_choice("reject policy", on_reject, REJECT_POLICIES)
     checks = [("missing_id", F.col("_id").isNull())] if bulk_format.is_update else []
+    lane = bulk_format.lanes(documents)
     if "_source" in documents.columns:
         documents, document = parse_objects(documents)
         checks.append(("bad_json", ~document.is_object))
@@ -60,7 +58,7 @@ def export_bulk(
     checked = reject(checked, F.col("_reason"))
     if on_reject == "abort":
         fail_on_rejected(checked)
-    actions = [lambda: bulk_format.write(accepted_only(checked), path, in_order)]
+    actions = [lambda: bulk_format.write(accepted_only(checked), path, lane)]
     if on_reject != "abort":
         actions.append(lambda: report_rejects(store, store.quarantine(checked), on_reject))
     run_together(store.spark, actions)

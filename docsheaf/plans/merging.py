@@ -24,7 +24,8 @@ def apply_writes(stored: DataFrame, writes: DataFrame, options: WriteOptions) ->
     if options.id is None:
         others.append(options.shape(writes.where(F.isnull("_id"))))
         writes = writes.where(F.isnotnull("_id"))
-    if options.reads_history:
+    # Rejected rows can pass through a replacement only if a fixed order keeps them apart.
+    if options.reads_history or not options.order:
         others.append(rejected_only(writes))
         writes = accepted_only(writes)
     if options.operation == "update":

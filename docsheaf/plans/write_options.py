@@ -149,7 +149,7 @@ class WriteOptions:
 
         A ``_reason`` that the rows already have is kept, so that earlier steps can reject too.
         """
-        outside = (self.side_metadata, self.json)
+        outside = (self.side_metadata, self.json, self.json and "_source")
         body = [column(field.name) for field in body_fields(rows) if field.name not in outside]
         reasons = [F.col("_reason")] if "_reason" in rows.columns else []
         document = None

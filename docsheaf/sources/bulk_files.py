@@ -20,6 +20,7 @@ from docsheaf.runtime import cached, shuffle_partitions
 
 # Spark numbers the files of a folder with three digits, so more would not sort by name.
 _MAX_FILES_PER_FOLDER = 1_000
+_FILES_PER_LANE = 2
 _ORDER_TABLE = "_order"
 
 
@@ -33,12 +34,15 @@ class BulkFormat:
         max_entries: Pairs per file.
         max_bytes: Bytes per file. A larger pair gets a file of its own.
         retry_on_conflict: How often the receiver should retry an update.
+        in_order: Replaying the files by name follows the documents' unique ``_seq``, and a table
+            beside the files records the ``_seq`` of each pair.
     """
 
     operation: str = "index"
     max_entries: int = 1_000
     max_bytes: int = 1_048_576
     retry_on_conflict: int = 0
+    in_order: bool = False
 
     def __post_init__(self) -> None:
         check_choice("operation", self.operation, OPERATIONS)
@@ -49,27 +53,24 @@ class BulkFormat:
     def is_update(self) -> bool:
         return self.operation in ("update", "upsert")
 
-    def write(self, documents: DataFrame, path: object, in_order: bool = False) -> None:
-        """Write documents with a JSON object in ``_source`` to a new folder.
+    def lanes(self, documents: DataFrame) -> Column:
+        """A way to deal documents into evenly sized lanes, each worth at least a few files."""
+        worthwhile = documents.count() // (_FILES_PER_LANE * self.max_entries)
+        count = max(1, min(worthwhile, shuffle_partitions(documents.sparkSession)))
+        if self.in_order:
+            return order_ranges(documents, count)
+        return F.pmod(F.xxhash64(self._action(documents), "_source"), F.lit(count))
 
-        Pairs are dealt into evenly sized lanes, and one task cuts each lane into files.
-
-        Args:
-            in_order: Replaying the files by name must follow the unique ``_seq``. A table beside
-                the files then records the ``_seq`` of each pair.
-        """
+    def write(self, documents: DataFrame, path: object, lane: Column) -> None:
+        """Write documents with a JSON object in ``_source`` to a new folder, a task per lane."""
         pair = F.concat(self._action(documents), F.lit("\n"), self._body())
-        if in_order:
-            lane, place = order_ranges(documents), F.col("_seq")
-        else:
-            place = F.xxhash64("pair")
-            lane = F.pmod(place, F.lit(shuffle_partitions(documents.sparkSession)))
+        place = F.col("_seq") if self.in_order else F.xxhash64("pair")
         pairs = (
             documents.withColumn("pair", pair)
             .select("pair", lane.alias("lane"), place.alias("_seq"))
             .withColumn("batch", F.format_string("%06d-%09d", "lane", self._bin()))
         )
-        if not in_order:
+        if not self.in_order:
             self._write_files(pairs, path)
             return
         nth = F.row_number().over(Window.partitionBy("lane", "batch").orderBy("_seq")) - 1

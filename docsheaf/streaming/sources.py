@@ -32,7 +32,7 @@ def stream_store(store: Store, selection: Selection, files_per_batch: int = 0) -
         raise SettingsError(f"compact {selection} before streaming it; it has incremental writes")
     return union_all(
         [
-            _stream_any_of(store.spark, store.root, folders or ["none"], schema, files_per_batch)
+            _stream_any_of(store.spark, store.root, folders, schema, files_per_batch)
             for schema, folders in store.folders_by_schema(parts)
         ]
     )
@@ -48,4 +48,5 @@ def _stream_any_of(
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     # A file stream takes one path, and refuses a single file unless a glob names it.
-    return reader.parquet(f"{parent}/{{{','.join(names)}}}")
+    alternatives = ",".join(names) or "no-such-file"
+    return reader.parquet(f"{parent}/{{{alternatives}}}")

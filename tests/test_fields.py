@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from docsheaf import ReadOptions
 from docsheaf.documents import body_fields
-from docsheaf.errors import MissingResourceError, SettingsError
+from docsheaf.errors import MissingFieldError, MissingResourceError, SettingsError
 from docsheaf.functions.encoding import Encoding
 from docsheaf.functions.patterns import FieldFilter
 from docsheaf.operators import hits
@@ -168,3 +168,17 @@ def test_read_options_search_and_shape_json_documents(spark):
         ("2", "MAKER 2", None),
         ("3", "MAKER 3", None),
     ]
+
+
+def test_a_declared_schema_also_shapes_typed_documents(spark):
+    rows = frame(spark, "_id string, n int, box struct<a:int,b:int>", ("x", 1, {"a": 2, "b": 3}))
+    options = ReadOptions(schema="absent string, box struct<b:bigint,c:int>", as_json=True)
+    assert tuples(options.apply(rows)) == [("x", '{"absent":null,"box":{"b":3,"c":null}}')]
+
+
+def test_a_requested_field_that_no_document_has_follows_the_policy(spark, caplog):
+    rows = frame(spark, "links struct<url:string>", ({"url": "x"},))
+    assert tuples(ReadOptions(fields=["link.url", "links.url"]).apply(rows)) == [(None, "x")]
+    assert caplog.messages == ["no document has 'link.url' (perhaps links.url)"]
+    with pytest.raises(MissingFieldError):
+        ReadOptions(fields=["link.url"], on_missing_field="strict").apply(rows)

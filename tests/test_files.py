@@ -52,8 +52,8 @@ def test_bulk_files_keep_both_limits(spark, store, tmp_path, in_order):
     sizes = [5_000, *(rng.choice([0] * 20 + [200] * 8 + [900]) for _ in range(300))]
     texts = [json.dumps({"text": "é" * size}, ensure_ascii=False) for size in sizes]
     documents = json_documents(spark, *texts).selectExpr("*", "bigint(n) AS _seq")
-    bulk_format = BulkFormat("create", max_entries=12, max_bytes=4_000)
-    export_bulk(documents, tmp_path / "bulk", store, bulk_format, in_order=in_order)
+    bulk_format = BulkFormat("create", max_entries=12, max_bytes=4_000, in_order=in_order)
+    export_bulk(documents, tmp_path / "bulk", store, bulk_format)
 
     ids = []
     for file in sorted((tmp_path / "bulk").rglob("part-*.txt")):

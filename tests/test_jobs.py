@@ -1,4 +1,4 @@
-"""Every ready-made job against its reference SQL, its row-by-row model or its stated bounds."""
+"""Every ready-made job against its SQL, its row-by-row model or its stated bounds."""
 
 import json
 from collections import Counter, defaultdict
