@@ -11,6 +11,10 @@ class SettingsError(DocsheafError, ValueError):
     """An option, pattern or field name makes no sense. Raised before any data is read."""
 
 
+class TypeConflictError(DocsheafError):
+    """A field would have to hold values of different kinds, such as text and numbers."""
+
+
 class MissingResourceError(DocsheafError):
     """A resource that had to exist does not."""
 

@@ -69,7 +69,8 @@ class Encoding:
             if self.decimals == "refuse":
                 raise SettingsError(f"field {path!r} is a decimal, and decimals are refused")
             return value.try_cast("string")
-        if isinstance(data_type, T.CharType) or path in self.padded:
+        is_padded_text = path in self.padded and isinstance(data_type, T.StringType)
+        if is_padded_text or isinstance(data_type, T.CharType):
             return F.btrim(value, F.lit("".join(map(chr, range(0x21)))))
         if isinstance(data_type, T.MapType) and not isinstance(data_type.keyType, T.StringType):
             return self._map_with_text_keys(value, data_type, path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.errors import SettingsError
+from docsheaf.errors import SettingsError, TypeConflictError
 from docsheaf.functions.patterns import FieldFilter
 
 CONTAINER_TYPES = (T.StructType, T.ArrayType, T.MapType)
@@ -52,6 +52,26 @@ def fields_along(schema: T.StructType, path: str) -> list[T.StructField]:
     return fields
 
 
+def check_same_kinds(left: T.DataType, right: T.DataType, path: str = "") -> None:
+    """Refuse two types that cannot merge without loss. Structs may differ, and numbers widen.
+
+    Spark itself would merge text with numbers by parsing the text, which turns "007" into 7.
+    """
+    if isinstance(left, T.StructType) and isinstance(right, T.StructType):
+        for name in sorted(set(left.names) & set(right.names)):
+            check_same_kinds(left[name].dataType, right[name].dataType, f"{path}.{name}")
+    elif isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
+        check_same_kinds(left.elementType, right.elementType, path)
+    elif isinstance(left, T.MapType) and isinstance(right, T.MapType):
+        check_same_kinds(left.keyType, right.keyType, path)
+        check_same_kinds(left.valueType, right.valueType, f"{path}.*")
+    else:
+        known = [one for one in (left, right) if not isinstance(one, T.NullType)]
+        if len({T.NumericType if isinstance(one, T.NumericType) else one for one in known}) > 1:
+            kinds = " and ".join(one.simpleString() for one in known)
+            raise TypeConflictError(f"field {path[1:]!r} cannot be both {kinds}")
+
+
 def rewrite_values(value: Column, data_type: T.DataType, path: str, rewrite: Rewrite) -> Column:
     """Rebuild a nested value from the top down.
 

@@ -32,7 +32,7 @@ def load_delimited_artists(
     )
     artists = cells.withColumn("links", F.struct("url", "picture")).drop("url", "picture")
     options = WriteOptions(
-        id="artist_id", order="line_no", exclude=["raw_line"], on_reject=on_reject
+        id="artist_id", order="line_no", late=True, exclude=["raw_line"], on_reject=on_reject
     )
     saved = save(open_store(spark, out_dir), artists, "radio/artists", options)
     return saved.read().select("artist_id", "artist_name", "links", "listed_at", "line_no")
@@ -75,7 +75,12 @@ def load_logs_by_day(
     """Store each log event once, in the resource of the UTC day on which it says it happened."""
     lines = read_table(spark, data_dir, "log_feed", spread=True).drop("received_at")
     options = WriteOptions(
-        json="payload", id="id", timestamp="@timestamp", order="line_id", on_reject=on_reject
+        json="payload",
+        id="id",
+        timestamp="@timestamp",
+        order="line_id",
+        late=True,
+        on_reject=on_reject,
     )
     saved = save(open_store(spark, out_dir), lines, target, options)
     return saved.read().select(

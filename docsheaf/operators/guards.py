@@ -66,7 +66,10 @@ def check_new(stored: DataFrame, writes: DataFrame, *, copies: bool = False) ->
 
 
 def writes_without_document(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The writes that an update rejects because their id is not stored."""
+    """The writes that an update rejects because their id is not stored.
+
+    Neither side of this join is aggregated, so adaptive execution can split a hot id.
+    """
     orphans = writes.join(stored.select(*KEY), KEY, "left_anti")
     return reject(orphans, F.lit("missing_document"))
 

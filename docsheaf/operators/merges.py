@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsheaf.documents import HASHED_KEY, KEY, OPTIONAL_METADATA, body_fields, with_key_hash
-from docsheaf.errors import SettingsError
 from docsheaf.functions.columns import column
 from docsheaf.functions.json_trees import apply_patches, squash_patch_runs
+from docsheaf.functions.nested import check_same_kinds
 from docsheaf.operators.hot_keys import plan_slices
 from docsheaf.operators.rejects import accepted_only
 from docsheaf.operators.relations import union_all
@@ -51,8 +51,8 @@ def replace_documents(
     through, each as a group of its own.
 
     Args:
-        rank: Lets the stored document compete with the writes: the highest rank wins. By
-            default the last write does.
+        rank: Lets the stored document compete with the writes: the highest rank wins, and the
+            stored document on a tie. By default the last write wins.
     """
     stored = stored.withColumns({"_is_write": F.lit(False), "_count": F.col("_version")})
     rows = union_all([stored, _counted(writes.withColumn("_is_write", F.lit(True)), copies)])
@@ -61,7 +61,7 @@ def replace_documents(
         rows = rows.withColumn("_apart", F.when(F.isnotnull("_reason"), F.col("_seq")))
         group += ["_apart", "_reason", "_record"]
     content = [column(name) for name in rows.drop(*group, "_is_write", "_count").columns]
-    rank = F.struct("_is_write", "_seq") if rank is None else rank
+    rank = F.struct("_is_write", "_seq") if rank is None else F.struct(rank, ~F.col("_is_write"))
     winner = F.max_by(F.struct(*content), F.when(F.isnotnull("_is_write"), rank))
     return (
         with_key_hash(rows)
@@ -154,6 +154,7 @@ def update_documents(
 
 def _merged_fields(update: Update, supplied: list[T.StructField], skip_nulls: bool) -> dict:
     """The new value of each supplied column."""
+    check_same_kinds(update.stored.schema, T.StructType(supplied))
 
     def merged(new: Column, new_type: T.DataType, old: Column, old_type: T.DataType) -> Column:
         if not isinstance(new_type, T.StructType):
@@ -184,11 +185,8 @@ def _merged_fields(update: Update, supplied: list[T.StructField], skip_nulls: bo
 
 
 def _field_types(data_type: T.DataType) -> dict[str, T.DataType]:
-    if isinstance(data_type, T.NullType):
-        return {}
-    if not isinstance(data_type, T.StructType):
-        raise SettingsError(f"cannot merge a struct into a stored {data_type.simpleString()}")
-    return {field.name: field.dataType for field in data_type}
+    fields = data_type.fields if isinstance(data_type, T.StructType) else []
+    return {field.name: field.dataType for field in fields}
 
 
 def patch_documents(

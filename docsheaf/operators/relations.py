@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsheaf.functions.columns import column, or_empty
+from docsheaf.functions.nested import check_same_kinds
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
@@ -27,7 +27,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """All rows, with fields matched by name at every level and null where a frame lacks one."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    merged, *others = frames
+    for rows in others:
+        check_same_kinds(merged.schema, rows.schema)
+        merged = merged.unionByName(rows, allowMissingColumns=True)
+    return merged
 
 
 def union_collections(collections: Mapping[str, DataFrame], name: str = "collection") -> DataFrame:

@@ -23,6 +23,7 @@ from docsheaf.functions.encoding import LOSSLESS_JSON
 from docsheaf.functions.json_values import Json
 from docsheaf.functions.nested import fields_along
 from docsheaf.operators.merges import Update, with_patches_applied, without_copies
+from docsheaf.operators.relations import union_all
 from docsheaf.operators.routing import FieldSpec, RowValues
 
 
@@ -139,7 +140,7 @@ def run_script(
         inserted = _inserts(stored, deliveries.drop("_params"))
         spent = _inserts(stored, deliveries.select(*KEY, "_seq"))
         writes = writes.join(spent, ["_seq", *KEY], "left_anti")
-        stored = stored.unionByName(inserted, allowMissingColumns=True)
+        stored = union_all([stored, inserted])
 
     listed = sorted({rule.param for rule in script.rules.values() if rule.per_element})
     update = Update(stored, _row_per_element(writes, listed) if listed else writes)

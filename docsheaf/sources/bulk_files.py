@@ -24,6 +24,14 @@ _FILES_PER_LANE = 2
 _ORDER_TABLE = "_order"
 
 
+@dataclass(frozen=True, eq=False)
+class Lanes:
+    """How many tasks write files, and the number from 0 of the one that gets each document."""
+
+    count: int
+    number: Column
+
+
 @dataclass(frozen=True)
 class BulkFormat:
     """What the files ask for, and how large one may get.
@@ -53,21 +61,22 @@ class BulkFormat:
     def is_update(self) -> bool:
         return self.operation in ("update", "upsert")
 
-    def lanes(self, documents: DataFrame) -> Column:
+    def lanes(self, documents: DataFrame) -> Lanes:
         """A way to deal documents into evenly sized lanes, each worth at least a few files."""
         worthwhile = documents.count() // (_FILES_PER_LANE * self.max_entries)
         count = max(1, min(worthwhile, shuffle_partitions(documents.sparkSession)))
         if self.in_order:
-            return order_ranges(documents, count)
-        return F.pmod(F.xxhash64(self._action(documents), "_source"), F.lit(count))
+            return Lanes(count, order_ranges(documents, count))
+        return Lanes(count, F.pmod(F.hash(self._action(documents), "_source"), F.lit(count)))
 
-    def write(self, documents: DataFrame, path: object, lane: Column) -> None:
+    def write(self, documents: DataFrame, path: object, lanes: Lanes) -> None:
         """Write documents with a JSON object in ``_source`` to a new folder, a task per lane."""
         pair = F.concat(self._action(documents), F.lit("\n"), self._body())
         place = F.col("_seq") if self.in_order else F.xxhash64("pair")
         pairs = (
             documents.withColumn("pair", pair)
-            .select("pair", lane.alias("lane"), place.alias("_seq"))
+            .select("pair", lanes.number.alias("lane"), place.alias("_seq"))
+            .repartitionById(lanes.count, "lane")
             .withColumn("batch", F.format_string("%06d-%09d", "lane", self._bin()))
         )
         if not self.in_order:

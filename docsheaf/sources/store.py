@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from docsheaf.documents import KEY, REJECTION, no_documents
 from docsheaf.errors import MissingResourceError, SettingsError
 from docsheaf.functions.columns import as_schema, column_or
+from docsheaf.functions.nested import check_same_kinds
 from docsheaf.functions.patterns import Globs
 from docsheaf.operators.rejects import QUARANTINE_SCHEMA, rejected_only
 from docsheaf.operators.relations import union_all
@@ -98,13 +99,20 @@ class Store:
             file_column: Name of a column that tells which file holds each document.
         """
         parts = self.parts(selection, must_exist=not missing_as_empty and expect is None)
-        if shard is not None:
-            parts = [p if (p.shard or 0) == shard else p._replace(folder=None) for p in parts]
         if not parts:
             parts = [Part("", "", no_documents(self.spark, as_schema(expect)).schema.json())]
-        return self.read_parts(parts, file_column)
+        if shard is None:
+            return self.read_parts(parts, file_column)
+        # A recent write may have moved a document out of the shard, so all of those are needed.
+        needed = [
+            part if part.is_recent or (part.shard or 0) == shard else part._replace(folder=None)
+            for part in parts
+        ]
+        documents = self.read_parts(needed, file_column)
+        return documents.where(column_or(documents, "_shard", F.lit(0)) == shard)
 
     def read_parts(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
+        """The documents of some catalog entries, with recent changes laid over the rest."""
         settled = self._scan([part for part in parts if not part.is_recent], file_column)
         if not any(part.is_recent for part in parts):
             return settled
@@ -119,8 +127,7 @@ class Store:
     def rejected(self, folders: list[str] | None = None) -> DataFrame:
         """The quarantine, or some folders of it: each row's key, ``_reason`` and ``_record``."""
         folders = self.catalog.latest().rejects if folders is None else folders
-        paths = [str(self.root / folder) for folder in folders]
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
+        return self._read_folders(folders, as_schema(QUARANTINE_SCHEMA))
 
     def append(self, documents: DataFrame) -> None:
         """Add documents that carry their own metadata, as they are. Ids are not checked."""
@@ -220,6 +227,10 @@ class Store:
         """In one step, make staged folders current and record the progress of streams."""
         with self.catalog.edit() as catalog:
             catalog.exchange(replacing, staged.parts)
+            written = {part.resource for part in staged.parts} if staged.schema else set()
+            neighbors = [part for part in catalog.parts if part.resource in written]
+            for schema, _ in self.folders_by_schema(neighbors):
+                check_same_kinds(schema, staged.schema)
             catalog.rejects += staged.rejects
             catalog.progress |= progress or {}
 
@@ -259,17 +270,23 @@ class Store:
         return Part(*resource, schema, folder, *map(int, shard))
 
     def _scan(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
-        frames = []
-        for schema, folders in self.folders_by_schema(parts):
-            if folders:
-                paths = [str(self.root / folder) for folder in folders]
-                frame = self.spark.read.schema(schema).parquet(*paths)
-                file = F.substring_index(frame.metadataColumn("_metadata")["file_path"], "/", -2)
-            else:
-                frame, file = no_documents(self.spark, schema), F.lit(None).cast("string")
-            frames.append(frame.withColumn(file_column, file) if file_column else frame)
+        groups = self.folders_by_schema(parts)
+        frames = [self._read_folders(folders, schema, file_column) for schema, folders in groups]
         return union_all(frames or [no_documents(self.spark)])
 
+    def _read_folders(
+        self, folders: list[str], schema: T.StructType, file_column: str | None = None
+    ) -> DataFrame:
+        if folders:
+            paths = [str(self.root / folder) for folder in folders]
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        else:
+            rows = no_documents(self.spark, schema).to(schema)
+        if not file_column:
+            return rows
+        path = rows.metadataColumn("_metadata")["file_path"] if folders else F.lit("")
+        return rows.withColumn(file_column, F.substring_index(path, "/", -2))
+
     @staticmethod
     def folders_by_schema(parts: list[Part]) -> list[tuple[T.StructType, list[str]]]:
         """The folders of some parts, grouped so that one scan can read each group."""
@@ -285,7 +302,8 @@ def _completed(documents: DataFrame, shards: dict[str, int]) -> DataFrame:
     Random ids are drawn after the last shuffle. A task that is run again then redraws only the
     ids of its own files, and cannot collide with rows that another task has written.
     """
-    defaults = {"_id": F.uuid(), "_version": F.lit(1).cast("long"), "_seq": F.expr("bigint(NULL)")}
+    new_id = F.when(column_or(documents, "_reason", F.lit(None)).isNull(), F.uuid())
+    defaults = {"_id": new_id, "_version": F.lit(1).cast("long"), "_seq": F.expr("bigint(NULL)")}
     completed = documents.drop("_shard").withColumns(
         {name: column_or(documents, name, default) for name, default in defaults.items()}
     )

@@ -241,12 +241,12 @@ def script_upsert_json(table):
     return users.values()
 
 
-@model()
+@model(free_json="doc_json")
 def read_as_json(table):
     for row in table("artists"):
         body, doc_id = dict(row), str(row["artist_id"])
         key = {"_index": "radio", "_type": "artists", "_id": doc_id}
-        yield doc_id, compact({"_metadata": key | {"_version": body.pop("doc_version")}} | body)
+        yield doc_id, canonical({"_metadata": key | {"_version": body.pop("doc_version")}} | body)
 
 
 @model()

@@ -66,6 +66,16 @@ def test_job_matches_its_model(name, result, table):
     assert_same_rows(map(comparable, result(name)), model(table))
 
 
+@pytest.mark.parametrize("name", ["load_delimited_artists", "load_logs_by_day", "stream_upsert"])
+def test_running_a_load_again_changes_no_document(name, spark, sample_dir, store):
+    states = []
+    for _ in range(2):
+        JOBS[name](spark, str(sample_dir), store.root)
+        stored = store.read()
+        states.append(records(stored.select(*sorted(stored.columns))))
+    assert_same_rows(*states)
+
+
 def test_generated_ids_are_distinct(result):
     ids = [row["doc_id"] for row in result("save_generated_ids")]
     assert all(ids) and len(set(ids)) == len(ids)

@@ -52,8 +52,10 @@ def test_discovery_copes_with_awkward_and_countless_names(spark):
     documents = json_documents(spark, *texts)
     first = ReadOptions().apply(documents).where("n = 0")
     assert tuples(first, "sku", "SKU_2", "`a.b`", "free") == [(1, 2, 3, [("k0", "0")])]
-    with pytest.raises(SettingsError, match="more than 20 fields"):
-        Discovery(max_members=100, max_fields=20).schema_of(documents)
+    too_wide = Discovery(max_members=100, max_fields=20)
+    assert too_wide.schema_of(documents) == Discovery().schema_of(documents)
+    with pytest.raises(SettingsError, match="more than 3 top-level fields"):
+        Discovery(max_fields=3).schema_of(documents)
 
 
 @pytest.mark.parametrize("max_inline", [0, 100])

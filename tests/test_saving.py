@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docsheaf import Resource, Script, WriteOptions, save
-from docsheaf.errors import MissingResourceError, RejectedRowError, SettingsError
+from docsheaf.errors import MissingResourceError, RejectedRowError, SettingsError, TypeConflictError
 from docsheaf.operators.fields import Converters, FieldNames
 from docsheaf.operators.rejects import original_rows
 from docsheaf.operators.scripts import add
@@ -84,6 +84,7 @@ def test_rejected_rows_are_kept_whole_with_their_reason(spark, store, caplog, po
         saved = save(store, rows, "i/{kind}", options)
     assert len(caplog.records) == warnings
     assert "kind" not in saved.read().columns and store.resources() == [Resource("i", "a")]
+    assert tuples(store.rejected(), "_id") == [(None,), (None,), ("2",), ("3",)]
     assert tuples(original_rows(store.rejected(), ROWS)) == [
         (None, "a", "missing_id"),
         (None, "a", "missing_id"),
@@ -92,6 +93,14 @@ def test_rejected_rows_are_kept_whole_with_their_reason(spark, store, caplog, po
     ]
 
 
+@pytest.mark.parametrize("options", [{}, {"id": "id"}, {"id": "id", "operation": "upsert"}])
+def test_a_field_cannot_change_its_kind(spark, store, options):
+    save(store, frame(spark, ROWS, (1, "007")), "i/t", WriteOptions(id="id"))
+    with pytest.raises(TypeConflictError, match="'kind' cannot be both string and int"):
+        save(store, frame(spark, "id bigint, kind int", (2, 7)), "i/t", WriteOptions(**options))
+    assert tuples(store.read(), "id", "kind") == [(1, "007")]
+
+
 def test_an_empty_input_writes_nothing(spark, store):
     saved = save(store, frame(spark, ROWS), "i/t")
     assert store.resources() == [] and saved.read().count() == 0 and store.rejected().count() == 0
