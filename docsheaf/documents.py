@@ -36,6 +36,12 @@ RESERVED = [*KEY, "_version", "_seq", *OPTIONAL_METADATA, *REJECTION, "_params"]
 # Names and ids share long prefixes, so keys that are sorted lead with their hash.
 HASHED_KEY = ["_hash", *KEY]
 
+# Names that a write uses along the way, and that a body therefore must not have.
+WORKING_COLUMNS = frozenset(
+    """_address _apart _at _count _elements _folder _hash _is_write _patches _slice _step _through
+    _winner""".split()
+)
+
 OPERATIONS = ("index", "create", "update", "upsert")
 
 

@@ -8,7 +8,7 @@ class DocsheafError(Exception):
 
 
 class SettingsError(DocsheafError, ValueError):
-    """An option, pattern or field name makes no sense. Raised before any data is read."""
+    """An option, pattern or field name makes no sense."""
 
 
 class TypeConflictError(DocsheafError):
@@ -27,8 +27,8 @@ class RejectedRowError(DocsheafError):
     """A row cannot be written and the policy is to abort. Nothing has been written."""
 
 
-class MissingFieldError(DocsheafError):
-    """A strict field audit found a requested field that no document has."""
+class MissingFieldError(SettingsError):
+    """No document has a requested field, and the policy is strict."""
 
 
 class SnapshotError(DocsheafError):

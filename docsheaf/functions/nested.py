@@ -5,7 +5,8 @@ A path joins field names with dots. Array elements have the path of their array.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,10 +42,12 @@ def leaf_types(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.
 
 
 def fields_along(schema: T.StructType, path: str) -> list[T.StructField]:
-    """The fields that a path steps through. A top-level name that holds dots is also found."""
+    """The fields, or keys of maps, that a path steps through. A top-level name may hold dots."""
     fields: list[T.StructField] = []
     parent: T.DataType = schema
     for name in [path] if path in schema.names else path.split("."):
+        if isinstance(parent, T.MapType):
+            parent = T.StructType([T.StructField(name, parent.valueType)])
         if not isinstance(parent, T.StructType) or name not in parent.names:
             raise SettingsError(f"no field {path!r} among the columns {', '.join(schema.names)}")
         fields.append(parent[name])
@@ -52,6 +55,19 @@ def fields_along(schema: T.StructType, path: str) -> list[T.StructField]:
     return fields
 
 
+def members_at(values: Mapping[tuple[str, ...], Column]) -> list[Column]:
+    """The members of an object that holds each value at its path, given as a tuple of names."""
+    nested: dict[str, dict] = defaultdict(dict)
+    for (name, *rest), value in values.items():
+        nested[name][tuple(rest)] = value
+    members = []
+    for name, below in nested.items():
+        if () in below and len(below) > 1:
+            raise SettingsError(f"{name!r} cannot be both a value and an object")
+        members.append((below[()] if () in below else F.struct(*members_at(below))).alias(name))
+    return members
+
+
 def check_same_kinds(left: T.DataType, right: T.DataType, path: str = "") -> None:
     """Refuse two types that cannot merge without loss. Structs may differ, and numbers widen.
 

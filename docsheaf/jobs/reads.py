@@ -60,9 +60,10 @@ def read_discovered_schema(
     A field keeps its type even if up to a tenth of its values are dirt. Those values read as null,
     and ``bad_fields`` names them for each document.
     """
-    documents = hits.in_pattern(stored_documents(spark, data_dir, spread=True), resource)
+    selected = hits.in_pattern(stored_documents(spark, data_dir, spread=True), resource)
+    documents = selected.select(*metadata(*KEY), "_source")
     return read_typed(
-        documents.select(*metadata(*KEY), "_source"),
+        documents,
         discovery.schema_of(documents),
         coercion=Coercion(anything_as_text=True),
         bad_fields_as="bad_fields",

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from difflib import get_close_matches
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsheaf.errors import MissingFieldError, check_choice
 from docsheaf.functions.columns import or_empty
 from docsheaf.functions.json_trees import document_fields
+from docsheaf.functions.nested import leaf_types
 from docsheaf.operators.hits import skip_other_indices
 from docsheaf.runtime import checkpointed
 
@@ -75,13 +78,17 @@ def audit_fields(documents: DataFrame, requests: DataFrame, policy: str = "warn"
     )
     missing = audit.where(F.col("status") == "missing").orderBy("_index", "field_path")
     examples = missing.take(_FIELDS_IN_MESSAGE + 1)
-    report_missing_fields(
-        {f"{row.field_path!r} in {row['_index']}": row.suggestions for row in examples}, policy
-    )
+    _report({f"{row.field_path!r} in {row['_index']}": row.suggestions for row in examples}, policy)
     return audit
 
 
-def report_missing_fields(suggestions: Mapping[str, list[str]], policy: str) -> None:
+def report_unknown_path(schema: T.StructType, path: str, policy: str) -> None:
+    """Apply the policy to a path that a schema lacks, naming similar ones."""
+    similar = get_close_matches(path, [leaf for leaf, _ in leaf_types(schema)])
+    _report({repr(path): similar}, policy)
+
+
+def _report(suggestions: Mapping[str, list[str]], policy: str) -> None:
     """Log or fail, as the policy says, if there are missing fields."""
     if not suggestions or policy == "ignore":
         return

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from difflib import get_close_matches
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from docsheaf.functions import nested, text
 from docsheaf.functions.columns import column
 from docsheaf.functions.json_trees import prune_json
 from docsheaf.functions.patterns import FieldFilter
-from docsheaf.operators.audit import MISSING_FIELD_POLICIES, report_missing_fields
+from docsheaf.operators.audit import MISSING_FIELD_POLICIES, report_unknown_path
 
 Converter = Callable[[Column], Column]
 
@@ -53,24 +52,14 @@ class FieldNames:
 
     def document_members(self, columns: Iterable[str]) -> list[Column]:
         """The columns under their document names. Dotted aliases build nested objects."""
-        tree: dict = {}
+        values = {}
         for name in columns:
             path = self.path_of(name)
-            *parents, leaf = path.split(".") if name in self.aliases else [path]
-            branch = tree
-            for parent in parents:
-                branch = branch.setdefault(parent, {}) if isinstance(branch, dict) else branch
-            if not isinstance(branch, dict) or leaf in branch:
+            steps = tuple(path.split(".")) if name in self.aliases else (path,)
+            if steps in values:
                 raise SettingsError(f"more than one column is mapped to {path!r}")
-            branch[leaf] = column(name)
-        return _members(tree)
-
-
-def _members(tree: dict) -> list[Column]:
-    return [
-        (F.struct(*_members(value)) if isinstance(value, dict) else value).alias(name)
-        for name, value in tree.items()
-    ]
+            values[steps] = column(name)
+        return nested.members_at(values)
 
 
 def select_fields(
@@ -93,8 +82,7 @@ def select_fields(
             top, *below = nested.fields_along(documents.schema, path)
             value = reduce(lambda parent, step: parent[step.name], below, column(top.name))
         except SettingsError:
-            known = [leaf for leaf, _ in nested.leaf_types(documents.schema)]
-            report_missing_fields({repr(path): get_close_matches(path, known)}, on_missing)
+            report_unknown_path(documents.schema, path, on_missing)
             value = F.lit(None).cast("string")
         selected.append(value.alias(name))
     return documents.select(*reserved_columns(documents), *selected)

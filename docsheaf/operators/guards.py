@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import check_choice
-from docsheaf.functions.columns import column_or
+from docsheaf.functions.columns import column, column_or
 from docsheaf.operators.hot_keys import plan_slices
 from docsheaf.operators.merges import without_copies
 from docsheaf.operators.rejects import reject
@@ -149,9 +149,14 @@ def _scan_increments(rows: DataFrame, history: list[str]) -> DataFrame:
         through.alias("through"),
     )
     in_order = dict.fromkeys([*history, "_slice", "_seq"])
-    steps = rows.where(F.isnotnull("_version")).withColumn("_step", step)
-    schema = T.StructType([*rows.schema, T.StructField("_found_version", T.LongType())])
-    return steps.sortWithinPartitions(*in_order).mapInArrow(_take_steps, schema)
+    steps = (
+        rows.where(F.isnotnull("_version"))
+        .withColumn("_step", step)
+        .sortWithinPartitions(*in_order)
+        .select(F.struct(*map(column, rows.columns)).alias("row"), "_step")
+    )
+    schema = T.StructType([steps.schema["row"], T.StructField("_found_version", T.LongType())])
+    return steps.mapInArrow(_take_steps, schema).select("row.*", "_found_version")
 
 
 def _take_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

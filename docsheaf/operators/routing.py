@@ -95,6 +95,8 @@ class TypedValue:
     def integer(self) -> Column:
         if isinstance(self.data_type, T.IntegralType):
             return self.value.cast("long")
+        if isinstance(self.data_type, dates.DATE_TYPES):
+            return F.unix_micros(self.instant)
         return text.to_integer(self.identifier)
 
 

@@ -8,8 +8,10 @@ document, and how to apply that summary, so Spark can combine writes before it s
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from docsheaf.functions.coercion import Coercion
 from docsheaf.functions.columns import as_schema, column, column_or, let, or_empty
 from docsheaf.functions.encoding import LOSSLESS_JSON
 from docsheaf.functions.json_values import Json
-from docsheaf.functions.nested import fields_along
+from docsheaf.functions.nested import fields_along, members_at
 from docsheaf.operators.merges import Update, with_patches_applied, without_copies
 from docsheaf.operators.relations import union_all
 from docsheaf.operators.routing import FieldSpec, RowValues
@@ -36,7 +38,7 @@ class Rule:
         summarize: An aggregate, given the parameter and the order of each write. It must pass
             over rows in which both are null.
         apply: The new value, given the old one and the summary.
-        per_element: The parameter is an array, and ``summarize`` gets its elements one by one.
+        per_element: If the parameter is an array, ``summarize`` gets its elements one by one.
     """
 
     param: str
@@ -71,7 +73,7 @@ def least(param: str) -> Rule:
 
 
 def union(param: str) -> Rule:
-    """Add the elements of an array parameter to a sorted set. Nulls are dropped."""
+    """Add the parameter, or its elements, to a sorted set. Nulls are dropped."""
 
     def apply(old: Column, added: Column) -> Column:
         return F.sort_array(F.array_compact(F.array_union(or_empty(old), added)))
@@ -84,7 +86,7 @@ RULES = {rule.__name__: rule for rule in (add, assign, greatest, least, union)}
 
 @dataclass(frozen=True)
 class Script:
-    """The rules of an update, by top-level field, and their parameters.
+    """The rules of an update, by the dotted path of their field, and their parameters.
 
     Attributes:
         params: Each parameter as a path into the incoming row or as a Column, such as ``lit(1)``.
@@ -118,7 +120,7 @@ class Script:
 
     def read_json(self, value: Json, name: str) -> Column:
         """A JSON value as the type of one of the fields that the rules change."""
-        [declared] = fields_along(as_schema(self.json_types), name)
+        declared = fields_along(as_schema(self.json_types), name)[-1]
         return Coercion(blank_as_null=False).read(value, declared.dataType)
 
 
@@ -142,29 +144,59 @@ def run_script(
         writes = writes.join(spent, ["_seq", *KEY], "left_anti")
         stored = union_all([stored, inserted])
 
-    listed = sorted({rule.param for rule in script.rules.values() if rule.per_element})
+    params = writes.schema["_params"].dataType
+    arrays = {param.name for param in params if isinstance(param.dataType, T.ArrayType)}
+    listed = sorted({rule.param for rule in script.rules.values() if rule.per_element} & arrays)
     update = Update(stored, _row_per_element(writes, listed) if listed else writes)
-    summaries = {}
-    for name, rule in script.rules.items():
-        param = F.col("_elements" if rule.per_element else "_params")[rule.param]
-        summaries[name] = update.aggregate(rule.summarize(param, F.col("_seq")))
-
-    def new_value(name: str, old: Column) -> Column:
-        return F.when(update.applies, script.rules[name].apply(old, summaries[name])).otherwise(old)
-
+    changes = {}
+    for path, rule in script.rules.items():
+        source = "_elements" if rule.per_element and rule.param in listed else "_params"
+        summary = update.aggregate(rule.summarize(F.col(source)[rule.param], F.col("_seq")))
+        changes[path] = partial(_changed, rule, summary, update.applies)
     if script.json_types is None:
-        values = {name: new_value(name, update.old(name)) for name in script.rules}
-        return update.result(values, upsert=False)
+        return update.result(_changed_columns(update, changes), upsert=False)
 
     def patch(document: Column) -> Column:
-        old = {name: script.read_json(Json(document)[name], name) for name in script.rules}
-        members = (new_value(name, value).alias(name) for name, value in old.items())
+        old = {path: script.read_json(Json(document).at(path), path) for path in changes}
+        members = members_at({tuple(path.split(".")): changes[path](old[path]) for path in old})
         return F.array(F.to_json(F.struct(*members), LOSSLESS_JSON))
 
     patches = F.when(update.applies, let(F.try_parse_json(update.old("_source")), patch))
     return with_patches_applied(update.result({"_patches": patches}, upsert=False))
 
 
+def _changed(rule: Rule, summary: Column, applies: Column, old: Column) -> Column:
+    return F.when(applies, rule.apply(old, summary)).otherwise(old)
+
+
+def _changed_columns(update: Update, changes: Mapping[str, Callable]) -> dict[str, Column]:
+    """The new top-level columns. Structs on the way to a changed field are created as needed."""
+
+    def changed_members(old: dict[str, Column], types: T.StructType, below: Mapping) -> dict:
+        nested: dict[str, dict] = defaultdict(dict)
+        for path, change in below.items():
+            name, _, rest = (path, "", "") if path in old else path.partition(".")
+            nested[name][rest] = change
+        return {
+            name: changed(old.get(name, F.lit(None)), types[name] if name in old else None, inner)
+            for name, inner in nested.items()
+        }
+
+    def changed(old: Column, field: T.StructField | None, below: Mapping) -> Column:
+        if "" in below:
+            return below[""](old)
+        types = field.dataType if field else T.StructType()
+        if not isinstance(types, T.StructType):
+            raise SettingsError(f"a rule cannot reach into {field.name!r}, which is no struct")
+        members = {name: old[name] for name in types.names}
+        members |= changed_members(members, types, below)
+        struct = F.struct(*(value.alias(name) for name, value in members.items()))
+        return F.when(update.applies | old.isNotNull(), struct)
+
+    columns = {name: column(name) for name in update.stored.columns}
+    return changed_members(columns, update.stored.schema, changes)
+
+
 def _inserts(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The first write to each id that is not stored."""
     firsts = [F.min_by(column(name), "_seq").alias(name) for name in writes.drop(*KEY).columns]

@@ -34,6 +34,7 @@ from docsheaf.functions.columns import all_labels, all_of, any_of, column
 from docsheaf.functions.dates import DATE_TYPES
 from docsheaf.functions.nested import element_type, fields_along, leaf_types
 from docsheaf.functions.text import INTEGER_PATTERN, JSON_NUMBER_PATTERN
+from docsheaf.operators.audit import report_unknown_path
 
 FILTER_MODES = ("sql", "search", "both", "strict")
 FILTER_OPERATORS = ("equals", "in", "starts_with", "ends_with", "contains")
@@ -48,20 +49,17 @@ class Field:
 
     Attributes:
         value: A column, of type ``data_type``.
-        steps: Field names that lead from the column to the values, through any arrays.
+        steps: The fields that lead from the column to the values, through any arrays.
     """
 
     value: Column
     data_type: T.DataType = T.StringType()
     analyzer: Analyzer = STANDARD
-    steps: tuple[str, ...] = ()
+    steps: tuple[T.StructField, ...] = ()
 
     @property
     def value_type(self) -> T.DataType:
-        found = element_type(self.data_type)
-        for step in self.steps:
-            found = element_type(found[step].dataType)
-        return found
+        return element_type(self.steps[-1].dataType if self.steps else self.data_type)
 
     @property
     def is_text(self) -> bool:
@@ -156,6 +154,8 @@ class SearchFields:
     Args:
         keywords: Text fields that are searched as a whole instead of word by word.
         analyzers: Analyzer names for text fields that do not use the standard one.
+        on_missing: A path that the documents lack is an error under ``strict``. Under ``warn``
+            and ``ignore`` it is a field without values.
     """
 
     def __init__(
@@ -163,15 +163,21 @@ class SearchFields:
         documents: DataFrame,
         keywords: Iterable[str] = (),
         analyzers: Mapping[str, str] | None = None,
+        on_missing: str = "strict",
     ):
+        self._on_missing = on_missing
         self._schema = documents.schema
         names = {**dict.fromkeys(keywords, "keyword"), **(analyzers or {})}
         self._analyzers = {path: analyzer_named(name) for path, name in names.items()}
 
     def __getitem__(self, path: str) -> Field:
-        top, *below = fields_along(self._schema, path)
+        try:
+            top, *below = fields_along(self._schema, path)
+        except SettingsError:
+            report_unknown_path(self._schema, path, self._on_missing)
+            return Field(F.lit(None).cast("string"))
         analyzer = self._analyzers.get(path, STANDARD)
-        return Field(column(top.name), top.dataType, analyzer, tuple(step.name for step in below))
+        return Field(column(top.name), top.dataType, analyzer, tuple(below))
 
     def free_text(
         self,
@@ -297,14 +303,17 @@ def sql_filter(field: Field, operator: str, argument: object, mode: str = "both"
 
 
 def _any_value(
-    value: Column, data_type: T.DataType, steps: Sequence[str], test: Callable[[Column], Column]
+    value: Column,
+    data_type: T.DataType,
+    steps: Sequence[T.StructField],
+    test: Callable[[Column], Column],
 ) -> Column:
     # Guarding with isNotNull rules out a null result and, unlike coalesce, keeps the pushdown.
     if isinstance(data_type, T.ArrayType):
         inner = data_type.elementType
         return value.isNotNull() & F.exists(value, lambda one: _any_value(one, inner, steps, test))
     if steps:
-        return _any_value(value[steps[0]], data_type[steps[0]].dataType, steps[1:], test)
+        return _any_value(value[steps[0].name], steps[0].dataType, steps[1:], test)
     return value.isNotNull() & test(value)
 
 

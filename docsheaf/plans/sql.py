@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from dataclasses import replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import RESERVED
 from docsheaf.functions.columns import quoted
+from docsheaf.functions.encoding import Encoding
+from docsheaf.operators.hits import as_json
 from docsheaf.plans.loading import ReadOptions, load
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
@@ -27,6 +30,14 @@ class _Table(NamedTuple):
     read: ReadOptions
     write: WriteOptions
 
+    def insert(self, rows: DataFrame, mode: str) -> None:
+        """Save rows in the form that the resource has: typed, or as JSON."""
+        options = self.write
+        if "_source" in self.store.read(self.resource).columns:
+            rows = rows if "_source" in rows.columns else as_json(rows, encoding=Encoding("iso"))
+            options = replace(options, json="_source")
+        save(self.store, rows, self.resource, options, mode=mode)
+
 
 class SqlTables:
     """Temporary SQL tables over collections, which last until the ``with`` block ends.
@@ -79,7 +90,7 @@ class SqlTables:
         start, end = insert.span("name")
         result = self._spark.sql(statement[:start] + draft + statement[end:])
         mode = "overwrite" if insert["verb"].upper() == "OVERWRITE" else "append"
-        save(table.store, self._spark.table(draft), table.resource, table.write, mode=mode)
+        table.insert(self._spark.table(draft), mode)
         self.attach(insert["name"], *table)
         return result
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.documents import OPERATIONS, body_fields
+from docsheaf.documents import OPERATIONS, WORKING_COLUMNS, body_fields
 from docsheaf.errors import SettingsError, check_choice
 from docsheaf.functions.columns import column, first_label
 from docsheaf.functions.json_values import parse_objects
@@ -40,7 +40,7 @@ class WriteOptions:
         side_metadata: A column outside the body whose values override the mapped ones.
         version_type: How a mapped version is compared; see :func:`guards.check_versions`.
             Without a mapped version, one in the side metadata is only recorded.
-        order: An integer column, unique per document, that says in which order writes apply. By
+        order: An integer or time column, unique per document, in whose order writes apply. By
             default they apply in the order of the DataFrame.
         redelivered: Rows with the same id and order are copies of one write and count once.
         late: The order also holds across saves, so a write that arrives after a newer one has
@@ -149,6 +149,8 @@ class WriteOptions:
 
         A ``_reason`` that the rows already have is kept, so that earlier steps can reject too.
         """
+        if taken := sorted(WORKING_COLUMNS.intersection(rows.columns)):
+            raise SettingsError(f"rename {', '.join(taken)}: writes use such columns themselves")
         outside = (self.side_metadata, self.json, self.json and "_source")
         body = [column(field.name) for field in body_fields(rows) if field.name not in outside]
         reasons = [F.col("_reason")] if "_reason" in rows.columns else []

@@ -40,6 +40,14 @@ def test_sql_inserts_follow_the_write_options_and_may_read_their_target(spark, s
     assert spark.catalog.listTables() == []
 
 
+def test_sql_inserts_into_a_json_resource_are_stored_as_json(spark, store):
+    save(store, frame(spark, "text string", ('{"a":1}',)), "i/t", WriteOptions(json="text"))
+    with SqlTables(spark) as tables:
+        tables.attach("items", store, "i/t")
+        tables.sql("INSERT INTO items SELECT a + 1 FROM items")
+    assert tuples(store.read(), "_source") == [('{"a":1}',), ('{"a":2}',)]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

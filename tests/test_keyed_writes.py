@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from docsheaf import Script, WriteOptions, save
+from docsheaf import Script, WriteOptions, load, save
 from docsheaf.documents import KEY
-from docsheaf.operators import relations
+from docsheaf.operators import hits, relations
 from docsheaf.operators.hot_keys import HOT_ROWS_SETTING, plan_slices
 from docsheaf.operators.scripts import add, assign, greatest, least, union
 from docsheaf.plans.saving import LARGE_BYTES_SETTING
@@ -206,6 +206,37 @@ def test_a_script_combines_several_rules_and_inserts_unknown_ids(spark, store):
     ]
 
 
+@pytest.mark.parametrize("as_json", [False, True])
+def test_a_script_reaches_nested_fields_of_typed_and_json_documents(spark, store, as_json):
+    def rows(*documents):
+        typed = frame(spark, "id int, box struct<n:int,own:int>, tag string", *documents)
+        return hits.as_json(typed) if as_json else typed
+
+    script = Script(
+        {"box.n": add("step"), "new.tags": union("tag")},
+        {"step": "<-2>", "tag": F.lit("x") if as_json else "tag"},
+        json_types="box struct<n:int>, new struct<tags:array<string>>" if as_json else None,
+    )
+    keyed = {"id": "id", "json": "_source" if as_json else None}
+    stored = rows((1, {"n": 5, "own": 6}, None), (2, None, None), (3, None, None))
+    save(store, stored, "i/t", WriteOptions(**keyed))
+    writes = rows((1, None, "x"), (1, None, "x"), (2, None, "x"))
+    save(store, writes, "i/t", WriteOptions("update", script=script, **keyed))
+    assert tuples(load(store, "i/t"), "id", "box", "new") == [
+        (1, {"n": 1, "own": 6}, {"tags": ["x"]}),
+        (2, {"n": -2, "own": None}, {"tags": ["x"]}),
+        (3, None, None),
+    ]
+
+
+def test_awkward_column_names_survive_a_version_check_ordered_by_time(spark, store):
+    rows = spark.sql("SELECT map('id', '7') AS `a``b`, 1 AS `c.d`, timestamp'2024-01-01' AS at")
+    save(store, rows, "i/t", WriteOptions(id="a`b.id"))
+    locking = WriteOptions(id="a`b.id", order="at", version="c.d", version_type="internal")
+    stored = save(store, rows, "i/t", locking).read()
+    assert tuples(stored, "_id", "_version", "`c.d`") == [("7", 2, 1)]
+
+
 def test_an_overflowing_counter_fails_and_leaves_the_old_state(spark, store, set_conf):
     set_conf("spark.sql.ansi.enabled", False)
     row = frame(spark, "seq bigint, id int, n bigint", (0, 1, 2**63 - 1))

@@ -58,6 +58,12 @@ def test_discovery_copes_with_awkward_and_countless_names(spark):
         Discovery(max_fields=3).schema_of(documents)
 
 
+def test_members_do_not_displace_metadata_and_unknown_fields_match_nothing(spark):
+    options = ReadOptions(query=lambda fields: ~fields["never"].term("x"))
+    found = options.apply(json_documents(spark, '{"_id":"inner","N":3}'))
+    assert tuples(found, "_id", "_id_2", "n", "N_2") == [("0", "inner", 0, 3)]
+
+
 @pytest.mark.parametrize("max_inline", [0, 100])
 def test_misfits_are_found_against_an_earlier_mapping(spark, max_inline):
     texts = ['{"a":"x","b":[1,"one"]}', '{"a":{"c":1},"kept":"x"}', '{"b":"2","kept":true}', "[]"]

@@ -47,6 +47,11 @@ def test_bad_options_are_refused(spark, store, options):
         save(store, frame(spark, ROWS, (1, "a")), "i/t", WriteOptions(**options))
 
 
+def test_a_column_that_a_write_would_lose_is_refused(spark, store):
+    with pytest.raises(SettingsError, match="_folder"):
+        save(store, frame(spark, "_folder string", ("inbox",)), "i/t")
+
+
 def test_a_script_needs_all_its_parameters():
     with pytest.raises(SettingsError, match="step"):
         Script({"n": add("step")}, {"other": "n"})
