@@ -17,7 +17,7 @@ from docsheaf.operators.rejects import accepted_only, fail_on_rejected, reject
 from docsheaf.operators.relations import fits_broadcast, union_all
 from docsheaf.operators.routing import Target, fixed_resource
 from docsheaf.plans.merging import apply_writes
-from docsheaf.plans.write_options import WriteOptions
+from docsheaf.plans.write_options import WriteOptions, without_positions
 from docsheaf.resources import Resource, in_resources
 from docsheaf.runtime import cached, checkpointed
 from docsheaf.sources.catalog import Part
@@ -66,9 +66,9 @@ def save(
     """Write rows to the resources that a target names.
 
     The save takes effect whole or not at all, and ``rows`` may be read from the target itself.
-    Resources that get no rows are not touched. Appends and replacements write documents and
-    quarantine in one pass; updates, version checks and the ``abort`` policy read the rows more
-    than once, so persist them if they are costly to compute.
+    Resources that get no rows are not touched. Appends and ordered replacements write documents
+    and quarantine in one pass. Other writes and the ``abort`` policy read the rows more than once,
+    so persist them if they are costly to compute.
 
     Args:
         target: ``index/type``, possibly with ``{field}`` placeholders, or a ``Route``.
@@ -104,7 +104,8 @@ def save(
             change = _plan_change(store, old, writes, options)
         if options.on_reject == "abort":
             fail_on_rejected(change.rows)
-        staged = store.stage(change.rows, fixed_resource(target), options.max_docs_per_file)
+        documents = change.rows if options.order else without_positions(change.rows)
+        staged = store.stage(documents, fixed_resource(target), options.max_docs_per_file)
 
     parts = [part._replace(is_recent=change.is_recent) for part in staged.parts]
     store.publish(staged._replace(parts=parts), change.replaces, progress)
@@ -114,8 +115,8 @@ def save(
 
 
 def report_rejects(store: Store, folders: list[str], policy: str) -> None:
-    for folder in folders if policy == "warn" else []:
-        log.warning("rejected rows are quarantined in %s", store.root / folder)
+    if folders and policy == "warn":
+        log.warning("rejected rows are quarantined in %s", store.root / folders[0])
 
 
 class _Change(NamedTuple):
@@ -158,6 +159,7 @@ def _rows_from(
 def _plan_change(
     store: Store, old: list[Part], writes: DataFrame, options: WriteOptions
 ) -> _Change:
+    """Merge writes into existing parts, rewriting and shuffling as little of them as possible."""
     if not old:
         return _Change(_rows_from(store, None, writes, options), [])
     stored = store.read_parts(old)
@@ -171,7 +173,8 @@ def _plan_change(
         is_recent = options.incremental and _size(store, recent) <= MAX_RECENT_SHARE * total_bytes
         if are_few or is_recent:
             # Documents without writes bypass the merge, and with it the shuffle.
-            keys, rewritten = F.broadcast(keys) if are_few else keys, recent if is_recent else old
+            keys = F.broadcast(keys) if are_few else keys
+            rewritten = recent if is_recent else old
             changed = apply_writes(stored.join(keys, KEY, "left_semi"), writes, options)
             unchanged = store.read_parts(rewritten).join(keys, KEY, "left_anti")
             return _Change(union_all([changed, unchanged]), rewritten, is_recent)

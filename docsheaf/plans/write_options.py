@@ -27,6 +27,9 @@ from docsheaf.operators.routing import (
 )
 from docsheaf.operators.scripts import Script
 
+# The values of _seq that number the rows of a save without an order; far below any real order.
+_POSITIONS = range(-(2**63), -(2**63) + 2**60)
+
 
 @dataclass(frozen=True, eq=False)
 class WriteOptions:
@@ -94,22 +97,22 @@ class WriteOptions:
         check_choice("reject policy", self.on_reject, REJECT_POLICIES)
         is_internal = self.is_versioned and self.version_type == "internal"
         is_simple_update = not (self.script or self.skip_nulls or self.json or self.is_versioned)
-        conflicts = {
-            f"{self.operation} needs an id mapping": self.is_update and not self.is_keyed,
-            "a version needs an id mapping": self.is_versioned and not self.is_keyed,
-            "create cannot name a stored version": self.operation == "create" and is_internal,
-            "a script needs the operation update or upsert": self.script and not self.is_update,
-            "a script needs json_types exactly if the rows are JSON": self.script
-            and bool(self.json) != bool(self.script.json_types),
-            "skip_nulls needs typed rows": self.skip_nulls and self.json,
-            "redelivered and late need an id mapping and an order": (self.redelivered or self.late)
-            and not (self.is_keyed and self.order),
-            "the result of these writes depends on their arrival, so they cannot be late": self.late
-            and (is_internal or (self.is_update and not is_simple_update)),
-        }
-        for message, is_violated in conflicts.items():
-            if is_violated:
-                raise SettingsError(message)
+        if self.is_update and not self.is_keyed:
+            raise SettingsError(f"{self.operation} needs an id mapping")
+        if self.is_versioned and not self.is_keyed:
+            raise SettingsError("a version needs an id mapping")
+        if self.operation == "create" and is_internal:
+            raise SettingsError("create cannot name a stored version")
+        if self.script and not self.is_update:
+            raise SettingsError("a script needs the operation update or upsert")
+        if self.script and bool(self.json) != bool(self.script.json_types):
+            raise SettingsError("a script needs json_types exactly if the rows are JSON")
+        if self.skip_nulls and self.json:
+            raise SettingsError("skip_nulls needs typed rows")
+        if (self.redelivered or self.late) and not (self.is_keyed and self.order):
+            raise SettingsError("redelivered and late need an id mapping and an order")
+        if self.late and (is_internal or (self.is_update and not is_simple_update)):
+            raise SettingsError("these writes cannot be late: their result depends on arrival")
 
     @property
     def is_keyed(self) -> bool:
@@ -151,7 +154,7 @@ class WriteOptions:
         """
         if taken := sorted(WORKING_COLUMNS.intersection(rows.columns)):
             raise SettingsError(f"rename {', '.join(taken)}: writes use such columns themselves")
-        outside = (self.side_metadata, self.json, self.json and "_source")
+        outside = [self.side_metadata, *([self.json, "_source"] if self.json else [])]
         body = [column(field.name) for field in body_fields(rows) if field.name not in outside]
         reasons = [F.col("_reason")] if "_reason" in rows.columns else []
         document = None
@@ -205,6 +208,10 @@ class WriteOptions:
     def _sequence(self, values: RowValues) -> Column:
         if self.order:
             return values.column(self.order).integer
-        if self.is_keyed and not self.unique_ids:
-            return F.monotonically_increasing_id()
-        return F.lit(0 if self.is_keyed else None).cast("long")
+        position = F.lit(0) if self.unique_ids else F.monotonically_increasing_id()
+        return position + _POSITIONS.start if self.is_keyed else F.lit(None).cast("long")
+
+
+def without_positions(documents: DataFrame) -> DataFrame:
+    """Forget row positions that stood in for an order. They mean nothing to a later save."""
+    return documents.withColumn("_seq", F.when(F.col("_seq") >= _POSITIONS.stop, F.col("_seq")))

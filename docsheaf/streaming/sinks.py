@@ -14,9 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from docsheaf.operators.routing import Target, fixed_resource
+from docsheaf.operators.routing import Target
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
+from docsheaf.resources import ResourceTemplate
+from docsheaf.runtime import checkpointed
 from docsheaf.sources.locations import Location
 from docsheaf.sources.store import Store
 
@@ -46,7 +48,8 @@ class StoreSink:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
-        fixed_resource(self.target)
+        if isinstance(self.target, str):
+            ResourceTemplate.parse(self.target)
 
     @property
     def checkpoint(self) -> Location:
@@ -75,6 +78,9 @@ class StoreSink:
         max_docs = self.flush_size or self.options.max_docs_per_file
         options = replace(self.options, incremental=True, max_docs_per_file=max_docs)
         rows = self.prepare(batch) if self.prepare else batch
+        if self.prepare and options.reads_history:
+            # Such a save reads its rows several times, and should not prepare them as often.
+            rows = checkpointed(rows)
         save(self.store, rows, self.target, options, progress={stream_id: batch_id})
 
 

@@ -254,6 +254,13 @@ def test_without_an_order_column_rows_apply_as_they_come(spark, store, operation
     assert tuples(saved.read(), "name") == [(kept,)]
 
 
+def test_a_load_without_an_order_does_not_outrank_later_ordered_writes(spark, store):
+    save(store, spark.range(0, 4, 1, 4).withColumn("n", F.lit(0)), "i/t", WriteOptions(id="id"))
+    write = frame(spark, "seq bigint, id bigint, n int", (1, 3, 7))
+    stored = save(store, write, "i/t", WriteOptions("upsert", late=True, **KEYED)).read()
+    assert tuples(stored.where("id > 1"), "id", "n", "_seq") == [(2, 0, None), (3, 7, 1)]
+
+
 def test_a_partial_update_can_be_guarded_by_a_version(spark, store):
     store_at_version_3(spark, store)
     writes = [(1, 0, 3, "a"), (2, 0, 3, "stale"), (3, 0, 4, "b"), (4, 77, 1, "unknown")]
