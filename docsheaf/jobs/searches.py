@@ -25,9 +25,9 @@ from docsheaf.operators.search import (
 
 # For each language code: the analyzer to use and the text to search for.
 LANGUAGE_SEARCHES = {
-    "de": ("german", "die Lichte und das Tausche"),
+    "de": ("german", "die Einheiten und der Verein"),
     "en": ("english", "the things on a hero"),
-    "es": ("spanish", "las bocas de la taza"),
+    "es": ("spanish", "las raciones de la gata"),
     "fr": ("french", "les eaux de la vie"),
 }
 

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large and skewed data."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from docsheaf import WriteOptions, save
@@ -54,3 +55,17 @@ def test_pages_of_a_hot_key_stay_near_their_size(spark):
     pages = cogroup_in_pages({"bag": rows}, "key", 300).where("key IS NULL")
     sizes = [size for (size,) in tuples(pages, F.array_size("bag"))]
     assert len(sizes) == 10 and sum(sizes) == 3_000 and max(sizes) < 400
+
+
+@pytest.mark.parametrize("target, key", [("i/t", None), ("i/{kind}", None), ("i/{kind}", "id")])
+def test_tasks_that_fail_halfway_neither_lose_nor_double_documents(spark, store, target, key):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 30_000, 1, 2).withColumn("kind", F.col("id") % 3)
+    flaky = rows.mapInArrow(dies_on_first_attempt, rows.schema)
+    stored = save(store, flaky, target, WriteOptions(id=key, on_reject="ignore")).read()
+    counts = stored.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("_id"))
+    assert tuples(counts) == [(30_000, 30_000, 30_000)]
