@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import batched, chain, groupby, repeat
+from json.encoder import encode_basestring_ascii
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -245,8 +246,10 @@ def _storable(path: str) -> str:
 
 
 def _dump(value: object) -> str:
+    if type(value) is str:
+        return encode_basestring_ascii(value)
     if type(value) is dict:
-        members = [f"{json.dumps(name)}:{_dump(member)}" for name, member in value.items()]
+        members = [f"{_dump(name)}:{_dump(member)}" for name, member in value.items()]
         return "{" + ",".join(members) + "}"
     if type(value) is list:
         return "[" + ",".join([_dump(element) for element in value]) + "]"

@@ -11,7 +11,6 @@ from docsheaf.operators.rejects import original_rows
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.resources import resource_name
-from docsheaf.runtime import cached
 from docsheaf.sources.delimited import Delimited
 
 ARTIST_EXPORT = Delimited(cells="\t", elements=",", keys=":")
@@ -102,13 +101,13 @@ def load_json_auto_mapping(
     """
     store = open_store(spark, out_dir)
     known = None if store.is_empty("mappings/logs") else store.read("mappings/logs")
-    lines = log_documents(spark, data_dir).select("line_id", "_source")
-    with cached(with_fields(lines)) as scanned:
-        derived = first_value_mapping(scanned, "line_id", known)
-        mapping = save(store, derived, "mappings/logs", mode="overwrite").read()
-        reason = F.when(F.isnull("misfits"), "bad_json").when(F.array_size("misfits") > 0, "misfit")
-        checked = with_misfits(scanned, mapping, "line_id").withColumn("_reason", reason)
-        saved = save(store, checked, "logs/mapped", WriteOptions(on_reject="warn"))
+    # The documents are walked twice. A cache would save little and be larger than the feed.
+    scanned = with_fields(log_documents(spark, data_dir).select("line_id", "_source"))
+    derived = first_value_mapping(scanned, "line_id", known)
+    mapping = save(store, derived, "mappings/logs", mode="overwrite").read()
+    reason = F.when(F.isnull("misfits"), "bad_json").when(F.array_size("misfits") > 0, "misfit")
+    checked = with_misfits(scanned, mapping, "line_id").withColumn("_reason", reason)
+    saved = save(store, checked, "logs/mapped", WriteOptions(on_reject="warn"))
 
     def verdicts(rows: DataFrame, accepted: bool) -> DataFrame:
         return rows.select("line_id", F.lit(accepted).alias("accepted"), "misfits")

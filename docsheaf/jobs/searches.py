@@ -12,15 +12,14 @@ from docsheaf.functions.analysis import Stemming
 from docsheaf.functions.columns import computed_once
 from docsheaf.functions.languages import LANGUAGES
 from docsheaf.jobs.tables import read_table
+from docsheaf.operators.filter_modes import FILTER_MODES, sql_filter
 from docsheaf.operators.search import (
-    FILTER_MODES,
     SearchFields,
     count_matching,
     match_all,
     matched_names,
     multi_search,
     search,
-    sql_filter,
 )
 
 # For each language code: the analyzer to use and the text to search for.

@@ -35,8 +35,8 @@ def stream_search_fields(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "me"
 ) -> DataFrame:
     """Stream the media with a title word that starts a certain way, whole and as named fields."""
-    media = in_pattern(as_documents(stream_table(spark, data_dir, "doc_store")), "media-*")
-    parsed, document = parse_objects(media)
+    documents = as_documents(stream_table(spark, data_dir, "doc_store", spread=True))
+    parsed, document = parse_objects(in_pattern(documents, "media-*"))
     hits = parsed.where(Field(document["title"].string).prefix(prefix)).select(
         *metadata(*KEY),
         F.col("_source").alias("doc"),
@@ -53,7 +53,8 @@ def stream_append_batches(
     flush_interval: str = "100 milliseconds",
 ) -> DataFrame:
     """Land the log lines unparsed, in flushes that are bounded by size and by time."""
-    store, lines = open_store(spark, out_dir), stream_table(spark, data_dir, "log_feed", True)
+    store = open_store(spark, out_dir)
+    lines = stream_table(spark, data_dir, "log_feed", spread=True)
     StoreSink(store, "logs/raw", flush_size=flush_size, flush_interval=flush_interval).drain(lines)
     stored = store.read("logs/raw", expect=lines.schema, file_column="flush_id")
     return stored.select(*lines.columns, "flush_id")
@@ -132,7 +133,8 @@ def stream_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, on_reject: str = "warn"
 ) -> DataFrame:
     """Pass sound patches on, and keep the stream running by setting the others aside."""
-    store, patches = open_store(spark, out_dir), stream_table(spark, data_dir, "doc_patches")
+    store = open_store(spark, out_dir)
+    patches = stream_table(spark, data_dir, "doc_patches", spread=True)
     missing_id = F.when(empty_to_null(F.col("doc_id")).isNull(), "missing_id")
     options = WriteOptions(json="patch_json", on_reject=on_reject)
     StoreSink(store, "patches/passed", options).drain(patches.withColumn("_reason", missing_id))

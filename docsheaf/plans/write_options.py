@@ -47,7 +47,7 @@ class WriteOptions:
             default they apply in the order of the DataFrame.
         redelivered: Rows with the same id and order are copies of one write and count once.
         late: The order also holds across saves, so a write that arrives after a newer one has
-            lost. Such writes are passed over, not rejected.
+            lost. Such writes are passed over, not rejected, and need not add to the version.
         unique_ids: A promise that no id occurs twice, which spares a first load its shuffle.
         json: A column of ready-made JSON, as text or UTF-8 bytes, to be stored unchanged in
             ``_source``. Paths then lead into the JSON.

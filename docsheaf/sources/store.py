@@ -15,7 +15,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
-from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +30,10 @@ from docsheaf.operators.relations import union_all
 from docsheaf.resources import ALL_INDICES, Resource, ResourcePattern
 from docsheaf.sources.catalog import CatalogFolder, Part
 from docsheaf.sources.locations import Location
+from docsheaf.sources.placement import REJECTED_FOLDER, folder_name, parse_folder_name, placed
 
 Selection = str | Resource | Iterable[Resource]
 
-_MAX_FOLDER_NAME = 200
-_REJECTED = "rejected"
-
 
 class Staged(NamedTuple):
     """Folders that are written but not yet in the catalog."""
@@ -141,7 +138,7 @@ class Store:
 
     def quarantine(self, rows: DataFrame) -> list[str]:
         """Set aside those of the rows that are rejected, and return the folders that hold them."""
-        folders = self._write(rejected_only(rows), F.lit(_REJECTED))
+        folders = self._write(rejected_only(rows), F.lit(REJECTED_FOLDER))
         self.publish(Staged([], folders))
         return folders
 
@@ -214,10 +211,10 @@ class Store:
         else:
             documents = documents.hint("rebalance", "_index", "_type")
         shards = self.catalog.latest().shards if shards is None else shards
-        documents = _completed(documents, shards)
+        documents = placed(documents, shards)
         schema = documents.drop(*REJECTION).schema.toNullable()
-        folders = self._write(documents, _folder_name(documents), max_docs_per_file)
-        rejects = [folder for folder in folders if folder.endswith(f"={_REJECTED}")]
+        folders = self._write(documents, folder_name(documents), max_docs_per_file)
+        rejects = [folder for folder in folders if folder.endswith(f"={REJECTED_FOLDER}")]
         accepted = [folder for folder in folders if folder not in rejects]
         return Staged([self._part_in(one, schema.json()) for one in accepted], rejects, schema)
 
@@ -261,13 +258,11 @@ class Store:
         return [f"{write}/{name}" for name in names if name.startswith("_folder=")]
 
     def _part_in(self, folder: str, schema: str) -> Part:
-        index, type_name, *shard = folder.partition("_folder=")[2].split("@")
-        if index == "~":
+        resource, shard = parse_folder_name(folder.partition("_folder=")[2])
+        if resource is None:
             sample = self.spark.read.parquet(str(self.root / folder))
             resource = sample.select("_index", "_type").first()
-        else:
-            resource = [unquote_plus(name.replace("~", "%")) for name in (index, type_name)]
-        return Part(*resource, schema, folder, *map(int, shard))
+        return Part(*resource, schema, folder, shard)
 
     def _scan(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
         groups = self.folders_by_schema(parts)
@@ -294,42 +289,3 @@ class Store:
         for part in parts:
             groups[part.schema] += [part.folder] if part.folder else []
         return [(T.StructType.fromJson(json.loads(text)), groups[text]) for text in groups]
-
-
-def _completed(documents: DataFrame, shards: dict[str, int]) -> DataFrame:
-    """Fill in ids, versions and shards.
-
-    Random ids are drawn after the last shuffle. A task that is run again then redraws only the
-    ids of its own files, and cannot collide with rows that another task has written.
-    """
-    new_id = F.when(column_or(documents, "_reason", F.lit(None)).isNull(), F.uuid())
-    defaults = {"_id": new_id, "_version": F.lit(1).cast("long"), "_seq": F.expr("bigint(NULL)")}
-    completed = documents.drop("_shard").withColumns(
-        {name: column_or(documents, name, default) for name, default in defaults.items()}
-    )
-    if not shards:
-        return completed
-    by_index = F.map_from_arrays(F.lit(list(shards)), F.lit(list(shards.values())))
-    routing = column_or(documents, "_routing", column_or(documents, "_parent", F.col("_id")))
-    shard = F.pmod(F.xxhash64(routing), F.try_element_at(by_index, F.col("_index")))
-    return completed.withColumn("_shard", shard.cast("int"))
-
-
-def _folder_name(documents: DataFrame) -> Column:
-    """``index@type[@shard]``, percent-encoded with ``~`` so that it is safe on any file system.
-
-    Names too long for a folder give way to ``~@`` and their hash.
-    """
-
-    def encoded(name: str) -> Column:
-        escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-        return F.replace(escaped, F.lit("%"), F.lit("~"))
-
-    name = F.concat(encoded("_index"), F.lit("@"), encoded("_type"))
-    digest = F.concat(F.lit("~@"), F.sha2(name, 256))
-    name = F.when(F.length(name) > _MAX_FOLDER_NAME, digest).otherwise(name)
-    if "_shard" in documents.columns:
-        name = F.concat_ws("@", name, "_shard")
-    if "_reason" in documents.columns:
-        name = F.when(F.isnull("_reason"), name).otherwise(_REJECTED)
-    return name

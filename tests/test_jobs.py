@@ -48,6 +48,11 @@ def test_every_job_is_checked():
     assert set(JOBS) == {*SQL_FILES, *MODELS, *CHECKED_BY_PROPERTIES}
 
 
+def test_every_job_is_documented(pytestconfig):
+    guide = (pytestconfig.rootpath / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
 def test_job_matches_its_sql(name, result, data_dir):
     assert_same_rows(result(name), duckdb_records(data_dir, SQL_FILES[name].read_text("utf-8")))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from docsheaf import SearchFields
 from docsheaf.errors import SettingsError
 from docsheaf.functions.languages import LANGUAGES
-from docsheaf.operators.search import count_matching, multi_search, nested_hits, sql_filter
+from docsheaf.operators.filter_modes import sql_filter
+from docsheaf.operators.search import count_matching, multi_search, nested_hits
 from tests.helpers import frame, physical_plan, records, tuples, values
 from tests.plain_rules import tokens
 
