@@ -106,6 +106,7 @@ def limit_per_shard(
 def top_hits(documents: DataFrame, order: Sequence[str | Column], size: int) -> DataFrame:
     """The first ``size`` documents with their ``position`` from 1. Each task keeps only its top."""
     top = documents.orderBy(*order).limit(size)
+    # The window has no partition key, but it only ever sees the rows that the limit kept.
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

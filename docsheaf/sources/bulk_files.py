@@ -21,7 +21,8 @@ from docsheaf.runtime import cached, shuffle_partitions
 # Spark numbers the files of a folder with three digits, so more would not sort by name.
 _MAX_FILES_PER_FOLDER = 1_000
 _FILES_PER_LANE = 2
-_ORDER_TABLE = "_order"
+# The underscore hides this table from those who read the bulk files.
+_ORDER_TABLE = "_order/pairs"
 
 
 @dataclass(frozen=True, eq=False)
@@ -161,7 +162,7 @@ def read_bulk_files(spark: SparkSession, path: object, with_seq: bool = False) -
     if not with_seq:
         return found
     schema = "_seq bigint, batch string, file_no bigint, position int"
-    order = spark.read.schema(schema).parquet(f"{path}/{_ORDER_TABLE}/*.parquet")
+    order = spark.read.schema(schema).parquet(f"{path}/{_ORDER_TABLE}")
     place = {
         "batch": F.regexp_extract("file_name", "batch=(.*)/", 1),
         "file_no": F.regexp_extract("file_name", r"c([0-9]+)\.txt$", 1).cast("long"),
