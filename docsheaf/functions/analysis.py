@@ -28,6 +28,8 @@ _MAX_SCANS = 8
 
 
 class Analyzer(Protocol):
+    """What a search needs from an analyzer. Implement it to bring your own."""
+
     def terms(self, text: str) -> list[str]:
         """The terms of a query text."""
 
@@ -133,6 +135,7 @@ ANALYZERS: dict[str, Analyzer] = {
 
 
 def analyzer_named(name: str) -> Analyzer:
+    """``standard``, ``keyword`` or the English name of a language."""
     check_choice("analyzer", name, ANALYZERS)
     return ANALYZERS[name]
 

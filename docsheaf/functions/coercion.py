@@ -131,6 +131,7 @@ class Coercion:
 
 
 def member_name(field: T.StructField) -> str:
+    """The name of the JSON member that a field is read from."""
     return field.metadata.get(MEMBER, field.name)
 
 

@@ -28,6 +28,7 @@ def element_type(data_type: T.DataType) -> T.DataType:
 
 
 def array_depth(data_type: T.DataType) -> int:
+    """How many arrays enclose the innermost type."""
     return 1 + array_depth(data_type.elementType) if isinstance(data_type, T.ArrayType) else 0
 
 

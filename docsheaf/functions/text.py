@@ -12,12 +12,16 @@ BOOLEAN_PATTERN = r"[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches the regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def whole_match(text: Column, pattern: str) -> Column:
-    """The text if all of it matches the pattern, else an empty string."""
-    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0)
+    """The text if all of it matches the pattern, else null.
+
+    Null matters for speed: ``try_cast`` throws and catches an exception for every bad string.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), 0), 0)
 
 
 def to_integer(text: Column, data_type: T.DataType = T.LongType()) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsheaf.errors import SettingsError
+from docsheaf.functions.text import to_integer
 
 # Milliseconds in each unit of a lifetime. A bare number counts milliseconds.
 UNIT_MILLIS = {"ms": 1, "s": 1_000, "m": 60_000, "h": 3_600_000, "d": 86_400_000, "w": 604_800_000}
@@ -28,7 +29,7 @@ def ttl_millis(ttl: Column) -> Column:
         F.lit(0).cast("long"),
         lambda carry, digit: F.floor((digit.cast("long") * unit + carry) / 10),
     )
-    millis = F.try_add(F.try_multiply(whole.try_cast("long"), unit), fraction_millis)
+    millis = F.try_add(F.try_multiply(to_integer(whole), unit), fraction_millis)
     return F.when(millis <= MAX_TTL_MILLIS, millis)
 
 

@@ -29,6 +29,7 @@ def reject(rows: DataFrame, reason: Column) -> DataFrame:
 
 
 def accepted_only(rows: DataFrame) -> DataFrame:
+    """The rows that are not rejected, without the columns of a rejection."""
     return rows.where(F.isnull("_reason")).drop(*REJECTION)
 
 
@@ -39,6 +40,7 @@ def rejected_only(rows: DataFrame) -> DataFrame:
 
 
 def fail_on_rejected(rows: DataFrame) -> None:
+    """Raise an error that shows one rejected row, if there is any."""
     for row in rejected_only(rows).take(1):
         raise RejectedRowError(f"{row['_reason']}: {row['_record']:.500}")
 

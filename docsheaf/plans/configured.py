@@ -65,6 +65,8 @@ class JobReport(NamedTuple):
 
 @dataclass(frozen=True)
 class ConfiguredJob:
+    """A read from one selection of a store whose hits are saved to a target in the same store."""
+
     source: str
     read: ReadOptions
     target: str

@@ -115,6 +115,7 @@ def save(
 
 
 def report_rejects(store: Store, folders: list[str], policy: str) -> None:
+    """Under the policy ``warn``, say where a write has quarantined rows."""
     if folders and policy == "warn":
         log.warning("rejected rows are quarantined in %s", store.root / folders[0])
 

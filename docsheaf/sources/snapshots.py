@@ -22,6 +22,8 @@ _COMPLETE = "complete.json"
 
 
 class Snapshot(NamedTuple):
+    """What a repository records about a snapshot. Only a complete one can be restored."""
+
     name: str
     indices: list[str]
     is_complete: bool
