@@ -1,8 +1,10 @@
-"""Small files and folder listings on any file system that Spark can reach. Nothing is deleted."""
+"""Small files and folder listings on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The full URI, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -39,6 +46,17 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    @contextmanager
+    def scratch_folder(self) -> Iterator[Location]:
+        """Make a new folder inside this one, and remove it again when the block ends."""
+        folder = self / f"docsheaf-scratch-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._resolve()
+            file_system.delete(path, True)
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)
