@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from docsheaf.functions.columns import as_schema
 from docsheaf.llm.batches import bounds_of, ranges, run_bounds
 from docsheaf.llm.frames import check_at_least, one_row_per_key
 
@@ -90,15 +92,18 @@ def top_in_cells(
             .toDF("shard", "block", "vec_id", "embedding")
         )
 
+    hits_type = f"array<struct<loss:{measure.score_type},vec_id:long>>"
+    schema = as_schema(f"query_id long, shard long, hits {hits_type}")
+    nothing = to_arrow_schema(schema).empty_table()
+
     def top_lists(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _top_lists(shard, block, k, measure)
+        return _top_lists(shard, block, k, measure) if len(shard) and len(block) else nothing
 
-    hits_type = f"array<struct<loss:{measure.score_type},vec_id:long>>"
     lists = (
         tiled(candidates, "shard", "block")
         .groupBy("shard", "block")
         .cogroup(tiled(queries, "block", "shard").groupBy("shard", "block"))
-        .applyInArrow(top_lists, f"query_id long, shard long, hits {hits_type}")
+        .applyInArrow(top_lists, schema)
     )
     while n_lists > 1:
         above = F.expr(f"shard DIV {_MERGE_FAN_IN}").alias("shard")
