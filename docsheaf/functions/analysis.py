@@ -104,8 +104,9 @@ class Stemming:
     def words_with_terms(self, value: Column, terms: Sequence[str]) -> Column:
         """Every word of the text, lower-cased and in order, whose stem is one of the terms."""
         terms = [term for term in terms if term and all(map(_is_word, term))]
-        # A stem is always the start of its word, so only those words need to be stemmed.
-        starts = "|".join(_at_word_start(self.language.spellings(term)) for term in terms)
+        # Only the words that begin like one of the stems need to be stemmed.
+        beginnings = [start for term in terms for start in self.language.beginnings(term)]
+        starts = "|".join(map(_at_word_start, beginnings))
         return F.filter(
             self._words(value, starts or "(?!)"),
             lambda word: self.language.stem_column(word).isin(terms),

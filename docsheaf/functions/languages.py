@@ -7,7 +7,8 @@ A light stemmer removes only the regular endings of number, gender, case and ten
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,36 +21,53 @@ class Language:
     Attributes:
         stop_words: Lower-case words that are never terms.
         accented: Letters that fold to the letter in the same place of ``plain``.
-        steps: Regular expressions that are tried in turn. One that matches the whole word
-            shortens it to its first group, so a stem is always the start of the folded word.
+        steps: Regular expressions that are tried in turn. One that matches the whole word replaces
+            it by its first group and the ending given for it, which is at most one letter.
+        exceptions: The stems of the words that the steps would get wrong.
     """
 
     stop_words: frozenset[str]
-    steps: tuple[str, ...]
+    steps: Mapping[str, str]
     accented: str = ""
     plain: str = ""
+    exceptions: Mapping[str, str] = field(default_factory=dict)
 
     def stem(self, word: str) -> str:
+        if word in self.exceptions:
+            return self.exceptions[word]
         word = word.translate(str.maketrans(self.accented, self.plain))
-        for step in self.steps:
-            word = re.sub(f"^{step}$", r"\1", word)
+        for step, ending in self.steps.items():
+            word = re.sub(f"^{step}$", rf"\1{ending}", word)
         return word
 
     def stem_column(self, word: Column) -> Column:
-        if self.accented:
-            word = F.translate(word, self.accented, self.plain)
-        for step in self.steps:
-            word = F.regexp_replace(word, f"^{step}$", "$1")
-        return word
-
-    def spellings(self, stem: str) -> str:
-        """A regular expression for the stem with or without its accents."""
+        stem = F.translate(word, self.accented, self.plain) if self.accented else word
+        for step, ending in self.steps.items():
+            stem = F.regexp_replace(stem, f"^{step}$", f"$1{ending}")
+        if not self.exceptions:
+            return stem
+        listed = F.str_to_map(F.lit(",".join(map(":".join, self.exceptions.items()))))
+        return F.coalesce(F.try_element_at(listed, word), stem)
+
+    def beginnings(self, stem: str) -> list[str]:
+        """Regular expressions, one of which starts every word with this stem, accented or not."""
         folds = list(zip(self.accented, self.plain))
+        may_be_added = len(stem) > 1 and stem[-1] in self.steps.values()
         variants = [
             letter + "".join(accented for accented, plain in folds if plain == letter)
-            for letter in stem
+            for letter in (stem[:-1] if may_be_added else stem)
         ]
-        return "".join(f"[{letters}]" if len(letters) > 1 else letters for letters in variants)
+        regular = "".join(f"[{letters}]" if len(letters) > 1 else letters for letters in variants)
+        return [regular, *(word for word in self.exceptions if self.exceptions[word] == stem)]
+
+
+def _families(text: str) -> dict[str, str]:
+    """Each word of some comma-separated families, with the first of its family as its stem."""
+    return {word: family.split()[0] for family in text.split(",") for word in family.split()}
+
+
+def _cutting(*steps: str) -> dict[str, str]:
+    return dict.fromkeys(steps, "")
 
 
 def _words(text: str) -> frozenset[str]:
@@ -57,6 +75,8 @@ def _words(text: str) -> frozenset[str]:
 
 
 _DOUBLED_CONSONANT = r"(..+([b-df-hj-np-tv-z]))\2"
+# One syllable that ends in a single consonant. Here a final e makes another word: car and care.
+_SHORT_SYLLABLE = r"(?:qu|[^aeiou])*[aeiouy][^aeiouwxy]"
 
 LANGUAGES = {
     "english": Language(
@@ -64,12 +84,20 @@ LANGUAGES = {
             """a an and are as at be been but by for from if in into is it its no not of on or such
             that the their then there these they this those to was were will with"""
         ),
-        steps=(
-            r"(..+[^siu])s",
-            r"((?=.{3,}ing).*[aeiouy].*)ing",
-            r"((?=.{3,}ed).*[aeiouy].*[^e]|.[^aeiou]i)ed",
-            r"(.{3,}?)(?:ie|[eiy])",
-            _DOUBLED_CONSONANT,
+        steps={
+            r"(.*[aeiouy].*[^siu]|.{2,}[aeo])s": "",
+            r"(.[iouy]e|.*[aeiou].*[^c]ee)d": "",
+            rf"({_SHORT_SYLLABLE})(?:ed|ing)": "e",
+            r"(.{2,}([bdgmnprt]))\2(?:ed|ing)": "",
+            r"(.*[aeiouy].*)(?:(?<!e)ed|ing)": "",
+            r"(.+[^aeiou])y": "i",
+            rf"((?!{_SHORT_SYLLABLE}e$).{{3,}})e": "",
+            r"(.*[aeiou][^aeiou]+[aeiou]l)l": "",
+        },
+        exceptions=_families(
+            """news, series, species, always, evening evenings, morning mornings, go goes, do does,
+            die dying, lie lying, tie tying, fre freed, sky skies, ski skis, owe owed owing,
+            bus buses, gas gases, lens lenses, bias biases biased"""
         ),
     ),
     "french": Language(
@@ -80,7 +108,7 @@ LANGUAGES = {
         ),
         accented="àâçèéêëîïôùûü",
         plain="aaceeeeiiouuu",
-        steps=(
+        steps=_cutting(
             r"(.{3,})[sx]",
             r"(..+[^e]a)(?:u|le?)",
             r"(.{3,}?)(?:aient|ait|ant|er|ez|ee|e)",
@@ -95,7 +123,7 @@ LANGUAGES = {
         ),
         accented="äöü",
         plain="aou",
-        steps=(
+        steps=_cutting(
             r"(.{3,}?)(?:ern|em|en|er|es|e|(?<=[bdfghklmnrt])s)",
             r"(.{3,}?)(?:est|en|er|(?<=[bdfghklmnt])st)",
         ),
@@ -107,9 +135,10 @@ LANGUAGES = {
         ),
         accented="áéíóúü",
         plain="aeiouu",
-        steps=(
-            r"(.{3,}?)(?:[ai]d[ao]s?|ando|iendo|[aeo]s|[aeo])",
-            r"(.{3,})[aei]r",
-        ),
+        steps={
+            r"(.{3,}?)(?:[ai]d[ao]s?|ando|iendo|[aeo]s|[aeo])": "",
+            r"(.{3,})[aei]r": "",
+            r"(.{2,})z": "c",
+        },
     ),
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ from docsheaf.operators.search import (
     search,
 )
 
-# For each language code: the analyzer to use and the text to search for.
+# For each language analyzer, the text to search for.
 LANGUAGE_SEARCHES = {
-    "de": ("german", "die Einheiten und der Verein"),
-    "en": ("english", "the things on a hero"),
-    "es": ("spanish", "las raciones de la gata"),
-    "fr": ("french", "les eaux de la vie"),
+    "english": "the things on a hero",
+    "french": "les eaux de la vie",
+    "german": "die Einheiten und der Verein",
+    "spanish": "las raciones de la gata",
 }
 
 
@@ -145,36 +145,28 @@ def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_language_analyzer(
-    spark: SparkSession, data_dir: str, searches: Mapping[str, Sequence[str]] = LANGUAGE_SEARCHES
+    spark: SparkSession, data_dir: str, searches: Mapping[str, str] = LANGUAGE_SEARCHES
 ) -> DataFrame:
-    """Search each text with the analyzer of its language: inflections match, stop words don't.
+    """Search all texts with named language analyzers: inflections match, stop words don't.
 
-    Returns a row per hit, with the word forms that matched and how often they occur.
+    Returns a row per search and hit, with the word forms that matched and how often they occur.
 
     Args:
-        searches: For each value of ``lang``, the name of an analyzer and the text to search for.
+        searches: For each analyzer, the text to search for. A document's ``lang`` plays no part.
     """
     findings = []
-    for code, (name, text) in searches.items():
+    for name, text in searches.items():
         check_choice("language analyzer", name, LANGUAGES)
         analyzer = Stemming(LANGUAGES[name])
-        words = analyzer.words_with_terms(F.col("text"), analyzer.terms(text))
-        finding = F.struct(
-            F.lit(name).alias("analyzer"), F.lit(text).alias("query"), words.alias("words")
-        )
-        findings.append(F.when(F.col("lang") == code, finding))
-    documents = read_table(spark, data_dir, "documents", spread=True)
+        words = analyzer.words_with_terms(F.col("text"), analyzer.terms(text)).alias("words")
+        findings.append(F.struct(F.lit(name).alias("analyzer"), F.lit(text).alias("query"), words))
     return (
-        computed_once(documents, "found", F.coalesce(*findings))
-        .where(F.array_size("found.words") > 0)
-        .select(
-            "doc_id",
-            "lang",
-            "found.analyzer",
-            "found.query",
-            F.sort_array(F.array_distinct("found.words")).alias("matched_forms"),
-            F.array_size("found.words").alias("n_matches"),
-        )
+        read_table(spark, data_dir, "documents", spread=True)
+        .select("doc_id", "lang", F.inline(F.array(*findings)))
+        .where(F.array_size("words") > 0)
+        .withColumn("matched_forms", F.sort_array(F.array_distinct("words")))
+        .withColumn("n_matches", F.array_size("words"))
+        .drop("words")
     )
 
 

@@ -140,11 +140,16 @@ def test_plain_conditions_reach_the_parquet_scan(spark, sample_dir, set_conf):
 
 FAMILIES = {
     "english": "ferry ferries ferried, stop stops stopped stopping, make makes making,"
-    " thing things, class classes, need needs needed, thin, her, hero heroes",
+    " thing things, class classes, need needs needed, thin, her, hero heroes,"
+    " try tries tried trying, use uses used using, fly flies, go goes going, agree agrees agreed,"
+    " car cars, care cares cared caring, far, fare fares, plan plans planned, plane planes, new,"
+    " news, hop hopped, hope hoped hoping, box boxes, die dies died dying, movie movies,"
+    " play plays played, travel travelled, add added, ad ads, quote quoted, see sees seeing",
     "french": "cheval chevaux, national nationale nationaux, eau eaux, chanter chantez chantées,"
     " bon bonne bonnes, chat chats",
     "german": "haus häuser häusern hauses, kind kinder kindes, schön schöne schönsten, hase hasen",
-    "spanish": "canción canciones, gato gatos gata, hablar hablando hablados, ciudad ciudades",
+    "spanish": "canción canciones, gato gatos gata, hablar hablando hablados, ciudad ciudades,"
+    " luz luces, veces vez, índice índices",
 }
 
 
