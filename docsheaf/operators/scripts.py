@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,12 @@ from docsheaf.functions.coercion import Coercion
 from docsheaf.functions.columns import as_schema, column, column_or, let, or_empty
 from docsheaf.functions.encoding import LOSSLESS_JSON
 from docsheaf.functions.json_values import Json
-from docsheaf.functions.nested import fields_along, members_at
+from docsheaf.functions.nested import fields_along, leaf_types, members_at
+from docsheaf.operators.counters import WIDE_INTEGER, check_counters
 from docsheaf.operators.merges import Update, with_patches_applied, without_copies
 from docsheaf.operators.relations import union_all
 from docsheaf.operators.routing import FieldSpec, RowValues
+from docsheaf.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,27 @@ class Rule:
             over rows in which both are null.
         apply: The new value, given the old one and the summary.
         per_element: If the parameter is an array, ``summarize`` gets its elements one by one.
+        is_counter: The rule adds. For integers, every single step then has to fit 64 bits.
     """
 
     param: str
     summarize: Callable[[Column, Column], Column]
     apply: Callable[[Column, Column], Column]
     per_element: bool = False
+    is_counter: bool = False
 
 
 def add(param: str) -> Rule:
-    """Add the parameter to the field. Null counts as 0, and overflow fails the job."""
+    """Add the parameter to the field. Null counts as 0; a write that overflows fails the job."""
+
+    def summarize(value: Column, _: Column) -> Column:
+        return F.try_sum(F.coalesce(value, F.lit(0)))
 
     def apply(old: Column, total: Column) -> Column:
         overflow = F.raise_error(f"adding the parameter {param!r} overflows")
         return F.coalesce(F.try_add(F.coalesce(old, F.lit(0)), total), overflow)
 
-    return Rule(param, lambda value, _: F.try_sum(F.coalesce(value, F.lit(0))), apply)
+    return Rule(param, summarize, apply, is_counter=True)
 
 
 def assign(param: str) -> Rule:
@@ -139,17 +146,20 @@ def run_script(
     """
     deliveries, writes = writes, without_copies(writes) if copies else writes
     if upsert:
-        inserted = _inserts(stored, deliveries.drop("_params"))
-        spent = _inserts(stored, deliveries.select(*KEY, "_seq"))
-        writes = writes.join(spent, ["_seq", *KEY], "left_anti")
+        inserted = checkpointed(_inserts(stored, deliveries.drop("_params")))
+        writes = writes.join(inserted.select("_seq", *KEY), ["_seq", *KEY], "left_anti")
         stored = union_all([stored, inserted])
 
     params = writes.schema["_params"].dataType
+    starts, counters = _counter_starts(stored, script, params)
+    check_counters(starts, writes, [script.rules[path].param for path in counters], deliveries)
     arrays = {param.name for param in params if isinstance(param.dataType, T.ArrayType)}
     listed = sorted({rule.param for rule in script.rules.values() if rule.per_element} & arrays)
     update = Update(stored, _row_per_element(writes, listed) if listed else writes)
     changes = {}
     for path, rule in script.rules.items():
+        if path in counters:
+            rule = _widened(rule)
         source = "_elements" if rule.per_element and rule.param in listed else "_params"
         summary = update.aggregate(rule.summarize(F.col(source)[rule.param], F.col("_seq")))
         changes[path] = partial(_changed, rule, summary, update.applies)
@@ -165,6 +175,34 @@ def run_script(
     return with_patches_applied(update.result({"_patches": patches}, upsert=False))
 
 
+def _counter_starts(
+    stored: DataFrame, script: Script, params: T.StructType
+) -> tuple[DataFrame, list[str]]:
+    """The stored values of the integer counters, as ``_starts``, and the counters' paths."""
+    types = stored.schema if script.json_types is None else as_schema(script.json_types)
+    leaves, starts = dict(leaf_types(types)), {}
+    for path, rule in script.rules.items():
+        both_types = (params[rule.param].dataType, leaves.get(path, T.LongType()))
+        if not (rule.is_counter and all(isinstance(one, T.IntegralType) for one in both_types)):
+            continue
+        if script.json_types is not None:
+            document = F.try_parse_json(column_or(stored, "_source", F.lit("{}")))
+            starts[path] = script.read_json(Json(document).at(path), path)
+        else:
+            starts[path] = RowValues(stored).column(path).value if path in leaves else F.lit(0)
+    values = F.array(*(F.coalesce(start, F.lit(0)) for start in starts.values()))
+    return stored.select(*KEY, values.alias("_starts")), list(starts)
+
+
+def _widened(counter: Rule) -> Rule:
+    """The writes to a counter may sum to more than 64 bits although no step leaves them."""
+    return replace(
+        counter,
+        summarize=lambda value, order: counter.summarize(value.cast(WIDE_INTEGER), order),
+        apply=lambda old, total: counter.apply(old, total).cast("long"),
+    )
+
+
 def _changed(rule: Rule, summary: Column, applies: Column, old: Column) -> Column:
     return F.when(applies, rule.apply(old, summary)).otherwise(old)
 
