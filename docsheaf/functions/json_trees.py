@@ -7,9 +7,11 @@ only ever look at one document at a time; all grouping and joining is left to Sp
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import batched, chain, groupby, repeat
 from json.encoder import encode_basestring_ascii
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from docsheaf.functions.dates import ISO_PATTERN
-from docsheaf.functions.patterns import FieldFilter
+from docsheaf.functions.dates import FIRST_MILLISECOND, ISO_PATTERN, LAST_MILLISECOND
+from docsheaf.functions.patterns import FieldFilter, Globs
 from docsheaf.functions.text import BOOLEAN_PATTERN, JSON_NUMBER_PATTERN
 
 # The code travels with the job, so executors need not have the package installed.
@@ -35,6 +37,8 @@ _TEXT_FORMS = re.compile(
     rf"|(?P<boolean_text>{BOOLEAN_PATTERN})"
     r"|(?P<blank_text>[ \t\r\n]*)"
 )
+# A number that a VARIANT would round: too many digits for a decimal, or for a double.
+_LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
 _ROWS_PER_BATCH = 10_000
 # The JSON reader gives up on nesting well before this, so no document can overflow a walk.
 _RECURSION_LIMIT = 100_000
@@ -61,6 +65,68 @@ def document_fields(text: Column, text_forms: bool = False) -> Column:
     return _per_document(fields, f"array<{entry}>")(text)
 
 
+def field_forms(text: Column, skipped: Globs, closed: Globs) -> Column:
+    """What a type would have to take: ``n_values`` per ``pointer``, ``form`` and array ``depth``.
+
+    Forms refine the kinds of :func:`document_fields`. ``millis`` is an integer that can be a date,
+    ``nothing`` is null, blank or an empty array, and ``ragged`` is an array with elements at
+    different depths. A number that no numeric type can hold counts as a ``string``. Paths that
+    are ``skipped`` are left out, and objects that are ``closed`` are not entered. Unlike a dotted
+    path, a JSON pointer tells a member named ``a.b`` from the member ``b`` of ``a``.
+    """
+    is_skipped, is_closed = skipped.regex.fullmatch, closed.regex.fullmatch
+
+    def visit(members: dict, prefix: str, parent: str, found: list[tuple]) -> None:
+        for name, value in members.items():
+            if is_skipped(path := prefix + name):
+                continue
+            pointer = parent + "/" + _storable(name).replace("~", "~0").replace("/", "~1")
+            elements, depth = _innermost(value) if type(value) is list else ((value,), 0)
+            for element in elements or (None,):
+                found.append((pointer, _form(element, depth), depth))
+                if type(element) is dict and not is_closed(path):
+                    visit(element, path + ".", pointer, found)
+
+    def forms(document: dict | None) -> list[tuple]:
+        found: list[tuple] = []
+        visit(document or {}, "", "", found)
+        return [(*entry, count) for entry, count in Counter(found).items()]
+
+    entry = "struct<pointer:string,form:string,depth:int,n_values:bigint>"
+    return _per_document(forms, f"array<{entry}>")(text)
+
+
+def exact_values(text: Column, paths: Sequence[str]) -> Column:
+    """The JSON text at each dotted path, with every number as it is spelled.
+
+    Like the two functions below, this is null unless the document has a number that a VARIANT
+    would round. All other documents stay in the JVM.
+    """
+
+    def value_at(value: object, path: str) -> str:
+        for name in path.split("."):
+            value = value.get(name) if type(value) is dict else None
+        return _dump(value)
+
+    return _if_long_number(text, lambda d: [value_at(d, path) for path in paths], "array<string>")
+
+
+def exact_without(text: Column, member: str) -> Column:
+    """The document without one top-level member."""
+    return _if_long_number(text, lambda d: _dump({k: d[k] for k in d if k != member}), "string")
+
+
+def exact_mapped(text: Column, mapping: T.StructType) -> Column:
+    """The document with only the members that the structs of a mapping name."""
+
+    def mapped(value: object, data_type: T.DataType) -> object:
+        if type(value) is not dict or not isinstance(data_type, T.StructType):
+            return value
+        return {f.name: mapped(value[f.name], f.dataType) for f in data_type if f.name in value}
+
+    return _if_long_number(text, lambda document: _dump(mapped(document, mapping)), "string")
+
+
 def value_paths(text: Column) -> Column:
     """The sorted paths of all members that are not objects. Arrays are not entered."""
 
@@ -218,6 +284,27 @@ def _visit(members: Iterable, prefix: str, depth: int, text_forms: bool, found:
             _visit(value.items(), path + ".", 0, text_forms, found)
 
 
+def _innermost(array: list) -> tuple[list, int]:
+    """The elements below all levels that hold nothing but arrays, and how deep they lie."""
+    depth = 1
+    while (array := [one for one in array if one is not None]) and set(map(type, array)) == {list}:
+        array, depth = list(chain.from_iterable(array)), depth + 1
+    return array, depth
+
+
+def _form(value: object, depth: int) -> str:
+    form = _KINDS.get(type(value)) or ("nothing" if value is None else "ragged")
+    if form == "string":
+        form = _string_kind(value, True)
+    if form == "blank_text":
+        return "string" if depth else "nothing"
+    if form == "long" and FIRST_MILLISECOND <= value <= LAST_MILLISECOND:
+        return "millis"
+    if form in ("long", "long_text"):
+        return form if len(str(value)) <= 20 and -(2**63) <= int(value) < 2**63 else "string"
+    return "string" if form in ("double", "double_text") and math.isinf(float(value)) else form
+
+
 def _string_kind(text: str, text_forms: bool) -> str:
     if _ISO.fullmatch(text) and _is_real_instant(text):
         return "date"
@@ -283,6 +370,11 @@ def _object_loader() -> Callable[[str | None], dict | None]:
     return load
 
 
+def _if_long_number(text: Column, function: Callable[[dict], object], ddl_type: str) -> Column:
+    walk = _per_document(lambda members: None if members is None else function(members), ddl_type)
+    return walk(F.when(text.rlike(_LONG_NUMBER), text))
+
+
 def _per_document(function: Callable[[dict | None], Iterable | None], ddl_type: str) -> Callable:
     """An Arrow UDF that applies a function to each parsed document."""
     spark_type = T.DataType.fromDDL(ddl_type)

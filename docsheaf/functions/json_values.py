@@ -7,6 +7,7 @@ every conversion in the library is a deliberate one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
 
@@ -18,7 +19,8 @@ from docsheaf.functions.dates import from_millis, iso_to_millis
 
 PARSED = "_parsed"
 
-_END_MARK = "docsheaf: end of document"
+# Drawn anew in each process, so that no text can be crafted to contain it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_objects(rows: DataFrame, text: str | Column = "_source") -> tuple[DataFrame, Json]:

@@ -12,6 +12,7 @@ from docsheaf.documents import KEY, body_fields, reserved_columns
 from docsheaf.errors import MissingResourceError
 from docsheaf.functions.columns import any_of
 from docsheaf.functions.encoding import Encoding
+from docsheaf.functions.json_trees import exact_without
 from docsheaf.functions.json_values import parse_objects
 from docsheaf.functions.text import on_one_line
 from docsheaf.operators.relations import fits_broadcast
@@ -139,7 +140,8 @@ def as_json(
         text = F.when(~document.is_object, "{}")
         if metadata_field:
             others = F.map_filter(document.members, lambda name, _: name != metadata_field)
-            text = text.when(document[metadata_field].is_present, F.to_json(others))
+            rebuilt = F.coalesce(exact_without(F.col("_source"), metadata_field), F.to_json(others))
+            text = text.when(document[metadata_field].is_present, rebuilt)
         text = text.otherwise(on_one_line(F.col("_source")))
     else:
         text = encoding.to_json(f for f in body_fields(documents) if f.name != metadata_field)

@@ -11,9 +11,12 @@ from pyspark.sql import types as T
 
 from docsheaf.functions.coercion import MEMBER, Coercion, member_name
 from docsheaf.functions.columns import all_labels, as_schema, column, or_empty
+from docsheaf.functions.json_trees import exact_mapped, exact_values
 from docsheaf.functions.json_values import PARSED, Json, parse_objects, unpack_members
 from docsheaf.operators.fields import FieldNames
 
+_BAD_VALUE = "struct<path:string,json:string>"
+
 
 def read_typed(
     documents: DataFrame,
@@ -23,6 +26,7 @@ def read_typed(
     coercion: Coercion = Coercion(),
     objects_only: bool = False,
     bad_fields_as: str | None = None,
+    bad_values_as: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Replace ``_source`` by the columns of a schema. Absent and bad values read as null.
@@ -31,6 +35,7 @@ def read_typed(
         names: Where each column is found in the document, if not under its own name.
         objects_only: Leave out the rows that hold no JSON object, instead of reading nulls.
         bad_fields_as: Name of a column that lists the paths whose value did not fit its type.
+        bad_values_as: Name of a column that lists those values, each as ``path`` and ``json``.
         strict: Fail on the first bad value, naming the field and the value.
     """
     schema = as_schema(schema)
@@ -48,7 +53,7 @@ def read_typed(
     ]
     others = [column(name) for name in parsed.columns if name not in ("_source", *schema.names)]
     typed = parsed.select(*others, *(coercion.read_field(value, to) for to, _, value in sources))
-    if not (strict or bad_fields_as):
+    if not (strict or bad_fields_as or bad_values_as):
         return typed.drop(PARSED)
 
     leaves = [
@@ -61,11 +66,15 @@ def read_typed(
             F.when(is_bad, F.concat(F.lit(f"field {path} has the bad value "), value.json_text))
             for path, value, is_bad in leaves
         ]
-        complaint = F.coalesce(*complaints)
+        complaint = F.coalesce(*complaints, F.lit(None).cast("string"))
         typed = typed.where(F.assert_true(complaint.isNull(), complaint).isNull())
     if bad_fields_as:
         bad_paths = all_labels((leaf.path, leaf.is_bad) for leaf in leaves)
         typed = typed.withColumn(bad_fields_as, bad_paths)
+    if bad_values_as:
+        entries = [F.when(bad, F.struct(F.lit(path), one.json_text)) for path, one, bad in leaves]
+        typed_entries = (entry.cast(_BAD_VALUE) for entry in [*entries, F.lit(None)])
+        typed = typed.withColumn(bad_values_as, F.array_compact(F.array(*typed_entries)))
     return typed.drop(PARSED)
 
 
@@ -88,17 +97,23 @@ def extract_paths(documents: DataFrame, paths: Sequence[str]) -> DataFrame:
     Adds ``path``, ``kind``, ``text_value``, ``number_value`` and, for objects and arrays,
     ``json_value``. Paths step through objects only.
     """
-    parsed, document = parse_objects(documents)
+    with_exact = documents.withColumn("_exact", exact_values(F.col("_source"), paths))
+    parsed, document = parse_objects(with_exact)
     lookups = [
-        F.struct(F.lit(path).alias("path"), document.at(path).variant.alias("_value"))
-        for path in paths
+        F.struct(
+            F.lit(path).alias("path"),
+            document.at(path).variant.alias("_value"),
+            F.col("_exact")[place].alias("_text"),
+        )
+        for place, path in enumerate(paths)
     ]
     found = parsed.select("*", F.inline(F.array(*lookups)))
     value = Json(F.col("_value"))
+    json_value = F.when(F.col("kind").isin("object", "array"), F.coalesce("_text", value.json_text))
     return (
         found.withColumns(_description(value))
-        .withColumn("json_value", F.when(F.col("kind").isin("object", "array"), value.json_text))
-        .drop("_source", PARSED, "_value")
+        .withColumn("json_value", json_value)
+        .drop("_source", PARSED, "_exact", "_value", "_text")
     )
 
 
@@ -125,6 +140,7 @@ def drop_unmapped(
     mapped_text, unmapped = _split_by_mapping(document, as_schema(mapping), "")
     listed = parsed.where(document.is_object).withColumn("unmapped", F.sort_array(unmapped))
     if not keep_unmapped:
+        mapped_text = F.coalesce(exact_mapped(F.col("_source"), as_schema(mapping)), mapped_text)
         source = F.when(F.array_size("unmapped") > 0, mapped_text).otherwise(F.col("_source"))
         listed = listed.withColumn("_source", source)
     return listed.drop(PARSED)
