@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from docsheaf.errors import SettingsError
 from docsheaf.functions import text
+from docsheaf.functions.columns import any_of, first_label
+from docsheaf.functions.dates import utc_day
 from docsheaf.functions.geo import GEO_READERS
 from docsheaf.functions.json_values import Json
 from docsheaf.functions.nested import array_depth, element_type
@@ -35,8 +37,8 @@ class Coercion:
     """How JSON values become typed values. What a type does not take reads as null.
 
     Structs take objects and match members by exact name. Timestamps take epoch milliseconds and
-    ISO text, and binaries take Base64. Arrays also take a bare value or a shallower array, which
-    is wrapped in as few one-element arrays as make it fit.
+    ISO text, dates the UTC day of those, and binaries Base64. Arrays also take a bare value or a
+    shallower array, which is wrapped in as few one-element arrays as make it fit.
 
     Attributes:
         lenient: Numbers and booleans also take strings that spell them, and integers also take
@@ -68,22 +70,58 @@ class Coercion:
         return self._read_scalar(value, data_type)
 
     def bad_values(self, value: Json, field: T.StructField, path: str, read: Column) -> Iterator:
-        """A :class:`BadValue` for each leaf of a field, given the result of reading it.
+        """A :class:`BadValue` for a field and for each one inside it, given the result of reading.
 
-        Absent, null and blank values are not bad. Arrays and maps count as leaves.
+        Absent, null and blank values are not bad. An array or map is bad as a whole if anything
+        inside it is.
         """
-        if isinstance(field.dataType, T.StructType) and GEO not in field.metadata:
-            for inner in field.dataType:
-                below = f"{path}.{member_name(inner)}"
-                yield from self.bad_values(member_of(value, inner), inner, below, read[inner.name])
-            return
-        if isinstance(field.dataType, T.StringType):
+        data_type, is_lost = field.dataType, read.isNull()
+        if isinstance(data_type, T.StringType):
             is_excused = value.is_string
         else:
-            is_excused = text.matches_whole(value.string, r"[ \t\r\n]*+").eqNullSafe(True)
-        yield BadValue(path, value, read.isNull() & ~value.is_null & ~is_excused)
+            is_excused = text.is_json_space(value.string).eqNullSafe(True)
+        if isinstance(data_type, T.MapType):
+            is_lost |= self._has_bad_item(F.map_values(value.members), data_type.valueType)
+        inner, depth = element_type(data_type), array_depth(data_type)
+        if depth and isinstance(inner, (T.StructType, T.MapType)):
+            items = self._wrapped(value, inner, depth)
+            for _ in range(depth - 1):
+                items = F.flatten(F.array_compact(items))
+            is_lost |= self._has_bad_item(items, inner)
+        yield BadValue(path, value, is_lost & ~value.is_null & ~is_excused)
+        if isinstance(data_type, T.StructType) and GEO not in field.metadata:
+            for member in data_type:
+                below, found = f"{path}.{member_name(member)}", member_of(value, member)
+                yield from self.bad_values(found, member, below, read[member.name])
+
+    def first_bad_path(self, document: Json, mapping: T.StructType) -> Column:
+        """The path of the first mapped value that does not fit its type; null if all fit."""
+        checks = []
+        for field in mapping:
+            value = member_of(document, field)
+            read = self.read_field(value, field)
+            checks += self.bad_values(value, field, member_name(field), read)
+        return first_label((check.path, check.is_bad) for check in checks)
+
+    def _has_bad_item(self, items: Column, data_type: T.DataType) -> Column:
+        def is_bad(variant: Column) -> Column:
+            item, field = Json(variant), T.StructField("item", data_type)
+            checks = self.bad_values(item, field, "", self.read(item, data_type))
+            return any_of(check.is_bad for check in checks)
+
+        return F.exists(items, is_bad).eqNullSafe(True)
 
     def _read_array(self, value: Json, inner: T.DataType, depth: int) -> Column:
+        def convert(variants: Column, levels: int) -> Column:
+            if levels == 0:
+                return self.read(Json(variants), inner)
+            return F.transform(variants, lambda item: convert(item, levels - 1))
+
+        return convert(self._wrapped(value, inner, depth), depth)
+
+    def _wrapped(self, value: Json, inner: T.DataType, depth: int) -> Column:
+        """The value as arrays of variants of that depth; null if an element does not fit."""
+
         def fits(element: Json) -> Column:
             if isinstance(inner, (T.StructType, T.MapType)):
                 return element.is_object
@@ -91,18 +129,13 @@ class Coercion:
                 return element.elements.isNull() if self.anything_as_text else element.is_string
             return self._read_scalar(element, inner).isNotNull()
 
-        def convert(variants: Column, levels: int) -> Column:
-            if levels == 0:
-                return self.read(Json(variants), inner)
-            return F.transform(variants, lambda item: convert(item, levels - 1))
-
         wrapped = F.when(value.is_null, None)
         for own_depth in range(depth, -1, -1):
             variants = value.cast("array<" * own_depth + "variant" + ">" * own_depth)
             for _ in range(depth - own_depth):
                 variants = F.array(variants)
             wrapped = wrapped.when(value.is_nested(own_depth, fits, nulls=True), variants)
-        return convert(wrapped, depth)
+        return wrapped
 
     def _read_scalar(self, value: Json, data_type: T.DataType) -> Column:
         if isinstance(data_type, T.StringType):
@@ -118,6 +151,8 @@ class Coercion:
             return self._or_spelled(number, parse(value.string, data_type))
         if isinstance(data_type, T.TimestampType):
             return value.instant
+        if isinstance(data_type, T.DateType):
+            return utc_day(value.instant)
         if isinstance(data_type, T.BinaryType):
             return F.try_to_binary(value.string, F.lit("base64"))
         if isinstance(data_type, T.VariantType):

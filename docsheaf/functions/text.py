@@ -44,6 +44,11 @@ def is_blank(text: Column) -> Column:
     return matches_whole(text, r"\p{javaWhitespace}*+")
 
 
+def is_json_space(text: Column) -> Column:
+    """True if the text holds nothing but spaces, tabs and line breaks."""
+    return matches_whole(text, r"[ \t\r\n]*+")
+
+
 def blank_to_null(text: Column) -> Column:
     return F.when(~is_blank(text), text)
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsheaf.documents import KEY
 from docsheaf.functions.coercion import Coercion
@@ -19,7 +20,7 @@ from docsheaf.jobs.tables import (
 )
 from docsheaf.operators import hits, relations
 from docsheaf.operators.discovery import Discovery
-from docsheaf.operators.fields import FieldNames
+from docsheaf.operators.fields import Converters, FieldNames, convert_values
 from docsheaf.operators.json_reads import read_typed, top_level_fields
 from docsheaf.operators.search import SearchFields, multi_search
 from docsheaf.plans.loading import ReadOptions
@@ -30,7 +31,8 @@ MEDIA_SCHEMA = """title string, year bigint, price double, in_stock boolean, sta
 STORE_DISCOVERY = Discovery(
     arrays={"tags": 1, "ratings": 1, "scores": 2},
     geo={"location": "point", "area": "shape"},
-    tolerance=0.1,
+    maps=["extra"],
+    misfits_as="misfits",
 )
 READ_PATTERNS = (
     "media-2023,media-2024/book",
@@ -57,17 +59,12 @@ def read_discovered_schema(
 ) -> DataFrame:
     """Read JSON documents as typed, nested rows, with a schema derived from all of them.
 
-    A field keeps its type even if up to a tenth of its values are dirt. Those values read as null,
-    and ``bad_fields`` names them for each document.
+    A field gets the type of most of its values. The others are in ``misfits``, as path and JSON.
+    Objects with free member names come out as maps from each name to its JSON text.
     """
     selected = hits.in_pattern(stored_documents(spark, data_dir, spread=True), resource)
-    documents = selected.select(*metadata(*KEY), "_source")
-    return read_typed(
-        documents,
-        discovery.schema_of(documents),
-        coercion=Coercion(anything_as_text=True),
-        bad_fields_as="bad_fields",
-    )
+    typed = discovery.read(selected.select(*metadata(*KEY), "_source"))
+    return convert_values(typed, Converters(by_type={T.VariantType: F.to_json}))
 
 
 def read_declared_schema(

@@ -77,8 +77,10 @@ def audit_fields(documents: DataFrame, requests: DataFrame, policy: str = "warn"
         .drop("nearest")
     )
     missing = audit.where(F.col("status") == "missing").orderBy("_index", "field_path")
-    examples = missing.take(_FIELDS_IN_MESSAGE + 1)
-    _report({f"{row.field_path!r} in {row['_index']}": row.suggestions for row in examples}, policy)
+    examples = missing.take(_FIELDS_IN_MESSAGE)
+    unlisted = missing.count() - len(examples) if len(examples) == _FIELDS_IN_MESSAGE else 0
+    suggestions = {f"{row.field_path!r} in {row['_index']}": row.suggestions for row in examples}
+    _report(suggestions, policy, unlisted)
     return audit
 
 
@@ -88,7 +90,7 @@ def report_unknown_path(schema: T.StructType, path: str, policy: str) -> None:
     _report({repr(path): similar}, policy)
 
 
-def _report(suggestions: Mapping[str, list[str]], policy: str) -> None:
+def _report(suggestions: Mapping[str, list[str]], policy: str, unlisted: int = 0) -> None:
     """Log or fail, as the policy says, if there are missing fields."""
     if not suggestions or policy == "ignore":
         return
@@ -96,8 +98,8 @@ def _report(suggestions: Mapping[str, list[str]], policy: str) -> None:
         f"{field} (perhaps {' or '.join(paths[:3])})" if paths else field
         for field, paths in suggestions.items()
     ]
-    more = " and more" if len(notes) > _FIELDS_IN_MESSAGE else ""
-    message = f"no document has {', '.join(notes[:_FIELDS_IN_MESSAGE])}{more}"
+    more = f" and {unlisted} more, {len(notes) + unlisted} in all" if unlisted else ""
+    message = f"no document has {', '.join(notes)}{more}"
     if policy == "strict":
         raise MissingFieldError(message)
     log.warning(message)

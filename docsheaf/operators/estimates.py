@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from docsheaf.functions.geo import POINT_FORMATS, point_format
 from docsheaf.functions.json_trees import document_fields
 from docsheaf.functions.json_values import parse_objects
+from docsheaf.operators.relations import broadcast_if_small
 from docsheaf.runtime import checkpointed
 
 MISS_PROBABILITY = 1e-6
 
 _HEADROOM = 1.2
-_MAX_SAMPLED_GROUPS = 1_000
 _DRAWS = 2**52
 
 
@@ -81,27 +81,17 @@ def _sampled_counts(
     needed = sample_size(margin)
     wanted = _HEADROOM * needed
     documents = documents.withColumn("group", group)
-    sizes = documents.groupBy("group").count().where(F.col("count") > wanted)
-    largest = sizes.orderBy(F.desc("count"), "group").take(_MAX_SAMPLED_GROUPS)
-    rates = {name: wanted / size for name, size in largest}
+    rate = F.col("rate")
+    rates = checkpointed(documents.groupBy("group").agg((wanted / F.count("*")).alias("rate")))
     while True:
-        labelled = add_labels(_draw(documents, draw_by, rates))
+        with_rates = documents.join(broadcast_if_small(rates), "group")
+        sample = with_rates.where(F.pmod(F.xxhash64(draw_by), F.lit(_DRAWS)) < rate * _DRAWS)
         label = F.explode(F.concat(F.array(F.lit(None)), "labels")).alias("label")
-        counts = checkpointed(labelled.select("group", label).groupBy("group", "label").count())
-        totals = counts.where(F.col("label").isNull() & F.col("group").isin(list(rates)))
-        drawn = {row["group"]: row["count"] for row in totals.collect()} if rates else {}
-        short = [name for name in rates if drawn.get(name, 0) < needed]
-        if not short:
+        labels = add_labels(sample).select("group", label)
+        counts = checkpointed(labels.groupBy("group", "label").count())
+        drawn = rates.join(counts.where(F.isnull("label")), "group", "left").fillna(1, ["count"])
+        is_short = (rate < 1) & (F.col("count") < needed)
+        if drawn.where(is_short).isEmpty():
             return counts
-        for name in short:
-            rates[name] *= wanted / drawn.get(name, 1)
-        rates = {name: rate for name, rate in rates.items() if rate < 1}
-
-
-def _draw(documents: DataFrame, draw_by: str, rates: dict[str, float]) -> DataFrame:
-    """Sample the groups that have a rate, and keep the others whole."""
-    if not rates:
-        return documents
-    by_group = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
-    rate = F.coalesce(F.try_element_at(by_group, F.col("group")), F.lit(1.0))
-    return documents.where(F.pmod(F.xxhash64(draw_by), F.lit(_DRAWS)) < rate * _DRAWS)
+        raised = F.when(is_short, rate * wanted / F.col("count")).otherwise(rate)
+        rates = checkpointed(drawn.select("group", raised.alias("rate")))

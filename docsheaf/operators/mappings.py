@@ -28,8 +28,6 @@ KINDS_TAKEN = {
     "date": ["date", "long"],
 }
 
-MAX_INLINE_CLASHES = 2_000
-
 
 def infer_mapping(documents: DataFrame, by: Sequence[str] = ("_index", "_type")) -> DataFrame:
     """Every ``path`` and ``kind`` that occurs, with ``n_values``, ``n_docs``, ``array_depth``."""
@@ -115,30 +113,24 @@ def first_value_mapping(
     )
 
 
-def with_misfits(
-    scanned: DataFrame, mapping: DataFrame, key: str, max_inline: int = MAX_INLINE_CLASHES
-) -> DataFrame:
+def with_misfits(scanned: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Replace ``_fields`` by ``misfits``: the sorted paths with a value their type does not take.
 
-    ``misfits`` is null where there is no JSON object. The pairs of path and kind that clash are
-    usually few and become a set in the plan, so that documents are not shuffled. Beyond
-    ``max_inline`` pairs they are joined instead, by the unique column ``key``.
+    ``misfits`` is null where there is no JSON object. They are found from paths and kinds alone
+    and joined back by the unique column ``key``, so ``scanned`` is read twice and should be cached.
     """
     kind, mapped = F.col("kind"), F.col("type")
     is_taken = any_of((mapped == name) & kind.isin(kinds) for name, kinds in KINDS_TAKEN.items())
     clashes = mapping.withColumn("kind", F.explode("kinds")).where(~is_taken).select("path", "kind")
-    few = [f"{row.kind}:{row.path}" for row in clashes.take(max_inline + 1)]
-    if len(few) <= max_inline:
-        misfits = F.filter(
-            "_fields", lambda field: F.concat(field.kind, F.lit(":"), field.path).isin(few)
-        )["path"]
-    else:
-        found = (
-            scanned.select(key, F.inline_outer("_fields"))
-            .join(clashes, ["path", "kind"], "left_semi")
-            .groupBy(key)
-            .agg(F.collect_set("path").alias("misfits"))
-        )
-        scanned = scanned.join(found, key, "left")
-        misfits = F.when(F.col("_fields").isNotNull(), or_empty("misfits"))
-    return scanned.withColumn("misfits", F.sort_array(F.array_distinct(misfits))).drop("_fields")
+    found = (
+        scanned.select(key, F.inline("_fields"))
+        .join(clashes, ["path", "kind"], "left_semi")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("path")).alias("misfits"))
+    )
+    return (
+        scanned.withColumn("_fields", F.isnotnull("_fields"))
+        .join(found, key, "left")
+        .withColumn("misfits", F.when(F.col("_fields"), or_empty("misfits")))
+        .drop("_fields")
+    )

@@ -42,21 +42,25 @@ class Field:
     """One searchable field.
 
     Arguments are converted to the type of the field, so ``"9"`` finds the number 9 and ISO text
-    finds a timestamp. An argument that cannot be converted matches nothing.
+    finds a timestamp. An argument that cannot be converted matches nothing. A VARIANT field has no
+    type of its own, so it is compared as a number with numbers and as text with anything else.
 
     Attributes:
         value: A column, of type ``data_type``.
         steps: The fields that lead from the column to the values, through any arrays.
+        read_as: The type to try VARIANT values as.
     """
 
     value: Column
     data_type: T.DataType = T.StringType()
     analyzer: Analyzer = STANDARD
     steps: tuple[T.StructField, ...] = ()
+    read_as: T.DataType | None = None
 
     @property
     def value_type(self) -> T.DataType:
-        return element_type(self.steps[-1].dataType if self.steps else self.data_type)
+        stored = element_type(self.steps[-1].dataType if self.steps else self.data_type)
+        return self.read_as or stored
 
     @property
     def is_text(self) -> bool:
@@ -64,7 +68,12 @@ class Field:
 
     def any_value(self, test: Callable[[Column], Column]) -> Column:
         """True if some non-null value of the field passes the test."""
-        return _any_value(self.value, self.data_type, self.steps, test)
+
+        def test_as_read(value: Column) -> Column:
+            return test(value.try_cast(self.read_as)).eqNullSafe(True)
+
+        chosen = test_as_read if self.read_as else test
+        return _any_value(self.value, self.data_type, self.steps, chosen)
 
     def exists(self) -> Column:
         """The field has a value. Null, empty and all-null arrays have none."""
@@ -80,6 +89,8 @@ class Field:
     def in_terms(self, values: Iterable[object]) -> Column:
         """Any of the values, exactly as given, is one of the field's terms. Nulls are ignored."""
         values = [value for value in dict.fromkeys(values) if value is not None]
+        if self._is_variant:
+            return self._typed_like(values).in_terms(values)
         if self.is_text:
             terms = [str(value) for value in values]
             return self.any_value(lambda text: self.analyzer.has_term(text, terms))
@@ -89,6 +100,8 @@ class Field:
 
     def match(self, text: object, require_all: bool = False) -> Column:
         """The text is analyzed like the field; any of its terms occurs, or all if asked for."""
+        if self._is_variant:
+            return self._typed_like([text]).match(text, require_all)
         if not self.is_text or text is None:
             return self.term(text)
         terms = self.analyzer.terms(str(text))
@@ -96,6 +109,8 @@ class Field:
 
     def in_match(self, values: Iterable[object]) -> Column:
         """The field matches any of the values after analysis. Nulls are ignored."""
+        if self._is_variant:
+            return any_of(map(self.match, values))
         if not self.is_text:
             return self.in_terms(values)
         texts = [str(value) for value in values if value is not None]
@@ -111,6 +126,8 @@ class Field:
         self, gt: object = None, gte: object = None, lt: object = None, lte: object = None
     ) -> Column:
         """One and the same value lies within all bounds. Text is compared whole, by code point."""
+        if self._is_variant:
+            return self._typed_like([gt, gte, lt, lte]).in_range(gt, gte, lt, lte)
         bounds = []
         for method, bound in (("__gt__", gt), ("__ge__", gte), ("__lt__", lt), ("__le__", lte)):
             if bound is None:
@@ -129,7 +146,7 @@ class Field:
         The pattern is lower-cased unless strict. The term of a number is its decimal text.
         """
         pattern = pattern if strict else pattern.lower()
-        analyzer = self.analyzer if self.is_text else KEYWORD
+        analyzer = self.analyzer if self.is_text or self._is_variant else KEYWORD
         return self.any_value(lambda value: analyzer.has_wildcard(value.cast("string"), pattern))
 
     def prefix(self, text: str, strict: bool = False) -> Column:
@@ -144,6 +161,14 @@ class Field:
         """A term contains the literal text."""
         return self.wildcard(f"*{escape_wildcards(text)}*", strict)
 
+    @property
+    def _is_variant(self) -> bool:
+        return isinstance(self.value_type, T.VariantType)
+
+    def _typed_like(self, arguments: Iterable[object]) -> Field:
+        are_numbers = all(one is None or type(one) in (int, float) for one in arguments)
+        return replace(self, read_as=T.DoubleType() if are_numbers else T.StringType())
+
 
 class SearchFields:
     """The fields of a typed collection, by dotted path.
@@ -243,7 +268,10 @@ def matched_names(queries: Mapping[str, Column]) -> Column:
 
 
 def multi_search(documents: DataFrame, queries: Mapping[str, Column], name: str) -> DataFrame:
-    """Run several searches in one scan: a row per hit and search, whose name goes in ``name``."""
+    """Run several searches in one scan: a row per hit and search, whose name goes in ``name``.
+
+    If all of them can reach the Parquet scan, filter the documents by their disjunction first.
+    """
     names = F.array(*(F.when(query, label) for label, query in queries.items()))
     # In a projection of their own the conditions share common work, such as lower-casing a text.
     # A plain explode would make Catalyst compute them once more, to filter out empty arrays.

@@ -47,15 +47,47 @@ def test_discovery_follows_hints_and_filters(spark):
     )
 
 
-def test_discovery_copes_with_awkward_and_countless_names(spark):
+def test_discovery_copes_with_awkward_names_and_refuses_countless_ones(spark):
     texts = [json.dumps({"free": {f"k{n}": n}, "sku": 1, "SKU": 2, "a.b": 3}) for n in range(60)]
     documents = json_documents(spark, *texts)
     first = ReadOptions().apply(documents).where("n = 0")
-    assert tuples(first, "sku", "SKU_2", "`a.b`", "free") == [(1, 2, 3, [("k0", "0")])]
-    too_wide = Discovery(max_members=100, max_fields=20)
-    assert too_wide.schema_of(documents) == Discovery().schema_of(documents)
-    with pytest.raises(SettingsError, match="more than 3 top-level fields"):
-        Discovery(max_fields=3).schema_of(documents)
+    assert tuples(first, "sku", "SKU_2", "`a.b`", "free.k0") == [(1, 2, 3, 0)]
+    with pytest.raises(SettingsError, match="more than 20 fields: 60 in free, 4 in the document"):
+        Discovery(max_fields=20).schema_of(documents)
+    as_map = Discovery(maps=["free"], max_fields=20).schema_of(documents)["free"]
+    assert as_map.dataType.simpleString() == "map<string,variant>"
+
+
+@pytest.mark.parametrize("maps", [[], ["http"]])
+def test_unrelated_fields_do_not_change_the_hits_of_a_search(spark, maps):
+    texts = [json.dumps({"http": {"bytes": size}}) for size in (9, 50, 700, 20_000)]
+    crowd = json.dumps({"http": {f"header{n}": "x" for n in range(60)}})
+    large = ReadOptions(
+        schema=Discovery(maps=maps), query=lambda fields: fields["http.bytes"].in_range(gte=600)
+    )
+    assert tuples(large.apply(json_documents(spark, *texts, crowd)), "n") == [(2,), (3,)]
+
+
+def test_values_that_no_narrow_type_takes_widen_their_field(spark):
+    documents = json_documents(
+        spark,
+        '{"at":"2024-01-02","big":1,"list":[1],"gap":[1],"deep":[1]}',
+        '{"at":99999999999999999,"big":18446744073709551615,'
+        '"list":[1,[2]],"gap":[2,""],"deep":[[]]}',
+    )
+    typed = ReadOptions(blank_as_null=False).apply(documents).where("n = 1")
+    assert tuples(typed, "at", "big", "list", "gap", "deep") == [
+        ("99999999999999999", "18446744073709551615", "[1,[2]]", ["2", ""], [[]])
+    ]
+
+
+def test_dirt_that_may_not_widen_a_field_is_returned_raw(spark):
+    clean = '{"box":{"a":1},"items":[{"n":1}],"year":2000}'
+    dirty = '{"box":[{"a":2}],"items":[{"n":"many"}],"year":"soon"}'
+    typed = Discovery(misfits_as="misfits").read(json_documents(spark, clean, clean, dirty))
+    misfits = [("box", '[{"a":2}]'), ("items", '[{"n":"many"}]'), ("year", '"soon"')]
+    assert values(typed, "year") == [2000, 2000, None]
+    assert tuples(typed, "n", F.inline("misfits")) == [(2, *misfit) for misfit in misfits]
 
 
 def test_members_do_not_displace_metadata_and_unknown_fields_match_nothing(spark):
@@ -64,15 +96,14 @@ def test_members_do_not_displace_metadata_and_unknown_fields_match_nothing(spark
     assert tuples(found, "_id", "_id_2", "n", "N_2") == [("0", "inner", 0, 3)]
 
 
-@pytest.mark.parametrize("max_inline", [0, 100])
-def test_misfits_are_found_against_an_earlier_mapping(spark, max_inline):
+def test_misfits_are_found_against_an_earlier_mapping(spark):
     texts = ['{"a":"x","b":[1,"one"]}', '{"a":{"c":1},"kept":"x"}', '{"b":"2","kept":true}', "[]"]
     scanned = mappings.with_fields(json_documents(spark, *texts))
     known = frame(spark, "path string, type string", ("kept", "boolean"), ("unseen", "date"))
     mapping = mappings.first_value_mapping(scanned, "n", known)
     types = {"a": "string", "a.c": "long", "b": "long", "kept": "boolean", "unseen": "date"}
     assert dict(tuples(mapping, "path", "type")) == types
-    checked = mappings.with_misfits(scanned, mapping, "n", max_inline)
+    checked = mappings.with_misfits(scanned, mapping, "n")
     assert values(checked, "misfits") == [["b"], ["a", "kept"], [], None]
 
 
@@ -107,6 +138,9 @@ def test_audit_policies(spark, caplog):
     assert caplog.messages == ["no document has 'ulr' in i (perhaps links.url)"]
     with pytest.raises(MissingFieldError, match="ulr"):
         audit_fields(documents, requests, "strict")
+    many = spark.range(25).selectExpr("'i' AS _index", "string(id) AS field_path")
+    with pytest.raises(MissingFieldError, match="and 5 more, 25 in all"):
+        audit_fields(documents, many, "strict")
 
 
 def test_field_shares_hold_in_a_sorted_feed_that_is_mostly_junk(spark):
