@@ -18,7 +18,8 @@ schemaless document keeps its JSON text in the body column ``_source``.
 =================  =========  ==========================================================
 
 Rows on their way into a store ("writes") may also carry ``_params``, the parameters of an update
-script, and the columns of a rejection; see :mod:`docsheaf.operators.rejects`.
+script, and the columns of a rejection; see :mod:`docsheaf.operators.rejects`. During a read,
+``_whole`` may hold the document's JSON text beside its columns.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docsheaf.errors import TypeConflictError
+
 KEY = ["_index", "_type", "_id"]
 OPTIONAL_METADATA = ["_version_type", "_parent", "_routing", "_shard", "_ttl", "_timestamp"]
 REJECTION = ["_reason", "_record", "_found_version"]
-RESERVED = [*KEY, "_version", "_seq", *OPTIONAL_METADATA, *REJECTION, "_params"]
+RESERVED = [*KEY, "_version", "_seq", *OPTIONAL_METADATA, *REJECTION, "_params", "_whole"]
 
 # Spark sorts on the first eight bytes of the first key column and compares whole rows on ties.
 # Names and ids share long prefixes, so keys that are sorted lead with their hash.
@@ -55,6 +58,12 @@ def reserved_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name in RESERVED]
 
 
+def check_same_form(stored: T.StructType, incoming: T.StructType) -> None:
+    """Refuse to mix typed and JSON documents in one resource, where no read could part them."""
+    if ("_source" in stored.names) != ("_source" in incoming.names):
+        raise TypeConflictError("one resource cannot hold both typed and JSON documents")
+
+
 def with_key_hash(documents: DataFrame) -> DataFrame:
     """Add the first column of ``HASHED_KEY``."""
     return documents.withColumn("_hash", F.xxhash64(*KEY))

@@ -23,9 +23,11 @@ from docsheaf.operators.relations import union_collections
 from docsheaf.operators.routing import Route
 from docsheaf.operators.scripts import Script, add, greatest
 from docsheaf.operators.search import Field
+from docsheaf.plans.loading import ReadOptions
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.sources.store import Store
 from docsheaf.streaming.sinks import StoreSink, drain_to_parquet
+from docsheaf.streaming.sources import stream_store
 
 HOST_COUNTERS = """host_name string, n_lines bigint, n_bytes bigint, last_line_id bigint,
     last_seen timestamp"""
@@ -55,9 +57,10 @@ def stream_append_batches(
     """Land the log lines unparsed, in flushes that are bounded by size and by time."""
     store = open_store(spark, out_dir)
     lines = stream_table(spark, data_dir, "log_feed", spread=True)
-    StoreSink(store, "logs/raw", flush_size=flush_size, flush_interval=flush_interval).drain(lines)
-    stored = store.read("logs/raw", expect=lines.schema, file_column="flush_id")
-    return stored.select(*lines.columns, "flush_id")
+    limits = {"flush_size": flush_size, "flush_interval": flush_interval}
+    StoreSink(store, "logs/raw", flush_column="flush_id", **limits).drain(lines)
+    schema = lines.withColumn("flush_id", F.lit("")).schema
+    return store.read("logs/raw", expect=schema).select(*schema.names)
 
 
 def stream_json_routed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,3 +170,21 @@ def stream_copy_versioned(
     return store.read("merged", expect=documents.schema).select(
         *metadata("_type", "_id", "_version"), "from_index", *metadata("_source")
     )
+
+
+def relay_errors(store: Store, lines: DataFrame) -> DataFrame:
+    """Merge a stream of log lines into an index per service, then stream its errors out again.
+
+    The second stream reads nothing but the written store, so it never sees a replaced version.
+    Both resume where they stopped. Returns what the second one has delivered.
+    """
+    options = WriteOptions(
+        json="payload", id="id", order="line_id", late=True, numeric_names=False, on_reject="warn"
+    )
+    StoreSink(store, "logs-{service}/event", options).drain(lines.select("line_id", "payload"))
+    events = stream_store(store, "_all/event", expect="line_id bigint, _source string")
+    errors = ReadOptions(
+        schema="level string", query=lambda fields: fields["level"].term("error"), json_field="doc"
+    )
+    hits = errors.apply(events).select(*metadata("_index", "_id"), "line_id", "doc")
+    return drain_to_parquet(hits, store.root / "errors")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from docsheaf.documents import HASHED_KEY, KEY, OPTIONAL_METADATA, body_fields, with_key_hash
 from docsheaf.functions.columns import column
+from docsheaf.functions.encoding import LOSSLESS_JSON
 from docsheaf.functions.json_trees import apply_patches, squash_patch_runs
 from docsheaf.functions.nested import check_same_kinds
 from docsheaf.operators.hot_keys import plan_slices
@@ -43,7 +44,12 @@ def _counted(writes: DataFrame, copies: bool) -> DataFrame:
 
 
 def replace_documents(
-    stored: DataFrame, writes: DataFrame, *, rank: Column | None = None, copies: bool = False
+    stored: DataFrame,
+    writes: DataFrame,
+    *,
+    rank: Column | None = None,
+    copies: bool = False,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Insert each write or replace the whole document with it.
 
@@ -53,6 +59,7 @@ def replace_documents(
     Args:
         rank: Lets the stored document compete with the writes: the highest rank wins, and the
             stored document on a tie. By default the last write wins.
+        skip_unchanged: A document that ends up with the content it had keeps its version.
     """
     stored = stored.withColumns({"_is_write": F.lit(False), "_count": F.col("_version")})
     rows = union_all([stored, _counted(writes.withColumn("_is_write", F.lit(True)), copies)])
@@ -63,16 +70,27 @@ def replace_documents(
     content = [column(name) for name in rows.drop(*group, "_is_write", "_count").columns]
     rank = F.struct("_is_write", "_seq") if rank is None else F.struct(rank, ~F.col("_is_write"))
     winner = F.max_by(F.struct(*content), F.when(F.isnotnull("_is_write"), rank))
+    totals, version = {"_winner": winner, "_count": F.sum("_count")}, F.col("_count")
+    if skip_unchanged:
+        totals["_stored"] = F.first(F.when(~F.col("_is_write"), F.struct(*content)), True)
+        is_unchanged = _content_text("_winner") == _content_text("_stored")
+        version = F.when(is_unchanged, F.col("_stored._version")).otherwise(version)
     return (
         with_key_hash(rows)
         .groupBy(*group)
-        .agg(winner.alias("_winner"), F.sum("_count").alias("_count"))
-        .select(*group, "_winner.*", "_count")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(*group, "_winner.*", version.alias("_count"))
         .withColumn("_version", F.coalesce("_version", "_count"))
         .drop("_hash", "_apart", "_count")
     )
 
 
+def _content_text(document: str) -> Column:
+    """A document without its version and order, as text, since Spark cannot compare maps."""
+    content = F.col(document).withField("_version", F.lit(0)).withField("_seq", F.lit(0))
+    return F.to_json(content, LOSSLESS_JSON)
+
+
 class Update:
     """A partial update under construction: aggregates over writes, and values made from them."""
 

@@ -11,7 +11,8 @@
     }
 
 ``read`` takes the attributes of :class:`ReadOptions`, and ``write`` those of :class:`WriteOptions`
-and a save ``mode``. A top-level ``resource`` is the default for both.
+and a save ``mode``. A top-level ``resource`` is the default for both. ``skip_unchanged`` is on
+by default, so running a job that inserts or replaces by id a second time changes nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from docsheaf.plans.loading import Query, ReadOptions, load
 from docsheaf.plans.saving import SAVE_MODES, Saved, save
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.resources import ResourcePattern, ResourceTemplate
-from docsheaf.runtime import cached
 from docsheaf.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,7 @@ class ConfiguredJob:
             raise SettingsError("a job needs both a resource to read and a resource to write")
         ResourcePattern.parse(source)
         ResourceTemplate.parse(target)
+        write.setdefault("skip_unchanged", True)
         mode = write.pop("mode", "append")
         check_choice("save mode", mode, SAVE_MODES)
         read_options = _build(
@@ -103,12 +104,10 @@ class ConfiguredJob:
         """Run the job. It takes effect at once at its end, so a stopped job can just be rerun."""
         if self.read.missing_as_empty and not store.parts(self.source):
             return JobReport(0, 0, 0, Saved(store, "skipped"))
-        with cached(load(store, self.source, self.read)) as found:
-            saved = save(store, found, self.target, self.write, mode=self.mode)
-            docs_read = found.count()
-        docs_rejected = saved.rejected().count() if saved.rejects else 0
-        docs_accepted = docs_read - docs_rejected if saved.outcome == "written" else 0
-        report = JobReport(docs_read, docs_accepted, docs_rejected, saved)
+        found = load(store, self.source, self.read)
+        saved = save(store, found, self.target, self.write, mode=self.mode, figures=True)
+        figures = saved.figures
+        report = JobReport(figures.docs_sent, figures.docs_accepted, figures.docs_rejected, saved)
         log.info("%s to %s: %s", self.source, self.target, report.counts())
         return report
 

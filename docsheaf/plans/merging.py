@@ -14,21 +14,29 @@ from docsheaf.plans.write_options import WriteOptions
 from docsheaf.runtime import checkpointed
 
 
-def apply_writes(stored: DataFrame, writes: DataFrame, options: WriteOptions) -> DataFrame:
+def apply_writes(
+    stored: DataFrame, writes: DataFrame, options: WriteOptions, watched: DataFrame | None = None
+) -> DataFrame:
     """The documents after the writes, together with the writes that were rejected.
 
     If the writes can only add documents, the stored ones are not repeated.
+
+    Args:
+        watched: The same writes under an observation. Only the result reads them, and in full.
     """
+    watched = writes if watched is None else watched
     if not options.is_keyed:
-        return options.shape(writes)
+        return options.shape(watched)
     others = []
-    if options.id is None:
-        others.append(options.shape(writes.where(F.isnull("_id"))))
-        writes = writes.where(F.isnotnull("_id"))
     # Rejected rows can pass through a replacement only if a fixed order keeps them apart.
     if options.reads_history or not options.order:
-        others.append(rejected_only(writes))
+        others.append(rejected_only(watched))
         writes = accepted_only(writes)
+    else:
+        writes = watched
+    if options.id is None:
+        others.append(options.shape(writes.where(F.isnull("_id"))))
+        writes = writes.where(F.isnotnull("_id"))
     if options.operation == "update":
         others.append(rejected_only(guards.writes_without_document(stored, writes)))
     if options.is_guarded:
@@ -54,7 +62,9 @@ def _merged(stored: DataFrame, writes: DataFrame, options: WriteOptions) -> Data
         return writes
     if not options.is_update:
         rank = _rank(options) if options.late else None
-        return merges.replace_documents(stored, writes, rank=rank, copies=copies)
+        return merges.replace_documents(
+            stored, writes, rank=rank, copies=copies, skip_unchanged=options.skip_unchanged
+        )
     if options.script:
         return run_script(stored, writes, options.script, upsert=upsert, copies=copies)
     if options.json:

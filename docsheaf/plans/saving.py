@@ -5,44 +5,41 @@ from __future__ import annotations
 import logging
 from contextlib import nullcontext
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY, no_documents
+from docsheaf.documents import KEY, check_same_form, no_documents
 from docsheaf.errors import ResourceExistsError, SettingsError, check_choice
 from docsheaf.operators.rejects import accepted_only, fail_on_rejected, reject
 from docsheaf.operators.relations import fits_broadcast, union_all
 from docsheaf.operators.routing import Target, fixed_resource
+from docsheaf.plans.figures import Meter, WriteFigures
 from docsheaf.plans.merging import apply_writes
 from docsheaf.plans.write_options import WriteOptions, without_positions
-from docsheaf.resources import Resource, in_resources
+from docsheaf.resources import ALL_INDICES, Resource, in_resources
 from docsheaf.runtime import cached, checkpointed
-from docsheaf.sources.catalog import Part
-from docsheaf.sources.store import Selection, Store
+from docsheaf.sources.layout import Part
+from docsheaf.sources.placement import REJECTED_FOLDER
+from docsheaf.sources.store import Selection, Staged, Store
 
 log = logging.getLogger(__name__)
 
 SAVE_MODES = ("append", "overwrite", "error", "ignore")
 
-# Targets of up to this many bytes are simply merged and rewritten whole.
-LARGE_BYTES_SETTING = "spark.docsheaf.largeTargetBytes"
-DEFAULT_LARGE_BYTES = 128 * 2**20
-# An incremental write rewrites its target once recent changes make up this share of it.
-MAX_RECENT_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class Saved:
-    """What a save did. ``outcome`` is ``written``, or ``skipped`` in ``ignore`` mode."""
+    """What a save did. ``outcome`` is ``written``, or ``skipped`` if it left the store alone."""
 
     store: Store
     outcome: str
     resources: list[Resource] = field(default_factory=list)
     rejects: list[str] = field(default_factory=list)
     schema: T.StructType | None = None
+    figures: WriteFigures | None = None
 
     def read(self, selection: Selection | None = None) -> DataFrame:
         """Read a selection, by default the resources just written. It may be empty or missing."""
@@ -61,7 +58,8 @@ def save(
     *,
     mode: str = "append",
     base: DataFrame | None = None,
-    progress: dict[str, int] | None = None,
+    once_as: str | None = None,
+    figures: bool = False,
 ) -> Saved:
     """Write rows to the resources that a target names.
 
@@ -76,12 +74,16 @@ def save(
             operation, ``overwrite`` it, raise an ``error``, or ``ignore`` the save.
         base: With ``overwrite``, documents from outside the store for the target to start from.
             Moving a table into the store and applying writes to it then takes one pass.
-        progress: Batch numbers by stream, recorded together with the documents.
+        once_as: A name, fit for a file, under which only the first save takes effect.
+        figures: Count the documents and bytes that are sent, accepted and rejected.
     """
     check_choice("save mode", mode, SAVE_MODES)
     if base is not None and mode != "overwrite":
         raise SettingsError("a base takes the place of the target's content, so it needs overwrite")
-    writes = options.address(rows, target)
+    counted = WriteFigures() if figures else None
+    if once_as and store.layout.is_committed(once_as):
+        return Saved(store, "skipped", figures=counted)
+    writes = options.address(rows, target, store.mappings(fixed_resource(target) or ALL_INDICES))
     if not options.auto_create:
         writes = _refuse_new_resources(store, target, writes)
     needs_cache = options.json and options.reads_history
@@ -92,26 +94,32 @@ def save(
     with cached(writes) if needs_cache else nullcontext():
         meets_stored = options.is_keyed or mode != "append"
         old = _target_parts(store, target, writes) if meets_stored else []
-        filled = sorted({part.resource for part in old if part.folder})
+        filled = sorted({part.resource for part in old if part.is_filled})
         if filled and mode == "error":
             raise ResourceExistsError(f"{', '.join(map(str, filled))} already holds documents")
         if filled and mode == "ignore":
-            return Saved(store, "skipped", filled)
+            return Saved(store, "skipped", filled, figures=counted)
 
-        if mode == "overwrite":
-            change = _Change(_rows_from(store, base, writes, options), old)
+        if mode == "overwrite" or not old:
+            outcome_of = partial(_rows_from, base, writes, options)
         else:
-            change = _plan_change(store, old, writes, options)
+            outcome_of = partial(_merged_into, store.read_parts(old), bool(filled), writes, options)
+        meter = Meter(writes) if figures else None
+        outcome = meter.watch(outcome_of(meter.writes)) if meter else outcome_of(writes)
         if options.on_reject == "abort":
-            fail_on_rejected(change.rows)
-        documents = change.rows if options.order else without_positions(change.rows)
-        staged = store.stage(documents, fixed_resource(target), options.max_docs_per_file)
+            fail_on_rejected(outcome_of(writes) if meter else outcome)
+        documents = outcome if options.order else without_positions(outcome)
+        staged = store.stage(documents, fixed_resource(target), options.parquet_options)
 
-    parts = [part._replace(is_recent=change.is_recent) for part in staged.parts]
-    store.publish(staged._replace(parts=parts), change.replaces, progress)
-    report_rejects(store, staged.rejects, options.on_reject)
-    resources = sorted({part.resource for part in old + parts})
-    return Saved(store, "written", resources, staged.rejects, staged.schema)
+    if meter and (staged.parts or staged.rejects):
+        counted = meter.figures()
+    if options.late:
+        staged = _without_known_rejects(store, staged)
+    replaced = old if mode == "overwrite" or not options.only_adds else []
+    rejects = store.publish(staged, replaced, once_as)
+    report_rejects(store, rejects, options.on_reject)
+    resources = sorted({part.resource for part in old + staged.parts})
+    return Saved(store, "written", resources, rejects, staged.schema, counted)
 
 
 def report_rejects(store: Store, folders: list[str], policy: str) -> None:
@@ -120,14 +128,6 @@ def report_rejects(store: Store, folders: list[str], policy: str) -> None:
         log.warning("rejected rows are quarantined in %s", store.root / folders[0])
 
 
-class _Change(NamedTuple):
-    """Documents and rejected rows to write, and the parts whose place the documents take."""
-
-    rows: DataFrame
-    replaces: list[Part]
-    is_recent: bool = False
-
-
 def _refuse_new_resources(store: Store, target: Target, writes: DataFrame) -> DataFrame:
     if resource := fixed_resource(target):
         store.parts(resource, must_exist=True)
@@ -139,48 +139,41 @@ def _target_parts(store: Store, target: Target, writes: DataFrame) -> list[Part]
     """The current parts of the resources that the writes go to."""
     if resource := fixed_resource(target):
         return store.parts(resource)
-    if not store.parts():
+    if not (known := store.layout.known_resources()):
         return []
-    # One row per resource, all of which the catalog is about to list anyway.
-    names = accepted_only(writes).select("_index", "_type").distinct().collect()
-    return store.parts(Resource(*name) for name in names)
+    # However many names the rows make up, only those that the store already has are fetched.
+    names = accepted_only(writes).select("_index", "_type").distinct().where(in_resources(known))
+    return store.parts(Resource(*name) for name in names.collect())
 
 
 def _rows_from(
-    store: Store, base: DataFrame | None, writes: DataFrame, options: WriteOptions
+    base: DataFrame | None, writes: DataFrame, options: WriteOptions, watched: DataFrame
 ) -> DataFrame:
     """The whole content of a target that starts from a base, or from nothing."""
     if base is None and options.unique_ids and not options.reads_history:
-        return options.shape(writes)
-    start = union_all([no_documents(store.spark), *([] if base is None else [base])])
-    rows = apply_writes(start, writes, options)
+        return options.shape(watched)
+    start = union_all([no_documents(writes.sparkSession), *([] if base is None else [base])])
+    rows = apply_writes(start, writes, options, watched)
     return union_all([start, rows]) if options.only_adds else rows
 
 
-def _plan_change(
-    store: Store, old: list[Part], writes: DataFrame, options: WriteOptions
-) -> _Change:
-    """Merge writes into existing parts, rewriting and shuffling as little of them as possible."""
-    if not old:
-        return _Change(_rows_from(store, None, writes, options), [])
-    stored = store.read_parts(old)
-    if options.only_adds:
-        return _Change(apply_writes(stored, writes, options), [])
-    recent = [part for part in old if part.is_recent]
-    total_bytes = _size(store, old)
-    if total_bytes > int(store.spark.conf.get(LARGE_BYTES_SETTING, str(DEFAULT_LARGE_BYTES))):
-        keys = accepted_only(writes).select(*KEY).distinct()
-        are_few = fits_broadcast(keys)
-        is_recent = options.incremental and _size(store, recent) <= MAX_RECENT_SHARE * total_bytes
-        if are_few or is_recent:
-            # Documents without writes bypass the merge, and with it the shuffle.
-            keys = F.broadcast(keys) if are_few else keys
-            rewritten = recent if is_recent else old
-            changed = apply_writes(stored.join(keys, KEY, "left_semi"), writes, options)
-            unchanged = store.read_parts(rewritten).join(keys, KEY, "left_anti")
-            return _Change(union_all([changed, unchanged]), rewritten, is_recent)
-    return _Change(apply_writes(stored, writes, options), old)
-
-
-def _size(store: Store, parts: list[Part]) -> int:
-    return sum((store.root / part.folder).size() for part in parts if part.folder)
+def _merged_into(
+    stored: DataFrame, is_filled: bool, writes: DataFrame, options: WriteOptions, watched: DataFrame
+) -> DataFrame:
+    """The content of the touched resources after the writes; only the new part if they only add."""
+    if is_filled and options.operation != "update":
+        check_same_form(stored.schema, writes.schema)
+    keys = accepted_only(writes).select(*KEY).distinct()
+    if options.only_adds or not is_filled or not fits_broadcast(keys):
+        return apply_writes(stored, writes, options, watched)
+    # Documents without writes bypass the merge, and with it the shuffle.
+    written, others = (stored.join(F.broadcast(keys), KEY, how) for how in ("semi", "anti"))
+    return union_all([apply_writes(written, writes, options, watched), others])
+
+
+def _without_known_rejects(store: Store, staged: Staged) -> Staged:
+    """A row that is delivered again in a later save stays in the quarantine only once."""
+    if not staged.rejects or not (store.root / REJECTED_FOLDER).exists():
+        return staged
+    new = store.rejected(staged.rejects).exceptAll(store.rejected())
+    return staged._replace(rejects=store.stage_rejects(new))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsheaf.documents import OPERATIONS, WORKING_COLUMNS, body_fields
 from docsheaf.errors import SettingsError, check_choice
+from docsheaf.functions.coercion import Coercion
 from docsheaf.functions.columns import column, first_label
-from docsheaf.functions.json_values import parse_objects
+from docsheaf.functions.json_values import PARSED, Json, parse_objects
 from docsheaf.functions.patterns import FieldFilter
 from docsheaf.operators import fields
 from docsheaf.operators.guards import VERSION_TYPES
@@ -26,6 +29,7 @@ from docsheaf.operators.routing import (
     route_rows,
 )
 from docsheaf.operators.scripts import Script
+from docsheaf.resources import Resource, in_resources
 
 # The values of _seq that number the rows of a save without an order; far below any real order.
 _POSITIONS = range(-(2**63), -(2**63) + 2**60)
@@ -57,12 +61,12 @@ class WriteOptions:
         converters: The user's own value conversions.
         script: Makes an update compute fields instead of merging the incoming ones.
         skip_nulls: In an update, a null means "not supplied".
+        skip_unchanged: Replacing a document by an equal one leaves its version alone.
         auto_create: Create missing resources; otherwise refuse writes to them.
         on_reject: ``abort``, the strict setting, fails on a rejected row before anything is
             written. ``warn`` and ``ignore`` quarantine such rows, with and without a log message.
         max_docs_per_file: Start a new file after this many documents; 0 for no limit.
-        incremental: Write only the changed documents of a large resource and let reads lay them
-            over the rest, instead of rewriting it. Suits frequent small writes.
+        flush_size: Flush to the file, as one row group, after this many documents; 0 for no limit.
     """
 
     operation: str = "index"
@@ -86,10 +90,11 @@ class WriteOptions:
     converters: fields.Converters = fields.Converters()
     script: Script | None = None
     skip_nulls: bool = False
+    skip_unchanged: bool = False
     auto_create: bool = True
     on_reject: str = "abort"
     max_docs_per_file: int = 0
-    incremental: bool = False
+    flush_size: int = 0
 
     def __post_init__(self) -> None:
         check_choice("operation", self.operation, OPERATIONS)
@@ -142,15 +147,28 @@ class WriteOptions:
         """Whether no write can change a stored document."""
         return not self.is_keyed or (self.operation == "create" and not self.late)
 
+    @property
+    def parquet_options(self) -> dict[str, int]:
+        limits = {
+            "maxRecordsPerFile": self.max_docs_per_file,
+            "parquet.block.row.count.limit": self.flush_size,
+        }
+        return {name: limit for name, limit in limits.items() if limit}
+
     @property
     def _mapping(self) -> dict[str, FieldSpec]:
         specs = {name: getattr(self, name) for name in METADATA_FORMS}
         return {name: spec for name, spec in specs.items() if spec is not None}
 
-    def address(self, rows: DataFrame, target: Target) -> DataFrame:
+    def address(
+        self, rows: DataFrame, target: Target, kept: Mapping[Resource, T.StructType] | None = None
+    ) -> DataFrame:
         """The rows as writes: their metadata, ``_seq``, ``_reason`` and their whole body.
 
         A ``_reason`` that the rows already have is kept, so that earlier steps can reject too.
+
+        Args:
+            kept: The mappings that the documents of some resources have to fit.
         """
         if taken := sorted(WORKING_COLUMNS.intersection(rows.columns)):
             raise SettingsError(f"rename {', '.join(taken)}: writes use such columns themselves")
@@ -174,8 +192,11 @@ class WriteOptions:
             )
         )
         reason = F.coalesce(*reasons).alias("_reason")
-        writes = rows.withColumn("_address", address).select("_address.*", reason, *body)
-        return reject(writes, F.col("_reason"))
+        parsed = [PARSED] if self.json else []
+        writes = rows.withColumn("_address", address).select("_address.*", reason, *body, *parsed)
+        if kept:
+            writes = writes.withColumn("_reason", F.coalesce("_reason", *_misfits(document, kept)))
+        return reject(writes.drop(*parsed), F.col("_reason"))
 
     def shape(self, writes: DataFrame) -> DataFrame:
         """The writes with their bodies converted, renamed and pruned for storing."""
@@ -212,6 +233,19 @@ class WriteOptions:
         return position + _POSITIONS.start if self.is_keyed else F.lit(None).cast("long")
 
 
+def _misfits(document: Json | None, kept: Mapping[Resource, T.StructType]) -> Iterator[Column]:
+    """For each distinct mapping, why a write to one of its resources does not fit it."""
+    resources = defaultdict(list)
+    for resource, mapping in kept.items():
+        resources[mapping].append(resource)
+    for mapping, mapped in resources.items():
+        if document is None:
+            reason = F.lit("not_json")
+        else:
+            reason = F.concat(F.lit("misfit:"), Coercion().first_bad_path(document, mapping))
+        yield F.when(in_resources(mapped), reason)
+
+
 def without_positions(documents: DataFrame) -> DataFrame:
     """Forget row positions that stood in for an order. They mean nothing to a later save."""
     return documents.withColumn("_seq", F.when(F.col("_seq") >= _POSITIONS.stop, F.col("_seq")))

@@ -28,7 +28,7 @@ SESSION_SETTINGS = {
     # Compressed documents take far more work per byte than plain columns, so let small shuffles
     # keep every core busy. Large ones are sized by the advisory partition size either way.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A read lists one folder per resource and write; a few hundred need no Spark job of their own.
+    # A read lists one folder per resource; a few hundred need no Spark job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every Column makes large expressions slow to build.
@@ -102,6 +102,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once; when all have ended, raise the first failure."""
+    if len(actions := list(actions)) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

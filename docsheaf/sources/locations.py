@@ -15,12 +15,16 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self._spark = spark
         self._text = str(path).rstrip("/")
+        # The file system and the path class, looked up once for this location and all below it.
+        self._java: list = path._java if isinstance(path, Location) else []
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        below = Location(self._spark, self)
+        below._text = f"{self._text}/{name}"
+        return below
 
     def uri(self) -> str:
         """The full URI, which means the same on every machine."""
@@ -77,6 +81,19 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self._text)
 
+    def move_once(self, target: Location) -> None:
+        """Move this file or folder, unless an earlier attempt has already put it at the target."""
+        (file_system, path), (_, target_path) = self._resolve(), target._resolve()
+        if file_system.exists(target_path):
+            return
+        file_system.mkdirs(target_path.getParent())
+        if not file_system.rename(path, target_path) and not file_system.exists(target_path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def _resolve(self) -> tuple:
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        if not self._java:
+            path_class = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+            settings = self._spark._jsc.hadoopConfiguration()
+            self._java[:] = path_class(self._text).getFileSystem(settings), path_class
+        file_system, path_class = self._java
+        return file_system, path_class(self._text)

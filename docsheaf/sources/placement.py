@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote_plus
+from hashlib import sha256
+from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,15 @@ def folder_name(documents: DataFrame) -> Column:
     return name
 
 
-def parse_folder_name(name: str) -> tuple[Resource | None, int | None]:
+def resource_folder_name(resource: Resource) -> str:
+    """What :func:`folder_name` gives for the documents of a resource without shards."""
+    encoded = (quote_plus(text).replace("~", "%7E").replace("%", "~") for text in resource)
+    name = "@".join(encoded)
+    return f"~@{sha256(name.encode()).hexdigest()}" if len(name) > _MAX_FOLDER_NAME else name
+
+
+def parse_folder_name(name: str) -> tuple[Resource | None, str]:
     """The resource, unless its name gave way to a hash, and the shard, if there is one."""
     index, type_name, *shard = name.split("@")
     decoded = (unquote_plus(text.replace("~", "%")) for text in (index, type_name))
-    return None if index == "~" else Resource(*decoded), int(shard[0]) if shard else None
+    return None if index == "~" else Resource(*decoded), "".join(shard)

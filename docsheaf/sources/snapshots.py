@@ -81,11 +81,8 @@ class Repository:
 
 def _copy_indices(source: Store, target: Store, indices: list[str]) -> None:
     chosen = set(indices)
-    original = source.catalog.latest()
-    shards = {index: count for index, count in original.shards.items() if index in chosen}
-    copies = target.stage_copy(source, [part for part in original.parts if part.index in chosen])
-    with target.catalog.edit() as catalog:
-        catalog.forget([part.resource for part in catalog.parts if part.index in chosen])
-        catalog.exchange([], copies)
-        others = {index: count for index, count in catalog.shards.items() if index not in chosen}
-        catalog.shards = {**others, **shards}
+    parts = [part for part in source.parts() if part.resource.index in chosen]
+    present = [resource for resource in target.resources() if resource.index in chosen]
+    target.publish(target.stage_copy(source, parts), dropping=present)
+    shards = source.layout.setting("shards")
+    target.layout.change_setting("shards", {index: shards.get(index) for index in indices})

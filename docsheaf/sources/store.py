@@ -1,42 +1,47 @@
 """A store: named collections of documents, kept as ordinary Parquet folders.
 
-    root/catalog/0000000007.json                        which folders are current
-    root/data/<write>/_folder=<index>@<type>/*.parquet  documents of one resource
-    root/data/<write>/_folder=rejected/*.parquet        quarantined rows
-
-Folders never change once written, and the store never deletes one. Removing documents means
-taking their folder off the catalog; :meth:`Store.unused_folders` tells what can then be cleaned up.
+See :mod:`docsheaf.sources.layout` for the folders. The store never deletes one, since a running
+job may still be reading it; :meth:`Store.unused_folders` tells what can be cleaned up.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsheaf.documents import KEY, REJECTION, no_documents
-from docsheaf.errors import MissingResourceError, SettingsError
-from docsheaf.functions.columns import as_schema, column_or
+from docsheaf.documents import REJECTION, check_same_form, no_documents
+from docsheaf.errors import ConcurrentWriteError, MissingResourceError, SettingsError
+from docsheaf.functions.columns import as_schema
 from docsheaf.functions.nested import check_same_kinds
 from docsheaf.functions.patterns import Globs
 from docsheaf.operators.rejects import QUARANTINE_SCHEMA, rejected_only
 from docsheaf.operators.relations import union_all
 from docsheaf.resources import ALL_INDICES, Resource, ResourcePattern
-from docsheaf.sources.catalog import CatalogFolder, Part
+from docsheaf.runtime import run_together
+from docsheaf.sources.layout import DROPPED, EMPTY, MAPPING, Layout, Listing, Part
 from docsheaf.sources.locations import Location
-from docsheaf.sources.placement import REJECTED_FOLDER, folder_name, parse_folder_name, placed
+from docsheaf.sources.placement import (
+    REJECTED_FOLDER,
+    folder_name,
+    parse_folder_name,
+    placed,
+    resource_folder_name,
+)
 
 Selection = str | Resource | Iterable[Resource]
 
+_STAGED_PREFIX = "_folder="
+
 
 class Staged(NamedTuple):
-    """Folders that are written but not yet in the catalog."""
+    """Folders that are written but that no reader sees yet."""
 
     parts: list[Part]
     rejects: list[str]
@@ -49,34 +54,21 @@ class Store:
     def __init__(self, spark: SparkSession, root: object):
         self.spark = spark
         self.root = Location(spark, root)
-        self.catalog = CatalogFolder(self.root / "catalog")
+        self.layout = Layout(spark, self.root)
 
     def parts(self, selection: Selection = ALL_INDICES, must_exist: bool = False) -> list[Part]:
-        """The catalog entries of a selection. Aliases stand for their member indices."""
-        catalog = self.catalog.latest()
-        if isinstance(selection, str):
-            pattern = ResourcePattern.parse(selection)
-            named = pattern.indices.exact_names
-            members = {index for name in named for index in catalog.aliases.get(name, [])}
-            parts = [
-                part
-                for part in catalog.parts
-                if pattern.types.matches(part.type)
-                and (part.index in members or pattern.indices.matches(part.index))
-            ]
-            known = {*catalog.aliases, *(part.index for part in catalog.parts)}
-            missing = [name for name in named if name not in known] if parts else [selection]
-        else:
-            wanted = {selection} if isinstance(selection, Resource) else set(selection)
-            parts = [part for part in catalog.parts if part.resource in wanted]
-            missing = sorted(map(str, wanted - {part.resource for part in parts}))
-        if missing and must_exist:
-            raise MissingResourceError(f"{', '.join(missing)} not found in {self.root}")
-        return parts
+        """The current folders of a selection. Aliases stand for their member indices."""
+        listings = self._listings(selection, must_exist).values()
+        return [part for listing in listings for part in listing.parts]
 
     def resources(self, selection: Selection = ALL_INDICES) -> list[Resource]:
         """The selected resources that exist, empty ones included."""
-        return sorted({part.resource for part in self.parts(selection)})
+        return sorted(self._listings(selection))
+
+    def mappings(self, selection: Selection = ALL_INDICES) -> dict[Resource, T.StructType]:
+        """The mapping of each selected resource that keeps one."""
+        listings = self._listings(selection).items()
+        return {name: self.layout.schema(one.mapping) for name, one in listings if one.mapping}
 
     def read(
         self,
@@ -85,7 +77,6 @@ class Store:
         missing_as_empty: bool = False,
         expect: T.StructType | str | None = None,
         shard: int | None = None,
-        file_column: str | None = None,
     ) -> DataFrame:
         """The selected documents, with the schemas of their resources merged by field name.
 
@@ -93,41 +84,39 @@ class Store:
             missing_as_empty: Otherwise a selection that names something missing is an error.
             expect: Take a missing selection as empty, with these columns.
             shard: Read only this shard of each index. An index without shards is shard 0.
-            file_column: Name of a column that tells which file holds each document.
         """
         parts = self.parts(selection, must_exist=not missing_as_empty and expect is None)
         if not parts:
-            parts = [Part("", "", no_documents(self.spark, as_schema(expect)).schema.json())]
-        if shard is None:
-            return self.read_parts(parts, file_column)
-        # A recent write may have moved a document out of the shard, so all of those are needed.
-        needed = [
-            part if part.is_recent or (part.shard or 0) == shard else part._replace(folder=None)
-            for part in parts
-        ]
-        documents = self.read_parts(needed, file_column)
-        return documents.where(column_or(documents, "_shard", F.lit(0)) == shard)
-
-    def read_parts(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
-        """The documents of some catalog entries, with recent changes laid over the rest."""
-        settled = self._scan([part for part in parts if not part.is_recent], file_column)
-        if not any(part.is_recent for part in parts):
-            return settled
-        recent = self._scan([part for part in parts if part.is_recent], file_column)
-        return union_all([settled.join(recent.select(*KEY), KEY, "left_anti"), recent])
+            return no_documents(self.spark, as_schema(expect))
+        return self.read_parts(
+            [part if shard in (None, part.shard) else part._replace(label=EMPTY) for part in parts]
+        )
+
+    def read_parts(self, parts: list[Part]) -> DataFrame:
+        """The documents of some parts, with one scan for each schema."""
+        frames = [self._scan(folders, schema) for schema, folders in self.folders_by_schema(parts)]
+        return union_all(frames or [no_documents(self.spark)])
+
+    def folders_by_schema(self, parts: list[Part]) -> list[tuple[T.StructType, list[str]]]:
+        """The folders of some parts, grouped so that one scan can read each group."""
+        groups = defaultdict(list)
+        for part in parts:
+            groups[part.schema] += [part.folder] if part.is_filled else []
+        return [(self.layout.schema(name), folders) for name, folders in groups.items()]
 
     def is_empty(self, selection: Selection, query: Column | None = None) -> bool:
         """True if the selection is missing or has no document that matches."""
-        parts = [part for part in self.parts(selection) if part.folder]
+        parts = [part for part in self.parts(selection) if part.is_filled]
         return not parts or (query is not None and self.read_parts(parts).where(query).isEmpty())
 
     def rejected(self, folders: list[str] | None = None) -> DataFrame:
         """The quarantine, or some folders of it: each row's key, ``_reason`` and ``_record``."""
-        folders = self.catalog.latest().rejects if folders is None else folders
-        return self._read_folders(folders, as_schema(QUARANTINE_SCHEMA))
+        if folders is None:
+            folders = [REJECTED_FOLDER] if (self.root / REJECTED_FOLDER).exists() else []
+        return self._scan(folders, as_schema(QUARANTINE_SCHEMA))
 
     def append(self, documents: DataFrame) -> None:
-        """Add documents that carry their own metadata, as they are. Ids are not checked."""
+        """Add documents that carry their own metadata, as they are. Nothing is checked."""
         self.replace([], documents)
 
     def replace(self, selection: Selection, documents: DataFrame) -> None:
@@ -138,65 +127,79 @@ class Store:
 
     def quarantine(self, rows: DataFrame) -> list[str]:
         """Set aside those of the rows that are rejected, and return the folders that hold them."""
-        folders = self._write(rejected_only(rows), F.lit(REJECTED_FOLDER))
-        self.publish(Staged([], folders))
-        return folders
+        return self.publish(Staged([], self.stage_rejects(rows)))
 
     def create(self, resource: str | Resource, schema: T.StructType | str) -> None:
         """Make an empty resource with these body columns, unless the resource exists."""
-        stored_schema = no_documents(self.spark, as_schema(schema)).schema.json()
-        with self.catalog.edit() as catalog:
-            catalog.exchange([], [Part(*Resource.parse(resource), stored_schema)])
+        resource = Resource.parse(resource)
+        if not self.parts(resource):
+            stored_schema = no_documents(self.spark, as_schema(schema)).schema
+            self.publish(Staged([self._stage_empty(resource, stored_schema)], []))
+
+    def create_mapped(self, resource: str | Resource, mapping: T.StructType | str) -> None:
+        """Make an empty resource of JSON documents that keeps a mapping.
+
+        Saves reject the documents whose mapped values do not fit it, and reads are typed by it.
+        It outlasts overwriting and truncating, and cannot be changed without dropping the resource.
+        """
+        resource, mapping = Resource.parse(resource), as_schema(mapping)
+        if self.parts(resource):
+            if self.mappings(resource) != {resource: mapping}:
+                raise SettingsError(f"{resource} already exists without this mapping")
+            return
+        schema = no_documents(self.spark, as_schema("_source string")).schema
+        parts = [self._stage_empty(resource, schema), self._stage_mapping(resource, mapping)]
+        self.publish(Staged(parts, []))
 
     def truncate(self, selection: Selection) -> None:
-        """Remove all documents. The resources stay readable; missing ones stay missing."""
-        with self.catalog.edit() as catalog:
-            catalog.exchange(self.parts(selection), [])
+        """Replace the documents by an empty Parquet table. Missing resources stay missing."""
+        self.publish(Staged([], []), [part for part in self.parts(selection) if part.is_filled])
 
     def drop(self, selection: Selection) -> None:
         """Remove the resources themselves."""
-        with self.catalog.edit() as catalog:
-            catalog.forget(self.resources(selection))
+        self.publish(Staged([], []), dropping=self.resources(selection))
 
     def compact(self, selection: Selection = ALL_INDICES) -> None:
         """Rewrite resources that many small writes have built, so that they read faster."""
-        old = self.parts(selection)
-        self.publish(Staged(self.stage_copy(self, old), []), old)
+        old = [part for part in self.parts(selection) if part.is_filled]
+        self.publish(self.stage_copy(self, old), old)
 
     def set_shards(self, index: str, shards: int) -> None:
         """Split each resource of a new index into folders by routing key."""
-        with self.catalog.edit() as catalog:
-            is_filled = any(part.index == index and part.folder for part in catalog.parts)
-            if shards < 1 or (is_filled and catalog.shards.get(index) != shards):
-                raise SettingsError(f"index {index!r} cannot be given {shards} shards")
-            catalog.shards[index] = shards
+        is_filled = any(part.resource.index == index and part.is_filled for part in self.parts())
+        if shards < 1 or (is_filled and self.layout.setting("shards").get(index) != shards):
+            raise SettingsError(f"index {index!r} cannot be given {shards} shards")
+        self.layout.change_setting("shards", {index: shards})
 
     def set_alias(self, alias: str, indices: Iterable[str]) -> None:
         """Let one name stand for several indices in reads."""
-        with self.catalog.edit() as catalog:
-            catalog.aliases[alias] = sorted(set(indices))
+        self.set_aliases({alias: indices})
+
+    def set_aliases(self, members: Mapping[str, Iterable[str]]) -> None:
+        """Like :meth:`set_alias`, for several aliases at once."""
+        changes = {alias: sorted(set(indices)) for alias, indices in members.items()}
+        self.layout.change_setting("aliases", changes)
 
     def indices(self, include: Iterable[str] = "*", exclude: Iterable[str] = ()) -> list[str]:
         """The names of the indices that match an include and no exclude."""
         wanted, unwanted = Globs(include), Globs(exclude)
-        names = sorted({part.index for part in self.parts()})
+        names = sorted({resource.index for resource in self.resources()})
         return [name for name in names if wanted.matches(name) and not unwanted.matches(name)]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced documents and of writes that failed or are still running."""
-        current = {*(part.folder for part in self.parts()), *self.catalog.latest().rejects}
-        return [
-            str(self.root / folder)
-            for write in (self.root / "data").names()
-            for folder in self._folders_of(f"data/{write}")
-            if folder not in current
-        ]
+        """Folders of earlier generations, and of writes that have ended or are still running."""
+        unused = [self.root / "staging" / write for write in (self.root / "staging").names()]
+        for resource, listing in self.layout.listings(self.layout.known_resources()).items():
+            folder = self.root / self.layout.folder_of(resource)
+            earlier = [name for name in folder.names() if name < f"{listing.generation:010d}"]
+            unused += [folder / name for name in earlier if not name.endswith((DROPPED, MAPPING))]
+        return list(map(str, unused))
 
     def stage(
         self,
         documents: DataFrame,
         resource: Resource | None = None,
-        max_docs_per_file: int = 0,
+        parquet_options: Mapping[str, object] | None = None,
         shards: dict[str, int] | None = None,
     ) -> Staged:
         """Write documents, and any rejected rows among them, to folders that no reader sees yet.
@@ -210,82 +213,149 @@ class Store:
             documents = documents.withColumns(resource.columns())
         else:
             documents = documents.hint("rebalance", "_index", "_type")
-        shards = self.catalog.latest().shards if shards is None else shards
-        documents = placed(documents, shards)
+        documents = placed(documents, self.layout.setting("shards") if shards is None else shards)
         schema = documents.drop(*REJECTION).schema.toNullable()
-        folders = self._write(documents, folder_name(documents), max_docs_per_file)
-        rejects = [folder for folder in folders if folder.endswith(f"={REJECTED_FOLDER}")]
-        accepted = [folder for folder in folders if folder not in rejects]
-        return Staged([self._part_in(one, schema.json()) for one in accepted], rejects, schema)
+        folders = self._write(documents, folder_name(documents), parquet_options)
+        rejects = [folders.pop(REJECTED_FOLDER)] if REJECTED_FOLDER in folders else []
+        return Staged(self._parts_in(folders, schema), rejects, schema)
 
-    def publish(
-        self, staged: Staged, replacing: Iterable[Part] = (), progress: dict[str, int] | None = None
-    ) -> None:
-        """In one step, make staged folders current and record the progress of streams."""
-        with self.catalog.edit() as catalog:
-            catalog.exchange(replacing, staged.parts)
-            written = {part.resource for part in staged.parts} if staged.schema else set()
-            neighbors = [part for part in catalog.parts if part.resource in written]
-            for schema, _ in self.folders_by_schema(neighbors):
-                check_same_kinds(schema, staged.schema)
-            catalog.rejects += staged.rejects
-            catalog.progress |= progress or {}
-
-    def stage_copy(self, source: Store, parts: list[Part]) -> list[Part]:
-        """Like :meth:`stage` for whole resources of some store. Each keeps its own schema."""
+    def stage_rejects(self, rows: DataFrame) -> list[str]:
+        """Like :meth:`stage` for only the rejected ones among the rows."""
+        return list(self._write(rejected_only(rows), F.lit(REJECTED_FOLDER)).values())
+
+    def stage_copy(self, source: Store, parts: list[Part]) -> Staged:
+        """Like :meth:`stage` for whole resources of some store, with their schemas and mappings."""
         by_resource = defaultdict(list)
         for part in parts:
             by_resource[part.resource].append(part)
+        copies = [self._stage_mapping(*kept) for kept in source.mappings(by_resource).items()]
         alike = defaultdict(list)
-        for own in by_resource.values():
-            alike[frozenset(part.schema for part in own)] += [part for part in own if part.folder]
-        copies = [part for part in parts if not part.folder]
-        shards = source.catalog.latest().shards
-        for group in filter(None, alike.values()):
+        for resource, own in by_resource.items():
+            if own[0].is_filled:
+                alike[frozenset(part.schema for part in own)] += own
+            else:
+                copies.append(self._stage_empty(resource, source.layout.schema(own[0].schema)))
+        shards = source.layout.setting("shards")
+        for group in alike.values():
             copies += self.stage(source.read_parts(group), shards=shards).parts
-        return copies
-
-    def _write(self, rows: DataFrame, folder: Column, max_rows: int = 0) -> list[str]:
-        write = f"data/{uuid.uuid4().hex}"
-        writer = rows.withColumn("_folder", folder).write.partitionBy("_folder")
-        if max_rows:
-            writer = writer.option("maxRecordsPerFile", max_rows)
-        writer.parquet(str(self.root / write))
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        names = (self.root / write).names()
-        return [f"{write}/{name}" for name in names if name.startswith("_folder=")]
-
-    def _part_in(self, folder: str, schema: str) -> Part:
-        resource, shard = parse_folder_name(folder.partition("_folder=")[2])
-        if resource is None:
-            sample = self.spark.read.parquet(str(self.root / folder))
-            resource = sample.select("_index", "_type").first()
-        return Part(*resource, schema, folder, shard)
-
-    def _scan(self, parts: list[Part], file_column: str | None = None) -> DataFrame:
-        groups = self.folders_by_schema(parts)
-        frames = [self._read_folders(folders, schema, file_column) for schema, folders in groups]
-        return union_all(frames or [no_documents(self.spark)])
+        return Staged(copies, [])
 
-    def _read_folders(
-        self, folders: list[str], schema: T.StructType, file_column: str | None = None
-    ) -> DataFrame:
-        if folders:
-            paths = [str(self.root / folder) for folder in folders]
-            rows = self.spark.read.schema(schema).parquet(*paths)
+    def publish(
+        self,
+        staged: Staged,
+        replacing: Iterable[Part] = (),
+        name: str | None = None,
+        dropping: Iterable[Resource] = (),
+    ) -> list[str]:
+        """Make staged folders current, all or none, and return where their rejected rows now are.
+
+        Args:
+            replacing: The parts whose place they take. A resource that gets none stays, empty.
+            name: Lets :meth:`Layout.is_committed` tell later that this write took effect.
+            dropping: Resources that are removed first.
+        """
+        replacing, dropping, write = list(replacing), set(dropping), uuid.uuid4().hex
+        parts = [*staged.parts, *self._stage_emptied(replacing, staged.parts)]
+        replaced = {part.resource for part in replacing}
+        quarantined = [f"{REJECTED_FOLDER}/{write}-{n}" for n in range(len(staged.rejects))]
+        moves = dict(zip(staged.rejects, quarantined))
+        with self.layout.lock:
+            listings = self.layout.listings({*dropping, *(part.resource for part in parts)})
+            if any(part not in listings[part.resource].parts for part in replacing):
+                raise ConcurrentWriteError("another writer has replaced the same resources")
+            for resource in dropping:
+                generation = listings[resource].generation + 1
+                moves[self._stage_note()] = self.layout.entry(resource, generation, DROPPED)
+                listings[resource] = Listing(generation, [], None)
+            for resource, schema, folder, label in parts:
+                generation, current, _ = listings[resource]
+                staying = {part.schema for part in current if part.is_filled}
+                if resource in replaced or not staying:
+                    generation, staying = generation + 1, set()
+                for other in staying - {schema}:
+                    check_same_form(self.layout.schema(other), self.layout.schema(schema))
+                    check_same_kinds(self.layout.schema(other), self.layout.schema(schema))
+                moves[folder] = f"{self.layout.entry(resource, generation, schema, label)}/{write}"
+            if moves or name:
+                self.layout.commit(name or write, moves)
+        return quarantined
+
+    def _listings(self, selection: Selection, must_exist: bool = False) -> dict[Resource, Listing]:
+        if isinstance(selection, str):
+            pattern, known = ResourcePattern.parse(selection), self.layout.known_resources()
+            named = pattern.indices.exact_names
+            aliases = self.layout.setting("aliases") if named else {}
+            members = {index for name in named for index in aliases.get(name, [])}
+            in_indices = self._existing(
+                one for one in known if one.index in members or pattern.indices.matches(one.index)
+            )
+            found = {one: in_indices[one] for one in in_indices if pattern.types.matches(one.type)}
+            present = {*aliases, *(resource.index for resource in in_indices)}
+            missing = [name for name in named if name not in present] if found else [selection]
         else:
-            rows = no_documents(self.spark, schema).to(schema)
-        if not file_column:
-            return rows
-        path = rows.metadataColumn("_metadata")["file_path"] if folders else F.lit("")
-        return rows.withColumn(file_column, F.substring_index(path, "/", -2))
-
-    @staticmethod
-    def folders_by_schema(parts: list[Part]) -> list[tuple[T.StructType, list[str]]]:
-        """The folders of some parts, grouped so that one scan can read each group."""
-        groups = defaultdict(list)
-        for part in parts:
-            groups[part.schema] += [part.folder] if part.folder else []
-        return [(T.StructType.fromJson(json.loads(text)), groups[text]) for text in groups]
+            wanted = [selection] if isinstance(selection, Resource) else sorted(set(selection))
+            found = self._existing(wanted)
+            missing = [str(resource) for resource in wanted if resource not in found]
+        if missing and must_exist:
+            raise MissingResourceError(f"{', '.join(missing)} not found in {self.root}")
+        return found
+
+    def _existing(self, resources: Iterable[Resource]) -> dict[Resource, Listing]:
+        listings = self.layout.listings(resources)
+        return {resource: listing for resource, listing in listings.items() if listing.parts}
+
+    def _write(
+        self, rows: DataFrame, name: Column, options: Mapping[str, object] | None = None
+    ) -> dict[str, str]:
+        """Write each row to the staged folder of its name, and return those folders by name."""
+        write = _new_staging_folder()
+        writer = rows.withColumn("_folder", name).write.partitionBy("_folder")
+        writer.options(**options or {}).parquet(str(self.root / write))
+        names = [name for name in (self.root / write).names() if name.startswith(_STAGED_PREFIX)]
+        return {name.removeprefix(_STAGED_PREFIX): f"{write}/{name}" for name in names}
+
+    def _parts_in(self, folders: dict[str, str], schema: T.StructType) -> list[Part]:
+        places = {name: parse_folder_name(name) for name in folders}
+        hashed = [folders[name] for name, (resource, _) in places.items() if resource is None]
+        by_hash = self._resources_in(hashed) if hashed else {}
+        schema_name, parts = self.layout.name_schema(schema), []
+        for name, (resource, shard) in places.items():
+            resource = resource or by_hash[name.removesuffix(f"@{shard}")]
+            parts.append(Part(resource, schema_name, folders[name], shard))
+        return parts
+
+    def _resources_in(self, folders: list[str]) -> dict[str, Resource]:
+        names = self._scan(folders, as_schema("_index string, _type string")).distinct().collect()
+        return {resource_folder_name(Resource(*name)): Resource(*name) for name in names}
+
+    def _stage_empty(self, resource: Resource, schema: T.StructType) -> Part:
+        folder = _new_staging_folder()
+        self._scan([], schema).write.parquet(str(self.root / folder))
+        return Part(resource, self.layout.name_schema(schema), folder, EMPTY)
+
+    def _stage_emptied(self, old: list[Part], new: list[Part]) -> list[Part]:
+        written = {part.resource for part in new}
+        schemas = {part.resource: self.layout.schema(part.schema) for part in old}
+        emptied = [case for case in schemas.items() if case[0] not in written]
+        return run_together(self.spark, [partial(self._stage_empty, *case) for case in emptied])
+
+    def _stage_mapping(self, resource: Resource, mapping: T.StructType) -> Part:
+        return Part(resource, self.layout.name_schema(mapping), self._stage_note(), MAPPING)
+
+    def _stage_note(self) -> str:
+        """An empty folder, which says all it has to by the name that it is moved to."""
+        folder = _new_staging_folder()
+        (self.root / folder).make_folder()
+        return folder
+
+    def _scan(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return no_documents(self.spark, schema).to(schema)
+        # Spark would take two scans of one folder for the same, though an append lies between them.
+        options = {"recursiveFileLookup": "true", "scanId": uuid.uuid4().hex}
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*(str(self.root / folder) for folder in folders))
+
+
+def _new_staging_folder() -> str:
+    return f"staging/{uuid.uuid4().hex}"

@@ -1,8 +1,8 @@
 """Writing streams, with every record taking effect exactly once.
 
 Spark acknowledges a batch in the checkpoint only after it is written, and replays it after a stop.
-The store records the number of the batch in the same step that publishes its documents and its
-rejected rows, so a replay of a batch that was written is recognized and skipped.
+The marker that commits a batch's documents and rejected rows is named after the batch, so a replay
+of a batch that was written is recognized and skipped.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docsheaf.operators.routing import Target
@@ -35,7 +36,9 @@ class StoreSink:
             resumes it.
         flush_interval: How often waiting records are written, such as ``"5 seconds"``. Without
             it, the stream ends when it has written what was there at its start.
-        flush_size: The most documents that are flushed together, as one file; 0 for no limit.
+        flush_size: The most documents that a task buffers before it flushes them to its file, as
+            one row group; 0 for no limit. The flushes of one interval are committed together.
+        flush_column: Name of a column that stores with each record which flush it belongs to.
         prepare: A step to run on each batch first, such as a pre-aggregation.
     """
 
@@ -45,6 +48,7 @@ class StoreSink:
     name: str = "stream"
     flush_interval: str | None = None
     flush_size: int = 0
+    flush_column: str | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
@@ -73,15 +77,17 @@ class StoreSink:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with each new checkpoint, so they count under its id.
         stream_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
-        if batch_id <= self.store.catalog.latest().progress.get(stream_id, -1):
+        name = f"{stream_id}-{batch_id}"
+        if self.store.layout.is_committed(name):
             return
-        max_docs = self.flush_size or self.options.max_docs_per_file
-        options = replace(self.options, incremental=True, max_docs_per_file=max_docs)
+        options = replace(self.options, flush_size=self.flush_size or self.options.flush_size)
         rows = self.prepare(batch) if self.prepare else batch
         if self.prepare and options.reads_history:
             # Such a save reads its rows several times, and should not prepare them as often.
             rows = checkpointed(rows)
-        save(self.store, rows, self.target, options, progress={stream_id: batch_id})
+        if self.flush_column:
+            rows = rows.withColumn(self.flush_column, _flush_name(name, options.flush_size))
+        save(self.store, rows, self.target, options, once_as=name)
 
 
 def drain_to_parquet(stream: DataFrame, folder: object) -> DataFrame:
@@ -93,6 +99,12 @@ def drain_to_parquet(stream: DataFrame, folder: object) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(str(folder / "rows"))
 
 
+def _flush_name(batch_name: str, flush_size: int) -> Column:
+    # The low 33 bits of this id number the rows of a task.
+    flush = F.expr(f"monotonically_increasing_id() % {2**33} DIV {flush_size or 2**33}")
+    return F.concat_ws("-", F.lit(batch_name), F.spark_partition_id(), flush)
+
+
 def _start(writer: DataStreamWriter, checkpoint: Location, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from docsheaf.errors import SettingsError
+from docsheaf.documents import no_documents
+from docsheaf.functions.columns import as_schema
 from docsheaf.operators.relations import union_all
 from docsheaf.sources.store import Selection, Store
 
@@ -21,19 +22,26 @@ def stream_parquet(
     return _stream_any_of(spark, parent or ".", [name], schema, files_per_batch)
 
 
-def stream_store(store: Store, selection: Selection, files_per_batch: int = 0) -> DataFrame:
+def stream_store(
+    store: Store,
+    selection: Selection,
+    files_per_batch: int = 0,
+    expect: T.StructType | str | None = None,
+) -> DataFrame:
     """One scan of the documents that a selection holds now, as a stream.
 
     It is not a feed of changes. A stream that is resumed later does pick up appended documents,
     but it reads a resource again if a keyed write has rewritten it in the meantime.
+
+    Args:
+        expect: Take a missing selection as empty, with these columns.
     """
-    parts = store.parts(selection, must_exist=True)
-    if any(part.is_recent for part in parts):
-        raise SettingsError(f"compact {selection} before streaming it; it has incremental writes")
+    groups = store.folders_by_schema(store.parts(selection, must_exist=expect is None))
+    groups = groups or [(no_documents(store.spark, as_schema(expect)).schema, [])]
     return union_all(
         [
             _stream_any_of(store.spark, store.root, folders, schema, files_per_batch)
-            for schema, folders in store.folders_by_schema(parts)
+            for schema, folders in groups
         ]
     )
 

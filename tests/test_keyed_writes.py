@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,6 @@ from docsheaf.documents import KEY
 from docsheaf.operators import hits, relations
 from docsheaf.operators.hot_keys import HOT_ROWS_SETTING, plan_slices
 from docsheaf.operators.scripts import add, assign, greatest, least, union
-from docsheaf.plans.saving import LARGE_BYTES_SETTING
 from tests.helpers import assert_same_rows, frame, records, tuples
 from tests.plain_rules import merge_patch
 
@@ -270,38 +270,38 @@ def test_a_partial_update_can_be_guarded_by_a_version(spark, store):
     assert tuples(saved.rejected(), "_seq", "_reason") == [(2, "conflict"), (4, "missing_document")]
 
 
-def test_incremental_writes_leave_the_bulk_of_a_resource_in_place(spark, store, set_conf):
-    set_conf(LARGE_BYTES_SETTING, 0)
-    bulk = spark.range(20_000).selectExpr("0L AS seq", "int(id)", "sha2(string(id), 256) AS name")
-    save(store, bulk, "i/t", WriteOptions(**KEYED))
-    [settled] = store.parts()
-    options = WriteOptions("upsert", incremental=True, **KEYED)
-    for batch in ([(1, 1, "a"), (2, 2, "b")], [(3, 2, "c"), (4, -1, "new")]):
-        save(store, frame(spark, "seq bigint, id int, name string", *batch), "i/t", options)
-
-    def assert_content():
-        documents = store.read("i/t")
-        changed = tuples(documents.where("seq > 0"), "id", "name", "_version")
-        assert changed == [(-1, "new", 1), (1, "a", 2), (2, "c", 3)]
-        assert documents.count() == 20_001
-
-    assert settled in store.parts() and len(store.parts()) == 2
-    assert_content()
-    store.compact()
-    assert [part.is_recent for part in store.parts()] == [False]
-    assert_content()
-
-
-@pytest.mark.parametrize("incremental", [False, True])
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_every_way_to_merge_into_a_large_target_gives_the_same_state(
-    spark, store, set_conf, monkeypatch, broadcast_bytes, incremental
-):
-    set_conf(LARGE_BYTES_SETTING, 0)
+def test_every_way_to_merge_gives_the_same_state(spark, store, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(relations, "MAX_BROADCAST_BYTES", broadcast_bytes)
     state = store_at_version_3(spark, store)
     for writes in ([(1, 0, 9, "a"), (2, 1, 2, "stale"), (3, 7, 1, "b")], [(4, 7, 2, "c")]):
-        options = guard_options("external", incremental=incremental)
-        save(store, frame(spark, WRITES, *writes), "i/t", options)
+        save(store, frame(spark, WRITES, *writes), "i/t", guard_options("external"))
         judge_one_by_one(state, writes, "external")
         assert_state(store, state)
+        assert len(store.parts()) == 1
+
+
+@pytest.mark.parametrize(
+    "start, steps, end",
+    [
+        (-10, [2**63 - 1, 5], 2**63 - 6),
+        (2**63 - 11, [-20, 20], 2**63 - 11),
+        (2**63 - 11, [20, -20], None),
+        (-(2**63), [-1, 1], None),
+    ],
+)
+def test_a_counter_overflows_exactly_if_a_single_step_does(spark, store, start, steps, end):
+    schema = "seq bigint, id int, n bigint"
+    save(store, frame(spark, schema, (0, 1, start)), "i/t", WriteOptions(**KEYED))
+    writes = frame(spark, schema, *((seq, 1, step) for seq, step in enumerate(steps, 1)))
+    options = WriteOptions("update", script=Script({"n": add("n")}, {"n": "n"}), **KEYED)
+    with pytest.raises(PySparkException, match="overflows") if end is None else nullcontext():
+        save(store, writes, "i/t", options)
+    assert tuples(store.read("i/t"), "n") == [(start if end is None else end,)]
+
+
+def test_an_unchanged_document_can_keep_its_version(spark, store):
+    schema, options = "id int, sizes map<string,int>", WriteOptions(id="id", skip_unchanged=True)
+    save(store, frame(spark, schema, (1, {"a": 1}), (2, {"a": 1})), "i/t", options)
+    save(store, frame(spark, schema, (1, {"a": 1}), (2, {"a": None}), (3, None)), "i/t", options)
+    assert tuples(store.read(), "id", "_version") == [(1, 1), (2, 2), (3, 1)]

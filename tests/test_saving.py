@@ -176,3 +176,36 @@ def test_a_write_converts_renames_and_prunes_after_taking_metadata(spark, store)
     )
     stored = save(store, frame(spark, ROWS, (1, "a")), "i/{kind}", options).read()
     assert tuples(stored, "_type", "_id", "about") == [("a", "1", {"@kind": "A"})]
+
+
+@pytest.mark.parametrize(
+    "options, n_rejected, n_conflicts",
+    [
+        ({}, 1, 0),
+        ({"id": "id"}, 2, 0),
+        ({"id": "id", "order": "seq", "redelivered": True}, 2, 0),
+        ({"id": "id", "operation": "create"}, 3, 1),
+        ({"id": "id", "operation": "update", "order": "seq"}, 3, 0),
+    ],
+)
+def test_a_save_reports_its_figures(spark, store, options, n_rejected, n_conflicts):
+    texts = ['{"id":1}', '{"id":2}', '{"é":3}', "not JSON"]
+    rows = frame(spark, "seq bigint, text string", *enumerate(texts))
+    save(store, rows.where("seq = 0"), "i/t", WriteOptions(json="text", id="id"))
+    options = WriteOptions(json="text", on_reject="ignore", **options)
+    counts = (4, 4 - n_rejected, n_rejected)
+    expected = (*counts, n_conflicts, *(8 * count for count in counts))
+    assert save(store, rows, "i/t", options, figures=True).figures == expected
+
+
+def test_figures_cost_no_pass_over_the_rows(spark, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 10, 1, 1).mapInArrow(counting, "id long")
+    saved = save(store, rows, "i/t", WriteOptions(on_reject="ignore"), figures=True)
+    assert saved.figures.bytes_sent == 10 * len('{"id":0}') and seen.value == 10

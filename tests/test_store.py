@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docsheaf import Resource, Store, WriteOptions, save
 from docsheaf.errors import ConcurrentWriteError, MissingResourceError, SettingsError, SnapshotError
+from docsheaf.sources.locations import Location
 from docsheaf.sources.snapshots import Repository
 from tests.helpers import frame, tuples
 
@@ -74,8 +75,43 @@ def test_truncating_keeps_a_resource_and_dropping_does_not(filled):
     assert list(map(str, filled.resources())) == ["a-2/x", "b/02", "b/2"]
     assert numbers(filled.read("b/2")) == [] and numbers(filled.read()) == [3, 4]
     assert numbers(before) == [1, 2, 3, 4, 5]
-    unused = [folder.partition("_folder=")[2] for folder in filled.unused_folders()]
-    assert unused == ["a-1@x", "a-1@y", "b@2"]
+    unused = [Path(folder).parent.name for folder in filled.unused_folders() if "/data/" in folder]
+    assert unused == ["resource=a-1@x", "resource=a-1@y", "resource=b@2"]
+
+
+def test_the_newest_folder_of_a_resource_is_its_content_as_plain_parquet(spark, filled):
+    filled.truncate("b/2")
+    for name, expected in {"b@2": [], "b@02": [4]}.items():
+        newest = max(Path(str(filled.root), "data", f"resource={name}").iterdir())
+        assert numbers(spark.read.parquet(f"{newest}/*")) == expected
+
+
+def test_a_commit_that_stopped_halfway_is_finished_by_the_next_reader(spark, filled, monkeypatch):
+    move = Location.move_once
+
+    def stop_at_one_resource(source, target):
+        if "resource=b@2/" in str(target):
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_once", stop_at_one_resource)
+        filled.replace("_all", filled.read().withColumn("n", F.col("n") * 10))
+    assert numbers(Store(spark, filled.root).read()) == [10, 20, 30, 40, 50]
+
+
+def test_a_commit_does_not_grow_with_the_writes_before_it(spark, store):
+    for _ in range(4):
+        save(store, spark.range(1), "i/t")
+    markers = list(Path(str(store.root), "committed").glob("*.json"))
+    assert len(markers) == 4 and len({marker.stat().st_size for marker in markers}) == 1
+    assert len(store.parts()) == 1 and store.read().count() == 4
+
+
+def test_reads_from_before_and_after_an_append_differ_within_one_query(spark, filled):
+    before = filled.read("b/2").groupBy().count()
+    filled.append(frame(spark, DOCUMENTS, ("b", "2", 6)))
+    assert tuples(before.union(filled.read("b/2").groupBy().count())) == [(1,), (2,)]
 
 
 def test_a_failed_write_changes_nothing(filled):

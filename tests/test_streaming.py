@@ -1,13 +1,16 @@
 """Streams that stop, resume, replay and meet failing records."""
 
+import json
 import logging
 import time
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from docsheaf import ReadOptions, Script, StoreSink, WriteOptions, save
+from docsheaf.jobs.streams import relay_errors
 from docsheaf.operators.scripts import add
 from docsheaf.streaming.sinks import drain_to_parquet
 from docsheaf.streaming.sources import stream_parquet, stream_store
@@ -92,15 +95,32 @@ def test_other_policies_keep_dead_letters(store, feed, caplog, policy, warnings)
 
 def test_a_flush_that_is_not_full_is_written_on_the_timer(store, feed):
     feed.deliver(*((seq, seq, 0) for seq in range(7)))
-    sink = StoreSink(store, "i/t", flush_interval="100 milliseconds", flush_size=3)
+    limits = {"flush_interval": "100 milliseconds", "flush_size": 3}
+    sink = StoreSink(store, "i/t", flush_column="flush", **limits)
     query, deadline = sink.start(feed.stream()), time.monotonic() + 120
     try:
         while store.is_empty("i/t") and query.isActive and time.monotonic() < deadline:
             time.sleep(0.1)
-        flushes = store.read("i/t", file_column="flush").groupBy("flush").count()
-        assert query.isActive and tuples(flushes, "count") == [(1,), (3,), (3,)]
+        assert query.isActive
     finally:
         query.stop()
+    (file,) = store.read().inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 3
+    store.compact()
+    assert tuples(store.read().groupBy("flush").count(), "count") == [(1,), (3,), (3,)]
+
+
+def test_a_store_that_a_keyed_stream_wrote_streams_only_current_documents(spark, store, tmp_path):
+    def line(line_id, doc_id, level):
+        return line_id, json.dumps({"service": "shop", "id": doc_id, "level": level})
+
+    schema = "line_id bigint, payload string"
+    first, second = [line(1, 1, "error"), line(4, 2, "ERROR")], [line(3, 1, "ok"), line(2, 2, "ok")]
+    for batch in (first, second):
+        frame(spark, schema, *batch).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    for _ in range(2):
+        hits = relay_errors(store, stream_parquet(spark, tmp_path / "in", schema, 1))
+        assert tuples(hits) == [("logs-shop", "2", *first[1])]
 
 
 def test_a_search_over_a_store_streams_each_hit_once(spark, store, tmp_path):
