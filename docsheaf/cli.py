@@ -16,6 +16,8 @@ from docsheaf.plans.configured import ConfiguredJob
 from docsheaf.runtime import build_session
 from docsheaf.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -67,6 +69,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs[arguments.name]
     for name in options:
         check_choice("argument", name, list(inspect.signature(job).parameters)[2:])
+    if "out_dir" in inspect.signature(job).parameters and "out_dir" not in options:
+        log.warning("without out_dir, the job writes to a work folder that may not outlast it")
     result = job(build_session(), arguments.data, **options)
     if arguments.result:
         result.write.parquet(arguments.result)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from dataclasses import replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from docsheaf.documents import RESERVED
 from docsheaf.functions.columns import quoted
@@ -17,11 +15,18 @@ from docsheaf.operators.hits import as_json
 from docsheaf.plans.loading import ReadOptions, load
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
-from docsheaf.runtime import new_work_folder
+from docsheaf.runtime import shared_folder
 from docsheaf.sources.locations import Location
 from docsheaf.sources.store import Store
 
-_INSERT = re.compile(r"\s*INSERT\s+(?P<verb>INTO|OVERWRITE)\s+(?:TABLE\s+)?(?P<name>\w+)", re.I)
+
+class _Insert(NamedTuple):
+    """The target of an INSERT, and the text of the statement before and after it."""
+
+    name: str
+    overwrites: bool
+    before: str
+    after: str
 
 
 class _Table(NamedTuple):
@@ -60,8 +65,9 @@ class SqlTables:
 
     def expose(self, name: str, rows: DataFrame) -> None:
         """A read-only table over any DataFrame."""
-        rows.createOrReplaceTempView(name)
-        self._names.add(name)
+        # Spark would insert into the files behind a view that is nothing but a scan of them.
+        self._register(name, rows.where("true"))
+        self._writable.pop(name.lower(), None)
 
     def attach(
         self,
@@ -72,30 +78,51 @@ class SqlTables:
         write: WriteOptions = WriteOptions(),
     ) -> None:
         """A table over the body fields of a stored resource. Inserts follow the write options."""
-        self._writable[name.lower()] = _Table(store, resource, read, write)
         self.expose(name, load(store, resource, read).drop(*RESERVED))
+        self._writable[name.lower()] = _Table(store, resource, read, write)
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement.
 
-        Spark runs an insert against an empty table of the same columns, and the inserted rows are
-        then saved like any others. So a failed insert changes nothing, and it may select from
-        the very table that it overwrites.
+        Spark resolves an insert against an empty table of the same columns, and the rows that it
+        would insert are saved like any others. So a failed insert changes nothing, and it may
+        select from the very table that it overwrites.
         """
-        insert = _INSERT.match(statement)
-        table = insert and self._writable.get(insert["name"].lower())
+        insert = self._insert_in(statement)
+        table = insert and self._writable.get(insert.name.lower())
         if not table:
             return self._spark.sql(statement)
-        draft = self._draft_table(self._spark.table(insert["name"]).schema)
-        start, end = insert.span("name")
-        result = self._spark.sql(statement[:start] + draft + statement[end:])
-        mode = "overwrite" if insert["verb"].upper() == "OVERWRITE" else "append"
-        table.insert(self._spark.table(draft), mode)
-        self.attach(insert["name"], *table)
-        return result
-
-    def _draft_table(self, schema: T.StructType) -> str:
-        name, folder = f"draft_{uuid.uuid4().hex}", new_work_folder(self._spark)
-        Location(self._spark, folder).make_folder()
-        self.expose(name, self._spark.read.schema(schema).parquet(folder))
-        return quoted(name)
+        draft = f"draft_{uuid.uuid4().hex}"
+        with Location(self._spark, shared_folder(self._spark)).scratch_folder() as folder:
+            schema = self._spark.table(quoted(insert.name)).schema
+            self._register(draft, self._spark.read.schema(schema).parquet(str(folder)))
+            rows = self._inserted_rows(f"{insert.before} {draft} {insert.after}")
+        table.insert(rows, "overwrite" if insert.overwrites else "append")
+        self.attach(insert.name, *table)
+        return self._spark.range(0).select()
+
+    def _register(self, name: str, rows: DataFrame) -> None:
+        rows.createOrReplaceTempView(quoted(name))
+        self._names.add(name)
+
+    def _insert_in(self, statement: str) -> _Insert | None:
+        """What Spark's own parser finds, if the statement inserts into a table of one name."""
+        plan = self._spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        while plan.nodeName() == "UnresolvedWith":
+            plan = plan.child()
+        if plan.nodeName() != "InsertIntoStatement":
+            return None
+        target = plan.table()
+        if target.nodeName() != "UnresolvedRelation" or target.multipartIdentifier().size() != 1:
+            return None
+        start, last = target.origin().startIndex().get(), target.origin().stopIndex().get()
+        name = target.multipartIdentifier().head()
+        return _Insert(name, plan.overwrite(), statement[:start], statement[last + 1 :])
+
+    def _inserted_rows(self, statement: str) -> DataFrame:
+        """The rows of an insert, matched and cast to its table's columns. It is not run."""
+        session, jvm = self._spark._jsparkSession, self._spark._jvm
+        spark_sql, state = jvm.org.apache.spark.sql, session.sessionState()
+        tracker = spark_sql.catalyst.QueryPlanningTracker(jvm.scala.Option.empty())
+        insert = state.analyzer().executeAndCheck(state.sqlParser().parsePlan(statement), tracker)
+        return DataFrame(spark_sql.classic.Dataset.ofRows(session, insert.query()), self._spark)

@@ -4,6 +4,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from docsheaf import SqlTables, WriteOptions, cli, runtime, save
 from docsheaf.errors import SettingsError
@@ -40,6 +41,32 @@ def test_sql_inserts_follow_the_write_options_and_may_read_their_target(spark, s
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO `my items` VALUES (1, 'a')",
+        "/* 😀 INSERT INTO other */ -- note\n INSERT OVERWRITE TABLE `My Items` SELECT 1L, 'a'",
+        "WITH new AS (SELECT 'a' name, 1 id) INSERT INTO `my items` BY NAME SELECT * FROM new",
+    ],
+)
+def test_sql_inserts_may_be_quoted_commented_or_start_with_a_cte(spark, store, statement):
+    store.create("i/t", "id int, name string")
+    with SqlTables(spark) as tables:
+        tables.attach("my items", store, "i/t")
+        tables.sql(statement)
+    assert tuples(store.read(), "id", "name") == [(1, "a")]
+
+
+@pytest.mark.parametrize("verb", ["INTO", "OVERWRITE"])
+def test_an_exposed_table_cannot_be_written_to(spark, tmp_path, verb):
+    spark.range(2).write.parquet(str(tmp_path / "source"))
+    files = sorted(tmp_path.rglob("*"))
+    with SqlTables(spark) as tables, pytest.raises(AnalysisException):
+        tables.expose("source", spark.read.parquet(str(tmp_path / "source")))
+        tables.sql(f"INSERT {verb} source VALUES (7)")
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_sql_inserts_into_a_json_resource_are_stored_as_json(spark, store):
     save(store, frame(spark, "text string", ('{"a":1}',)), "i/t", WriteOptions(json="text"))
     with SqlTables(spark) as tables:
@@ -62,6 +89,8 @@ def test_sql_inserts_into_a_json_resource_are_stored_as_json(spark, store):
         {"resource": "a/b", "write": {"operation": "delete"}},
         {"resource": "a/b", "write": {"operation": "upsert"}},
         {"resource": "a/b", "write": {"mode": "merge"}},
+        {"resource": "a/b", "read": {"filter_mode": "fuzzy"}},
+        {"resource": "a/b", "read": {"sql_filters": [["id", "near", 1]]}},
     ],
 )
 def test_bad_settings_are_refused_without_a_session(settings):
