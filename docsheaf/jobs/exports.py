@@ -81,7 +81,7 @@ def bulk_export_index(
 ) -> DataFrame:
     """Export the stored documents, with their metadata, as bulk files of bounded size."""
     store = open_store(spark, out_dir)
-    documents = stored_documents(spark, data_dir, spread=True).drop("_timestamp")
+    documents = stored_documents(spark, data_dir).drop("_timestamp")
     bulk_format = BulkFormat(operation, max_entries, max_bytes)
     export_bulk(documents, store.root / "export", store, bulk_format, on_reject="warn")
     actions = F.from_json("action", "map<string,struct<_index:string,_type:string,_id:string>>")

@@ -54,14 +54,6 @@ def plan_slices(writes: DataFrame) -> Slicing:
     return Slicing(is_hot, F.when(is_hot, _cuts_below(F.col("_seq"), cuts)).otherwise(0))
 
 
-def order_ranges(writes: DataFrame, count: int) -> Column:
-    """A number that never decreases with ``_seq`` and splits all writes into even ranges."""
-    if count == 1:
-        return F.lit(0)
-    cuts = writes.agg(_even_cuts(min(count, _MAX_SLICES))).first()[0]
-    return _cuts_below(F.col("_seq"), cuts)
-
-
 def _slice_count(writes: DataFrame) -> int:
     return max(2, min(shuffle_partitions(writes.sparkSession), _MAX_SLICES))
 

@@ -12,10 +12,10 @@ from docsheaf.errors import check_choice
 from docsheaf.functions.columns import first_label
 from docsheaf.functions.json_values import PARSED, parse_objects
 from docsheaf.operators.hits import as_json
-from docsheaf.operators.rejects import REJECT_POLICIES, accepted_only, fail_on_rejected, reject
+from docsheaf.operators.rejects import REJECT_POLICIES, fail_on_rejected, reject
 from docsheaf.plans.saving import report_rejects
 from docsheaf.runtime import Result, cached, run_together
-from docsheaf.sources.bulk_files import BulkFormat
+from docsheaf.sources.bulk_files import BulkFormat, read_bulk_rejects
 from docsheaf.sources.store import Store
 
 
@@ -48,7 +48,8 @@ def export_bulk(
     """
     check_choice("reject policy", on_reject, REJECT_POLICIES)
     checks = [("missing_id", F.col("_id").isNull())] if bulk_format.is_update else []
-    lane = bulk_format.lanes(documents)
+    if bulk_format.in_order:
+        documents = documents.repartitionByRange("_seq").sortWithinPartitions("_seq")
     if "_source" in documents.columns:
         documents, document = parse_objects(documents)
         checks.append(("bad_json", ~document.is_object))
@@ -58,7 +59,6 @@ def export_bulk(
     checked = reject(checked, F.col("_reason"))
     if on_reject == "abort":
         fail_on_rejected(checked)
-    actions = [lambda: bulk_format.write(accepted_only(checked), path, lane)]
-    if on_reject != "abort":
-        actions.append(lambda: report_rejects(store, store.quarantine(checked), on_reject))
-    run_together(store.spark, actions)
+    bulk_format.write(checked, path)
+    if (rejected := read_bulk_rejects(store.spark, path)) is not None:
+        report_rejects(store, store.quarantine(rejected), on_reject)

@@ -2,35 +2,38 @@
 
     {"index":{"_index":"media","_type":"book","_id":"7"}}
     {"title":"..."}
+
+Each task fills files with the documents that it has. Below the export folder, they go to
+``set=pairs*``. The same pass writes ``set=rejected`` and, for ordered files, ``set=order``.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsheaf.documents import KEY, OPERATIONS
 from docsheaf.errors import SettingsError, check_choice
 from docsheaf.functions.columns import column_or
 from docsheaf.functions.text import on_one_line
-from docsheaf.operators.hot_keys import order_ranges
-from docsheaf.runtime import cached, shuffle_partitions
-
-# Spark numbers the files of a folder with three digits, so more would not sort by name.
-_MAX_FILES_PER_FOLDER = 1_000
-_FILES_PER_LANE = 2
-# The underscore hides this table from those who read the bulk files.
-_ORDER_TABLE = "_order/pairs"
-
+from docsheaf.operators.rejects import QUARANTINE_SCHEMA, rejected_only
+from docsheaf.sources.locations import Location
 
-@dataclass(frozen=True, eq=False)
-class Lanes:
-    """How many tasks write files, and the number from 0 of the one that gets each document."""
+# The code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    count: int
-    number: Column
+# Spark numbers a task's files in a folder with three digits, so more would not sort by name.
+_ORDERED_FILES_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class BulkFormat:
         max_bytes: Bytes per file. A larger pair gets a file of its own.
         retry_on_conflict: How often the receiver should retry an update.
         in_order: Replaying the files by name follows the documents' unique ``_seq``, and a table
-            beside the files records the ``_seq`` of each pair.
+            beside the files records the ``_seq`` of each pair. Only this costs a shuffle.
     """
 
     operation: str = "index"
@@ -62,41 +65,22 @@ class BulkFormat:
     def is_update(self) -> bool:
         return self.operation in ("update", "upsert")
 
-    def lanes(self, documents: DataFrame) -> Lanes:
-        """A way to deal documents into evenly sized lanes, each worth at least a few files."""
-        worthwhile = documents.count() // (_FILES_PER_LANE * self.max_entries)
-        count = max(1, min(worthwhile, shuffle_partitions(documents.sparkSession)))
-        if self.in_order:
-            return Lanes(count, order_ranges(documents, count))
-        return Lanes(count, F.pmod(F.hash(self._action(documents), "_source"), F.lit(count)))
-
-    def write(self, documents: DataFrame, path: object, lanes: Lanes) -> None:
-        """Write documents with a JSON object in ``_source`` to a new folder, a task per lane."""
+    def files(self, documents: DataFrame) -> DataFrame:
+        """The ``text`` of each file. A document has an object in ``_source``, or a ``_reason``."""
         pair = F.concat(self._action(documents), F.lit("\n"), self._body())
-        place = F.col("_seq") if self.in_order else F.xxhash64("pair")
-        pairs = (
-            documents.withColumn("pair", pair)
-            .select("pair", lanes.number.alias("lane"), place.alias("_seq"))
-            .repartitionById(lanes.count, "lane")
-            .withColumn("batch", F.format_string("%06d-%09d", "lane", self._bin()))
+        rejection = F.to_json(F.struct(*rejected_only(documents).columns))
+        rows = documents.select(
+            F.when(F.isnull("_reason"), pair).alias("pair"),
+            F.when(F.isnotnull("_reason"), rejection).alias("rejection"),
+            *(["_seq"] if self.in_order else []),
         )
-        if not self.in_order:
-            self._write_files(pairs, path)
-            return
-        nth = F.row_number().over(Window.partitionBy("lane", "batch").orderBy("_seq")) - 1
-        with cached(pairs.withColumn("nth", nth)) as numbered:
-            self._write_files(numbered, path)
-            numbered.select(
-                "_seq",
-                "batch",
-                F.floor(F.col("nth") / self.max_entries).alias("file_no"),
-                (F.col("nth") % self.max_entries).alias("position"),
-            ).write.parquet(f"{path}/{_ORDER_TABLE}")
-
-    def _write_files(self, pairs: DataFrame, path: object) -> None:
-        in_place = pairs.sortWithinPartitions("batch", "_seq").select("pair", "batch")
-        writer = in_place.write.partitionBy("batch").option("maxRecordsPerFile", self.max_entries)
-        writer.text(str(path))
+        fill = partial(_fill_files, max_entries=self.max_entries, max_bytes=self.max_bytes)
+        return rows.mapInArrow(fill, "set string, number long, text string")
+
+    def write(self, documents: DataFrame, path: object) -> None:
+        """Write the :meth:`files` to a new folder."""
+        files = self.files(documents).sortWithinPartitions("set", "number").drop("number")
+        files.write.partitionBy("set").option("maxRecordsPerFile", 1).text(str(path))
 
     def _action(self, documents: DataFrame) -> Column:
         texts = (*KEY, "_parent", "_routing", "_ttl")
@@ -119,26 +103,6 @@ class BulkFormat:
         opening = '{"doc_as_upsert":true,"doc":' if self.operation == "upsert" else '{"doc":'
         return F.concat(F.lit(opening), document, F.lit("}"))
 
-    def _bin(self) -> Column:
-        """A number that rises along a lane, such that pairs with the same one fit the byte limit.
-
-        A bin takes the pairs that *begin* within a fixed stretch of bytes, which needs only a
-        running sum. The stretch leaves room for the last pair to stick out, and a pair too large
-        for that room is a bin of its own.
-        """
-        room = self.max_bytes // 8
-        size = F.octet_length("pair") + 1
-        is_large = size > room
-        before = Window.partitionBy("lane").orderBy("_seq")
-        before = before.rowsBetween(Window.unboundedPreceding, -1)
-        offset = F.coalesce(F.sum(F.when(~is_large, size)).over(before), F.lit(0))
-        return (
-            F.floor(offset / (self.max_bytes - room))
-            + 2 * F.count_if(is_large).over(before)
-            + is_large.cast("int")
-            + F.floor(F.count("*").over(before) / (self.max_entries * _MAX_FILES_PER_FOLDER))
-        )
-
 
 def read_bulk_files(spark: SparkSession, path: object, with_seq: bool = False) -> DataFrame:
     """Each pair as ``file_name``, ``position`` from 0, ``action`` and ``body``.
@@ -146,10 +110,12 @@ def read_bulk_files(spark: SparkSession, path: object, with_seq: bool = False) -
     Args:
         with_seq: Add the ``_seq`` of each pair, for files that were written in order.
     """
-    files = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("file_name"),
-        F.split("value", "\n").alias("lines"),
+    everything = (
+        spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
+        .withColumn("file_name", F.substring_index("_metadata.file_path", "/", -2))
+        .withColumn("set", F.regexp_extract("file_name", "set=(.*)/", 1))
     )
+    files = everything.where("set LIKE 'pairs%'").withColumn("lines", F.split("value", "\n"))
     lines = F.col("lines")
     bodies = F.filter(lines, lambda _, place: place % 2 == 1)
     pairs = F.transform(
@@ -158,13 +124,57 @@ def read_bulk_files(spark: SparkSession, path: object, with_seq: bool = False) -
             position.alias("position"), lines[2 * position].alias("action"), body.alias("body")
         ),
     )
-    found = files.select("file_name", F.inline(pairs))
+    found = files.select("file_name", F.inline(pairs), "set")
     if not with_seq:
-        return found
-    schema = "_seq bigint, batch string, file_no bigint, position int"
-    order = spark.read.schema(schema).parquet(f"{path}/{_ORDER_TABLE}")
-    place = {
-        "batch": F.regexp_extract("file_name", "batch=(.*)/", 1),
-        "file_no": F.regexp_extract("file_name", r"c([0-9]+)\.txt$", 1).cast("long"),
-    }
-    return found.withColumns(place).join(order, [*place, "position"]).drop(*place)
+        return found.drop("set")
+    note = F.from_json("value", "set string, file_no bigint, seqs array<bigint>").alias("note")
+    notes = everything.where(F.col("set") == "order").select(note).select("note.*")
+    order = notes.select("set", "file_no", F.posexplode("seqs").alias("position", "_seq"))
+    return (
+        found.withColumn("file_no", F.regexp_extract("file_name", r"c(\d+)\.txt$", 1).cast("long"))
+        .join(order, ["set", "file_no", "position"])
+        .drop("set", "file_no")
+    )
+
+
+def read_bulk_rejects(spark: SparkSession, path: object) -> DataFrame | None:
+    """The documents that an export left out, as rejected rows; None if there are none."""
+    folder = Location(spark, path) / "set=rejected"
+    return spark.read.schema(QUARANTINE_SCHEMA).json(str(folder)) if folder.exists() else None
+
+
+def _fill_files(
+    batches: Iterable[pa.RecordBatch], max_entries: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    waiting, number = [], 0
+    for batch in batches:
+        if len(rejections := batch["rejection"].drop_null()):
+            yield _file("rejected", number, rejections)
+        pairs = pa.concat_batches([*waiting, batch.filter(batch["pair"].is_valid())])
+        offsets = np.append(0, np.cumsum(pc.binary_length(pairs["pair"]).to_numpy() + 1))
+        start = 0
+        while True:
+            fitting = np.searchsorted(offsets, offsets[start] + max_bytes, side="right") - 1
+            end = min(max(int(fitting), start + 1), start + max_entries)
+            if end >= len(pairs):
+                break
+            yield from _pair_file(number, pairs[start:end])
+            start, number = end, number + 1
+        waiting = [pairs[start:]] if start < len(pairs) else []
+    for rest in waiting:
+        yield from _pair_file(number, rest)
+
+
+def _pair_file(number: int, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    name = "pairs"
+    if "_seq" in pairs.column_names:
+        folder, file_no = divmod(number, _ORDERED_FILES_PER_FOLDER)
+        name = f"pairs-{TaskContext.get().partitionId():07d}-{folder:06d}"
+        note = {"set": name, "file_no": file_no, "seqs": pairs["_seq"].to_pylist()}
+        yield _file("order", number, pa.array([json.dumps(note)]))
+    yield _file(name, number, pairs["pair"])
+
+
+def _file(name: str, number: int, lines: pa.Array) -> pa.RecordBatch:
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")
+    return pa.record_batch({"set": [name], "number": [number], "text": text})

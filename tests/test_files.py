@@ -47,7 +47,8 @@ def test_exported_json_lines_load_again(spark, store, tmp_path):
 
 
 @pytest.mark.parametrize("in_order", [False, True])
-def test_bulk_files_keep_both_limits(spark, store, tmp_path, in_order):
+def test_bulk_files_keep_both_limits(spark, store, tmp_path, set_conf, in_order):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     rng = random.Random(1)
     sizes = [5_000, *(rng.choice([0] * 20 + [200] * 8 + [900]) for _ in range(300))]
     texts = [json.dumps({"text": "é" * size}, ensure_ascii=False) for size in sizes]
@@ -56,7 +57,7 @@ def test_bulk_files_keep_both_limits(spark, store, tmp_path, in_order):
     export_bulk(documents, tmp_path / "bulk", store, bulk_format)
 
     ids = []
-    for file in sorted((tmp_path / "bulk").rglob("part-*.txt")):
+    for file in sorted((tmp_path / "bulk").glob("set=pairs*/part-*.txt")):
         *lines, rest = file.read_bytes().split(b"\n")
         assert rest == b"" and len(lines) % 2 == 0 and len(lines) <= 24
         assert file.stat().st_size <= 4_000 or len(lines) == 2
@@ -64,6 +65,8 @@ def test_bulk_files_keep_both_limits(spark, store, tmp_path, in_order):
     assert (ids if in_order else sorted(ids)) == list(range(len(texts)))
     if in_order:
         assert values(read_bulk_files(spark, tmp_path / "bulk", True), "body", "_seq") == texts
+    else:
+        assert [folder.name for folder in (tmp_path / "bulk").glob("*/")] == ["set=pairs"]
 
 
 def test_typed_documents_export_as_plain_updates(spark, store, tmp_path):

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from docsheaf import WriteOptions, save
 from docsheaf.documents import no_documents
+from docsheaf.functions.json_values import parse_objects
 from docsheaf.jobs.registry import all_jobs
+from docsheaf.jobs.tables import stored_documents
 from docsheaf.operators.relations import cogroup_in_pages
 from docsheaf.plans.merging import apply_writes
+from docsheaf.sources.bulk_files import BulkFormat
 from tests.helpers import physical_plan, tuples
 
 JOBS = all_jobs()
@@ -41,6 +44,18 @@ def test_a_json_load_parses_once_and_combines_before_its_only_shuffle(spark, sam
     assert "partial_max_by" in plan.partition("Exchange")[2]
 
 
+def test_an_unordered_bulk_export_parses_once_and_does_not_shuffle(spark, sample_dir):
+    parsed, document = parse_objects(stored_documents(spark, sample_dir))
+    checked = parsed.withColumn("_reason", F.when(~document.is_object, "bad_json"))
+    plan = physical_plan(BulkFormat().files(checked))
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["infer_mapping", "mapping_conflicts", "read_field_patterns"])
+def test_documents_are_walked_in_python_only_once(spark, sample_dir, name):
+    assert physical_plan(JOBS[name](spark, sample_dir)).count("walk_documents(") == 1
+
+
 def test_a_hot_resource_is_written_by_many_tasks_and_a_small_one_by_one(spark, store, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
     kind = F.when(F.col("id") % 1_000 == 0, "small").otherwise("hot")
