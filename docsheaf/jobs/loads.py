@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsheaf.jobs.tables import log_documents, metadata, open_store, read_table
+from docsheaf.jobs.tables import log_documents, metadata, open_store, read_table, received_before
 from docsheaf.operators.mappings import first_value_mapping, with_fields, with_misfits
 from docsheaf.operators.rejects import original_rows
+from docsheaf.operators.relations import union_all
 from docsheaf.plans.saving import save
 from docsheaf.plans.write_options import WriteOptions
 from docsheaf.resources import resource_name
+from docsheaf.runtime import cached
 from docsheaf.sources.delimited import Delimited
 
 ARTIST_EXPORT = Delimited(cells="\t", elements=",", keys=":")
@@ -101,16 +103,31 @@ def load_json_auto_mapping(
     """
     store = open_store(spark, out_dir)
     known = None if store.is_empty("mappings/logs") else store.read("mappings/logs")
-    # The documents are walked twice. A cache would save little and be larger than the feed.
-    scanned = with_fields(log_documents(spark, data_dir).select("line_id", "_source"))
-    derived = first_value_mapping(scanned, "line_id", known)
-    mapping = save(store, derived, "mappings/logs", mode="overwrite").read()
     reason = F.when(F.isnull("misfits"), "bad_json").when(F.array_size("misfits") > 0, "misfit")
-    checked = with_misfits(scanned, mapping, "line_id").withColumn("_reason", reason)
-    saved = save(store, checked, "logs/mapped", WriteOptions(on_reject="warn"))
+    with cached(with_fields(log_documents(spark, data_dir)["line_id", "_source"])) as scanned:
+        derived = first_value_mapping(scanned, "line_id", known)
+        mapping = save(store, derived, "mappings/logs", mode="overwrite").read()
+        checked = with_misfits(scanned, mapping, "line_id").withColumn("_reason", reason)
+        saved = save(store, checked, "logs/mapped", WriteOptions(on_reject="warn"))
 
     def verdicts(rows: DataFrame, accepted: bool) -> DataFrame:
         return rows.select("line_id", F.lit(accepted).alias("accepted"), "misfits")
 
     rejected = original_rows(saved.rejected(), "line_id bigint, misfits array<string>")
     return verdicts(saved.read(), True).union(verdicts(rejected, False))
+
+
+def save_with_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create log events from last year's lines, then catch up on all, and report each write.
+
+    The second write sends every line again, so those that are already stored are conflicts.
+    """
+    store, lines = open_store(spark, out_dir), read_table(spark, data_dir, "log_feed", spread=True)
+    options = WriteOptions("create", json="payload", id="id", order="line_id", on_reject="warn")
+    reports = []
+    for name, sent in {"initial": lines.where(received_before(2025)), "catch_up": lines}.items():
+        saved = save(store, sent.select("line_id", "payload"), "logs/event", options, figures=True)
+        figures = [F.lit(n).cast("long").alias(what) for what, n in saved.figures._asdict().items()]
+        counted = saved.read().agg(F.count("*").alias("n_stored"))
+        reports.append(counted.select(F.lit(name).alias("write_name"), *figures, "n_stored"))
+    return union_all(reports)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsheaf.documents import KEY
@@ -226,6 +226,23 @@ def version_internal(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def update_versioned(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_reject: str = "warn"
+) -> DataFrame:
+    """Merge a write into a stored artist only if it names that artist's current version."""
+    options = {"operation": "update", "version": "doc_version", "version_type": "internal"}
+    saved = _apply_writes(spark, data_dir, out_dir, on_reject=on_reject, **options)
+    before = artist_documents(spark, data_dir).selectExpr("artist_id", "_version AS old_version")
+    return (
+        _flat(saved.read(), F.col("_seq").alias("last_seq"))
+        .join(before, "artist_id")
+        .withColumn("n_accepted", F.col("doc_version") - F.col("old_version"))
+        .drop("old_version")
+        .join(_conflicts(saved), "artist_id", "left")
+        .fillna(0, ["n_conflicts"])
+    )
+
+
 def _apply_writes(spark: SparkSession, data_dir: str, out_dir: object, **options: object) -> Saved:
     write_options = replace(ARTIST_WRITES, **options)
     store, artists = open_store(spark, out_dir), artist_documents(spark, data_dir)
@@ -233,10 +250,10 @@ def _apply_writes(spark: SparkSession, data_dir: str, out_dir: object, **options
     return save(store, writes, ARTISTS, write_options, mode="overwrite", base=artists)
 
 
-def _flat(artists: DataFrame) -> DataFrame:
+def _flat(artists: DataFrame, *more: Column) -> DataFrame:
     links = ["links.url", "links.picture", "links.feed"]
     return artists.select(
-        "artist_id", "artist_name", "genre", *links, "tags", "plays", *metadata("_version")
+        "artist_id", "artist_name", "genre", *links, "tags", "plays", *metadata("_version"), *more
     )
 
 

@@ -103,6 +103,11 @@ def log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumnRenamed("payload", "_source")
 
 
+def received_before(year: int) -> Column:
+    """True for the log lines that arrived before a year began in UTC."""
+    return F.col("received_at") < F.lit(f"{year}-01-01T00:00:00Z").cast("timestamp")
+
+
 def alias_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``index_aliases`` as ``alias`` and ``_index``."""
     return read_table(spark, data_dir, "index_aliases").toDF("alias", "_index")

@@ -36,20 +36,13 @@ def triage(replies: DataFrame) -> DataFrame:
     """A row per entry, with its ``outcome``: ``accepted``, ``retryable`` or ``fatal``."""
     entries, result = _entries(replies)
     error = result["error"]
-    own_reason = error["reason"].string
-    reason = F.coalesce(
-        error.string,
-        error["root_cause"].item(0)["reason"].string,
-        F.concat(own_reason, F.lit(";"), error.at("caused_by.reason").string),
-        own_reason,
-    )
     described = entries.select(
         "reply_id",
         "position",
         "action",
         result["_id"].string.alias("_id"),
         _status(result).alias("status"),
-        F.when(~error.is_null, reason).alias("reason"),
+        _reason(error).alias("reason"),
         error.is_null.alias("is_accepted"),
     )
     outcome = _outcome(F.col("is_accepted"), F.col("status"), F.col("reason"))
@@ -60,11 +53,11 @@ def retry_outcomes(replies: DataFrame, max_retries: int = DEFAULT_RETRIES) -> Da
     """What finally became of each document of each batch, after ``n_tries`` entries.
 
     The ``outcome`` is that of its last entry. A document that is still retryable when no retry
-    is left is ``exhausted``. Only an error given as plain text is searched for the overload mark.
+    is left is ``exhausted``.
     """
     entries, result = _entries(replies)
     key = F.struct(*(result[name].string.alias(name) for name in KEY))
-    outcome = _outcome(result["error"].is_null, _status(result), result["error"].string)
+    outcome = _outcome(result["error"].is_null, _status(result), _reason(result["error"]))
     last = F.max(F.struct("attempt", "reply_id", "position", "outcome"))
     is_exhausted = (last["outcome"] == "retryable") & (last["attempt"] >= max_retries)
     return (
@@ -142,6 +135,17 @@ def _entries(replies: DataFrame) -> tuple[DataFrame, Json]:
     return entries, result
 
 
+def _reason(error: Json) -> Column:
+    """An error's own text, else that of its first root cause, else its reason and its cause's."""
+    own_reason = error["reason"].string
+    return F.coalesce(
+        error.string,
+        error["root_cause"].item(0)["reason"].string,
+        F.concat(own_reason, F.lit(";"), error.at("caused_by.reason").string),
+        own_reason,
+    )
+
+
 def _status(result: Json) -> Column:
     return result["status"].integer.try_cast("int")
 

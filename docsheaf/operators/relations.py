@@ -67,6 +67,7 @@ def cogroup_in_pages(sides: Mapping[str, DataFrame], key: str, page_size: int) -
 
 def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
     """Give each parent the sorted, possibly empty array of its children. Orphans are left out."""
+    children = children.join(parents.select(key), key, "left_semi")
     # The bags are already partitioned by key, and may be far larger than the optimizer expects.
     bags = cogroup({name: children}, key).hint("merge")
     return parents.join(bags, key, "left").withColumn(name, or_empty(name))

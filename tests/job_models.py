@@ -617,15 +617,16 @@ def outcome(result, status, message):
     return "retryable" if is_busy else "fatal"
 
 
+def reason_of(error):
+    causes = at(error, "root_cause")
+    root = string(at(causes[0], "reason")) if isinstance(causes, list) and causes else None
+    own, cause = string(at(error, "reason")), string(at(error, "caused_by.reason"))
+    both = None if None in (own, cause) else f"{own};{cause}"
+    return next((text for text in (string(error), root, both, own) if text is not None), None)
+
+
 @model()
 def bulk_triage(table):
-    def reason_of(error):
-        causes = at(error, "root_cause")
-        root = string(at(causes[0], "reason")) if isinstance(causes, list) and causes else None
-        own, cause = string(at(error, "reason")), string(at(error, "caused_by.reason"))
-        both = None if None in (own, cause) else f"{own};{cause}"
-        return next((text for text in (string(error), root, both, own) if text is not None), None)
-
     for row in replies(table):
         for position, action, result, status in entries(row):
             doc_id, reason = string(result.get("_id")), reason_of(result.get("error"))
@@ -640,7 +641,7 @@ def bulk_retry_outcomes(table):
         for _, _, result, status in entries(row):
             key = [string(result.get(name)) for name in ("_index", "_type", "_id")]
             if None not in key:
-                verdict = outcome(result, status, string(result.get("error")))
+                verdict = outcome(result, status, reason_of(result.get("error")))
                 tries[row["batch_id"], *key].append((row["attempt"], verdict))
     for key, history in tries.items():
         attempt, verdict = history[-1]
@@ -679,3 +680,109 @@ def log_error_report(table):
         services = sorted({string(event.get("service")) for event in found.values()} - {None})
         last_message = found[max(found)]["message"] if found else None
         yield *group, n_events, len(found), services, last_message
+
+
+@model()
+def read_kept_mapping(table):
+    def is_void(value):
+        return value is None or (isinstance(value, str) and not value.strip(" \t\r\n"))
+
+    for row, event in events(table):
+        http = event.get("http")
+        members = http if isinstance(http, dict) else {}
+        fields = [
+            (event.get("@timestamp"), instant),
+            (event.get("service"), string),
+            (members.get("status"), lambda value: to_integer(value, 32)),
+            (members.get("bytes"), to_integer),
+            (event.get("took"), to_double),
+        ]
+        if not (is_void(http) or http is members):
+            continue
+        if all(is_void(value) or read(value) is not None for value, read in fields):
+            typed = [None if is_void(value) else read(value) for value, read in fields]
+            time, service, status, size, took = typed
+            http = {"status": status, "bytes": size} if http is members else None
+            yield row["line_id"], time, service, http, took
+
+
+@model(free_json="doc")
+def read_typed_and_json(table):
+    bodies = {}
+    for row in table("albums"):
+        typed = {"title": row["title"], "year": row["release_year"], "price": row["price"]}
+        bodies["shop", str(row["album_id"])] = typed | {"category": row["category"]}
+    for row in table("doc_store"):
+        if row["type_name"] == "music":
+            bodies["imported", str(row["doc_no"])] = as_object(row["doc_json"]) or {}
+    for key, body in bodies.items():
+        year, price = to_integer(body.get("year")), to_double(body.get("price"))
+        title, *others = (string(body.get(name)) for name in ("title", "category", "state"))
+        if year is not None and year >= 1990:
+            yield *key, title, year, price, *others, canonical(body), sorted(body)
+
+
+@model()
+def search_stored_json(table):
+    aliases = table("index_aliases")
+    members = {row["index_name"] for row in aliases if row["alias_name"] == "catalog"}
+    parsed = [(key_of(row), as_object(row["doc_json"])) for row in table("doc_store")]
+    for key, body in {key: body for key, body in parsed if body is not None}.items():
+        words = tokens(body.get("title")) + tokens(body.get("description"))
+        state, price = string(body.get("state")), to_double(body.get("price"))
+        released = instant(body.get("released"))
+        has_word = any(word.startswith("me") for word in words)
+        if key[0] in members and has_word and (price or 0) >= 10:
+            hit = (*key, string(body.get("title")), state, price, released and released.date())
+            modes = {"search": "used" in tokens(state), "both": state == "Used"}
+            yield from ((mode, *hit) for mode in modes if modes[mode])
+
+
+@model()
+def save_with_figures(table):
+    stored, lines = set(), table("log_feed")
+    last_year = [row for row in lines if row["received_at"].year < 2025]
+    for name, sent in (("initial", last_year), ("catch_up", lines)):
+        accepted, rejected, n_conflicts = [], [], 0
+        for row in sent:
+            doc_id = identifier(at(as_object(row["payload"]), "id"))
+            n_conflicts += doc_id in stored
+            is_new = doc_id and doc_id not in stored
+            (accepted if is_new else rejected).append(len((row["payload"] or "").encode()))
+            stored |= {doc_id} if is_new else set()
+        sizes = (accepted + rejected, accepted, rejected)
+        yield name, *map(len, sizes), n_conflicts, *map(sum, sizes), len(stored)
+
+
+@model()
+def update_versioned(table):
+    writes = defaultdict(dict)
+    for write in table("artist_updates"):
+        if write["doc_version"] is not None:
+            writes[write["artist_id"]][write["seq"]] = write
+    for artist in table("artists"):
+        accepted, own = [], writes[artist["artist_id"]]
+        for seq, write in own.items():
+            if write["doc_version"] == artist["doc_version"]:
+                changes = {name: write[name] for name in ("artist_name", "links", "tags")}
+                artist = merge_patch(artist, changes | {"doc_version": write["doc_version"] + 1})
+                accepted.append(seq)
+        yield (
+            *(artist[name] for name in ("artist_id", "artist_name", "genre")),
+            *((artist["links"] or {}).get(name) for name in ("url", "picture", "feed")),
+            *(artist[name] for name in ("tags", "plays", "doc_version")),
+            max(accepted, default=None),
+            len(accepted),
+            len(own) - len(accepted),
+        )
+
+
+def relayed_errors(table):
+    stored = {}
+    for row, event in events(table):
+        service, doc_id = string(event.get("service")), identifier(event.get("id"))
+        if service and doc_id:
+            stored[f"logs-{service}", doc_id] = row, tokens(event.get("level"))
+    for key, (row, level) in stored.items():
+        if "error" in level:
+            yield *key, row["line_id"], row["payload"]

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import cache
 from importlib.resources import files
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,13 +72,15 @@ def test_job_matches_its_model(name, result, table):
     assert_same_rows(map(comparable, result(name)), model(table))
 
 
-@pytest.mark.parametrize("name", ["load_delimited_artists", "load_logs_by_day", "stream_upsert"])
-def test_running_a_load_again_changes_no_document(name, spark, sample_dir, store):
+@pytest.mark.parametrize(
+    "name", ["load_delimited_artists", "load_logs_by_day", "stream_upsert", "run_configured_job"]
+)
+def test_running_a_load_again_changes_nothing(name, spark, sample_dir, store):
     states = []
     for _ in range(2):
         JOBS[name](spark, str(sample_dir), store.root)
         stored = store.read()
-        states.append(records(stored.select(*sorted(stored.columns))))
+        states.append(records(stored.select(*sorted(stored.columns))) + records(store.rejected()))
     assert_same_rows(*states)
 
 
@@ -153,14 +156,28 @@ def test_pages_of_a_cogroup_add_up_to_its_bags(spark, data_dir, result):
     assert_same_rows(members(pages), members(result("cogroup_collections")))
 
 
-def test_a_discovered_schema_drops_no_value_silently(result, table):
+def test_a_discovered_schema_types_every_value_or_returns_it_raw(result, table):
+    def check(value, read, path, misfits):
+        while isinstance(value, dict) and isinstance(read, list) and path != "extra":
+            (read,) = read
+        if path in misfits:
+            assert json.loads(misfits[path], parse_float=Decimal) == value
+        elif value is None or (isinstance(value, str) and not value.strip()):
+            return
+        elif isinstance(value, (dict, list)) and isinstance(read, str):
+            assert json.loads(read) == json.loads(json.dumps(value, default=float))
+        elif isinstance(value, dict) and path not in ("location", "area", "extra"):
+            for name, member in value.items():
+                typed = read[name if name in read else f"{name}_2"]
+                check(member, typed, f"{path}.{name}".lstrip("."), misfits)
+        else:
+            assert read is not None, path
+
     rows = {key_of(row): row for row in result("read_discovered_schema")}
     assert len(rows) == len(table("doc_store"))
     for stored, body in documents(table):
         row = rows[key_of(stored)]
-        for name in ("title", "year", "price", "in_stock", "released", "tags", "location", "area"):
-            if body.get(name) is not None and str(body[name]).strip():
-                assert (row[name] is None) == (name in row["bad_fields"])
+        check(body, row, "", {misfit["path"]: misfit["json"] for misfit in row["misfits"]})
 
 
 def test_a_discovered_schema_types_the_sample_despite_its_dirt(spark, sample_dir):
@@ -170,7 +187,7 @@ def test_a_discovered_schema_types_the_sample_despite_its_dirt(spark, sample_dir
         assert row["price"] == plain_rules.to_double(price)
         assert row["in_stock"] == plain_rules.to_boolean(body.get("in_stock"))
         if isinstance(price, (list, dict, bool)):
-            assert "price" in row["bad_fields"]
+            assert "price" in [misfit["path"] for misfit in row["misfits"]]
         if isinstance(body.get("tags"), str) and body["tags"].strip():
             assert row["tags"] == [body["tags"]]
         if isinstance(body.get("SKU"), str):
@@ -181,8 +198,7 @@ def test_a_discovered_schema_types_the_sample_despite_its_dirt(spark, sample_dir
 
 def test_language_search_finds_what_stemming_every_word_finds(result, table):
     expected = []
-    for row in table("documents"):
-        name, query = LANGUAGE_SEARCHES.get(row["lang"], ("english", ""))
+    for row, (name, query) in product(table("documents"), LANGUAGE_SEARCHES.items()):
         stop_words, stem = LANGUAGES[name].stop_words, LANGUAGES[name].stem
         wanted = {stem(word) for word in set(plain_rules.tokens(query)) - stop_words}
         words = Counter(plain_rules.tokens(row["text"]))
@@ -209,4 +225,5 @@ def test_every_job_copes_with_empty_tables(spark, sample_dir, tmp_path):
         "filter_modes": 24,
         "read_missing_resources": 6,
         "save_modes": 12,
+        "save_with_figures": 2,
     }
