@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from docsheaf.errors import SettingsError, check_choice
 from docsheaf.llm.batches import binary_values, run_bounds
 from docsheaf.llm.frames import check_at_least, distinct_documents, texts_as_bytes
 from docsheaf.llm.plane_shards import Layout, ShardReader, ShardWriter
-from docsheaf.llm.tokenizing import encode_documents, shared_tokenizer
+from docsheaf.llm.tokenizing import encode_documents, largest_id, shared_tokenizer
 from docsheaf.sources.locations import Location
 
 _PLANE_BITS = {"byte": 8, "bit": 1}
@@ -69,9 +68,8 @@ def write_token_files(
     shards_uri = (target / "shards").uri()
 
     definition = shared_tokenizer(docs.sparkSession, tokenizer)
-    largest_id = max(1, end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
-    bits = _PLANE_BITS[planes]
-    layout = Layout(chunk_ids, bits, -(-largest_id.bit_length() // bits))
+    id_bits, bits = largest_id(definition.value, end_id).bit_length(), _PLANE_BITS[planes]
+    layout = Layout(chunk_ids, bits, -(-id_bits // bits))
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, shards = _open_folder(shards_uri)

@@ -7,9 +7,10 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers, whi
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,13 @@ from docsheaf.sources.locations import Location
 ID_TYPE = np.dtype("<u4")
 
 _PORTION_BYTES = 4 * 2**20
-_WORDS_PER_CALL = 2048
-_MEMO_BYTES = 128 * 2**20
-_MEMO_ENTRY_BYTES = 140
+_MEMO_WORDS = 2**19
+_MEMO_WORD_BYTES = 64
 
+# Latin, Greek and Cyrillic letters that stay letters in lower case. None combines with another.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.lower().isalpha()]
 # Every kind of neighbour that a cut can have. A tokenizer is tried on all pairs of them.
-_NEIGHBOURS = ["the", "A", "7", "12", ".", "!?", "'s", "'", "é", "́", "語", " ", "\n", "\xa0"]
+_NEIGHBOURS = ["the", "A", "7", "12", ".", "!?", "'s", "'", "é", "\u0301", "語", " ", "\n", "\xa0"]
 
 
 class Tokens(NamedTuple):
@@ -62,6 +64,11 @@ def shared_tokenizer(spark: SparkSession, path: object) -> Broadcast:
     return spark.sparkContext.broadcast(read_vocabulary(spark, path))
 
 
+def largest_id(definition: str, end_id: int) -> int:
+    """The largest id that :func:`encode_documents` can give, and at least 1."""
+    return max(1, end_id, *Tokenizer.from_str(definition).get_vocab().values())
+
+
 def encode_documents(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[Tokens]:
@@ -74,48 +81,70 @@ def encode_documents(
         yield Tokens(docs["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds)))
 
 
-class WordwiseEncoder:
+class WordwiseEncoder(dict):
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
     Most tokenizers never let a token reach from a word into the space or punctuation mark after
     it, so texts can be cut there. That is several times faster, and a long text needs little more
-    memory than its ids. A tokenizer that treats cut text differently is given whole texts.
+    memory than its ids. A word of plain letters is moreover its own pre-token, letter for letter,
+    and goes straight to the tokenizer's model. Both shortcuts are first tried on the tokenizer and
+    left out if they would change anything. As a dictionary, this remembers packed ids by word.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._split_pre_token = self._tokenizer.model.tokenize
         self.cuts_words = self._allows_cuts()
+        self.spelling = self._plain_spelling()
+        letters = "".join(filter(str.isalpha, map(chr, self.spelling)))
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of UTF-8 texts."""
+        if len(self) > _MEMO_WORDS:
+            self.clear()
         data, bounds = flat_bytes(texts)
         cuts = _word_bounds(data, bounds) if self.cuts_words else bounds
         words = binary_values(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(distinct.take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        ids, id_bounds = flat_bytes(packed.take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        for new in batched([word for word in words if word not in memo], _WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in new]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            packed = [struct.pack(f"<{len(each)}I", *each.ids) for each in encoded]
-            memo.update(zip(new, packed))
-            self._memo_bytes += sum(map(len, (*new, *packed))) + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array([memo[word] for word in words], pa.large_binary())
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._is_plain(text):
+            ids = [token.id for token in self._split_pre_token(text.translate(self.spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _MEMO_WORD_BYTES:
+            self[word] = packed
+        return packed
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What a leading space and each letter become in a pre-token, if that never varies."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(f"a{token.content.strip()}".isalpha() for token in added):
+            return {}
+        table = {ord(letter): "".join(self._pre_tokens(letter)) for letter in _LETTERS}
+        table[ord(" ")] = "".join(self._pre_tokens(" a")).removesuffix(table[ord("a")])
+
+        def is_plain(letter: str) -> bool:
+            trials = (f" {letter}a{letter}{letter}A{letter}", f"{letter}a")
+            return all(self._pre_tokens(word) == [word.translate(table)] for word in trials)
+
+        plain = [letter for letter in _LETTERS if table[ord(letter)] and is_plain(letter)]
+        return {ord(each): table[ord(each)] for each in [" ", *plain]}
 
     def _allows_cuts(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.rstrip or len(_words(token.content)) > 1 for token in added):
             return False
-        trial = "".join(map("".join, product(_NEIGHBOURS, " .,", _NEIGHBOURS)))
+        trial = "".join(map("".join, product(_NEIGHBOURS, [" ", ".", ",", ".\n"], _NEIGHBOURS)))
+        trial += ".".join(_LETTERS)
         when_cut = [piece for word in _words(trial) for piece in self._pre_tokens(word)]
         return when_cut == self._pre_tokens(trial)
 
@@ -128,26 +157,30 @@ class WordwiseEncoder:
         return [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
-def _space_endings() -> np.ndarray:
-    """For each two bytes, whether UTF-8 text that ends with them may end with white space."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether one of the characters ends with them in UTF-8."""
     endings = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(0x3001))):
-        *leading, last = space.encode()
+    for character in characters:
+        *leading, last = character.encode()
         endings[leading[-1] if leading else slice(None), last] = True
     return endings
 
 
-_ENDS_WITH_SPACE = _space_endings()
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MAY_END_WITH_SPACE = _endings(filter(str.isspace, map(chr, range(0x3001))))
+_ENDS_WITH_LETTER = _endings(_LETTERS)
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Add cuts before a space that follows a word, and between a letter and a stop or comma."""
+    """Add cuts: before a space after a word, before a stop or comma after a letter, and between
+    a line that ends with a stop and the letter that starts the next.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
-    is_cut[spaces] = ~_ENDS_WITH_SPACE[data[spaces - 2], data[spaces - 1]]
+    is_cut[spaces] = ~_MAY_END_WITH_SPACE[data[spaces - 2], data[spaces - 1]]
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    is_cut[marks] = _ENDS_WITH_LETTER[data[marks - 2], data[marks - 1]]
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    is_cut[lines] |= (data[lines - 2] == ord(".")) & _ENDS_WITH_LETTER[0, data[lines]]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
