@@ -14,13 +14,14 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.llm.batches import binary_values, bounds_of, owners, subdivided
+from docsheaf.llm.batches import binary_values, bounds_of, flat_bytes, owners, subdivided
 from docsheaf.llm.bin_evolution import BIN_TYPE, Island
 from docsheaf.llm.frames import check_at_least, distinct_documents, stored, texts_as_bytes
-from docsheaf.llm.tokenizing import encode_documents, shared_tokenizer
+from docsheaf.llm.tokenizing import ID_TYPE, encode_documents, largest_id, shared_tokenizer
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 _ISLAND_COLUMNS = "shard long, island long, sizes array<long>, n_bins long, packing binary"
@@ -67,14 +68,20 @@ def pack_documents(
     """
     check_at_least(1, capacity=capacity, **asdict(evolution))
     check_at_least(0, end_id=end_id)
-    pieces = stored(_pieces(distinct_documents(docs), tokenizer, end_id, capacity))
+    definition = shared_tokenizer(docs.sparkSession, tokenizer)
+    # Ids are stored and shuffled in the narrowest type that holds them, and widened at the end.
+    id_type = np.min_scalar_type(largest_id(definition.value, end_id)).newbyteorder("<")
+    pieces = stored(_pieces(distinct_documents(docs), definition, end_id, capacity, id_type))
     n_shards = max(-(-pieces.count() // evolution.shard_pieces), 1)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
     best = stored(_best_packings(pieces, capacity, evolution))
     return (
         pieces.groupBy("shard")
         .cogroup(best.groupBy("shard"))
-        .applyInArrow(_placed, f"{_PIECE_COLUMNS}, sequence_id long, offset long")
+        .applyInArrow(
+            lambda own, packing: _placed(own, packing, id_type),
+            f"{_PIECE_COLUMNS}, sequence_id long, offset long",
+        )
     )
 
 
@@ -90,9 +97,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(docs: DataFrame, tokenizer: object, end_id: int, capacity: int) -> DataFrame:
-    definition = shared_tokenizer(docs.sparkSession, tokenizer)
-
+def _pieces(
+    docs: DataFrame, definition: Broadcast, end_id: int, capacity: int, id_type: np.dtype
+) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in encode_documents(batches, definition.value, end_id):
             cuts = subdivided(bounds, capacity)
@@ -104,7 +111,7 @@ def _pieces(docs: DataFrame, tokenizer: object, end_id: int, capacity: int) -> D
                     "piece": (starts // capacity).astype(np.int32),
                     "start": starts,
                     "length": np.diff(cuts),
-                    "ids": binary_values(ids, cuts),
+                    "ids": binary_values(ids.astype(id_type), cuts),
                 }
             )
 
@@ -149,15 +156,18 @@ def _after_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evolu
     return islands.groupBy("shard", "island").applyInArrow(evolve, _ISLAND_COLUMNS)
 
 
-def _placed(pieces: pa.Table, best: pa.Table) -> pa.Table:
+def _placed(pieces: pa.Table, best: pa.Table, id_type: np.dtype) -> pa.Table:
     """The pieces of one shard in the order of their sequences."""
     packing = np.frombuffer(best["packing"][0].as_py(), BIN_TYPE).astype(np.int64)
     item_order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
     by_bin = np.argsort(packing, kind="stable")
     pieces = pieces.take(pc.sort_indices(pieces, item_order).take(by_bin))
     bins, starts = packing[by_bin], bounds_of(pieces["length"].to_numpy())[:-1]
+    data, bounds = flat_bytes(pieces["ids"].combine_chunks())
+    ids = binary_values(data.view(id_type).astype(ID_TYPE), bounds // id_type.itemsize)
     return (
-        pieces.drop_columns("shard")
+        pieces.drop_columns(["shard", "ids"])
+        .append_column("ids", ids)
         .append_column("sequence_id", [best["shard"][0].as_py() << 32 | bins])
         .append_column("offset", [starts - starts[np.searchsorted(bins, bins)]])
     )
