@@ -22,6 +22,7 @@ from docsheaf.llm.batches import binary_values, bounds_of, flat_bytes, owners, s
 from docsheaf.llm.bin_evolution import BIN_TYPE, Island
 from docsheaf.llm.frames import check_at_least, distinct_documents, stored, texts_as_bytes
 from docsheaf.llm.tokenizing import ID_TYPE, encode_documents, largest_id, shared_tokenizer
+from docsheaf.runtime import shuffle_partitions
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 _ISLAND_COLUMNS = "shard long, island long, sizes array<long>, n_bins long, packing binary"
@@ -74,7 +75,7 @@ def pack_documents(
     pieces = stored(_pieces(distinct_documents(docs), definition, end_id, capacity, id_type))
     n_shards = max(-(-pieces.count() // evolution.shard_pieces), 1)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
-    best = stored(_best_packings(pieces, capacity, evolution))
+    best = stored(_best_packings(pieces, n_shards, capacity, evolution))
     return (
         pieces.groupBy("shard")
         .cogroup(best.groupBy("shard"))
@@ -118,19 +119,24 @@ def _pieces(
     return texts_as_bytes(docs).mapInArrow(cut, _PIECE_COLUMNS)
 
 
-def _best_packings(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _best_packings(
+    pieces: DataFrame, n_shards: int, capacity: int, evolution: Evolution
+) -> DataFrame:
     islands = (
         pieces.groupBy("shard")
         .agg(F.sort_array(F.collect_list("length"), asc=False).alias("sizes"))
         .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))))
     )
+    n_tasks = min(n_shards * evolution.islands, shuffle_partitions(pieces.sparkSession))
     for epoch in range(evolution.epochs):
-        islands = _after_epoch(islands, epoch, capacity, evolution)
+        islands = _after_epoch(islands, epoch, capacity, evolution, n_tasks)
     best = F.min(F.struct("n_bins", "packing"))["packing"]
     return islands.groupBy("shard").agg(best.alias("packing"))
 
 
-def _after_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
+def _after_epoch(
+    islands: DataFrame, epoch: int, capacity: int, evolution: Evolution, n_tasks: int
+) -> DataFrame:
     """One row per packing and the island where it lives next. One row of each has the sizes."""
 
     def evolve(rows: pa.Table) -> pa.Table:
@@ -153,7 +159,9 @@ def _after_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evolu
             }
         )
 
-    return islands.groupBy("shard", "island").applyInArrow(evolve, _ISLAND_COLUMNS)
+    # An island is few bytes but much work, so adaptive execution must not merge their tasks.
+    dealt = islands.repartition(n_tasks, "shard", "island")
+    return dealt.groupBy("shard", "island").applyInArrow(evolve, _ISLAND_COLUMNS)
 
 
 def _placed(pieces: pa.Table, best: pa.Table, id_type: np.dtype) -> pa.Table:
