@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docsheaf.documents import HASHED_KEY, KEY, with_key_hash
 from docsheaf.errors import check_choice
@@ -139,7 +138,8 @@ def _scan_increments(rows: DataFrame, history: list[str]) -> DataFrame:
     """Each row is a step: a version from ``_version`` to ``_through`` becomes ``_through`` + 1.
 
     For a single write the two are the same. Whether a step fires depends on all steps before it,
-    which no window function can express, so the sorted rows stream through a loop.
+    which no window function can express, so the sorted steps stream through a loop. The bodies
+    stay in the JVM.
     """
     through = F.col("_through" if "_through" in rows.columns else "_version")
     step = F.struct(
@@ -149,29 +149,29 @@ def _scan_increments(rows: DataFrame, history: list[str]) -> DataFrame:
         through.alias("through"),
     )
     in_order = dict.fromkeys([*history, "_slice", "_seq"])
-    steps = (
+    # Declared nondeterministic, the loop keeps its place right after the sort that it relies on.
+    take_steps = F.arrow_udf(_take_steps, "long").asNondeterministic()
+    return (
         rows.where(F.isnotnull("_version"))
         .withColumn("_step", step)
         .sortWithinPartitions(*in_order)
-        .select(F.struct(*map(column, rows.columns)).alias("row"), "_step")
+        .withColumn("_found_version", take_steps("_step"))
+        .drop("_step")
     )
-    schema = T.StructType([steps.schema["row"], T.StructField("_found_version", T.LongType())])
-    return steps.mapInArrow(_take_steps, schema).select("row.*", "_found_version")
 
 
-def _take_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _take_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     current = None
-    for batch in batches:
+    for steps in batches:
         found = []
-        fields = [field.to_numpy(zero_copy_only=False) for field in batch["_step"].flatten()]
+        fields = [field.to_numpy(zero_copy_only=False) for field in steps.flatten()]
         for is_first, is_step, version, through in zip(*(field.tolist() for field in fields)):
             if is_first:
                 current = None if is_step else version
             found.append(current)
             if is_step and current is not None and version <= current <= through:
                 current = through + 1
-        rows = batch.drop_columns(["_step"])
-        yield rows.append_column("_found_version", pa.array(found, pa.int64()))
+        yield pa.array(found, pa.int64())
 
 
 def _increment_runs(writes: DataFrame) -> DataFrame:
