@@ -51,7 +51,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece of a document its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
