@@ -82,7 +82,8 @@ class Layout:
         """All resources that have a folder, dropped ones included."""
         with self.lock:
             self._finish_pending()
-            return sorted(map(self._resource_in, (self._root / "data").names()))
+            names = (self._root / "data").names()
+        return sorted(self._resource_in(one) for one in names if one.startswith(_RESOURCE_PREFIX))
 
     def listings(self, resources: Iterable[Resource]) -> dict[Resource, Listing]:
         with self.lock:

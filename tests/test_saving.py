@@ -198,6 +198,15 @@ def test_a_save_reports_its_figures(spark, store, options, n_rejected, n_conflic
     assert save(store, rows, "i/t", options, figures=True).figures == expected
 
 
+@pytest.mark.parametrize("target", ["i/t", "i/{kind}", "i/new"])
+@pytest.mark.parametrize("order", [None, "id"])
+def test_a_save_of_no_rows_reports_zeros(spark, store, target, order):
+    options = WriteOptions(id="id", order=order)
+    stored = save(store, frame(spark, ROWS, (1, "t")), "i/t", options).read()
+    for rows in (frame(spark, ROWS), stored.where("id > 1")):
+        assert set(save(store, rows, target, options, figures=True).figures) == {0}
+
+
 def test_figures_cost_no_pass_over_the_rows(spark, store):
     seen = spark.sparkContext.accumulator(0)
 
