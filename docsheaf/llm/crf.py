@@ -7,12 +7,14 @@ a log-odds. All functions take many non-empty chains at once, as items and bound
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-5
 _SMALLEST_STEP = 1e-10
+_STEPS_REMEMBERED = 30
 
 
 def marginals(emissions: np.ndarray, coupling: float, bounds: np.ndarray) -> np.ndarray:
@@ -72,19 +74,31 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
 ) -> np.ndarray:
-    """BFGS with backtracking, for a strictly convex objective."""
-    value, gradient = objective(point)
-    identity = inverse_hessian = np.eye(len(point))
+    """Limited-memory BFGS with backtracking, for a strictly convex objective."""
+    (value, gradient), history = objective(point), deque(maxlen=_STEPS_REMEMBERED)
     for _ in range(iterations):
-        step = -inverse_hessian @ gradient
+        step = -_times_inverse_hessian(gradient, history)
         if -gradient @ step <= _TOLERANCE * max(value, 1):
             break
         while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
-            step /= 4
+            step /= 2
             if np.abs(step).max() < _SMALLEST_STEP:
                 return point
-        change = trial[1] - gradient
+        history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
-        turn = identity - np.outer(step, change) / (step @ change)
-        inverse_hessian = turn @ inverse_hessian @ turn.T + np.outer(step, step) / (step @ change)
     return point
+
+
+def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion over earlier steps and the changes that they made to the gradient."""
+    if not history:
+        return gradient / max(np.linalg.norm(gradient), 1)
+    result, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ result / (step @ change))
+        result -= shares[-1] * change
+    step, change = history[-1]
+    result *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        result += (share - change @ result / (step @ change)) * step
+    return result
