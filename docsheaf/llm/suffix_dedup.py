@@ -57,7 +57,7 @@ _PORTION_BYTES = 2**18
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**19
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**17
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes that also starts elsewhere.
 
