@@ -14,14 +14,13 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsheaf.llm.batches import binary_values, bounds_of, flat_bytes, owners, subdivided
 from docsheaf.llm.bin_evolution import BIN_TYPE, Island
 from docsheaf.llm.frames import check_at_least, distinct_documents, stored, texts_as_bytes
-from docsheaf.llm.tokenizing import ID_TYPE, encode_documents, largest_id, shared_tokenizer
+from docsheaf.llm.tokenizing import ID_TYPE, SharedTokenizer, share_tokenizer
 from docsheaf.runtime import shuffle_partitions
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
@@ -68,11 +67,10 @@ def pack_documents(
     share one are one document, that with the greatest text. No documents give no rows.
     """
     check_at_least(1, capacity=capacity, **asdict(evolution))
-    check_at_least(0, end_id=end_id)
-    definition = shared_tokenizer(docs.sparkSession, tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id)
     # Ids are stored and shuffled in the narrowest type that holds them, and widened at the end.
-    id_type = np.min_scalar_type(largest_id(definition.value, end_id)).newbyteorder("<")
-    pieces = stored(_pieces(distinct_documents(docs), definition, end_id, capacity, id_type))
+    id_type = np.min_scalar_type(shared.largest_id()).newbyteorder("<")
+    pieces = stored(_pieces(distinct_documents(docs), shared, capacity, id_type))
     n_shards = max(-(-pieces.count() // evolution.shard_pieces), 1)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
     best = stored(_best_packings(pieces, n_shards, capacity, evolution))
@@ -99,10 +97,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(
-    docs: DataFrame, definition: Broadcast, end_id: int, capacity: int, id_type: np.dtype
+    docs: DataFrame, shared: SharedTokenizer, capacity: int, id_type: np.dtype
 ) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in encode_documents(batches, definition.value, end_id):
+        for doc_ids, ids, bounds in shared.encode(batches):
             cuts = subdivided(bounds, capacity)
             owner = owners(bounds, cuts[:-1])
             starts = cuts[:-1] - bounds[owner]

@@ -23,7 +23,7 @@ from docsheaf.errors import SettingsError, check_choice
 from docsheaf.llm.batches import binary_values, run_bounds
 from docsheaf.llm.frames import check_at_least, distinct_documents, texts_as_bytes
 from docsheaf.llm.plane_shards import Layout, ShardReader, ShardWriter
-from docsheaf.llm.tokenizing import encode_documents, largest_id, shared_tokenizer
+from docsheaf.llm.tokenizing import share_tokenizer
 from docsheaf.sources.locations import Location
 
 _PLANE_BITS = {"byte": 8, "bit": 1}
@@ -60,20 +60,19 @@ def write_token_files(
     """
     check_choice("kind of planes", planes, _PLANE_BITS)
     check_at_least(1, chunk_ids=chunk_ids, shard_tokens=shard_tokens)
-    check_at_least(0, end_id=end_id)
+    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id)
     target = Location(docs.sparkSession, folder)
     if (target / "manifest").exists():
         raise SettingsError(f"{folder} already holds token files")
     (target / "shards").make_folder()
     shards_uri = (target / "shards").uri()
 
-    definition = shared_tokenizer(docs.sparkSession, tokenizer)
-    id_bits, bits = largest_id(definition.value, end_id).bit_length(), _PLANE_BITS[planes]
+    id_bits, bits = shared.largest_id().bit_length(), _PLANE_BITS[planes]
     layout = Layout(chunk_ids, bits, -(-id_bits // bits))
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, shards = _open_folder(shards_uri)
-        encoded = encode_documents(batches, definition.value, end_id)
+        encoded = shared.encode(batches)
         for first in encoded:
             name = f"from-{first.doc_ids[0]}-{uuid.uuid4().hex}.planes"
             with file_system.open_output_stream(f"{shards}/{name}") as file:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
@@ -21,16 +23,19 @@ from tokenizers import Tokenizer
 
 from docsheaf.errors import SettingsError
 from docsheaf.llm.batches import binary_values, flat_bytes, text_portions
+from docsheaf.llm.frames import check_at_least
 from docsheaf.sources.locations import Location
 
 ID_TYPE = np.dtype("<u4")
 
 _PORTION_BYTES = 4 * 2**20
-_MEMO_WORDS = 2**19
+_MEMO_WORDS = 2**20
 _MEMO_WORD_BYTES = 64
 
 # Latin, Greek and Cyrillic letters that stay letters in lower case. None combines with another.
 _LETTERS = [letter for letter in map(chr, range(0x500)) if letter.lower().isalpha()]
+# Punctuation that ends a word. What may close a contraction or a special token is left out.
+_MARKS = [mark for mark in string.punctuation if mark not in "'_|>]"]
 # Every kind of neighbour that a cut can have. A tokenizer is tried on all pairs of them.
 _NEIGHBOURS = ["the", "A", "7", "12", ".", "!?", "'s", "'", "é", "\u0301", "語", " ", "\n", "\xa0"]
 
@@ -59,26 +64,36 @@ def read_vocabulary(spark: SparkSession, path: object) -> str:
         return file.read()
 
 
-def shared_tokenizer(spark: SparkSession, path: object) -> Broadcast:
-    """A tokenizer's definition, sent once to each executor."""
-    return spark.sparkContext.broadcast(read_vocabulary(spark, path))
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer's broadcast definition, and the id that follows every document."""
 
+    shared: Broadcast
+    end_id: int
 
-def largest_id(definition: str, end_id: int) -> int:
-    """The largest id that :func:`encode_documents` can give, and at least 1."""
-    return max(1, end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    def largest_id(self) -> int:
+        """The largest id that a document can get, and at least 1."""
+        vocabulary = Tokenizer.from_str(self.shared.value["definition"]).get_vocab()
+        return max(1, self.end_id, *vocabulary.values())
 
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+        """Inside a task, the ids of each ``text``. No special tokens are added."""
+        # A Python worker keeps a broadcast value for as long as its tasks use it. An encoder that
+        # is put there remembers its words from one task to the next.
+        shared = self.shared.value
+        for docs in text_portions(batches, _PORTION_BYTES):
+            if "encoder" not in shared:
+                shared["encoder"] = WordwiseEncoder(shared["definition"])
+            ids, bounds = shared["encoder"].encode(docs["text"])
+            ended = np.insert(ids, bounds[1:], self.end_id)
+            yield Tokens(docs["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds)))
 
-def encode_documents(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[Tokens]:
-    """The ids of each ``text``, without added special tokens, followed by ``end_id``."""
-    encoder = None
-    for docs in text_portions(batches, _PORTION_BYTES):
-        encoder = encoder or WordwiseEncoder(definition)
-        ids, bounds = encoder.encode(docs["text"])
-        ended = np.insert(ids, bounds[1:], end_id)
-        yield Tokens(docs["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds)))
+
+def share_tokenizer(spark: SparkSession, path: object, end_id: int) -> SharedTokenizer:
+    """Send a JSON file of the ``tokenizers`` library once to each executor."""
+    check_at_least(0, end_id=end_id)
+    definition = {"definition": read_vocabulary(spark, path)}
+    return SharedTokenizer(spark.sparkContext.broadcast(definition), end_id)
 
 
 class WordwiseEncoder(dict):
@@ -144,7 +159,7 @@ class WordwiseEncoder(dict):
         if any(token.rstrip or len(_words(token.content)) > 1 for token in added):
             return False
         trial = "".join(map("".join, product(_NEIGHBOURS, [" ", ".", ",", ".\n"], _NEIGHBOURS)))
-        trial += ".".join(_LETTERS)
+        trial += ".".join(_LETTERS) + "".join(map("".join, product("a", _MARKS, _NEIGHBOURS)))
         when_cut = [piece for word in _words(trial) for piece in self._pre_tokens(word)]
         return when_cut == self._pre_tokens(trial)
 
@@ -168,16 +183,17 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 
 _MAY_END_WITH_SPACE = _endings(filter(str.isspace, map(chr, range(0x3001))))
 _ENDS_WITH_LETTER = _endings(_LETTERS)
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Add cuts: before a space after a word, before a stop or comma after a letter, and between
+    """Add cuts: before a space after a word, before a mark after a letter, and between
     a line that ends with a stop and the letter that starts the next.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     is_cut[spaces] = ~_MAY_END_WITH_SPACE[data[spaces - 2], data[spaces - 1]]
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_MARK), bool)) + 1
     is_cut[marks] = _ENDS_WITH_LETTER[data[marks - 2], data[marks - 1]]
     lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
     is_cut[lines] |= (data[lines - 2] == ord(".")) & _ENDS_WITH_LETTER[0, data[lines]]

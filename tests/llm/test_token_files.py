@@ -20,7 +20,7 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, untidy_documents
 
 VOCABULARY = "byte_bpe_50k.json"
 PARTS = [*" .,'\n\t\xa0\x85\u2003\u3000\u0301aZ7éàİßя語Σ!", "  ", ".\n", "'s", "the"]
-PARTS.append("<|endoftext|>")
+PARTS += ["<|endoftext|>", "-", "###"]
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1)
 
 
