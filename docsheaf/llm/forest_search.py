@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsheaf.llm.exact_search import cosine, directions, exact_top_k
@@ -123,6 +123,23 @@ class ForestIndex:
 
         return cls(trees, stored(vectors.withColumn("cells", home_leaves("embedding"))))
 
+    def save(self, folder: object) -> None:
+        """Write the index to a new folder, as the Parquet tables ``vectors`` and ``trees``."""
+        forest = Forest(**self.trees.value)
+        columns = {"normals": list(map(list, forest.normals)), "offsets": list(forest.offsets)}
+        trees = pa.table({"tree": range(len(forest.offsets)), **columns})
+        self.vectors.write.parquet(f"{folder}/vectors")
+        per_tree = self.vectors.sparkSession.createDataFrame(trees)
+        per_tree.withColumn("leaf_rows", F.lit(forest.leaf_rows)).write.parquet(f"{folder}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: object) -> ForestIndex:
+        """The index that :meth:`save` wrote."""
+        trees = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("tree").to_pydict()
+        normals, offsets = np.array(trees["normals"], np.float32), np.array(trees["offsets"])
+        forest = vars(Forest(normals, offsets, trees["leaf_rows"][0]))
+        return cls(spark.sparkContext.broadcast(forest), spark.read.parquet(f"{folder}/vectors"))
+
     def leaves_needed(self, k: int, recall: float = 0.98, trials: int = 256) -> int:
         """How many leaves a search must open to find that share of the ``k`` nearest neighbours.
 

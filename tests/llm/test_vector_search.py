@@ -66,6 +66,15 @@ def test_recall_holds_and_clustered_vectors_need_few_leaves(spark, spread, most_
     assert recall(index.search(queries, 5, leaves), exact_top_k(table, queries, 5, cosine())) > 0.95
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    points = np.random.default_rng(3).normal(size=(200, 6))
+    table = frame(spark, VECTORS, *enumerate(points.tolist()))
+    built = ForestIndex.build(table)
+    built.save(tmp_path / "index")
+    loaded = ForestIndex.load(spark, tmp_path / "index")
+    assert tuples(loaded.search(table, 3, leaves=4)) == tuples(built.search(table, 3, leaves=4))
+
+
 @pytest.mark.parametrize("rows", [[], UNUSABLE, [(1, [1.0])]])
 def test_without_a_second_vector_there_are_no_rows(spark, rows):
     table = frame(spark, VECTORS, *rows)
