@@ -5,10 +5,14 @@ tables. All but the last return the columns that they were given. Where a stage
 it also updates ``n_chars``, if there is such a column, and a null text comes out empty. From the
 second stage on, rows without ``doc_id`` are dropped, and rows that share one are one document, that
 with the greatest text. No documents give no rows.
+
+    spark-submit --py-files docsheaf.zip corpus_pipeline.py TABLES_FOLDER RESULT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +21,12 @@ from docsheaf.jobs.tables import read_table
 from docsheaf.llm.frames import stored, work_tables
 from docsheaf.llm.jobs import training_labels
 from docsheaf.llm.line_dedup import drop_frequent_lines
-from docsheaf.llm.packing import pack_documents
+from docsheaf.llm.packing import assemble_sequences, pack_documents
 from docsheaf.llm.quality import fit_quality_model, score_quality
 from docsheaf.llm.simhash import drop_near_duplicates
 from docsheaf.llm.suffix_dedup import remove_repeated_strings
 from docsheaf.llm.tokenizing import tokenizer_file
+from docsheaf.runtime import build_session
 
 # Fifty words of prose take more bytes than this, even if they are short ones.
 PASSAGE_BYTES = 200
@@ -74,6 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.result)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Put all columns but the text into one, where no operator's output can replace them."""
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))
@@ -87,3 +101,7 @@ def _unboxed(docs: DataFrame, **changed: Column) -> list[Column]:
 
 def _rewritten(docs: DataFrame) -> list[Column]:
     return _unboxed(docs, text=F.col("kept_text"), n_chars=F.length("kept_text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
