@@ -38,8 +38,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir):
     assert_packs(records(pack(spark, docs, str(sample_dir))), without_passages, 2048)
 
 
-def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
+def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path, monkeypatch):
     nothing = pq.read_schema(sample_dir / "documents.parquet").empty_table()
     pq.write_table(nothing, tmp_path / "documents.parquet")
     shutil.copy(sample_dir / "labels.parquet", tmp_path)
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "result")])
+    corpus_pipeline.main()
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 0
