@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import regex
@@ -36,7 +36,7 @@ _KIND_NORMAL, _KIND_UNKNOWN, _KIND_CONTROL = 1, 2, 3
 _TRAINER_ALGORITHM, _ALGORITHM_BPE = 3, 2
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 1, 3, 4, 5
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2**20
 _MEMO_ENTRIES = 2**19
 _MEMO_CHARACTERS = 32
 
@@ -63,46 +63,32 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text."""
-        model, pattern = self._model, self._pattern
-
-        @F.arrow_udf("binary")
-        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = _PreTokenIds(SentencePieceProcessor(model_proto=model.value)).__getitem__
-            splitter = regex.compile(pattern)
-
-            def encoded(data: bytes) -> bytes:
-                pre_tokens = splitter.findall(data.decode(errors="replace"), concurrent=False)
-                return b"".join(map(ids_of, pre_tokens))
-
-            for texts in batches:
-                for rows in portions(texts, _PORTION_BYTES):
-                    yield pa.array(map(encoded, texts[rows].to_pylist()), pa.binary())
-
-        return bpe_encode(_bytes_or_empty(text))
+        return self._in_tasks(_Codec.encode, "binary", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. An id outside the vocabulary fails the job."""
-        model = self._model
+        return self._in_tasks(_Codec.decode, "binary", ids)
 
-        @F.arrow_udf("binary")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _token_bytes(SentencePieceProcessor(model_proto=model.value))
-            for values in batches:
-                for rows in portions(values, _PORTION_BYTES):
-                    data, bounds = flat_bytes(values[rows])
-                    tokens = vocabulary.take(data.view(ID_TYPE))
-                    if tokens.null_count:
-                        raise IndexError("an id is not in the vocabulary")
-                    decoded, token_bounds = flat_bytes(tokens)
-                    yield binary_values(decoded, token_bounds[bounds // ID_TYPE.itemsize])
-
-        return bpe_decode(_bytes_or_empty(ids))
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and their ``decoded`` bytes, from one Python worker."""
+        return self._in_tasks(_Codec.round_trip, "ids binary, decoded binary", text)
 
     def with_ids(self, docs: DataFrame) -> DataFrame:
         """The rows with ``ids`` and ``n_tokens`` of their ``text``, replacing any such columns."""
         n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("long")
         return docs.withColumn("ids", self.encode("text")).withColumn("n_tokens", n_tokens)
 
+    def _in_tasks(self, step: Callable, result_type: str, value: Column | str) -> Column:
+        model, pattern = self._model, self._pattern
+
+        @F.arrow_udf(result_type)
+        def byte_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(model.value, pattern)
+            for values in batches:
+                yield from (step(codec, values[rows]) for rows in portions(values, _PORTION_BYTES))
+
+        return byte_bpe(F.coalesce(column(value).cast("binary"), F.lit(b"")))
+
 
 def serialized_model(tokens: Mapping[int, bytes]) -> bytes:
     """A sentencepiece BPE model, without normalization, in which each token's id is its rank."""
@@ -122,11 +108,32 @@ def serialized_model(tokens: Mapping[int, bytes]) -> bytes:
     return b"".join([*pieces, _field(_MODEL_TRAINER, trainer), _field(_MODEL_NORMALIZER, identity)])
 
 
-class _PreTokenIds(dict):
-    """The packed ids of pre-tokens. A bounded number of short ones is remembered."""
+class _Codec(dict):
+    """The model inside a task. As a dictionary, it remembers the packed ids of short pre-tokens."""
+
+    def __init__(self, model: bytes, pattern: str):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._unknown, self._splitter = self._processor.unk_id(), regex.compile(pattern)
+        self._token_bytes = _token_bytes(self._processor)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        def encoded(data: bytes) -> bytes:
+            pre_tokens = self._splitter.findall(data.decode(errors="replace"), concurrent=False)
+            return b"".join(map(self.__getitem__, pre_tokens))
 
-    def __init__(self, processor: SentencePieceProcessor):
-        self._processor, self._unknown = processor, processor.unk_id()
+        return pa.array(map(encoded, texts.to_pylist()), pa.binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(ids)
+        tokens = self._token_bytes.take(data.view(ID_TYPE))
+        if tokens.null_count:
+            raise IndexError("an id is not in the vocabulary")
+        decoded, token_bounds = flat_bytes(tokens)
+        return binary_values(decoded, token_bounds[bounds // ID_TYPE.itemsize])
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def __missing__(self, pre_token: str) -> bytes:
         letters = _letters(pre_token.encode())
@@ -149,10 +156,6 @@ def _token_bytes(processor: SentencePieceProcessor) -> pa.Array:
     )
 
 
-def _bytes_or_empty(value: Column | str) -> Column:
-    return F.coalesce(column(value).cast("binary"), F.lit(b""))
-
-
 def _letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsheaf.functions.columns import computed_once
 from docsheaf.jobs.tables import read_table
 from docsheaf.llm.byte_bpe import ByteBpe
 from docsheaf.llm.exact_search import exact_top_k, integer_inner_product
@@ -19,7 +20,7 @@ from docsheaf.llm.quality import fit_quality_model, score_quality
 from docsheaf.llm.simhash import near_duplicate_groups
 from docsheaf.llm.suffix_dedup import remove_repeated_strings
 from docsheaf.llm.token_files import read_token_files, write_token_files
-from docsheaf.llm.tokenizing import tokenizer_file
+from docsheaf.llm.tokenizing import ID_TYPE, tokenizer_file
 from docsheaf.runtime import new_work_folder
 
 
@@ -101,11 +102,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each text with byte-level BPE and decode the ids again."""
     bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.with_ids(_documents(spark, data_dir)).select(
+    coded = computed_once(_documents(spark, data_dir), "coded", bpe.round_trip("text"))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
