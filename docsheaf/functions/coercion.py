@@ -69,13 +69,20 @@ class Coercion:
             )
         return self._read_scalar(value, data_type)
 
-    def bad_values(self, value: Json, field: T.StructField, path: str, read: Column) -> Iterator:
-        """A :class:`BadValue` for a field and for each one inside it, given the result of reading.
+    def bad_values(
+        self, value: Json, field: T.StructField, path: str, read: Column | None = None
+    ) -> Iterator[BadValue]:
+        """A check for a field and for each one inside it. ``read`` is the field, if already read.
 
         Absent, null and blank values are not bad. An array or map is bad as a whole if anything
         inside it is.
         """
-        data_type, is_lost = field.dataType, read.isNull()
+        data_type = field.dataType
+        has_members = isinstance(data_type, T.StructType) and GEO not in field.metadata
+        if read is not None:
+            is_lost = read.isNull()
+        else:
+            is_lost = ~value.is_object if has_members else self.read_field(value, field).isNull()
         if isinstance(data_type, T.StringType):
             is_excused = value.is_string
         else:
@@ -89,24 +96,22 @@ class Coercion:
                 items = F.flatten(F.array_compact(items))
             is_lost |= self._has_bad_item(items, inner)
         yield BadValue(path, value, is_lost & ~value.is_null & ~is_excused)
-        if isinstance(data_type, T.StructType) and GEO not in field.metadata:
-            for member in data_type:
-                below, found = f"{path}.{member_name(member)}", member_of(value, member)
-                yield from self.bad_values(found, member, below, read[member.name])
+        for member in data_type if has_members else []:
+            below, found = f"{path}.{member_name(member)}", member_of(value, member)
+            inner_read = None if read is None else read[member.name]
+            yield from self.bad_values(found, member, below, inner_read)
 
     def first_bad_path(self, document: Json, mapping: T.StructType) -> Column:
         """The path of the first mapped value that does not fit its type; null if all fit."""
-        checks = []
-        for field in mapping:
-            value = member_of(document, field)
-            read = self.read_field(value, field)
-            checks += self.bad_values(value, field, member_name(field), read)
-        return first_label((check.path, check.is_bad) for check in checks)
+        return first_label(
+            (check.path, check.is_bad)
+            for field in mapping
+            for check in self.bad_values(member_of(document, field), field, member_name(field))
+        )
 
     def _has_bad_item(self, items: Column, data_type: T.DataType) -> Column:
-        def is_bad(variant: Column) -> Column:
-            item, field = Json(variant), T.StructField("item", data_type)
-            checks = self.bad_values(item, field, "", self.read(item, data_type))
+        def is_bad(item: Column) -> Column:
+            checks = self.bad_values(Json(item), T.StructField("item", data_type), "")
             return any_of(check.is_bad for check in checks)
 
         return F.exists(items, is_bad).eqNullSafe(True)

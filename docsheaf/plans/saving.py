@@ -64,7 +64,7 @@ def save(
     """Write rows to the resources that a target names.
 
     The save takes effect whole or not at all, and ``rows`` may be read from the target itself.
-    Resources that get no rows are not touched. Appends and ordered replacements write documents
+    Resources that get no rows are not touched. Appends and ordered first loads write documents
     and quarantine in one pass. Other writes and the ``abort`` policy read the rows more than once,
     so persist them if they are costly to compute.
 
@@ -86,7 +86,9 @@ def save(
     writes = options.address(rows, target, store.mappings(fixed_resource(target) or ALL_INDICES))
     if not options.auto_create:
         writes = _refuse_new_resources(store, target, writes)
-    needs_cache = options.json and options.reads_history
+    # JSON that is read several times should be parsed only once.
+    may_merge = options.is_keyed and store.layout.known_resources()
+    needs_cache = options.json and (options.reads_history or may_merge)
     if options.reads_history and not (options.order or options.unique_ids):
         # Row positions stand in for the order, and must not change if a task is run again.
         writes, needs_cache = checkpointed(writes), False
