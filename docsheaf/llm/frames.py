@@ -18,6 +18,8 @@ from docsheaf.sources.locations import Location
 Keep = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SALTS_PER_TASK = 4
+_PROBES_PER_SALT = 32
 
 
 def check_at_least(least: int, **settings: int) -> None:
@@ -101,17 +103,41 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be hot with a table that has one row per key.
 
-    A table that is counted to fit the session's broadcast threshold is broadcast. Otherwise the
-    rows of each key are salted by their column ``spread``, and the table's row is copied to just
-    those salts that occur. Both sides are read twice, so they should be stored.
+    A table that is counted to fit the session's broadcast threshold is broadcast. Otherwise each
+    side is shuffled once: the rows of a hot key are salted by their column ``spread``, and the
+    table's row is copied to each of that key's salts. Both sides are read more than once, so they
+    should be stored.
     """
+    keys = list(keys)
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salts = F.lit(shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
-    wanted = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(wanted, list(keys)).withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(rows.select(*keys))
+    if hot is None:
+        return rows.join(table, keys, how)
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The keys that would crowd a task, with the ``_salts`` that each needs; None without any.
+
+    Shares are estimated from probes, which only decide where rows go and never change a result.
+    The answer has at most about ``_SALTS_PER_TASK`` rows per shuffle partition at any input size.
+    """
+    spark = keys.sparkSession
+    n_probes = shuffle_partitions(spark) * _SALTS_PER_TASK * _PROBES_PER_SALT
+    probes = keys.sample(n_probes / max(keys.count(), n_probes), seed=0)
+    salts = F.ceil(F.count("*") / _PROBES_PER_SALT).alias("_salts")
+    hot = probes.groupBy(*keys.columns).agg(salts).where("_salts > 1")
+    # Fetched once, so that both sides of the join see the same salts even if tasks are run again.
+    fixed = hot.toArrow()
+    return spark.createDataFrame(fixed, hot.schema) if len(fixed) else None
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

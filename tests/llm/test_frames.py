@@ -3,10 +3,11 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from docsheaf.llm.frames import bounded_sample, distinct_documents, lookup, work_tables
-from tests.helpers import frame, tuples
+from tests.helpers import frame, physical_plan, tuples
 
 
 def test_the_same_row_of_a_repeated_id_wins_in_any_order(spark):
@@ -29,6 +30,17 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, set_conf):
     assert sum(sizes) == 9_000 and sum(hot) == 3_000 and max(hot) < 1_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 7, id)", "nullif(id % 3, 0) * 60"])
+def test_a_lookup_equals_a_plain_join_and_shuffles_each_side_once(spark, set_conf, key, how):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3_000).selectExpr(f"{key} AS key", "id")
+    table = spark.range(100).selectExpr("int(id) AS key", "id + 1 AS value")
+    joined = lookup(rows, table, ["key"], spread="id", how=how)
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    assert tuples(joined, "id", "value") == tuples(rows.join(table, "key", how), "id", "value")
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     one, other = (tuples(bounded_sample(spark.range(0, 5_000, 1, n), ["id"], 50)) for n in (1, 7))
     assert one == other and len(one) == 50
