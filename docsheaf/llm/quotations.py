@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.functions.columns import let
+from docsheaf.functions.columns import let, or_empty
 from docsheaf.llm.frames import (
     Keep,
     check_at_least,
@@ -28,10 +28,13 @@ from docsheaf.llm.frames import (
 CHAT_MARKUP = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _KEY = ["thread_id", "message_id"]
-_QUOTE_MARKS = r"^[> \t]*"
+_QUOTE_MARKS = "> \t"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # A line such as "On Monday, Ada wrote:" before a quotation, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?md)^.*:(?<=(?:wrote|writes|schrieb|a écrit|escribió) ?:)[ \t]*\n(?=\s*>)"
+# White space other than a single space, which is too common to be worth replacing by itself.
+_ODD_SPACING = r"(?U)\s(?:\s+|(?<! ))"
+_SENTENCE_GAP = r" (?<=[.!?] )"
 
 
 def link_replies(messages: DataFrame, min_chars: int = 1) -> DataFrame:
@@ -48,7 +51,7 @@ def link_replies(messages: DataFrame, min_chars: int = 1) -> DataFrame:
         ``quote_level``, which is over 1 if the message that was really answered is missing.
     """
     with work_tables(messages.sparkSession) as keep:
-        return stored(_links(_normalized(messages), min_chars, keep))
+        return stored(_links(keep(_parsed(messages, min_chars).drop("role", "text")), keep))
 
 
 def build_conversations(messages: DataFrame, min_chars: int = 1) -> DataFrame:
@@ -63,8 +66,8 @@ def build_conversations(messages: DataFrame, min_chars: int = 1) -> DataFrame:
         0), ``message_id``, ``role`` and ``text``.
     """
     with work_tables(messages.sparkSession) as keep:
-        messages = keep(_normalized(messages))
-        links = keep(_links(messages, min_chars, keep))
+        messages = keep(_parsed(messages, min_chars))
+        links = keep(_links(messages, keep))
         first_replies = links.groupBy("thread_id", "parent_id").agg(
             F.min("message_id").alias("message_id"), F.lit(True).alias("continues")
         )
@@ -74,12 +77,11 @@ def build_conversations(messages: DataFrame, min_chars: int = 1) -> DataFrame:
             .join(first_replies.drop("parent_id"), _KEY, "left")
             .fillna({"continues": False})
         )
-        unquoted = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
-        contents = messages.withColumn("text", unquoted)
+        contents = messages.drop("passages")
         openings = places.where("parent_id IS NOT NULL AND NOT continues").selectExpr(
             "thread_id", "message_id AS conversation_id", "0L AS turn", "parent_id AS message_id"
         )
-        turns = _numbered_turns(places, keep).join(contents, _KEY)
+        turns = _numbered_turns(places, keep).hint("shuffle_hash").join(contents, _KEY)
         repeated = lookup(openings, contents, _KEY, spread="conversation_id")
         columns = ["thread_id", "conversation_id", "turn", "message_id", "role", "text"]
         return stored(turns.unionByName(repeated).select(*columns))
@@ -108,19 +110,27 @@ def format_chats(
     )
 
 
-def _normalized(messages: DataFrame) -> DataFrame:
-    """One row per message, with plain line breaks and without attribution lines."""
+def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
+    """One row per message, with its own ``text`` and the ``passages`` that it writes or quotes.
+
+    Quoted text, which is most of a long thread, goes no further than this step.
+    """
     text = F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n"))
     distinct = one_row_per_key(messages.select(*_KEY, "role", "text"), _KEY, "text")
-    return distinct.withColumn("text", F.regexp_replace(text, _ATTRIBUTION, ""))
+    plain = distinct.withColumn("text", F.regexp_replace(text, _ATTRIBUTION, ""))
+    unquoted = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
+    paragraphs = _paragraphs(F.split("text", "\n"))
+    passages = F.flatten(F.transform(paragraphs, lambda each: _passages(each, min_chars)))
+    return plain.withColumns({"text": unquoted, "passages": passages})
 
 
 def _paragraphs(lines: Column) -> Column:
     """Runs of non-blank lines at one quote level, each as that level, a space and the text."""
 
     def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        body = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit(">")))
         return F.struct(level.alias("level"), body.alias("body"))
 
     def joined(line: Column, before: Column) -> Column:
@@ -135,29 +145,27 @@ def _paragraphs(lines: Column) -> Column:
     return let(F.transform(lines, parsed), split)
 
 
-def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
-    """Each sentence as its quote level, its length and its hash."""
-    level_and_text = F.split("paragraph", " ", 2)
-    text = F.trim(F.regexp_replace(F.lower(F.get(level_and_text, 1)), r"(?U)\s+", " "))
-    return (
-        messages.select(*_KEY, F.explode(_paragraphs(F.split("text", "\n"))).alias("paragraph"))
-        .select(
-            *_KEY,
-            F.substring_index("paragraph", " ", 1).alias("level"),
-            F.explode(F.split(text, "(?<=[.!?]) ")).alias("sentence"),
-        )
-        .where(F.length("sentence") >= max(min_chars, 1))
-        .select(
-            *_KEY,
-            F.col("level").cast("int"),
-            F.length("sentence").alias("chars"),
-            F.xxhash64("sentence").alias("passage"),
+def _passages(paragraph: Column, min_chars: int) -> Column:
+    """Each sentence of one of the :func:`_paragraphs` as its quote level, length and hash."""
+    text = F.lower(F.get(F.split(paragraph, " ", 2), 1))
+    sentences = F.split(F.trim(F.regexp_replace(text, _ODD_SPACING, " ")), _SENTENCE_GAP)
+
+    def described(level: Column) -> Column:
+        return F.transform(
+            or_empty(sentences),
+            lambda sentence: F.struct(
+                level.alias("level"),
+                F.length(sentence).alias("chars"),
+                F.xxhash64(sentence).alias("passage"),
+            ),
         )
-    )
+
+    passages = let(F.substring_index(paragraph, " ", 1).try_cast("int"), described)
+    return F.filter(passages, lambda passage: passage["chars"] >= max(min_chars, 1))
 
 
-def _links(messages: DataFrame, min_chars: int, keep: Keep) -> DataFrame:
-    passages, same_passage = keep(_passages(messages, min_chars)), ["thread_id", "passage"]
+def _links(messages: DataFrame, keep: Keep) -> DataFrame:
+    passages, same_passage = messages.select(*_KEY, F.inline("passages")), ["thread_id", "passage"]
     originals = keep(
         passages.where("level = 0").groupBy(*same_passage).agg(F.min("message_id").alias("source"))
     )

@@ -32,6 +32,16 @@ def test_replies_link_to_the_shallowest_earlier_original_of_their_thread(spark):
     ]
 
 
+def test_spacing_is_ignored_and_short_passages_prove_nothing(spark):
+    rows = [
+        ("t", 1, "user", "Yes. The  tide\tturns\u00a0at noon."),
+        ("t", 2, "user", "Zoé a écrit :  \n \t> the tide \u2003 turns at noon.\nGood."),
+        ("t", 3, "user", "> Yes.\nNo."),
+    ]
+    links = link_replies(frame(spark, MESSAGES, *rows), min_chars=5)
+    assert tuples(links, "message_id", "parent_id") == [(2, 1)]
+
+
 def test_each_turn_answers_the_one_before_and_has_no_quotations(spark, any_layout):
     turns = build_conversations(untidy(spark, THREAD))
     assert tuples(turns, "conversation_id", "turn", "message_id", "text") == [
