@@ -64,13 +64,21 @@ def check_new(stored: DataFrame, writes: DataFrame, *, copies: bool = False) ->
     return reject(judged, F.when(F.col("_found_version").isNotNull(), "conflict"))
 
 
-def writes_without_document(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The writes that an update rejects because their id is not stored.
+def split_by_document(stored: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The writes whose id is stored, and the others, which an update rejects.
 
-    Neither side of this join is aggregated, so adaptive execution can split a hot id.
+    The writes of hot ids are not shuffled. There is at most one such id per shuffle partition, so
+    the stored ones among them are broadcast.
     """
-    orphans = writes.join(stored.select(*KEY), KEY, "left_anti")
-    return reject(orphans, F.lit("missing_document"))
+    keys, is_hot = stored.select(*KEY), plan_slices(writes).is_hot
+
+    def joined(how: str) -> DataFrame:
+        if is_hot is None:
+            return writes.join(keys, KEY, how)
+        hot = writes.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), KEY, how)
+        return writes.where(~is_hot).join(keys, KEY, how).unionByName(hot)
+
+    return joined("left_semi"), reject(joined("left_anti"), F.lit("missing_document"))
 
 
 def _with_found_versions(

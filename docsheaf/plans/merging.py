@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.documents import KEY
 from docsheaf.operators import guards, merges
 from docsheaf.operators.rejects import accepted_only, rejected_only
 from docsheaf.operators.relations import union_all
@@ -38,7 +37,10 @@ def apply_writes(
         others.append(options.shape(writes.where(F.isnull("_id"))))
         writes = writes.where(F.isnotnull("_id"))
     if options.operation == "update":
-        others.append(rejected_only(guards.writes_without_document(stored, writes)))
+        known, orphans = guards.split_by_document(stored, writes)
+        others.append(rejected_only(orphans))
+        # An unguarded merge ignores unknown ids by itself, after it has combined their writes.
+        writes = known if options.is_guarded else writes
     if options.is_guarded:
         writes = _judged(stored, writes, options)
     if options.is_guarded and options.is_update:
@@ -51,8 +53,6 @@ def apply_writes(
 def _judged(stored: DataFrame, writes: DataFrame, options: WriteOptions) -> DataFrame:
     if options.operation == "create":
         return guards.check_new(stored, writes, copies=options.redelivered)
-    if options.operation == "update":
-        writes = writes.join(stored.select(*KEY), KEY, "left_semi")
     return guards.check_versions(stored, writes, options.version_type, copies=options.redelivered)
 
 

@@ -9,6 +9,8 @@ from docsheaf.documents import no_documents
 from docsheaf.functions.json_values import parse_objects
 from docsheaf.jobs.registry import all_jobs
 from docsheaf.jobs.tables import stored_documents
+from docsheaf.operators.guards import split_by_document
+from docsheaf.operators.hot_keys import HOT_ROWS_SETTING
 from docsheaf.operators.relations import cogroup_in_pages
 from docsheaf.plans.merging import apply_writes
 from docsheaf.sources.bulk_files import BulkFormat
@@ -65,6 +67,23 @@ def test_a_hot_resource_is_written_by_many_tasks_and_a_small_one_by_one(spark, s
     assert len(store.read("i/small").inputFiles()) == 1
 
 
+@pytest.mark.parametrize("hot_id, n_known", [(0, 3_066), (-1, 66)])
+def test_updates_of_a_hot_id_stay_spread_without_adaptive_execution(
+    spark, set_conf, hot_id, n_known
+):
+    set_conf(HOT_ROWS_SETTING, 100)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    resource = ["'i' AS _index", "'t' AS _type"]
+    stored = spark.range(100).selectExpr(*resource, "string(id) AS _id")
+    writes = spark.range(0, 9_000, 1, 8).selectExpr(
+        *resource, f"string(if(id % 3 = 0, {hot_id}, id)) AS _id", "id AS _seq", "id"
+    )
+    for rows, total in zip(split_by_document(stored, writes), (n_known, 9_000 - n_known)):
+        _, sizes = zip(*tuples(rows.groupBy(F.spark_partition_id()).count()))
+        assert sum(sizes) == total and max(sizes) < 1_000
+
+
 def test_pages_of_a_hot_key_stay_near_their_size(spark):
     rows = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     pages = cogroup_in_pages({"bag": rows}, "key", 300).where("key IS NULL")
