@@ -13,16 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docsheaf.functions.columns import as_schema
 from docsheaf.llm.batches import bounds_of, ranges, run_bounds
-from docsheaf.llm.frames import check_at_least, one_row_per_key
+from docsheaf.llm.frames import check_at_least, one_row_per_key, stored
 
 _SCORES_AT_ONCE = 2**20
 _MERGE_FAN_IN = 32
+_COPY_SALTS = 64
 
 Triples = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -48,6 +49,22 @@ def usable_vectors(vectors: DataFrame, measure: Measure) -> DataFrame:
     return one_row_per_key(usable, ["vec_id"], "embedding")
 
 
+def contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """The candidates without most of the copies that cannot be among any query's ``k`` best.
+
+    Equal vectors tie, and ties go to the smaller id. So only the ``k + 1`` smallest ids of a group
+    of copies can be found, one more than ``k`` since the query may be among them. Keeping so many
+    per salt loses no hit, and spares a huge group from being compared with its own queries.
+    """
+    digest = F.xxhash64("embedding")
+    if candidates.groupBy(digest).count().where(F.col("count") > _COPY_SALTS * (k + 1)).isEmpty():
+        return candidates
+    salt = F.pmod(F.xxhash64(F.lit("copy"), "vec_id"), F.lit(_COPY_SALTS))
+    place = F.row_number().over(Window.partitionBy(digest, salt, "embedding").orderBy("vec_id"))
+    numbered = candidates.withColumn("place", place)
+    return stored(numbered.where(F.col("place") <= k + 1).drop("place"))
+
+
 def widest(*embeddings: pa.Array | pa.ChunkedArray) -> int:
     """The most components that any of the vectors has, and at least one."""
     return max(pc.max(pc.list_value_length(each)).as_py() or 1 for each in embeddings)

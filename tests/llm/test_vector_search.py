@@ -7,6 +7,7 @@ import pytest
 
 from docsheaf.llm.exact_search import cosine, exact_top_k, integer_inner_product, recall
 from docsheaf.llm.forest_search import ForestIndex
+from docsheaf.llm.vector_tiles import contenders
 from tests.helpers import frame, tuples
 from tests.llm import brute_force
 from tests.llm.samples import with_clashing_columns
@@ -80,3 +81,12 @@ def test_without_a_second_vector_there_are_no_rows(spark, rows):
     table = frame(spark, VECTORS, *rows)
     assert exact_top_k(table, table, 3, integer_inner_product()).count() == 0
     assert ForestIndex.build(table).search(table, 3).count() == 0
+
+
+def test_a_huge_group_of_copies_is_thinned_without_losing_a_hit(spark):
+    embedding = "if(id % 3 = 0, array(1D, 2D, 3D), array(sin(id), cos(id), 0D)) AS embedding"
+    vectors = spark.range(3_000).selectExpr("id AS vec_id", embedding)
+    assert 2_000 < contenders(vectors, 2).count() <= 2_000 + 64 * 3
+    queries = vectors.where("vec_id % 50 = 0 OR vec_id < 10")
+    found = ForestIndex.build(vectors).search(queries, k=2, leaves=10_000)
+    assert tuples(found) == tuples(exact_top_k(vectors, queries, 2, cosine()))
