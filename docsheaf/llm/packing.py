@@ -52,12 +52,15 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     evolution: Evolution = Evolution(),
+    task_bytes: int = 2**26,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and pack the ids into as few sequences as possible.
 
     Only documents longer than ``capacity`` are cut, into full pieces and a last, shorter one.
     ``tokenizer`` is a JSON file of the ``tokenizers`` library; no special tokens are added. The
     result is the same in every run and never worse than best fit in descending order per shard.
+    Ids are shuffled once. If the session's shuffle partitions would each get more than
+    ``task_bytes`` of them, more tasks are used.
 
     Returns:
         Per piece only ``doc_id``, ``piece`` (from 0), ``start`` (in its document), ``length``,
@@ -66,17 +69,21 @@ def pack_documents(
     A null or empty text is just ``end_id``. Rows without ``doc_id`` are dropped, and rows that
     share one are one document, that with the greatest text. No documents give no rows.
     """
-    check_at_least(1, capacity=capacity, **asdict(evolution))
+    check_at_least(1, capacity=capacity, task_bytes=task_bytes, **asdict(evolution))
     shared = share_tokenizer(docs.sparkSession, tokenizer, end_id)
     # Ids are stored and shuffled in the narrowest type that holds them, and widened at the end.
     id_type = np.min_scalar_type(shared.largest_id()).newbyteorder("<")
     pieces = stored(_pieces(distinct_documents(docs), shared, capacity, id_type))
-    n_shards = max(-(-pieces.count() // evolution.shard_pieces), 1)
+    n_pieces, n_ids = pieces.agg(F.count("*"), F.sum("length")).first()
+    n_shards = max(-(-n_pieces // evolution.shard_pieces), 1)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
     best = stored(_best_packings(pieces, n_shards, capacity, evolution))
+    by_size = (n_ids or 0) * id_type.itemsize // task_bytes
+    n_tasks = min(max(by_size, shuffle_partitions(docs.sparkSession)), n_shards)
     return (
-        pieces.groupBy("shard")
-        .cogroup(best.groupBy("shard"))
+        pieces.repartition(n_tasks, "shard")
+        .groupBy("shard")
+        .cogroup(best.repartition(n_tasks, "shard").groupBy("shard"))
         .applyInArrow(
             lambda own, packing: _placed(own, packing, id_type),
             f"{_PIECE_COLUMNS}, sequence_id long, offset long",

@@ -63,6 +63,14 @@ def test_odd_rows_are_packed_whole_tightly_and_alike_in_every_run(spark, any_lay
     assert tuples(pack_documents(documents(spark, texts).coalesce(1), *settings)) == tuples(packed)
 
 
+def test_more_ids_get_more_tasks_and_the_same_places(spark):
+    docs = documents(spark, [prose(seed, 1 + seed % 9) for seed in range(200)])
+    settings = (tokenizer_file(VOCABULARY), 0, 128, Evolution(5, islands=1, epochs=1, offspring=1))
+    spread = pack_documents(docs, *settings, task_bytes=1)
+    assert spread.rdd.getNumPartitions() == 40
+    assert tuples(spread) == tuples(pack_documents(docs, *settings))
+
+
 def test_sequences_are_assembled_in_the_order_of_their_offsets(spark):
     pieces = pack_documents(documents(spark, ["a", "b c"]), tokenizer_file(VOCABULARY), 0)
     ids = np.array(token_ids(VOCABULARY, "b c", 0) + token_ids(VOCABULARY, "a", 0), ID_TYPE)
