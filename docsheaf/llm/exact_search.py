@@ -6,13 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.llm.vector_tiles import Measure, Triples, shortlist, top_in_cells, usable_vectors
+from docsheaf.llm.vector_tiles import (
+    Measure,
+    Tiling,
+    Triples,
+    shortlist,
+    top_in_cells,
+    usable_vectors,
+)
 
 _LARGEST_COMPONENT = 2.0**62
 _LARGEST_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLES = 2**53
 _ROUNDING_SLACK = 1e-10
 _COMPONENTS_AT_ONCE = 2**20
+_LEAST_TILE_ROWS = 8192
 
 
 def integer_inner_product(scale: int = 1024) -> Measure:
@@ -37,12 +45,13 @@ def cosine() -> Measure:
 
 
 def exact_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int, measure: Measure, tile_rows: int = 8192
+    vectors: DataFrame, queries: DataFrame, k: int, measure: Measure, tile_rows: int | None = None
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer, apart from that with its own id.
 
     Shards of about ``tile_rows`` vectors meet blocks of as many queries. Each tile keeps only its
-    top list per query, and a tree of aggregations merges the lists.
+    top list per query, and a tree of aggregations merges the lists. By default, tiles grow with the
+    search, so that each vector is shuffled fewer times. Their size never changes the result.
 
     Returns:
         Only ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id.
@@ -55,7 +64,7 @@ def exact_top_k(
         usable_vectors(rows, measure).withColumn("cells", F.array(F.lit(0)))
         for rows in (vectors, queries)
     )
-    return top_in_cells(candidates, queries, k, measure, tile_rows)
+    return top_in_cells(candidates, queries, k, measure, Tiling(_LEAST_TILE_ROWS, tile_rows))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 
 from docsheaf.llm.exact_search import cosine, directions, exact_top_k
 from docsheaf.llm.frames import bounded_sample, check_at_least, stored
-from docsheaf.llm.vector_tiles import as_matrix, contenders, top_in_cells, usable_vectors, widest
+from docsheaf.llm.vector_tiles import (
+    Tiling,
+    as_matrix,
+    contenders,
+    top_in_cells,
+    usable_vectors,
+    widest,
+)
 
 _SAMPLE_ROWS_PER_LEAF = 4
+_LEAST_TILE_ROWS = 1024
 _LEAF_LIST = pa.list_(pa.int32())
 
 
@@ -162,14 +170,14 @@ class ForestIndex:
         return int(np.quantile(needed, recall, method="higher"))
 
     def search(
-        self, queries: DataFrame, k: int, leaves: int | None = None, tile_rows: int = 1024
+        self, queries: DataFrame, k: int, leaves: int | None = None, tile_rows: int | None = None
     ) -> DataFrame:
         """Each query's ``k`` nearest vectors in its best leaves, apart from that with its own id.
 
         ``leaves`` defaults to :meth:`leaves_needed`, and is raised until ``k`` neighbours are sure
         to be found if there are so many. All vectors of those leaves are compared, but for copies
         that lose every tie. A leaf with more than ``tile_rows`` vectors or queries is spread over
-        several tasks.
+        several tasks; by default that number grows with the search.
 
         Returns:
             ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine. Ties go to
@@ -187,5 +195,5 @@ class ForestIndex:
             return pa.array([np.fromiter(walk, np.int32, opened) for walk in walks], _LEAF_LIST)
 
         probes = usable_vectors(queries, cosine()).withColumn("cells", best_leaves("embedding"))
-        candidates = contenders(self.vectors, k)
-        return top_in_cells(candidates, stored(probes), k, cosine(), tile_rows, n_trees)
+        candidates, tiling = contenders(self.vectors, k), Tiling(_LEAST_TILE_ROWS, tile_rows)
+        return top_in_cells(candidates, stored(probes), k, cosine(), tiling, n_trees)

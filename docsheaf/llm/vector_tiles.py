@@ -3,10 +3,14 @@
 Both sides list the ``cells`` in which they meet. In every cell, candidates are dealt into shards
 and queries into blocks, and each shard meets each block in one tile. A crowded cell just has more
 tiles, so neither side is ever broadcast or gathered in one task.
+
+A vector is shuffled once for each tile that it is in. So tiles grow with the search, as far as a
+task's memory allows, and a task multiplies its tile one stripe of candidates at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,7 +24,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from docsheaf.functions.columns import as_schema
 from docsheaf.llm.batches import bounds_of, ranges, run_bounds
 from docsheaf.llm.frames import check_at_least, one_row_per_key, stored
+from docsheaf.runtime import shuffle_partitions
 
+_SIDE_COMPONENTS = 2**23
+_HITS_PER_TILE = 2**21
+_TILES_PER_TASK = 4
+_STRIPE_ROWS = 2**13
 _SCORES_AT_ONCE = 2**20
 _MERGE_FAN_IN = 32
 _COPY_SALTS = 64
@@ -40,6 +49,23 @@ class Measure(NamedTuple):
     needs_direction: bool
 
 
+class Tiling(NamedTuple):
+    """How many rows a side of a tile gets: ``fixed``, or at least ``least`` if they fit."""
+
+    least: int
+    fixed: int | None = None
+
+    def side(self, n_pairs: float, width: int, k: int, n_tasks: int) -> int:
+        """The longest side that leaves every task some tiles, and whose vectors and hits fit."""
+        if self.fixed is not None:
+            check_at_least(1, tile_rows=self.fixed)
+            return self.fixed
+        keeps_tasks_busy = math.isqrt(int(n_pairs) // (n_tasks * _TILES_PER_TASK))
+        hits_per_query = min(k, math.isqrt(_HITS_PER_TILE))
+        fits_memory = min(_SIDE_COMPONENTS // width, _HITS_PER_TILE // hits_per_query)
+        return max(min(max(keeps_tasks_busy, self.least), fits_memory), 1)
+
+
 def usable_vectors(vectors: DataFrame, measure: Measure) -> DataFrame:
     """One ``embedding`` per ``vec_id``, the greatest of those that the measure is defined for."""
     is_usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -89,15 +115,15 @@ def top_in_cells(
     queries: DataFrame,
     k: int,
     measure: Measure,
-    tile_rows: int,
+    tiling: Tiling,
     cells_per_candidate: int = 1,
 ) -> DataFrame:
     """Each query's ``k`` best candidates among those that share a cell with it, itself excepted.
 
     The caller bounds the number of distinct cells, since their sizes are collected and broadcast.
     """
-    check_at_least(1, k=k, tile_rows=tile_rows)
-    grid, n_lists = _grid(candidates, queries, tile_rows)
+    check_at_least(1, k=k)
+    grid, n_lists = _grid(candidates, queries, k, tiling)
 
     def tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
         return (
@@ -131,17 +157,25 @@ def top_in_cells(
     )
 
 
-def _grid(candidates: DataFrame, queries: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+def _grid(
+    candidates: DataFrame, queries: DataFrame, k: int, tiling: Tiling
+) -> tuple[DataFrame, int]:
     """Per cell, how many shards and blocks it has and where its shards' numbers begin."""
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        cells = rows.select(F.explode("cells").alias("cell"))
-        return cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    def measured(rows: DataFrame) -> DataFrame:
+        cells = rows.select(F.explode("cells").alias("cell"), F.size("embedding").alias("width"))
+        return cells.groupBy("cell").agg(F.count("*"), F.max("width"))
 
-    sizes = parts(candidates, "n_shards").join(parts(queries, "n_blocks"), "cell").toArrow()
-    bounds = bounds_of(sizes["n_shards"].to_numpy())
-    grid = sizes.combine_chunks().append_column("first_shard", [bounds[:-1]])
-    return candidates.sparkSession.createDataFrame(grid), int(bounds[-1])
+    spark = candidates.sparkSession
+    both = measured(candidates).join(measured(queries), "cell")
+    sizes = both.toDF("cell", "n_candidates", "width", "n_queries", "query_width").toArrow()
+    cells, n_candidates, widths, n_queries, query_widths = (c.to_numpy() for c in sizes.columns)
+    width = int(np.maximum(widths, query_widths).max(initial=1))
+    side = tiling.side(n_candidates @ n_queries.astype(float), width, k, shuffle_partitions(spark))
+    n_shards, n_blocks = -(-n_candidates // side), -(-n_queries // side)
+    bounds = bounds_of(n_shards)
+    grid = {"cell": cells, "n_shards": n_shards, "n_blocks": n_blocks, "first_shard": bounds[:-1]}
+    return spark.createDataFrame(pa.table(grid)), int(bounds[-1])
 
 
 def _merged(k: int, copies: int) -> Column:
@@ -152,19 +186,30 @@ def _merged(k: int, copies: int) -> Column:
 
 def _top_lists(shard: pa.Table, block: pa.Table, k: int, measure: Measure) -> pa.Table:
     width = widest(shard["embedding"], block["embedding"])
-    candidates, queries = as_matrix(shard["embedding"], width), as_matrix(block["embedding"], width)
-    candidate_ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    step, kept = max(_SCORES_AT_ONCE // len(candidates), 1), []
-    for first in range(0, len(queries), step):
-        rows, columns, scores = measure.best(queries[first : first + step], candidates, k + 1)
-        rows, ids = rows + first, candidate_ids[columns]
-        order = np.lexsort((ids, -scores, rows))
-        order = order[(ids != query_ids[rows])[order]]
-        order = order[ranges(0, np.diff(run_bounds(rows[order]))) < k]
-        kept.append((rows[order], ids[order], -scores[order]))
-
-    rows, ids, losses = map(np.concatenate, zip(*kept))
+    queries, query_ids = as_matrix(block["embedding"], width), block["vec_id"].to_numpy()
+    step = max(_SCORES_AT_ONCE // min(len(shard), _STRIPE_ROWS), 1)
+    best: dict[int, Triples] = {}
+    for start in range(0, len(shard), _STRIPE_ROWS):
+        stripe = shard.slice(start, _STRIPE_ROWS)
+        candidates, ids = as_matrix(stripe["embedding"], width), stripe["vec_id"].to_numpy()
+        for first in range(0, len(queries), step):
+            rows, columns, scores = measure.best(queries[first : first + step], candidates, k + 1)
+            found = (rows + first, ids[columns], -scores)
+            if first in best:
+                found = tuple(map(np.concatenate, zip(best[first], found)))
+            best[first] = _leading(found, query_ids, k)
+
+    rows, ids, losses = map(np.concatenate, zip(*best.values()))
     bounds = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
     hits = pa.StructArray.from_arrays([losses, ids], ["loss", "vec_id"])
     columns = [query_ids, block["shard"], pa.ListArray.from_arrays(bounds, hits)]
     return pa.table(columns, names=["query_id", "shard", "hits"])
+
+
+def _leading(hits: Triples, query_ids: np.ndarray, k: int) -> Triples:
+    """Of query rows, candidate ids and losses, each query's first ``k`` but for its own id."""
+    rows, ids, losses = hits
+    order = np.lexsort((ids, losses, rows))
+    order = order[(ids != query_ids[rows])[order]]
+    order = order[ranges(0, np.diff(run_bounds(rows[order]))) < k]
+    return rows[order], ids[order], losses[order]

@@ -7,7 +7,7 @@ import pytest
 
 from docsheaf.llm.exact_search import cosine, exact_top_k, integer_inner_product, recall
 from docsheaf.llm.forest_search import ForestIndex
-from docsheaf.llm.vector_tiles import contenders
+from docsheaf.llm.vector_tiles import Tiling, contenders
 from tests.helpers import frame, tuples
 from tests.llm import brute_force
 from tests.llm.samples import with_clashing_columns
@@ -90,3 +90,25 @@ def test_a_huge_group_of_copies_is_thinned_without_losing_a_hit(spark):
     queries = vectors.where("vec_id % 50 = 0 OR vec_id < 10")
     found = ForestIndex.build(vectors).search(queries, k=2, leaves=10_000)
     assert tuples(found) == tuples(exact_top_k(vectors, queries, 2, cosine()))
+
+
+def test_tiles_grow_with_the_search_until_memory_bounds_them():
+    side = Tiling(least=1_024).side
+    assert side(n_pairs=1e6, width=64, k=10, n_tasks=100) == 1_024
+    assert side(n_pairs=1e12, width=64, k=10, n_tasks=100) == 50_000
+    assert side(n_pairs=1e20, width=64, k=10, n_tasks=100) == 131_072
+    assert side(n_pairs=1e20, width=16_384, k=10, n_tasks=100) == 512
+    assert side(n_pairs=1e20, width=64, k=512, n_tasks=100) == 4_096
+
+
+def test_a_tile_of_several_stripes_keeps_the_best_and_the_ties_of_all(spark):
+    points = np.random.default_rng(4).integers(-3, 4, (20_000, 4))
+    table = frame(spark, VECTORS, *enumerate((points / 1024).tolist()))
+    queries = table.where("vec_id % 100 = 0")
+    expected = []
+    for query in range(0, len(points), 100):
+        scores = points @ points[query]
+        best = [int(n) for n in np.argsort(-scores, kind="stable")[:11] if n != query][:10]
+        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    found = exact_top_k(table, queries, 10, integer_inner_product(), tile_rows=len(points))
+    assert sorted(tuples(found)) == expected
