@@ -7,6 +7,8 @@ second stage on, rows without ``doc_id`` are dropped, and rows that share one ar
 with the greatest text. No documents give no rows.
 
     spark-submit --py-files docsheaf.zip corpus_pipeline.py TABLES_FOLDER RESULT_FOLDER
+
+With ``--stages FOLDER``, each stage's result is kept, and a stopped run goes on where it was.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsheaf.errors import SettingsError
 from docsheaf.functions.columns import column
 from docsheaf.jobs.tables import read_table
 from docsheaf.llm.frames import stored, work_tables
@@ -27,6 +30,7 @@ from docsheaf.llm.simhash import drop_near_duplicates
 from docsheaf.llm.suffix_dedup import remove_repeated_strings
 from docsheaf.llm.tokenizing import tokenizer_file
 from docsheaf.runtime import build_session
+from docsheaf.sources.locations import Location
 
 # Fifty words of prose take more bytes than this, even if they are short ones.
 PASSAGE_BYTES = 200
@@ -79,13 +83,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, stage_dir: object) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``stage_dir`` and skip those it holds.
+
+    A result appears there, under its stage's number and name, only once it is complete. The folder
+    belongs to one input: it is refused if the tables have another place or size than at first.
+    """
+    stages = Location(spark, stage_dir)
+    _claim(stages, Location(spark, sf_dir))
+    docs = read_table(spark, sf_dir, "documents", spread=True)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = stages / f"{number}-{name}"
+        if not result.exists():
+            with stages.scratch_folder() as draft:
+                stored(stage(spark, docs, sf_dir), draft / name)
+                (draft / name).move_once(result)
+        docs = spark.read.parquet(str(result))
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line and write one row per training sequence."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("result", help="new Parquet folder for the sequences")
-    arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.result)
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
+    arguments, spark = parser.parse_args(), build_session()
+    if arguments.stages:
+        pieces = run_resumably(spark, arguments.tables, arguments.stages)
+    else:
+        pieces = run(spark, arguments.tables)
+    assemble_sequences(pieces).write.parquet(arguments.result)
+
+
+def _claim(stages: Location, tables: Location) -> None:
+    inputs = [tables / f"{name}.parquet" for name in ("documents", "labels")]
+    description = "".join(f"{table.uri()}\t{table.size()}\n" for table in inputs)
+    record = stages / "inputs.tsv"
+    if not record.exists():
+        record.publish_text(description)
+    elif record.read_text() != description:
+        raise SettingsError(f"{stages} holds the stages of other tables; see {record}")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

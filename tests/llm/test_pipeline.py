@@ -3,8 +3,11 @@
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from docsheaf.errors import SettingsError
 from docsheaf.llm.frames import stored
 from tests.helpers import records, table_rows, tuples
 from tests.llm import brute_force
@@ -46,3 +49,33 @@ def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path, monkeypatch
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "result")])
     corpus_pipeline.main()
     assert spark.read.parquet(str(tmp_path / "result")).count() == 0
+
+
+def test_a_stopped_run_repeats_only_its_unfinished_stages(spark, sample_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, str(sample_dir), tmp_path)
+
+    even, thirds = stage("even", "doc_id % 2 = 0"), stage("thirds", "doc_id % 3 = 0")
+    with pytest.raises(PySparkException, match="stopped"):
+        run(even, stage("thirds", "assert_true(doc_id % 3 = 0, 'stopped') IS NULL"))
+    ids = sorted(row["doc_id"] for row in table_rows(sample_dir, "documents"))
+    assert sorted(tuples(run(even, thirds), "doc_id")) == [(n,) for n in ids if n % 6 == 0]
+    assert run(even, thirds, stage("none", "false")).isEmpty()
+    assert started == ["even", "thirds", "thirds", "none"]
+
+
+def test_kept_stages_are_refused_for_other_tables(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run_resumably(spark, str(sample_dir), tmp_path)
+    with pytest.raises(SettingsError, match="other tables"):
+        corpus_pipeline.run_resumably(spark, str(sample_dir.with_name("sf0.01")), tmp_path)
