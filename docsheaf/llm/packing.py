@@ -53,6 +53,7 @@ def pack_documents(
     capacity: int = 2048,
     evolution: Evolution = Evolution(),
     task_bytes: int = 2**26,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and pack the ids into as few sequences as possible.
 
@@ -60,7 +61,8 @@ def pack_documents(
     ``tokenizer`` is a JSON file of the ``tokenizers`` library; no special tokens are added. The
     result is the same in every run and never worse than best fit in descending order per shard.
     Ids are shuffled once. If the session's shuffle partitions would each get more than
-    ``task_bytes`` of them, more tasks are used.
+    ``task_bytes`` of them, more tasks are used. With ``specials_as_text``, text that spells a
+    special token is encoded like any other text.
 
     Returns:
         Per piece only ``doc_id``, ``piece`` (from 0), ``start`` (in its document), ``length``,
@@ -70,7 +72,7 @@ def pack_documents(
     share one are one document, that with the greatest text. No documents give no rows.
     """
     check_at_least(1, capacity=capacity, task_bytes=task_bytes, **asdict(evolution))
-    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id)
+    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id, specials_as_text)
     # Ids are stored and shuffled in the narrowest type that holds them, and widened at the end.
     id_type = np.min_scalar_type(shared.largest_id()).newbyteorder("<")
     pieces = stored(_pieces(distinct_documents(docs), shared, capacity, id_type))

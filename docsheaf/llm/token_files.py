@@ -40,6 +40,7 @@ def write_token_files(
     chunk_ids: int = 2**16,
     shard_tokens: int = 2**28,
     level: int = 3,
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every text, append ``end_id``, and write all ids in ascending ``doc_id`` order.
 
@@ -53,6 +54,7 @@ def write_token_files(
         chunk_ids: The ids in a chunk, the unit of compression and of random access.
         shard_tokens: A task starts a new file after about so many tokens, between documents.
         level: The zstandard level.
+        specials_as_text: Encode text that spells a special token like any other text.
 
     A null or empty text is just ``end_id``. Rows without ``doc_id`` are dropped, and rows that
     share one are one document, that with the greatest text. Other columns are ignored. No
@@ -60,7 +62,7 @@ def write_token_files(
     """
     check_choice("kind of planes", planes, _PLANE_BITS)
     check_at_least(1, chunk_ids=chunk_ids, shard_tokens=shard_tokens)
-    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id)
+    shared = share_tokenizer(docs.sparkSession, tokenizer, end_id, specials_as_text)
     target = Location(docs.sparkSession, folder)
     if (target / "manifest").exists():
         raise SettingsError(f"{folder} already holds token files")

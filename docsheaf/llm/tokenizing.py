@@ -70,6 +70,7 @@ class SharedTokenizer:
 
     shared: Broadcast
     end_id: int
+    specials_as_text: bool
 
     def largest_id(self) -> int:
         """The largest id that a document can get, and at least 1."""
@@ -83,17 +84,23 @@ class SharedTokenizer:
         shared = self.shared.value
         for docs in text_portions(batches, _PORTION_BYTES):
             if "encoder" not in shared:
-                shared["encoder"] = WordwiseEncoder(shared["definition"])
+                shared["encoder"] = WordwiseEncoder(shared["definition"], self.specials_as_text)
             ids, bounds = shared["encoder"].encode(docs["text"])
             ended = np.insert(ids, bounds[1:], self.end_id)
             yield Tokens(docs["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds)))
 
 
-def share_tokenizer(spark: SparkSession, path: object, end_id: int) -> SharedTokenizer:
-    """Send a JSON file of the ``tokenizers`` library once to each executor."""
+def share_tokenizer(
+    spark: SparkSession, path: object, end_id: int, specials_as_text: bool = False
+) -> SharedTokenizer:
+    """Send a JSON file of the ``tokenizers`` library once to each executor.
+
+    By that library's default, text that spells a special token gets that token's id. With
+    ``specials_as_text`` it is encoded like any other text, so no document can forge a boundary.
+    """
     check_at_least(0, end_id=end_id)
     definition = {"definition": read_vocabulary(spark, path)}
-    return SharedTokenizer(spark.sparkContext.broadcast(definition), end_id)
+    return SharedTokenizer(spark.sparkContext.broadcast(definition), end_id, specials_as_text)
 
 
 class WordwiseEncoder(dict):
@@ -106,8 +113,9 @@ class WordwiseEncoder(dict):
     left out if they would change anything. As a dictionary, this remembers packed ids by word.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._split_pre_token = self._tokenizer.model.tokenize

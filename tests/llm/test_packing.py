@@ -79,3 +79,9 @@ def test_sequences_are_assembled_in_the_order_of_their_offsets(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(VOCABULARY), 0).count() == 0
+
+
+def test_a_spelled_end_token_can_be_packed_as_text(spark):
+    docs, end_id = documents(spark, ["a <|endoftext|> b"]), 49_407
+    pieces = pack_documents(docs, tokenizer_file(VOCABULARY), end_id, specials_as_text=True)
+    assert np.frombuffer(pieces.first()["ids"], ID_TYPE).tolist().count(end_id) == 1

@@ -95,3 +95,15 @@ def test_no_documents_give_no_rows_and_token_files_are_never_replaced(spark, tmp
     assert read_token_files(spark, tmp_path).count() == 0
     with pytest.raises(SettingsError, match="already holds"):
         write_token_files(documents(spark, ["a"]), tmp_path, tokenizer_file(VOCABULARY), 2)
+
+
+@pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
+def test_a_spelled_end_token_can_be_kept_from_ending_a_document(spark, tmp_path, name):
+    library = Tokenizer.from_str(tokenizer(name).to_str())
+    library.encode_special_tokens = True
+    text, end_id = "a  <|endoftext|> b<|endoftext|>.\nc", library.token_to_id("<|endoftext|>")
+    docs = documents(spark, [text])
+    write_token_files(docs, tmp_path, tokenizer_file(name), end_id, specials_as_text=True)
+    ids = np.frombuffer(read_token_files(spark, tmp_path).first()["ids"], ID_TYPE).tolist()
+    assert ids == [*library.encode(text, add_special_tokens=False).ids, end_id]
+    assert ids.count(end_id) == 1
