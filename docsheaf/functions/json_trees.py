@@ -127,23 +127,6 @@ def exact_mapped(text: Column, mapping: T.StructType) -> Column:
     return _if_long_number(text, lambda document: _dump(mapped(document, mapping)), "string")
 
 
-def value_paths(text: Column) -> Column:
-    """The sorted paths of all members that are not objects. Arrays are not entered."""
-
-    def paths(document: dict | None) -> list[str]:
-        found, pending = [], [("", document or {})]
-        while pending:
-            prefix, members = pending.pop()
-            for name, value in members.items():
-                if type(value) is dict:
-                    pending.append((f"{prefix}{name}.", value))
-                else:
-                    found.append(_storable(prefix + name))
-        return sorted(found)
-
-    return _per_document(paths, "array<string>")(text)
-
-
 def prune_json(text: Column, keep: FieldFilter) -> Column:
     """The leaves that a filter keeps, as a struct of ``doc``, ``kept_paths`` and ``n_leaves``.
 

@@ -14,7 +14,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsheaf.functions.columns import column, computed_once, quoted
+from docsheaf.functions.columns import column, computed_once, let, or_empty, quoted
 from docsheaf.functions.dates import from_millis, iso_to_millis
 
 PARSED = "_parsed"
@@ -40,6 +40,42 @@ def parse_objects(rows: DataFrame, text: str | Column = "_source") -> tuple[Data
     return rows, _Document(F.col(PARSED), base="$[0]", source=text)
 
 
+def leaf_paths(document: Json, text: Column) -> Column:
+    """The sorted paths of all members that are not objects. Arrays are not entered.
+
+    Objects are opened level by level. The braces in the document's ``text`` bound its depth.
+    """
+
+    def entries(prefix: Column, members: Column) -> Column:
+        return F.transform(
+            F.map_entries(members),
+            lambda member: F.struct(
+                F.concat(prefix, member["key"]).alias("path"),
+                Json(member["value"]).members.alias("members"),
+            ),
+        )
+
+    def settled(found: Column, level: Column) -> Column:
+        def parted(own: Column) -> Column:
+            leaves = F.filter(own, lambda entry: entry["members"].isNull())["path"]
+            objects = F.filter(own, lambda entry: entry["members"].isNotNull())
+            return F.struct(F.concat(found, leaves).alias("found"), objects.alias("objects"))
+
+        return let(level, parted)
+
+    def one_level_down(state: Column, _: Column) -> Column:
+        below = F.transform(
+            state["objects"], lambda own: entries(F.concat(own["path"], F.lit(".")), own["members"])
+        )
+        is_done = F.size(state["objects"]) == 0
+        return F.when(is_done, state).otherwise(settled(state["found"], F.flatten(below)))
+
+    top = settled(F.array().cast("array<string>"), or_empty(entries(F.lit(""), document.members)))
+    n_braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
+    levels = or_empty(F.array_repeat(F.lit(0), n_braces - 1))
+    return F.aggregate(levels, top, one_level_down, lambda state: F.sort_array(state["found"]))
+
+
 def unpack_members(
     rows: DataFrame, document: Json, names: Iterable[str]
 ) -> tuple[DataFrame, dict[str, Json]]:

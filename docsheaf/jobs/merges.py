@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from docsheaf.documents import KEY
 from docsheaf.functions.coercion import Coercion
-from docsheaf.functions.json_trees import value_paths
-from docsheaf.functions.json_values import parse_objects
+from docsheaf.functions.json_values import leaf_paths, parse_objects
 from docsheaf.jobs.tables import (
     ARTISTS,
     artist_documents,
@@ -97,14 +96,13 @@ def merge_json_patches(
     options = WriteOptions("upsert", json="patch_json", id="_id", order="_seq", on_reject=on_reject)
     saved = save(store, patches.withColumnRenamed("seq", "_seq"), Route.own(), options)
     merged, document = parse_objects(saved.read(ALL_INDICES))
-    described = merged.select(
+    return merged.select(
         *metadata(*KEY, "_version"),
         F.when(document.is_object, F.col("_source")).otherwise("{}").alias("doc"),
+        leaf_paths(document, F.col("_source")).alias("paths"),
         document["state"].string.alias("state"),
         document.at("maker.address.city").string.alias("city"),
     )
-    *leading, state, city = described.columns
-    return described.select(*leading, value_paths(F.col("doc")).alias("paths"), state, city)
 
 
 def script_increment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from docsheaf import ReadOptions
 from docsheaf.documents import body_fields
 from docsheaf.errors import MissingFieldError, MissingResourceError, SettingsError
 from docsheaf.functions.encoding import Encoding
+from docsheaf.functions.json_values import leaf_paths, parse_objects
 from docsheaf.functions.patterns import FieldFilter
 from docsheaf.operators import hits
 from docsheaf.operators.fields import Converters, FieldNames, blanks_to_null, prune_fields
@@ -182,3 +183,17 @@ def test_a_requested_field_that_no_document_has_follows_the_policy(spark, caplog
     assert caplog.messages == ["no document has 'link.url' (perhaps links.url)"]
     with pytest.raises(MissingFieldError):
         ReadOptions(fields=["link.url"], on_missing_field="strict").apply(rows)
+
+
+def test_leaf_paths_reach_any_depth_but_do_not_enter_arrays(spark):
+    expected = {
+        '{"é":null,"b":{"e":{},"c":[{"d":1}],"":{"f":"{"}},"Z":1}': ["Z", "b..f", "b.c", "é"],
+        '{"a":' * 300 + "1" + "}" * 300: [".".join("a" * 300)],
+        '{"many":[' + "{}," * 20_000 + '1],"text":"{\\"a\\":1}"}': ["many", "text"],
+        "{}": [],
+        "[1]": [],
+        '{"cut":': [],
+        None: [],
+    }
+    rows, document = parse_objects(frame(spark, "_source string", *zip(expected)))
+    assert dict(rows.select("_source", leaf_paths(document, rows["_source"])).collect()) == expected

@@ -58,6 +58,11 @@ def test_documents_are_walked_in_python_only_once(spark, sample_dir, name):
     assert physical_plan(JOBS[name](spark, sample_dir)).count("walk_documents(") == 1
 
 
+def test_patched_documents_are_described_from_one_parse_in_the_jvm(spark, sample_dir):
+    plan = physical_plan(JOBS["merge_json_patches"](spark, sample_dir))
+    assert plan.count("parseJson") == plan.count("FileScan") and "Python" not in plan
+
+
 def test_a_hot_resource_is_written_by_many_tasks_and_a_small_one_by_one(spark, store, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
     kind = F.when(F.col("id") % 1_000 == 0, "small").otherwise("hot")
