@@ -11,7 +11,7 @@ messages give no rows. No step gathers a thread or a conversation in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsheaf.functions.columns import let, or_empty
@@ -28,6 +28,7 @@ from docsheaf.llm.frames import (
 CHAT_MARKUP = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _KEY = ["thread_id", "message_id"]
+_RUN_ID_BITS = 12
 _QUOTE_MARKS = "> \t"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # A line such as "On Monday, Ada wrote:" before a quotation, in English, German, French or Spanish.
@@ -76,6 +77,7 @@ def build_conversations(messages: DataFrame, min_chars: int = 1) -> DataFrame:
             .join(links, _KEY, "left")
             .join(first_replies.drop("parent_id"), _KEY, "left")
             .fillna({"continues": False})
+            .transform(_with_runs)
         )
         contents = messages.drop("passages")
         openings = places.where("parent_id IS NOT NULL AND NOT continues").selectExpr(
@@ -183,18 +185,42 @@ def _links(messages: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def _with_runs(places: DataFrame) -> DataFrame:
+    """Add the ``head`` of each message's run, and its ``steps`` from there.
+
+    In a run, each message is the first reply to the one just before it. Runs are looked for within
+    blocks of a few thousand ids, so a long thread is spread over many tasks.
+    """
+    number = F.col("message_id").cast("string").try_cast("long")
+    block = F.coalesce(F.shiftright(number, _RUN_ID_BITS), F.xxhash64("message_id"))
+    in_order = Window.partitionBy("thread_id", "block").orderBy("message_id")
+    before = F.lag("message_id").over(in_order)
+    is_head = ~(F.col("continues") & F.col("parent_id").eqNullSafe(before))
+
+    def at_head(name: str) -> Column:
+        return F.last(F.when(F.col("is_head"), F.col(name)), ignorenulls=True).over(in_order)
+
+    return (
+        places.withColumn("block", block)
+        .withColumns({"is_head": is_head, "place": F.row_number().over(in_order)})
+        .withColumns({"head": at_head("message_id"), "steps": F.col("place") - at_head("place")})
+        .drop("block", "is_head", "place")
+    )
+
+
 def _numbered_turns(places: DataFrame, keep: Keep) -> DataFrame:
-    """Each message's conversation and turn, by pointer jumping along the chains of first replies.
+    """Each message's conversation and turn, by pointer jumping along the heads of the runs.
 
-    A message points ``turn`` steps back, twice as far after each round, until it reaches one whose
-    place is known. No two waiting messages point at the same one, so the join has no hot key.
+    A head points ``turn`` steps back, twice as many runs after each pass, until it reaches one
+    whose place is known. No two waiting heads point at the same one, so no join has a hot key.
     """
-    state = places.selectExpr(
-        *_KEY,
-        "if(continues, parent_id, message_id) AS target",
-        "if(parent_id IS NULL, 0L, 1L) AS turn",
-        "continues AS waits",
+    heads = places.where("steps = 0").drop("head", "steps")
+    parents = places.selectExpr("thread_id", "message_id AS parent_id", "head", "steps")
+    known = heads.where("NOT continues").selectExpr(
+        *_KEY, "message_id AS target", "if(parent_id IS NULL, 0L, 1L) AS turn", "false AS waits"
     )
+    waiting = heads.where("continues").join(parents, ["thread_id", "parent_id"])
+    state = keep(known.union(waiting.selectExpr(*_KEY, "head", "steps + 1L", "true")))
     while not state.where("waits").isEmpty():
         ahead = state.toDF("thread_id", "target", "next_target", "further", "still_waits")
         jumped = (
@@ -203,4 +229,5 @@ def _numbered_turns(places: DataFrame, keep: Keep) -> DataFrame:
             .selectExpr(*_KEY, "next_target", "turn + further", "still_waits")
         )
         state = keep(state.where("NOT waits").union(jumped))
-    return state.selectExpr(*_KEY, "target AS conversation_id", "turn")
+    placed = places.join(state.withColumnRenamed("message_id", "head"), ["thread_id", "head"])
+    return placed.selectExpr(*_KEY, "target AS conversation_id", "turn + steps AS turn")

@@ -1,5 +1,7 @@
 """Linking replies by their quotations. All messages are made up for the tests."""
 
+import pytest
+
 from docsheaf.llm.quotations import build_conversations, format_chats, link_replies
 from tests.helpers import frame, physical_plan, tuples
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
@@ -66,6 +68,20 @@ def test_a_long_chain_is_numbered_and_rendered_in_parts(spark):
     assert "Python" not in physical_plan(chats)
 
 
+@pytest.mark.parametrize(
+    "size, n_chains, message_id", [(9_000, 1, "id - 100"), (30, 3, "id"), (9, 1, "'mail ' || id")]
+)
+def test_chains_are_numbered_across_blocks_and_when_interleaved(spark, size, n_chains, message_id):
+    text = f"printf('> No %d.%nNo %d.', id - {n_chains}, id) AS text"
+    messages = spark.range(size).selectExpr(
+        "'t' AS thread_id", f"{message_id} AS message_id", "'user' AS role", text
+    )
+    ids = [own for (own,) in tuples(messages, "message_id")]
+    assert tuples(build_conversations(messages), "message_id", "conversation_id", "turn") == [
+        (own, ids[n % n_chains], n // n_chains) for n, own in enumerate(ids)
+    ]
+
+
 def test_odd_texts_are_conversations_of_their_own(spark):
     texts = [*ODD_TEXTS, ">" * 50_000, "> only a quotation", prose(1, 100_000, 5)]
     messages = frame(spark, MESSAGES, *(("t", n, "user", text) for n, text in enumerate(texts)))
