@@ -1,5 +1,8 @@
 """Properties of the plans that matter on large and skewed data."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from docsheaf.jobs.registry import all_jobs
 from docsheaf.jobs.tables import stored_documents
 from docsheaf.operators.guards import split_by_document
 from docsheaf.operators.hot_keys import HOT_ROWS_SETTING
-from docsheaf.operators.relations import cogroup_in_pages
+from docsheaf.operators.relations import TASK_ROWS_SETTING, cogroup, cogroup_in_pages, nest
 from docsheaf.plans.merging import apply_writes
 from docsheaf.sources.bulk_files import BulkFormat
 from tests.helpers import physical_plan, tuples
@@ -96,6 +99,36 @@ def test_pages_of_a_hot_key_stay_near_their_size(spark):
     assert len(sizes) == 10 and sum(sizes) == 3_000 and max(sizes) < 400
 
 
+@pytest.mark.parametrize(
+    "bag_up",
+    [
+        lambda parents, children: nest(parents, children, "id", "bag"),
+        lambda _, children: cogroup({"bag": children}, "id"),
+        lambda _, children: cogroup_in_pages({"bag": children}, "id", 10),
+    ],
+    ids=["nest", "cogroup", "cogroup_in_pages"],
+)
+def test_more_rows_are_bagged_by_more_tasks_and_not_by_larger_ones(spark, set_conf, bag_up):
+    set_conf(TASK_ROWS_SETTING, 1_000)
+    for n_parents in (2_000, 10_000):
+        children = spark.range(4 * n_parents).selectExpr("id div 4 AS id", "3 - id % 4 AS n")
+        bags = bag_up(spark.range(n_parents), children)
+        ids, numbers, tasks = zip(*tuples(bags, "id", "bag.n", F.spark_partition_id()))
+        assert list(zip(ids, numbers)) == [(n, [0, 1, 2, 3]) for n in range(n_parents)]
+        assert 4 * max(Counter(tasks).values()) < 1_500
+
+
+@pytest.mark.parametrize("partitions", [2, 2_000])
+def test_nesting_shuffles_the_children_only_once(spark, set_conf, partitions):
+    set_conf(TASK_ROWS_SETTING, 10)
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    parents = spark.range(1_000).withColumn("name", F.col("id").cast("string"))
+    children = spark.range(4_000).selectExpr("id div 4 AS id", "id AS n")
+    plan = physical_plan(nest(parents, children, "id", "bag"))
+    # One shuffle each for the parents, their keys and the children.
+    assert re.findall(r"Exchange \w+\(.*, (\d+)\)", plan) == ["500"] * 3
+
+
 @pytest.mark.parametrize("target, key", [("i/t", None), ("i/{kind}", None), ("i/{kind}", "id")])
 def test_tasks_that_fail_halfway_neither_lose_nor_double_documents(spark, store, target, key):
     def dies_on_first_attempt(batches):
